@@ -31,6 +31,9 @@ def site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("action_type") == ORDER).alias("orders"),
         F.bool_or(F.col("is_new") == 1).alias("is_new"),
     )
+    # The overall total exists even for an empty log.
+    nobody = spark.range(1).selectExpr("true AS is_uid", "0L AS actions", "0L AS orders")
+    visitors = visitors.unionByName(nobody, allowMissingColumns=True)
     return visitors.groupBy("day_id", "sid").agg(
         F.expr("sum(actions) FILTER (WHERE is_uid) AS actions"),
         F.expr("sum(orders) FILTER (WHERE is_uid) AS orders"),

@@ -70,7 +70,7 @@ class StoreSite:
 
     def connect(self, address: tuple[str, int]) -> BinaryIO:
         """Open a stream to one store. Override this to add TLS or a login."""
-        with socket.create_connection(address, self.timeout_seconds) as connection:
+        with socket.create_connection(tuple(address), self.timeout_seconds) as connection:
             return connection.makefile("rwb")
 
     def load(self, shard_file: ShardFile) -> int:
