@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A path with the few metadata operations that publishing needs. Nothing here deletes."""
@@ -25,7 +27,7 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, _PATH_CLASS)(self.path)
 
     @cached_property
     def _files(self):

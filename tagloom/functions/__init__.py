@@ -1 +1 @@
-"""Column expressions, all composed of Spark's built-in functions."""
+"""Column expressions for JSON, numbers, text, URLs, set similarity and the wire format."""

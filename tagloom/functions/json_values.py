@@ -1,44 +1,70 @@
-"""Strictly typed access to JSON text: the number 5 is no string, and "5" is no integer."""
+"""Strictly typed access to JSON text: the number 5 is no string, and "5" is no integer.
 
-from pyspark.sql import Column
+Spark stops after the first JSON value and ignores whatever follows. A text is therefore parsed as
+the first of two ``values``, and its checksum is the second only if the text was exactly one value.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import evaluated_once
 
-def parse_document(text: Column) -> Column:
-    """Parse ``text`` for the getters of this module.
+_STRICT_READING = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "irregular",
+}
+
+
+def with_members(rows: DataFrame, text: str, paths: Iterable[str]) -> DataFrame:
+    """Read some members of the JSON object in the column ``text``, parsing each row once.
 
-    Spark stops after the first JSON value and ignores whatever follows. The text is therefore
-    parsed as ``[text, checksum]``: the checksum is the second element only if the text was
-    exactly one value.
+    Adds ``is_json`` and the struct ``members``, which has a variant at each dotted path and is
+    null unless the text is one object. The streaming reader skips all other members, at half the
+    cost of building the document. Only texts that it finds irregular are parsed in full.
     """
-    checksum = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    values = f"array<{_struct_of([*paths, '_checksum'])}>"
+    enveloped = _enveloped(F.col(text))
+    streamed = F.from_json(enveloped, f"values {values}, irregular string", _STRICT_READING)
+    in_full = F.try_variant_get(F.try_parse_json(enveloped), "$.values", values)
+    chosen = F.when(F.isnull("_read.irregular"), F.col("_read.values")).otherwise(in_full)
+    is_json = f"try_cast(get(_values, 1)._checksum AS bigint) <=> xxhash64({text})"
+    return (
+        rows.select("*", evaluated_once(streamed).alias("_read"))
+        .select(*rows.columns, evaluated_once(chosen).alias("_values"))
+        .selectExpr(
+            *rows.columns, f"{is_json} AS is_json", f"if({is_json}, _values[0], NULL) AS members"
+        )
+    )
 
 
-def is_well_formed(document: Column, text: Column) -> Column:
-    """Whether ``text``, from which ``document`` was parsed, is exactly one JSON value."""
-    return F.equal_null(F.try_variant_get(document, "$[1]", "bigint"), F.xxhash64(text))
+def parse_document(text: Column) -> Column:
+    """Parse all of ``text``, for ``is_well_formed`` and ``value_at``."""
+    return F.try_parse_json(_enveloped(text))
 
 
-def is_object(document: Column) -> Column:
-    return F.isnotnull(value_at(document, "", "struct<>"))
+def is_well_formed(document: Column, text: Column) -> Column:
+    """Whether ``text``, from which ``document`` was parsed, is exactly one JSON value."""
+    checksum = F.try_variant_get(document, "$.values[1]._checksum", "bigint")
+    return F.equal_null(checksum, F.xxhash64(text))
 
 
 def value_at(document: Column, path: str, data_type: str) -> Column:
     """The value at a dotted ``path`` ('' is the document) as ``data_type``, or null."""
-    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", data_type)
+    return F.try_variant_get(document, f"$.values[0].{path}".rstrip("."), data_type)
 
 
-def string_at(document: Column, path: str) -> Column:
-    """The JSON string at ``path``; null if it is missing or of another type."""
+def as_string(value: Column) -> Column:
+    """A variant's text if it is a JSON string; null if it is missing or of another type."""
     # Every JSON type converts to a Spark string, but only a JSON string converts to binary.
-    return value_at(document, path, "binary").cast("string")
+    return value.try_cast("binary").cast("string")
 
 
-def integer_at(document: Column, path: str) -> Column:
-    """The JSON integer at ``path`` if it fits 64 bits; null for anything else."""
-    found = F.schema_of_variant(value_at(document, path, "variant"))
-    return F.when(found == "BIGINT", value_at(document, path, "bigint"))
+def as_integer(value: Column) -> Column:
+    """A variant's number if it is a JSON integer that fits 64 bits; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
 def string_or_integer(value: Column) -> Column:
@@ -59,3 +85,18 @@ def json_type(value: Column) -> Column:
         .when(found == "BOOLEAN", "boolean")
         .otherwise("number")
     )
+
+
+def _enveloped(text: Column) -> Column:
+    checksum = F.xxhash64(text).cast("string")
+    return F.concat(F.lit('{"values":['), text, F.lit(',{"_checksum":'), checksum, F.lit("}]}"))
+
+
+def _struct_of(paths: Iterable[str]) -> str:
+    """The struct type that has a variant at each of the dotted ``paths``."""
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        below.setdefault(name, []).extend([rest] if rest else [])
+    fields = [f"`{name}`: {_struct_of(rest) if rest else 'variant'}" for name, rest in below.items()]
+    return f"struct<{', '.join(fields)}>"

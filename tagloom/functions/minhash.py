@@ -1,0 +1,48 @@
+"""MinHash bands: keys that similar sets very likely share, and other sets rarely."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_RECALL_AT_THRESHOLD = 0.97
+_SETS_FOR_LOOSEST_BANDS = 1_000
+_LEAST_BAND_AGREEMENT = 1 / 64
+_SEED = 62
+
+
+def band_shape(sets: int, min_jaccard: float) -> tuple[int, int]:
+    """The number of bands and of hashes in each that find 97% of the pairs at the threshold.
+
+    Longer bands bring fewer chance meetings but more of them are needed. The two costs balance
+    when a band agrees at the threshold about once in the square root of the sets' thousands.
+    """
+    if min_jaccard == 1:
+        return 1, 32
+    agreement = max(math.sqrt(_SETS_FOR_LOOSEST_BANDS / max(sets, 1)), _LEAST_BAND_AGREEMENT)
+    hashes = max(round(math.log(agreement, min_jaccard)), 1)
+    return math.ceil(math.log(1 - _RECALL_AT_THRESHOLD, 1 - min_jaccard**hashes)), hashes
+
+
+def band_keys(members: Column | str, bands: int, hashes: int) -> Column:
+    """One 64-bit key per band for a non-empty array.
+
+    Spark's array functions are interpreted and would take minutes for the hundreds of minima per
+    set, so each Arrow batch is reduced with numpy.
+    """
+    odd_factors = np.random.default_rng(_SEED).integers(2**64, size=(bands, hashes), dtype="u8") | 1
+
+    @F.arrow_udf("array<bigint>")
+    def keys_of(sets: pa.Array) -> pa.Array:
+        values, offsets = sets.flatten().to_numpy().view("u8"), sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        keys = [
+            sum(np.minimum.reduceat(values * factor, starts) for factor in band)
+            for band in odd_factors
+        ]
+        by_set = np.column_stack(keys).ravel().view("i8")
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype="i4") * bands, by_set)
+
+    return keys_of(F.transform(members, lambda member: F.xxhash64(member)))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import json_values
-from tagloom.functions.columns import evaluated_once
 from tagloom.functions.numbers import quotient
 from tagloom.functions.text import fingerprint
 from tagloom.functions.urls import page_of
@@ -32,20 +31,15 @@ TEXT_FIELDS = {
 }
 INTEGER_FIELDS = {"action_type": "type", "is_new": "isNew", "server_time": "serverTime"}
 
+# Columns that are worked out from one of the above.
+_DERIVED_FROM = {"page": "url", "event_time": "server_time", "event_day": "server_time"}
+
 # Epoch seconds have ten digits; anything else is milliseconds or a stopped clock.
 _FIRST_SECOND, _LAST_SECOND = 10**9, 10**10 - 1
 
-
-def with_documents(lines: DataFrame) -> DataFrame:
-    """Add each line's parsed ``document`` and the ``reason`` why it is no action, if any."""
-    line, document = F.col("line"), F.col("document")
-    reason = (
-        F.when(line == "", "empty")
-        .when(~json_values.is_well_formed(document, line), "malformed_json")
-        .when(~json_values.is_object(document), "not_an_object")
-    )
-    parsed = lines.withColumn("document", evaluated_once(json_values.parse_document(line)))
-    return parsed.withColumn("reason", reason)
+_REASON = """CASE WHEN line = '' THEN 'empty'
+    WHEN NOT is_json THEN 'malformed_json'
+    WHEN members IS NULL THEN 'not_an_object' END AS reason"""
 
 
 def parse_log(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,11 +50,13 @@ def parse_log(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     text reads as '' and unusable integers as null. ``line`` is kept only where it is no action.
     """
     passed_on = [name for name in lines.columns if name != "line"]
-    return with_documents(lines).select(
+    needed = {_DERIVED_FROM.get(name, name) for name in columns}
+    paths = [path for name, path in (TEXT_FIELDS | INTEGER_FIELDS).items() if name in needed]
+    return json_values.with_members(lines, "line", paths).select(
         *passed_on,
         *[_action_column(name).alias(name) for name in columns if name not in passed_on],
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+        F.expr(_REASON),
+        F.expr("if(members IS NULL, line, NULL) AS line"),
     )
 
 
@@ -85,15 +81,14 @@ def on_site(actions: DataFrame) -> DataFrame:
 
 
 def _action_column(name: str) -> Column:
-    document = F.col("document")
     if name in TEXT_FIELDS:
-        return F.coalesce(json_values.string_at(document, TEXT_FIELDS[name]), F.lit(""))
+        return F.coalesce(json_values.as_string(F.col(f"members.{TEXT_FIELDS[name]}")), F.lit(""))
     if name in INTEGER_FIELDS:
-        return json_values.integer_at(document, INTEGER_FIELDS[name])
+        return json_values.as_integer(F.col(f"members.{INTEGER_FIELDS[name]}"))
     if name == "page":
         return page_of(_action_column("url"))
     if name == "event_time":
-        number = json_values.value_at(document, INTEGER_FIELDS["server_time"], "bigint")
+        number = F.col(f"members.{INTEGER_FIELDS['server_time']}").try_cast("bigint")
         return F.when(number.between(_FIRST_SECOND, _LAST_SECOND), _action_column("server_time"))
     if name == "event_day":
         day = quotient(_action_column("event_time"), SECONDS_PER_DAY)

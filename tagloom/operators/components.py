@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.lookup import Lookup
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,26 +14,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rewritten between these leaders. The graph shrinks by a constant factor per step, so even a
     chain takes only logarithmically many. Nodes with no edge to another node are not returned.
     """
-    edges = materialize(edges.where("a <> b"))
     steps = []
-    while not edges.isEmpty():
-        # The graph only shrinks, so once its nodes fit a broadcast they always do.
-        fits = True if steps and steps[-1].fits_broadcast else None
-        steps.append(Lookup(_leaders(edges, seed=len(steps)), ["node"], fits))
-        edges = materialize(_contracted(edges, steps[-1]))
-
-    components = edges.selectExpr("a AS node", "b AS component")
+    while True:
+        edges, left = materialize_with(edges.where("a <> b"), edges=F.count("*"))
+        if not left["edges"]:
+            break
+        steps.append(Lookup(_leaders(edges, seed=len(steps)), ["node"]))
+        edges = _contracted(edges, steps[-1])
+
+    components = steps.pop().table if steps else edges
     for leaders in reversed(steps):
-        fits = True if leaders.fits_broadcast else None
-        later = Lookup(components.withColumnRenamed("node", "leader"), ["leader"], fits)
-        components = later.join(leaders.table, "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return components
+        later = Lookup(components.toDF("leader", "component"), ["leader"])
+        followed = later.join(leaders.table, "left", stored=True)
+        components = followed.selectExpr("node", "coalesce(component, leader)")
+    return components.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
+    a, b = (F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)") for end in "ab")
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
         .groupBy("node")
@@ -45,4 +43,4 @@ def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
     for end in "ab":
         led = leaders.join(edges.withColumnRenamed(end, "node"))
         edges = led.drop("node").withColumnRenamed("leader", end)
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.lookup import Lookup, shuffle_width
-from tagloom.workspace import materialize
 
 _TILE_SIDE = 128
 _MASK_BITS = 63
@@ -13,9 +12,10 @@ _MASK_BITS = 63
 def count_together(baskets: DataFrame, first: str, second: str, min_users: int) -> DataFrame:
     """Exact counts of the combinations of an item of ``first`` with one of ``second``.
 
-    ``baskets`` has one row per ``uid`` with those two arrays of distinct items. If both name the
-    same column, each pair comes once, in ascending order. Returns ``item_a``, ``item_b``, their
-    ``shared_users`` (at least ``min_users``) and each item's own ``users_a`` and ``users_b``.
+    ``baskets`` is a materialized table with one row per ``uid`` and those two arrays of distinct
+    items. If both name the same column, each pair comes once, in ascending order. Returns
+    ``item_a``, ``item_b``, their ``shared_users`` (at least ``min_users``) and each item's own
+    ``users_a`` and ``users_b``.
 
     This is a sparse matrix product, and wide baskets are kept from dominating it:
 
@@ -25,7 +25,6 @@ def count_together(baskets: DataFrame, first: str, second: str, min_users: int)
     * The others are cut into tiles of bounded size that are dealt out over all tasks.
     * Products are summed in the task that forms them; only counts per pair are shuffled.
     """
-    baskets = materialize(baskets)
     width = F.size(first).cast("bigint") * F.size(second)
     widest = baskets.orderBy(width.desc(), "uid").select("uid").take(min(min_users - 1, _MASK_BITS))
     bit = F.lit(0).cast("bigint")
@@ -55,7 +54,7 @@ def _frequent_items(baskets: DataFrame, column: str, min_users: int) -> tuple[Lo
     held = baskets.select("uid", "bit", F.explode(column).alias("item"))
     counted = held.groupBy("item").agg(F.count("*").alias("users"), F.bit_or("bit").alias("mask"))
     items = Lookup(counted.where(F.col("users") >= min_users), ["item"])
-    kept = items.join(held.where("bit = 0"), "left_semi")
+    kept = items.join(held.where("bit = 0"), "left_semi", stored=True)
     return items, kept.groupBy("uid").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 

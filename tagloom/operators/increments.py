@@ -1,7 +1,8 @@
 """Daily profile lines by whether the whole profile knows their user. Lines are not parsed.
 
 The whole profile is reduced to one row per uid before any join, so its lines are never shuffled
-and a uid that is hot on both sides does not multiply inside one task.
+and a uid that is hot on both sides does not multiply inside one task. Daily lines are expected as
+they were read from their files.
 """
 
 from pyspark.sql import DataFrame
@@ -25,16 +26,18 @@ def known_users(whole: DataFrame) -> Lookup:
 
 def known_lines(daily: DataFrame, users: Lookup) -> DataFrame:
     """Each daily line of a known user, once."""
-    return users.join(with_uid(daily), "left_semi").select("line_no", "day_id", "uid", "line")
+    known = users.join(with_uid(daily), "left_semi", stored=True)
+    return known.select("line_no", "day_id", "uid", "line")
 
 
 def lines_per_match(daily: DataFrame, whole: DataFrame) -> DataFrame:
     """Each daily line once per whole profile line of its user, numbered by ``copy_no``."""
-    matches = Lookup(with_uid(whole).groupBy("uid").agg(F.count("*").alias("copies")), ["uid"])
-    batches = matches.join(with_uid(daily)).withColumn(
+    counted = with_uid(whole).groupBy("uid").agg(F.count("*").alias("copies"))
+    matches = Lookup(counted, ["uid"], has_many=F.bool_or(F.col("copies") > _COPIES_PER_ROW))
+    batches = matches.join(with_uid(daily), stored=True).withColumn(
         "first_copy", F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_ROW}L))")
     )
-    if not matches.table.where(F.col("copies") > _COPIES_PER_ROW).isEmpty():
+    if matches.figures["has_many"]:
         batches = batches.repartition("line_no", "first_copy")
     last_copy = F.least("copies", F.col("first_copy") + (_COPIES_PER_ROW - 1))
     copy_no = F.explode(F.sequence("first_copy", last_copy)).alias("copy_no")
@@ -55,5 +58,5 @@ def with_status(daily: DataFrame, whole: DataFrame) -> DataFrame:
         .when(F.col("first_day") < F.to_date("day_id"), "returning")
         .otherwise("new")
     )
-    described = Lookup(users, ["uid"]).join(daily)
+    described = Lookup(users, ["uid"]).join(daily, stored=True)
     return described.select("line_no", "day_id", "uid", status.alias("status"), "line")

@@ -5,42 +5,58 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.lookup import Lookup
+from tagloom.operators.lookup import Lookup, shuffle_width
 from tagloom.workspace import materialize
 
 
 def frequent_itemsets(baskets: DataFrame, min_users: int, max_size: int) -> DataFrame:
-    """Every ``itemset`` of 2 to ``max_size`` ids that ``min_users`` or more ``users`` hold.
+    """Every sorted ``itemset`` of 2 to ``max_size`` ids that ``min_users`` or more ``users`` hold.
 
-    ``baskets`` has one row per user with the sorted, distinct ``ids``. The search works on
-    branches: a frequent itemset and the ``rest`` of a basket that could still extend it. After
-    each count, rests are cut to the ids that proved frequent beside their itemset. The work for a
-    basket is thus bounded by the number of frequent sets, however wide the basket is.
+    ``baskets`` is a materialized table with one row per ``uid`` and its distinct ``ids``. The
+    search works on branches: a frequent itemset and the ``rest`` of a basket that could still
+    extend it. Only extensions that prove frequent grow further, so the work for a basket is
+    bounded by the frequent sets, however wide it is. Itemsets and ids are counted by number.
     """
-    branches = baskets.selectExpr("cast(array() AS array<string>) AS itemset", "ids AS rest")
+    if max_size < 2:
+        raise ValueError("an itemset has at least two ids")
+    held = baskets.select("uid", F.explode("ids").alias("id"))
+    items = _frequent(held.groupBy("id").agg(F.count("*").alias("users")), ["id"], min_users)
+    branches = _distinct_baskets(items.join(held, stored=True))
+    names = items.table.selectExpr("number", "array(id) AS itemset")
+    branches = _branched(branches.selectExpr("*", "posexplode(rest) AS (position, number)"))
     levels = []
-    for size in range(1, max_size + 1):
-        frequent = materialize(
-            branches.select("itemset", F.explode("rest").alias("id"))
-            .groupBy("itemset", "id")
-            .agg(F.count("*").alias("users"))
-            .where(F.col("users") >= min_users)
-        )
-        levels.append(frequent.selectExpr("array_append(itemset, id) AS itemset", "users"))
-        if size < max_size:
-            branches = _grown(branches, frequent)
-    return reduce(DataFrame.unionByName, levels).where("size(itemset) > 1")
-
-
-def _grown(branches: DataFrame, frequent: DataFrame) -> DataFrame:
-    extensions = frequent.groupBy("itemset").agg(F.collect_list("id").alias("extensions"))
+    for _ in range(2, max_size + 1):
+        extended = branches.selectExpr("*", "posexplode(rest) AS (position, item)")
+        counts = extended.groupBy("parent", "item").agg(F.sum("copies").alias("users"))
+        frequent = _frequent(counts, ["parent", "item"], min_users)
+        branches = _branched(frequent.join(extended))
+        names = _named(frequent.table, names, items.table)
+        levels.append(names.selectExpr("sort_array(itemset) AS itemset", "users"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _frequent(counts: DataFrame, keys: list[str], min_users: int) -> Lookup:
+    kept = counts.where(F.col("users") >= min_users)
+    return Lookup(kept.withColumn("number", F.monotonically_increasing_id()), keys)
+
+
+def _distinct_baskets(held: DataFrame) -> DataFrame:
+    """Equal baskets once, with their ``copies``. Rare ids come first, which keeps rests short."""
+    rest = F.expr("sort_array(collect_list(struct(users, number))).number AS rest")
+    baskets = held.groupBy("uid").agg(rest).groupBy("rest").agg(F.count("*").alias("copies"))
+    return materialize(baskets.repartition(shuffle_width(baskets), F.xxhash64("rest")))
+
+
+def _branched(found: DataFrame) -> DataFrame:
+    """A branch for each itemset ``number`` that ends at ``position`` and has ids after it."""
+    return found.where("position + 1 < size(rest)").selectExpr(
+        "copies", "number AS parent", "slice(rest, position + 2, size(rest)) AS rest"
+    )
+
+
+def _named(frequent: DataFrame, parents: DataFrame, items: DataFrame) -> DataFrame:
     return (
-        Lookup(extensions, ["itemset"])
-        .join(branches)
-        .selectExpr("itemset", "explode(array(array_intersect(rest, extensions))) AS rest")
-        .selectExpr("itemset", "rest", "posexplode(rest) AS (position, id)")
-        .where("position + 1 < size(rest)")
-        .selectExpr(
-            "array_append(itemset, id) AS itemset", "slice(rest, position + 2, size(rest)) AS rest"
-        )
+        frequent.join(parents.selectExpr("number AS parent", "itemset"), "parent")
+        .join(items.selectExpr("number AS item", "id"), "item")
+        .selectExpr("number", "array_append(itemset, id) AS itemset", "users")
     )

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DateType, NumericType, StringType
 
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize, materialize_with
 
 BROADCAST_SETTING = "spark.tagloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _HOT_SHARE = 0.001
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
+# A short value in an array takes up to this many times its JSON text in memory.
+_NESTED_GROWTH = 4
 
 
 class Lookup:
@@ -22,36 +24,29 @@ class Lookup:
 
     Up to ``spark.tagloom.maxBroadcastBytes`` it is broadcast, and the rows are not shuffled at
     all. A larger table is joined by a shuffle in which the rows of each hot key are dealt out
-    over all tasks. Pass ``fits_broadcast`` only if a table of the same size was measured before.
+    over all tasks. ``figures`` holds its ``rows``, its ``bytes`` and any further aggregates given.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], fits_broadcast: bool | None = None):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **figures: Column):
         self.keys = list(keys)
-        self.table = materialize(table)
-        if fits_broadcast is None:
-            limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-            fits_broadcast = measured_bytes(self.table) <= int(limit)
-        self.fits_broadcast = fits_broadcast
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)`` for the inner, left, left_semi and left_anti join."""
+        self.table, self.figures = materialize_with(
+            table, rows=F.count("*"), bytes=_bytes_in_memory(table), **figures
+        )
+        limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        self.fits_broadcast = self.figures["bytes"] <= int(limit)
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", *, on: Sequence[str] = (), stored: bool = False
+    ) -> DataFrame:
+        """``rows.join(table, on or keys, how)`` for the inner, left, left_semi and left_anti join.
+
+        The shuffled join reads ``rows`` twice and materializes them for that, unless they are
+        ``stored`` already: taken from files or a materialized table without a shuffle.
+        """
+        keys = list(on) or self.keys
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        # Stored rows keep their position, so a retried task deals out the same salts again.
-        rows = materialize(rows)
-        key_hash = F.xxhash64(*self.keys)
-        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        if not hot_hashes:
-            return rows.join(self.table, self.keys, how)
-        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, hot_hashes))})")
-        salts = shuffle_width(rows)
-        dealt = F.when(is_hot, F.pmod(F.hash(F.monotonically_increasing_id()), salts)).otherwise(0)
-        copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        table = self.table.withColumn("_salt", copies).hint("merge")
-        return rows.withColumn("_salt", dealt).join(table, [*self.keys, "_salt"], how).drop("_salt")
+            return rows.join(F.broadcast(self.table), keys, how)
+        return _salted_join(rows if stored else materialize(rows), self.table, keys, how)
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -59,12 +54,26 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size of a table as a hash table in memory, summed over its actual values."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
+    if not hot_hashes:
+        return rows.join(table, keys, how)
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
+    salts = shuffle_width(rows)
+    # Stored rows keep their position, so a retried task deals out the same salts again.
+    dealt = F.when(is_hot, F.pmod(F.hash(F.monotonically_increasing_id()), salts)).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = table.withColumn("_salt", copies).hint("merge")
+    return rows.withColumn("_salt", dealt).join(salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_in_memory(table: DataFrame) -> Column:
+    """The size of a table as a hash table, summed over its actual values."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"]
     for field in table.schema:
-        if isinstance(field.dataType, NumericType | BooleanType | DateType):
-            continue
-        flat = isinstance(field.dataType, StringType | BinaryType)
-        size += F.coalesce(F.octet_length(field.name if flat else F.to_json(field.name)), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, NumericType | BooleanType | DateType):
+            sizes.append(f"{_NESTED_GROWTH}L * coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")

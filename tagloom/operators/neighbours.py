@@ -10,16 +10,16 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import evaluated_once
+from tagloom.functions.minhash import band_keys, band_shape
 from tagloom.operators.lookup import Lookup, shuffle_width
 from tagloom.operators.ranking import top_places
 from tagloom.workspace import materialize
 
-EXACT_USER_LIMIT = 250_000
-
-# Two sets of similarity 0.5 share at least one of these MinHash bands with probability 0.97.
-_BANDS, _HASHES_PER_BAND = 110, 5
+EXACT_USER_LIMIT = 20_000
 
 _GLANCE_BLOCK, _BLOCK, _WIDENING = 16, 512, 16
+_COMPARISONS_WORTH_A_GLANCE = 1_000
 
 
 def similar_sets(
@@ -29,25 +29,34 @@ def similar_sets(
 
     ``baskets`` has one row per ``uid`` with its distinct ``ids``. Up to ``exact_limit`` users the
     keys are each set's rarest ids, which miss no neighbour. Beyond it even rare ids are held by
-    too many users, and the keys are MinHash bands, which miss about 3% at a similarity of 0.5.
+    too many users, and the keys are MinHash bands, which miss about 3% right at the threshold.
     """
-    sets = Lookup(baskets, ["uid"])
-    exact = sets.table.count() <= exact_limit
-    keyed = _rare_id_keys(sets.table, min_jaccard) if exact else _minhash_keys(sets.table)
-    keyed = materialize(keyed.select("uid", "keys", *_outline()))
-    postings = keyed.withColumn("key", F.explode("keys")).drop("keys")
-    crowds = Lookup(postings.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"), ["key"])
-    largest_crowd = crowds.table.agg(F.max("crowd")).first()[0] or 0
-
-    seekers = postings = crowds.join(postings)
-    found = None
-    for block_size, offsets in _looks(largest_crowd):
-        candidates = _candidates(seekers, postings, block_size, offsets, min_jaccard)
+    if not 0 < min_jaccard <= 1:
+        raise ValueError("min_jaccard must be above 0 and at most 1")
+    sets = Lookup(baskets.where("size(ids) > 0"), ["uid"])
+    users = sets.figures["rows"]
+    if users <= exact_limit:
+        keyed = _rare_id_keys(sets.table, min_jaccard)
+    else:
+        keyed = sets.table.withColumn("keys", band_keys("ids", *band_shape(users, min_jaccard)))
+    postings, crowds = _shared_postings(keyed)
+
+    def best(seekers: DataFrame, look: tuple[int, range], found: DataFrame | None) -> DataFrame:
+        candidates = _candidates(seekers, postings, *look, min_jaccard)
         pairs = _with_jaccard(candidates, sets).where(F.col("jaccard") >= min_jaccard)
         if found is not None:
             pairs = pairs.unionByName(found.drop("place")).distinct()
-        found = materialize(top_places(pairs, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted))
-        seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
+        return materialize(top_places(pairs, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted))
+
+    found, seekers = None, postings
+    if crowds["comparisons"] > users * _COMPARISONS_WORTH_A_GLANCE:
+        crowded = postings.where(F.col("crowd") > _GLANCE_BLOCK)
+        in_largest_crowd = top_places(crowded, ["uid"], [F.desc("crowd"), "key"], 1)
+        found = best(in_largest_crowd, (_GLANCE_BLOCK, range(1)), None)
+    for offsets in _widening_offsets(crowds["largest"]):
+        if found is not None:
+            seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
+        found = best(seekers, (_BLOCK, offsets), found)
     return found.drop("place")
 
 
@@ -57,18 +66,21 @@ def _rare_id_keys(sets: DataFrame, min_jaccard: float) -> DataFrame:
     holders = Lookup(held.groupBy("id").count(), ["id"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "id")))["id"].alias("ids")
     prefix_length = F.size("ids") - F.ceil(F.size("ids") * min_jaccard - 1e-9).cast("int") + 1
-    ordered = holders.join(held).groupBy("uid").agg(by_rarity)
+    ordered = holders.join(held, stored=True).groupBy("uid").agg(by_rarity)
     return ordered.withColumn("keys", F.slice("ids", 1, prefix_length))
 
 
-def _minhash_keys(sets: DataFrame) -> DataFrame:
-    def band_key(band: Column) -> Column:
-        def least_hash(row: int) -> Column:
-            return F.array_min(F.transform("ids", lambda item: F.xxhash64(band, F.lit(row), item)))
-
-        return F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
-
-    return sets.withColumn("keys", F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band_key))
+def _shared_postings(keyed: DataFrame) -> tuple[DataFrame, dict]:
+    """A row per user and key that others have too, with that ``crowd``; and the crowds' figures."""
+    keyed = materialize(keyed.select("uid", "keys", *_outline()))
+    postings = keyed.withColumn("key", F.explode("keys")).drop("keys")
+    crowds = Lookup(
+        postings.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"),
+        ["key"],
+        largest=F.expr("coalesce(max(crowd), 0)"),
+        comparisons=F.expr("coalesce(sum(double(crowd) * crowd), 0)"),
+    )
+    return materialize(crowds.join(postings, stored=True)), crowds.figures
 
 
 def _outline() -> list[Column]:
@@ -83,15 +95,13 @@ def _outline() -> list[Column]:
     return [F.size("ids").alias("size"), *masks]
 
 
-def _looks(largest_crowd: int) -> Iterator[tuple[int, range]]:
-    """The block size of each look, and which blocks it covers, counted from the seeker's own."""
-    if largest_crowd > _BLOCK:
-        yield _GLANCE_BLOCK, range(1)
+def _widening_offsets(largest_crowd: int) -> Iterator[range]:
+    """The blocks of a crowd that each look covers, counted from the seeker's own."""
     offsets = range(_WIDENING)
-    yield _BLOCK, offsets
+    yield offsets
     while offsets.stop * _BLOCK < largest_crowd:
         offsets = range(offsets.stop, offsets.stop * _WIDENING)
-        yield _BLOCK, offsets
+        yield offsets
 
 
 def _candidates(
@@ -122,7 +132,10 @@ def _candidates(
 
 
 def _with_jaccard(candidates: DataFrame, sets: Lookup) -> DataFrame:
-    theirs = sets.join(candidates).selectExpr("seeker AS uid", "uid AS neighbour_uid", "ids AS other")
-    both = sets.join(theirs).withColumn("shared", F.size(F.array_intersect("ids", "other")))
+    theirs = sets.join(candidates).selectExpr(
+        "seeker AS uid", "uid AS neighbour_uid", "ids AS other"
+    )
+    shared = evaluated_once(F.size(F.array_intersect("ids", "other")))
+    both = sets.join(theirs).withColumn("shared", shared)
     jaccard = "shared / (size(ids) + size(other) - shared) AS jaccard"
     return both.selectExpr("uid", "neighbour_uid", jaccard)

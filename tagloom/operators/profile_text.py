@@ -47,45 +47,65 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_fields(fields: DataFrame) -> DataFrame:
-    """Typed profiles with the ``reason`` why a profile is unsound, or null.
-
-    The reasons are ``few_fields``, ``bad_json`` (no object with an array ``tax``) and
-    ``bad_entry``: an id that is no string or integer, advs that are no array of strings, or a
-    weight that is no decimal number below 10^12. Weights are truncated toward zero.
-    """
-    tax = F.col("tax")
-    unchecked = _unchecked_entries(tax)
-    checked = using(
-        F.transform(unchecked, _checked_entry),
-        lambda entries: F.when(F.forall(entries, F.isnotnull), entries),
-    )
-    entries = F.when(tax.rlike(_PLAIN_TAX), F.from_json(tax, _TAX_SCHEMA)["tax"]).otherwise(checked)
-    fault = (
-        F.when(F.isnull(tax), "few_fields")
-        .when(F.isnull(unchecked), "bad_json")
-        .otherwise("bad_entry")
-    )
-    parsed = fields.withColumn("entries", evaluated_once(entries))
-    return parsed.withColumns(
-        {
-            "ids": F.array_remove(F.split("ids", PART_SEPARATOR), ""),
-            "reason": F.when(F.isnull("entries"), fault),
-        }
-    ).drop("tax")
+    """Typed profiles. ``entries`` is null if a profile is unsound; ``tax`` stays for ``fault``."""
+    plain_entries = F.from_json("tax", _TAX_SCHEMA)["tax"]
+    entries = F.when(_is_plain(), plain_entries).otherwise(_checked_entries())
+    return fields.withColumn("entries", evaluated_once(entries)).withColumn("ids", listed_ids())
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line as a typed profile; ``line`` is kept only where it is unsound."""
-    parsed = parse_fields(split_fields(lines))
-    return parsed.withColumn("line", F.when(F.isnull("entries"), F.col("line")))
+    return parse_fields(split_fields(lines))
 
 
 def sound(parsed: DataFrame) -> DataFrame:
-    return parsed.where("entries IS NOT NULL").drop("reason", "line")
+    return parsed.where("entries IS NOT NULL").drop("line", "tax")
+
+
+def sound_profiles(lines: DataFrame) -> DataFrame:
+    """The typed profiles of the sound lines. Weights are truncated toward zero."""
+    return sound(parse_lines(lines))
+
+
+def sound_fields(lines: DataFrame) -> DataFrame:
+    """The fields of the sound lines, for uses that need no entries."""
+    return split_fields(lines).where(_is_sound()).drop("line")
 
 
-def unsound(parsed: DataFrame) -> DataFrame:
-    return parsed.where("entries IS NULL").drop("uid", "ids", "entries")
+def held_ids(lines: DataFrame) -> DataFrame:
+    """One row per entry of a sound line, with its ``uid`` and ``rule_id`` but no more."""
+    plain_ids = F.regexp_extract_all("tax", F.lit('"id":"([^"]*+)'))
+    entry_ids = F.when(_is_plain(), plain_ids).otherwise(_checked_entries()["id"])
+    held = split_fields(lines).withColumn("rule_id", F.explode(entry_ids))
+    return held.drop("line", "ids", "tax")
+
+
+def unsound_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no profile, with the ``reason``.
+
+    Plain lines pass without being parsed, so reading the input again for this costs less than
+    keeping all of it parsed.
+    """
+    unsound = split_fields(lines).where(~_is_sound())
+    return unsound.select(*lines.columns, fault().alias("reason"))
+
+
+def fault() -> Column:
+    """Why the ``tax`` field of an unsound profile cannot be used.
+
+    The reasons are ``few_fields``, ``bad_json`` (no object with an array ``tax``) and
+    ``bad_entry``: an id that is no string or integer, advs that are no array of strings, or a
+    weight that is no decimal number below 10^12.
+    """
+    return (
+        F.when(F.isnull("tax"), "few_fields")
+        .when(F.isnull(_unchecked_entries()), "bad_json")
+        .otherwise("bad_entry")
+    )
+
+
+def listed_ids() -> Column:
+    """The non-empty ids in the ``ids`` field."""
+    return F.array_remove(F.split("ids", PART_SEPARATOR), "")
 
 
 def to_fields(profiles: DataFrame) -> DataFrame:
@@ -127,7 +147,23 @@ def _breaks_line() -> Column:
     return F.concat("uid", "ids").rlike(f"[{FIELD_SEPARATOR}\r\n]")
 
 
-def _unchecked_entries(tax: Column) -> Column:
+def _is_plain() -> Column:
+    return F.rlike("tax", F.lit(_PLAIN_TAX))
+
+
+def _is_sound() -> Column:
+    return F.when(_is_plain(), True).otherwise(F.isnotnull(_checked_entries()))
+
+
+def _checked_entries() -> Column:
+    return using(
+        F.transform(_unchecked_entries(), _checked_entry),
+        lambda entries: F.when(F.forall(entries, F.isnotnull), entries),
+    )
+
+
+def _unchecked_entries() -> Column:
+    tax = F.col("tax")
     return using(
         json_values.parse_document(tax),
         lambda document: F.when(

@@ -48,5 +48,5 @@ def all_places(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame
         (last_place - F.col("_last_row")).alias("_offset"),
         F.sum("_rows").over(in_group).alias("group_size"),
     )
-    placed = Lookup(offsets, [*group, "_slice"]).join(sliced)
+    placed = Lookup(offsets, [*group, "_slice"]).join(sliced, stored=True)
     return placed.select(*rows.columns, F.expr("_row + _offset AS place"), "group_size")

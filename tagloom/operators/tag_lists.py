@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tagloom.functions.columns import evaluated_once
 from tagloom.functions.numbers import whole_part
 from tagloom.operators.profile_text import ITEM_SEPARATOR, PART_SEPARATOR
-from tagloom.operators.profiles import build_profiles
 
 
 def parse_items(tag_lists: DataFrame) -> DataFrame:
@@ -34,16 +33,20 @@ def parse_items(tag_lists: DataFrame) -> DataFrame:
     )
 
 
-def rejected_items(items: DataFrame) -> DataFrame:
-    return items.where("bad_item IS NOT NULL").selectExpr(
-        "uid", "'bad_weight' AS reason", "bad_item AS item"
+def sum_items(items: DataFrame) -> DataFrame:
+    """One entry per uid and id, and one row with a null id per kind of unusable item.
+
+    The latter keep users without a usable item, and count the ``copies`` of each ``bad_item``.
+    """
+    usable_id = F.expr("if(weight IS NULL, NULL, rule_id) AS rule_id")
+    return items.groupBy("uid", usable_id, "bad_item").agg(
+        F.sum("weight").alias("weight"),
+        F.expr("sort_array(collect_set(sid) FILTER (WHERE weight IS NOT NULL)) AS advs"),
+        F.count("*").alias("copies"),
     )
 
 
-def combine_items(items: DataFrame) -> DataFrame:
-    """One typed profile per uid, which is empty if none of the uid's items is usable."""
-    usable_id = F.expr("if(weight IS NULL, NULL, rule_id) AS rule_id")
-    entries = items.groupBy("uid", usable_id).agg(
-        F.sum("weight").alias("weight"), F.sort_array(F.collect_set("sid")).alias("advs")
+def rejected_items(summed: DataFrame) -> DataFrame:
+    return summed.where("bad_item IS NOT NULL").selectExpr(
+        "uid", "'bad_weight' AS reason", "bad_item AS item", "copies"
     )
-    return build_profiles(entries, ["uid"])

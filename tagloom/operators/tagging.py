@@ -33,12 +33,20 @@ class Tagger:
 
         Each action offers both of its keys to a single join, so the log is read once.
         """
-        offers = [
-            F.struct(F.lit(origin).alias("origin"), F.col(column).alias("match_key"))
-            for origin, column in MATCHED_COLUMNS.items()
-        ]
-        keyed = actions.select("*", F.inline(F.array(*offers))).drop(*MATCHED_COLUMNS.values())
-        return self._lookup.join(keyed)
+        return self._lookup.join(_offers(actions))
+
+    def items_and_rejects(self, parsed: DataFrame) -> DataFrame:
+        """The ``items`` of a parsed log, and one row per rejected line, held in ``rejected``.
+
+        Grouping by ``rejected`` too carries those few rows through an aggregation unchanged. One
+        pass over the log then yields both the result and the quarantine.
+        """
+        reject = "if(reason IS NULL, NULL, struct(line_no, reason, line))"
+        lines = parsed.where("reason IS DISTINCT FROM 'empty'")
+        offers = _offers(lines.withColumn("rejected", F.expr(reject)).drop("reason", "line"))
+        return self._lookup.join(offers, "left").where(
+            "if(rejected IS NULL, rule_id IS NOT NULL, origin = 'private')"
+        )
 
     def untagged(self, actions: DataFrame) -> DataFrame:
         """The actions that earn no tag at all."""
@@ -54,3 +62,18 @@ def count_items(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     return items.groupBy(*keys, "rule_id").agg(
         F.count("*").alias("weight"), F.sort_array(F.collect_set("sid")).alias("advs")
     )
+
+
+def carried_rejects(rows: DataFrame) -> DataFrame:
+    """The rejected lines that were carried along in ``rows``, as quarantine rows."""
+    return rows.where("rejected IS NOT NULL").select("day_id", "rejected.*")
+
+
+def without_rejects(rows: DataFrame) -> DataFrame:
+    return rows.where("rejected IS NULL").drop("rejected")
+
+
+def _offers(actions: DataFrame) -> DataFrame:
+    keys = ", ".join(f"'{origin}', {column}" for origin, column in MATCHED_COLUMNS.items())
+    others = [name for name in actions.columns if name not in MATCHED_COLUMNS.values()]
+    return actions.selectExpr(*others, f"stack(2, {keys}) AS (origin, match_key)")

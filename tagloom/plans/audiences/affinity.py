@@ -11,7 +11,7 @@ from tagloom.operators.itemsets import frequent_itemsets
 from tagloom.operators.profile_text import PART_SEPARATOR
 from tagloom.operators.profiles import entries_of
 from tagloom.plans.warehouse import Warehouse
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize_with
 
 
 def audience_overlap(spark: SparkSession, data_dir: str, min_users: int = 3) -> DataFrame:
@@ -19,7 +19,7 @@ def audience_overlap(spark: SparkSession, data_dir: str, min_users: int = 3) ->
 
     ``lift`` compares the overlap with what independent audiences of those sizes would have.
     """
-    baskets = materialize(Warehouse(spark, data_dir).id_sets())
+    baskets, everyone = _counted(Warehouse(spark, data_dir).id_sets())
     return count_together(baskets, "ids", "ids", min_users).selectExpr(
         "item_a AS rule_a",
         "item_b AS rule_b",
@@ -27,7 +27,7 @@ def audience_overlap(spark: SparkSession, data_dir: str, min_users: int = 3) ->
         "users_a",
         "users_b",
         "shared_users / (users_a + users_b - shared_users) AS jaccard",
-        f"double(shared_users) * {baskets.count()} / (double(users_a) * users_b) AS lift",
+        f"double(shared_users) * {everyone} / (double(users_a) * users_b) AS lift",
     )
 
 
@@ -37,7 +37,7 @@ def advertiser_audiences(spark: SparkSession, data_dir: str, min_users: int = 3)
     ``affinity`` says how much more often its visitors hold an id than users in general.
     """
     entries = entries_of(Warehouse(spark, data_dir).user_profiles())
-    baskets = materialize(
+    baskets, everyone = _counted(
         entries.select("uid", "rule_id", F.explode_outer("advs").alias("sid"))
         .groupBy("uid")
         .agg(F.collect_set("sid").alias("sids"), F.collect_set("rule_id").alias("ids"))
@@ -47,7 +47,7 @@ def advertiser_audiences(spark: SparkSession, data_dir: str, min_users: int = 3)
         "item_b AS rule_id",
         "shared_users AS users",
         "users_a AS visitors",
-        f"(shared_users / users_a) / (users_b / {baskets.count()}) AS affinity",
+        f"(shared_users / users_a) / (users_b / {everyone}) AS affinity",
     )
 
 
@@ -62,8 +62,7 @@ def tag_itemsets(
 
     A set needs at least ``min_users`` users and at least the share ``min_support`` of all users.
     """
-    baskets = materialize(Warehouse(spark, data_dir).id_sets())
-    everyone = baskets.count()
+    baskets, everyone = _counted(Warehouse(spark, data_dir).id_sets())
     needed = max(min_users, math.ceil(everyone * Fraction(str(min_support))))
     return frequent_itemsets(baskets, needed, max_size).select(
         F.array_join("itemset", PART_SEPARATOR).alias("rule_ids"),
@@ -71,3 +70,8 @@ def tag_itemsets(
         "users",
         (F.col("users") / everyone).alias("support"),
     )
+
+
+def _counted(baskets: DataFrame) -> tuple[DataFrame, int]:
+    stored, figures = materialize_with(baskets, users=F.count("*"))
+    return stored, figures["users"]

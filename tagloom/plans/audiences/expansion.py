@@ -28,14 +28,12 @@ def audience_expansion(
 
     # Held ids stay partitioned and sorted by user, so an iteration shuffles only sums per id.
     by_user = users.repartition("uid").sortWithinPartitions("uid")
-    held = by_user.select("uid", "is_seed", F.posexplode("ids").alias("position", "rule_id")).persist()
+    held = by_user.selectExpr("uid", "is_seed", "posexplode(ids) AS (position, rule_id)").persist()
     try:
-        scored, fits_broadcast = held.withColumn("score", start), None
+        scored = held.withColumn("score", start)
         for _ in range(iterations):
             means = scored.groupBy("rule_id").agg(F.avg("score").alias("id_score"))
-            id_scores = Lookup(means, ["rule_id"], fits_broadcast)
-            fits_broadcast = id_scores.fits_broadcast
-            scored = id_scores.join(held).withColumn("score", mixed)
+            scored = Lookup(means, ["rule_id"]).join(held, stored=True).withColumn("score", mixed)
         return materialize(scored.where("position = 0").select("uid", "is_seed", "score"))
     finally:
         held.unpersist()

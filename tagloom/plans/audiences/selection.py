@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.operators.lookup import Lookup
@@ -17,7 +17,7 @@ from tagloom.workspace import materialize
 
 @dataclass(frozen=True)
 class Segment:
-    """Users who hold all ``required`` ids, one of any ``alternatives``, and nothing ``excluded``."""
+    """Users with all ``required`` ids, one of any ``alternatives``, and nothing ``excluded``."""
 
     name: str
     required: Sequence[str] = ()
@@ -69,12 +69,12 @@ def segment_members(
 
 def user_top_tags(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Keep each user's strongest interests, each with its share of the user's positive weight."""
-    positive = materialize(Warehouse(spark, data_dir).holdings().where("weight > 0"))
-    totals = positive.groupBy("uid").agg(F.sum("weight").alias("total"))
-    strongest = top_places(positive, ["uid"], [F.desc("weight"), "rule_id"], places)
-    return strongest.join(totals, "uid").selectExpr(
-        "uid", "place", "rule_id", "weight", "weight / total AS share"
-    )
+    positive = Warehouse(spark, data_dir).holdings().where("weight > 0")
+    # Weights are merged first, so a user's window holds one row per id however busy the user is.
+    total = F.sum("weight").over(Window.partitionBy("uid"))
+    shares = positive.withColumn("share", F.col("weight") / total)
+    strongest = top_places(shares, ["uid"], [F.desc("weight"), "rule_id"], places)
+    return strongest.select("uid", "place", "rule_id", "weight", "share")
 
 
 def audience_top_users(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import PREVIOUS_SNAPSHOT_DAY, SNAPSHOT_DAY
 from tagloom.sources.days import Days
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize_with
 
 _TREND_DAYS = 7
 
@@ -19,18 +19,22 @@ def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``share`` is the audience's part of all users who hold any id.
     """
-    profiles = materialize(Warehouse(spark, data_dir).user_profiles().select("uid", "entries"))
-    everyone = profiles.where("size(entries) > 0").agg(F.countDistinct("uid")).scalar()
-    entries = entries_of(profiles)
-    members = entries.groupBy("rule_id").agg(
-        F.countDistinct("uid").alias("users"), F.sum("weight").alias("weight")
-    )
-    advertisers = (
-        entries.select("rule_id", F.explode_outer("advs").alias("adv"))
-        .groupBy("rule_id")
-        .agg(F.countDistinct("adv").alias("advertisers"))
+    entries = entries_of(Warehouse(spark, data_dir).user_profiles())
+    per_adv = entries.select("*", F.posexplode_outer("advs").alias("adv_no", "adv"))
+    # One pass finds each id's distinct users and advertisers, and all users under a null id.
+    distinct = per_adv.groupingSets(
+        [["rule_id", "uid"], ["rule_id", "adv"], ["uid"]], "rule_id", "uid", "adv"
+    ).agg(F.expr("sum(if(adv_no > 0, 0, weight)) AS weight"))
+    counted, figures = materialize_with(
+        distinct.groupBy("rule_id").agg(
+            F.count("uid").alias("users"),
+            F.expr("sum(weight) FILTER (WHERE uid IS NOT NULL) AS weight"),
+            F.count("adv").alias("advertisers"),
+        ),
+        everyone=F.max("users"),
     )
-    return members.join(advertisers, "rule_id").withColumn("share", F.col("users") / everyone)
+    share = F.col("users") / F.lit(figures["everyone"]).cast("bigint")
+    return counted.dropna(subset="rule_id").withColumn("share", share)
 
 
 def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +42,8 @@ def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A user is there for the first time if neither an earlier day nor the whole profile has the id.
     """
-    entries = entries_of(Warehouse(spark, data_dir).user_profiles())
-    members = entries.groupBy("rule_id", "uid").agg(
+    held = Warehouse(spark, data_dir).held_ids()
+    members = held.groupBy("uid", "rule_id").agg(
         F.sort_array(F.collect_set(F.to_date("day_id"))).alias("days"),
         F.bool_or(F.isnull("day_id")).alias("in_whole"),
     )
@@ -77,7 +81,9 @@ def audience_churn(
     members = (
         records.pc_tag_ids(earlier.unionByName(later))
         .groupBy("tag_id", "uid")
-        .agg(F.expr("bool_or(NOT is_later) AS was_member"), F.expr("bool_or(is_later) AS is_member"))
+        .agg(
+            F.expr("bool_or(NOT is_later) AS was_member"), F.expr("bool_or(is_later) AS is_member")
+        )
     )
     moves = members.groupBy("tag_id").agg(
         F.expr("count_if(was_member AND is_member) AS stayed"),

@@ -24,11 +24,11 @@ def with_device(actions: DataFrame) -> DataFrame:
 def linked_cookies(sightings: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """``uid``, ``cluster_uid`` and ``cluster_size`` of the uids that share a device with another.
 
-    A cookie on more than ``max_links`` devices, or a device with more cookies, does not stand for
-    one person and links nobody.
+    ``sightings`` is a materialized table of distinct ``uid`` and ``device``. A cookie on more than
+    ``max_links`` devices, or a device with more cookies, does not stand for one person and links
+    nobody.
     """
-    links = materialize(sightings.select("uid", "device").dropna().distinct())
-    personal = links
+    personal = links = sightings.dropna()
     for end in ("uid", "device"):
         shared = links.groupBy(end).count().where(F.col("count") > max_links)
         personal = Lookup(shared, [end]).join(personal, "left_anti")
@@ -39,7 +39,7 @@ def linked_cookies(sightings: DataFrame, max_links: int = MAX_LINKS) -> DataFram
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_uid"), F.count("*").alias("cluster_size")
     )
-    named = Lookup(clusters, ["component"]).join(members)
+    named = Lookup(clusters, ["component"]).join(members, stored=True)
     return named.selectExpr("node AS uid", "cluster_uid", "cluster_size")
 
 
@@ -55,7 +55,9 @@ def identity_clusters(
     sightings = materialize(sightings.distinct())
     users = sightings.select("uid").distinct()
     clusters = users.join(linked_cookies(sightings, max_links), "uid", "left").selectExpr(
-        "uid", "coalesce(cluster_uid, uid) AS cluster_uid", "coalesce(cluster_size, 1) AS cluster_size"
+        "uid",
+        "coalesce(cluster_uid, uid) AS cluster_uid",
+        "coalesce(cluster_size, 1) AS cluster_size",
     )
     return write_table(clusters, data.output(out_dir, "identity_clusters"))
 
@@ -76,8 +78,12 @@ def identity_profiles(spark: SparkSession, data_dir: str, max_links: int = MAX_L
         stored = entries_of(data.user_profiles()).select(*earned.columns)
         return materialize(sum_entries(stored.unionByName(earned), ["uid"]))
 
-    clusters, entries = side_by_side(
-        spark, lambda: Lookup(linked_cookies(actions, max_links), ["uid"]), entries_per_cookie
+    def cookie_clusters() -> Lookup:
+        sightings = materialize(actions.select("uid", "device").distinct())
+        return Lookup(linked_cookies(sightings, max_links), ["uid"])
+
+    clusters, entries = side_by_side(spark, cookie_clusters, entries_per_cookie)
+    clustered = clusters.join(entries, "left", stored=True).withColumn(
+        "cluster_uid", F.coalesce("cluster_uid", "uid")
     )
-    clustered = clusters.join(entries, "left").withColumn("cluster_uid", F.coalesce("cluster_uid", "uid"))
     return sum_entries(clustered, ["cluster_uid"], F.count_if("is_first_row").alias("cookies"))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import json_values
-from tagloom.operators.actions import parse_log, with_documents
+from tagloom.functions.columns import evaluated_once
+from tagloom.operators.actions import parse_log
 from tagloom.operators.lookup import Lookup
 from tagloom.plans.warehouse import Warehouse
 from tagloom.workspace import materialize
@@ -52,8 +53,16 @@ def log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     Fields inside ``others`` are listed as ``others.NAME``. ``share`` is the part of the version's
     actions that have the field with that type, so a share below 1 points to schema drift.
     """
-    actions = with_documents(Warehouse(spark, data_dir).log_lines()).where("reason IS NULL")
-    version = F.coalesce(json_values.string_at(F.col("document"), "version"), F.lit(""))
+    line, document = F.col("line"), F.col("document")
+    actions = (
+        Warehouse(spark, data_dir)
+        .log_lines()
+        .withColumn("document", evaluated_once(json_values.parse_document(line)))
+        .where(json_values.is_well_formed(document, line))
+        .where(F.isnotnull(json_values.value_at(document, "", "struct<>")))
+    )
+    stated_version = json_values.as_string(json_values.value_at(document, "version", "variant"))
+    version = F.coalesce(stated_version, F.lit(""))
     shape = F.array_union(_typed_fields(""), _typed_fields("others"))
     shapes = materialize(
         actions.select(version.alias("version"), shape.alias("shape"))

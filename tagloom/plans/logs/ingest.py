@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.actions import accepted, parse_log, rejected
+from tagloom.operators.actions import parse_log
 from tagloom.plans.warehouse import Warehouse
-from tagloom.sinks.tables import write_quarantine, write_table_days
+from tagloom.sinks.tables import write_days_and_quarantine
 from tagloom.sources.days import ALL_DAYS, Days
-from tagloom.workspace import materialize, side_by_side
+from tagloom.sources.lines import stored_days
 
 ACTION_COLUMNS = (
     "version",
@@ -38,11 +38,6 @@ def log_ingest(
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "actions")
-    parsed = materialize(parse_log(data.log_lines(days), ACTION_COLUMNS))
-    covered = parsed.select("day_id")
-    table, _ = side_by_side(
-        spark,
-        lambda: write_table_days(accepted(parsed), out, covered),
-        lambda: write_quarantine(rejected(parsed), out, covered),
-    )
-    return days.select(table)
+    parsed = parse_log(data.log_lines(days).where("line <> ''"), ACTION_COLUMNS)
+    covered = stored_days(spark, data.path("action_log"), days)
+    return days.select(write_days_and_quarantine(parsed, out, covered)).drop("reason", "line")

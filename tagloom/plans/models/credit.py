@@ -10,7 +10,7 @@ from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import SNAPSHOT_DAY
 from tagloom.sinks.tables import write_report
 from tagloom.sources.days import Days
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize_with
 
 _LOWEST, _HIGHEST = 0.0, 100.0
 _TAG_FEATURES = 2**15
@@ -24,36 +24,37 @@ def credit_estimate(
     The held-out error is reported beside that of always answering the training mean.
     """
     data = Warehouse(spark, data_dir)
-    devices = materialize(
+    training_credit = F.expr("if(held_out, NULL, credit)")
+    devices, known = materialize_with(
         data.tags("app_tags_whole", Days.only(day))
         .where(is_device())
         .select("zuid", "credit", F.explode_outer("tags").alias("tag"))
         .groupBy("zuid")
         .agg(F.max("credit").alias("credit"), F.collect_set("tag").alias("tags"))
-        .withColumn("held_out", is_held_out("zuid"))
+        .withColumn("held_out", is_held_out("zuid")),
+        mean=F.coalesce(F.avg(training_credit), F.lit((_LOWEST + _HIGHEST) / 2)),
+        varies=F.min(training_credit) < F.max(training_credit),
     )
     examples = with_token_features(devices, "tags", _TAG_FEATURES)
     training = examples.where("credit IS NOT NULL AND NOT held_out")
-    mean, deviation = training.agg(F.avg("credit"), F.stddev_pop("credit")).first()
-    if mean is None:
-        mean = (_LOWEST + _HIGHEST) / 2
-    if deviation:
+    mean = F.lit(known["mean"])
+    if known["varies"]:
         regression = LinearRegression(
             labelCol="credit", regParam=0.02, standardization=False, maxIter=20, tol=1e-4
         )
         predicted = regression.fit(training).transform(examples)
     else:
-        predicted = examples.withColumn("prediction", F.lit(mean))
+        predicted = examples.withColumn("prediction", mean)
     estimate = F.greatest(F.lit(_LOWEST), F.least(F.lit(_HIGHEST), "prediction"))
-    estimates = materialize(predicted.select("zuid", "credit", "held_out", estimate.alias("estimate")))
-    quality = estimates.where("held_out").agg(
-        F.count("credit").alias("devices"),
-        _error(F.col("estimate")).alias("rmse"),
-        _error(F.lit(mean)).alias("baseline_rmse"),
+    estimates, quality = materialize_with(
+        predicted.select("zuid", "credit", "held_out", estimate.alias("estimate")),
+        devices=F.expr("count(if(held_out, credit, NULL))"),
+        rmse=_held_out_error(F.col("estimate")),
+        baseline_rmse=_held_out_error(mean),
     )
-    write_report(quality.first().asDict(), data.output(out_dir, "credit_estimate"))
+    write_report(quality, data.output(out_dir, "credit_estimate"))
     return estimates
 
 
-def _error(estimate: Column) -> Column:
-    return F.sqrt(F.avg(F.pow(estimate - F.col("credit"), 2)))
+def _held_out_error(estimate: Column) -> Column:
+    return F.sqrt(F.avg(F.when(F.col("held_out"), F.pow(estimate - F.col("credit"), 2))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.sinks.tables import write_report
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize, materialize_with
 
 _HELD_OUT_ONE_IN = 5
 _SCORE_STEPS = 10_000
@@ -32,11 +32,12 @@ def score_users(
 
     Without both labels among the training users there is nothing to learn, and all score 0.5.
     """
-    examples = materialize(
-        examples.select("uid", label, is_held_out("uid").alias("held_out"), "features")
+    examples, figures = materialize_with(
+        examples.select("uid", label, is_held_out("uid").alias("held_out"), "features"),
+        training_labels=F.expr(f"collect_set(if(held_out, NULL, {label}))"),
     )
     training = examples.where("NOT held_out").withColumn("label", F.col(label).cast("double"))
-    if training.agg(F.bool_or(label) & ~F.bool_and(label)).first()[0]:
+    if len(figures["training_labels"]) == 2:
         predicted = classifier.fit(training).transform(examples)
         scored = predicted.withColumn("score", vector_to_array("probability")[1])
     else:

@@ -1,14 +1,18 @@
-"""Predicting the interests that a user will show next."""
+"""Predicting the interests that a user will show next.
+
+Ids are handled by their ``rank`` among the most widely held ones, which makes every large join and
+aggregation work on small integers.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.cooccurrence import count_together
-from tagloom.operators.lookup import Lookup
+from tagloom.operators.lookup import Lookup, shuffle_width
 from tagloom.operators.ranking import all_places, top_places
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.tables import write_report
-from tagloom.workspace import materialize, side_by_side
+from tagloom.workspace import materialize, materialize_with
 
 # An id suggests another if enough of its holders have both. The imagined extra holders keep
 # rare ids from making confident suggestions.
@@ -27,74 +31,84 @@ def tag_recommendations(
     reported beside that of recommending the most widely held ids.
     """
     data = Warehouse(spark, data_dir)
-    profiles = materialize(data.user_profiles().selectExpr("origin", "uid", "entries.id AS ids"))
-    earned = profiles.selectExpr("origin", "uid", "explode(ids) AS rule_id")
-    baskets = materialize(
-        earned.where("origin = 'whole'").groupBy("uid").agg(F.collect_set("rule_id").alias("ids"))
-    )
-    everyone = baskets.count()
-    held = baskets.select("uid", F.explode("ids").alias("rule_id"))
-    popular, rules = side_by_side(
-        spark,
-        lambda: materialize(_popular_lacking(baskets, held, everyone, places)),
-        lambda: Lookup(_association_rules(baskets, everyone), ["held_id"]),
-    )
-    # An id without a rule scores only its share, so the popular ones are all that can compete.
-    suggested = rules.join(held.withColumnRenamed("rule_id", "held_id"))
-    scored = (
-        suggested.unionByName(popular, allowMissingColumns=True)
-        .groupBy("uid", "rule_id")
-        .agg(F.expr("max(share) + coalesce(sum(confidence), 0) AS score"))
-        .join(held, ["uid", "rule_id"], "left_anti")
-    )
-    best = materialize(top_places(scored, ["uid"], [F.desc("score"), "rule_id"], places))
-    quality = _hit_rates(earned, best, popular)
-    write_report(quality.first().asDict(), data.output(out_dir, "tag_recommendations"))
-    return best.select("uid", "place", "rule_id", "score")
+    is_held = F.expr("bool_or(origin = 'whole') AS is_held")
+    earned = materialize(data.held_ids().groupBy("uid", "rule_id").agg(is_held))
+    chart = _chart(earned.where("is_held"))
+    users, figures = materialize_with(_ranks_per_user(earned, chart), everyone=F.count("*"))
+    scored = _scored(users, Lookup(_suggestions(users, chart.table), ["cue"]), places)
+    score = F.expr(f"holders / {figures['everyone']} + confidence")
+    best = top_places(scored.withColumn("score", score), ["uid"], [F.desc("score"), "rank"], places)
+    best = materialize(best.select("uid", "place", "rank", "score"))
+    write_report(_hit_rates(users, best, places), data.output(out_dir, "tag_recommendations"))
+    return chart.join(best, on=["rank"], stored=True).select("uid", "place", "rule_id", "score")
+
+
+def _chart(held: DataFrame) -> Lookup:
+    counted = held.groupBy("rule_id").agg(F.count("*").alias("holders"), F.lit(1).alias("chart"))
+    ranked = all_places(counted, ["chart"], [F.desc("holders"), "rule_id"])
+    return Lookup(ranked.selectExpr("rule_id", "int(place) AS rank", "holders"), ["rule_id"])
+
 
+def _ranks_per_user(earned: DataFrame, chart: Lookup) -> DataFrame:
+    """The ranks that each user ``held`` and ``gained`` later, and whether they gained any id."""
+    users = chart.join(earned, "left", stored=True).groupBy("uid")
+    return users.agg(
+        F.expr("collect_list(rank) FILTER (WHERE is_held) AS held"),
+        F.expr("collect_list(rank) FILTER (WHERE NOT is_held) AS gained"),
+        F.expr("bool_or(NOT is_held) AS is_tested"),
+    ).where("size(held) > 0")
 
-def _association_rules(baskets: DataFrame, everyone: int) -> DataFrame:
-    both_ways = count_together(baskets, "ids", "ids", _MIN_SHARED_USERS).selectExpr(
+
+def _suggestions(users: DataFrame, chart: DataFrame) -> DataFrame:
+    """What each ``cue`` says about a ``rank``.
+
+    A held rank suggests others by its rules, and marks itself as held. The cue ``-n`` offers the
+    id at rank n on its popularity alone.
+    """
+    both_ways = count_together(users, "held", "held", _MIN_SHARED_USERS).selectExpr(
         "shared_users",
         "stack(2, item_a, users_a, item_b, users_b, item_b, users_b, item_a, users_a)"
-        " AS (held_id, holders, rule_id, users)",
+        " AS (cue, cue_holders, rank, holders)",
     )
     # Decimals add up to the same score in any order, which keeps the places reproducible.
-    confidence = F.col("shared_users") / (F.col("holders") + _IMAGINED_HOLDERS)
-    return both_ways.where(confidence >= _MIN_CONFIDENCE).select(
-        "held_id",
-        "rule_id",
-        confidence.cast("decimal(7,6)").alias("confidence"),
-        (F.col("users") / everyone).alias("share"),
+    confidence = f"shared_users / (cue_holders + {_IMAGINED_HOLDERS})"
+    rules = both_ways.where(f"{confidence} >= {_MIN_CONFIDENCE}").selectExpr(
+        "cue", "rank", "holders", f"cast({confidence} AS decimal(7,6)) AS confidence"
     )
+    own = chart.selectExpr("explode(array(rank, -rank))", "rank", "holders", "0.0")
+    return rules.union(own)
+
 
+def _scored(users: DataFrame, suggestions: Lookup, places: int) -> DataFrame:
+    """The ``holders`` and summed ``confidence`` of every rank that can reach a user's list.
 
-def _popular_lacking(baskets: DataFrame, held: DataFrame, everyone: int, places: int) -> DataFrame:
-    """The most widely held ids that each user lacks. With n ids, they are in the top n + places."""
-    shares = held.groupBy("rule_id").agg((F.count("*") / everyone).alias("share"))
-    chart = all_places(shares.withColumn("chart", F.lit(1)), ["chart"], [F.desc("share"), "rule_id"])
-    chart = Lookup(chart.selectExpr("int(place) AS position", "rule_id", "share"), ["position"])
-    positions = F.explode(F.sequence(F.lit(1), F.size("ids") + places)).alias("position")
-    lacking = chart.join(baskets.select("uid", positions)).join(held, ["uid", "rule_id"], "left_anti")
-    return top_places(lacking, ["uid"], ["position"], places).select("uid", "rule_id", "share")
-
-
-def _hit_rates(earned: DataFrame, recommended: DataFrame, popular: DataFrame) -> DataFrame:
-    """How many of the known users who later earned a new id had one of those suggested."""
-    rows = earned
-    for origin, suggestions in (("model", recommended), ("baseline", popular)):
-        rows = rows.unionByName(suggestions.select(F.lit(origin).alias("origin"), "uid", "rule_id"))
-    origins = ("whole", "daily", "model", "baseline")
-    per_id = rows.groupBy("uid", "rule_id").agg(
-        *[F.bool_or(F.col("origin") == origin).alias(origin) for origin in origins]
+    An id without a rule scores only its share, so for a user with n ids it can compete only from
+    the first n + ``places`` ranks. Users are partitioned before their cues are multiplied out, and
+    with broadcast suggestions no later step shuffles.
+    """
+    cues = users.repartition(shuffle_width(users), "uid").selectExpr(
+        "uid", f"explode(concat(held, sequence(-1, -size(held) - {places}))) AS cue"
     )
-    per_user = per_id.groupBy("uid").agg(
-        F.expr("bool_or(whole) AND bool_or(daily AND NOT whole) AS is_tested"),
-        F.expr("bool_or(daily AND model) AS hit"),
-        F.expr("bool_or(daily AND baseline) AS baseline_hit"),
+    return (
+        suggestions.join(cues)
+        .groupBy("uid", "rank")
+        .agg(
+            F.max("holders").alias("holders"),
+            F.sum("confidence").alias("confidence"),
+            F.expr("bool_or(cue = rank) AS is_held"),
+        )
+        .where("NOT is_held")
     )
-    return per_user.where("is_tested").selectExpr(
+
+
+def _hit_rates(users: DataFrame, best: DataFrame, places: int) -> dict:
+    """How many of the users who later gained an id had one of those suggested."""
+    suggested = best.groupBy("uid").agg(F.collect_list("rank").alias("suggested"))
+    tested = users.where("is_tested").join(suggested, "uid", "left")
+    place_by_popularity = "top_gain - size(filter(held, rank -> rank < top_gain))"
+    rates = tested.withColumn("top_gain", F.array_min("gained")).selectExpr(
         "count(*) AS test_users",
-        "avg(double(hit)) AS hit_rate",
-        "avg(double(baseline_hit)) AS baseline_hit_rate",
+        "avg(if(arrays_overlap(gained, suggested), 1D, 0D)) AS hit_rate",
+        f"avg(if({place_by_popularity} <= {places}, 1D, 0D)) AS baseline_hit_rate",
     )
+    return rates.first().asDict()

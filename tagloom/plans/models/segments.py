@@ -36,7 +36,7 @@ def user_clusters(
     lengths = means.groupBy("cluster_id").agg(F.expr("sum(mean * mean) AS squared_length"))
     products = (
         Lookup(means, ["cluster_id", "rule_id"])
-        .join(coordinates)
+        .join(coordinates, stored=True)
         .groupBy("uid", "cluster_id")
         .agg(F.expr("sum(coordinate * mean) AS product"))
     )
@@ -49,5 +49,7 @@ def _assigned(baskets: DataFrame, clusters: int) -> DataFrame:
         return baskets.withColumn("cluster_id", F.lit(0))
     unit_length = Normalizer(inputCol="features", outputCol="vector")
     vectors = unit_length.transform(with_token_features(baskets, "ids", _ID_FEATURES))
-    k_means = KMeans(k=clusters, featuresCol="vector", predictionCol="cluster_id", maxIter=10, seed=1)
+    k_means = KMeans(
+        k=clusters, featuresCol="vector", predictionCol="cluster_id", maxIter=10, seed=1
+    )
     return k_means.fit(vectors).transform(vectors).select("uid", "ids", "cluster_id")

@@ -42,7 +42,7 @@ def title_group_suggestions(
         spark, lambda: materialize(titles), lambda: Lookup(_word_evidence(training), ["word"])
     )
     best = (
-        evidence.join(titles.select("text_id", _each_word()))
+        evidence.join(titles.select("text_id", _each_word()), stored=True)
         .groupBy("text_id", "group_id")
         .agg(F.expr("1 - exp(sum(log_doubt)) AS score"))
         .groupBy("text_id")
@@ -73,7 +73,7 @@ def _word_evidence(training: DataFrame) -> DataFrame:
     keys = training.select("title").distinct().select(_each_word())
     keys_per_word = Lookup(keys.groupBy("word").agg(F.count("*").alias("keys")), ["word"])
     counts = training.select("group_id", _each_word()).groupBy("word", "group_id").count()
-    shares = keys_per_word.join(counts).selectExpr("word", "group_id", "count / (keys + 1) AS share")
+    shares = keys_per_word.join(counts).withColumn("share", F.expr("count / (keys + 1)"))
     return shares.where(F.col("share") >= _MIN_SHARE).selectExpr(
         "word", "group_id", "cast(ln(1 - share * share) AS decimal(8,6)) AS log_doubt"
     )

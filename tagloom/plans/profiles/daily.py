@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
-from tagloom.operators.actions import accepted, actions_of, parse_log, rejected
+from tagloom.operators.actions import actions_of, parse_log
 from tagloom.operators.profiles import build_profiles
-from tagloom.operators.tagging import count_items
+from tagloom.operators.tagging import carried_rejects, count_items, without_rejects
 from tagloom.plans.warehouse import Warehouse, read_tagger
 from tagloom.settings import DAILY_FILES
 from tagloom.sinks.publish import refuse_overlap, replacing_days
 from tagloom.sinks.tables import write_quarantine
 from tagloom.sinks.text import write_lines
 from tagloom.sources.days import ALL_DAYS, Days
-from tagloom.sources.lines import read_daily_lines, spread
+from tagloom.sources.lines import read_daily_lines, spread, stored_days
 from tagloom.workspace import materialize, side_by_side
 
 _TAGGED_COLUMNS = ("uid", "sid", "page", "title")
@@ -36,17 +36,14 @@ def run_daily(
     """
     out = Folder(spark, out_dir)
     refuse_overlap(out, [log_path, rules_path, dictionary_path])
-    lines = spread(read_daily_lines(spark, log_path, days))
-    parsed, tagger = side_by_side(
-        spark,
-        lambda: materialize(parse_log(lines, _TAGGED_COLUMNS)),
-        lambda: read_tagger(spark, rules_path, dictionary_path),
-    )
-    profiles = materialize(_profiles_per_day(tagger.items(accepted(parsed)), "day_id"))
-    set_aside = rejected(parsed).unionByName(
+    tagger = read_tagger(spark, rules_path, dictionary_path)
+    parsed = parse_log(spread(read_daily_lines(spark, log_path, days)), _TAGGED_COLUMNS)
+    outcome = materialize(_profiles_per(tagger.items_and_rejects(parsed), "day_id", "rejected"))
+    profiles = without_rejects(outcome)
+    set_aside = carried_rejects(outcome).unionByName(
         profile_text.unstorable(profiles), allowMissingColumns=True
     )
-    covered = parsed.select("day_id")
+    covered = stored_days(spark, log_path, days)
     with replacing_days(out, covered) as staging:
         side_by_side(
             spark,
@@ -86,7 +83,7 @@ def daily_profile_backfill(
     pending = actions.dropna(subset="event_day").where(~F.col("event_day").isin(finished))
     # Tagging first leaves the deduplicating shuffle only tagged actions, without their texts.
     items = data.tagger().items(pending).drop("match_key").distinct()
-    profiles = materialize(_profiles_per_day(items, "event_day"))
+    profiles = materialize(_profiles_per(items, "event_day"))
     covered = profiles.select("event_day")
     with replacing_days(out, covered) as staging:
         lines = profile_text.to_lines(profiles)
@@ -100,9 +97,11 @@ def daily_profile_backfill(
     return profiles
 
 
-def _profiles_per_day(items: DataFrame, day: str) -> DataFrame:
-    keys = [day, "uid"]
-    return profile_text.to_fields(build_profiles(count_items(items, keys), keys))
+def _profiles_per(items: DataFrame, *columns: str) -> DataFrame:
+    # Spark sorts by a prefix of the first key, which tells uids apart but not days.
+    keys = ["uid", *columns]
+    profiles = profile_text.to_fields(build_profiles(count_items(items, keys), keys))
+    return profiles.select(*columns, "uid", "ids", "tax")
 
 
 def _day_folders(parent: Folder) -> dict[str, Folder]:

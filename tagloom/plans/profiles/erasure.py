@@ -23,7 +23,8 @@ def profile_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     data = Warehouse(spark, data_dir)
     opt_outs = data.actions("uid", "action_type").where(F.col("action_type") == OPT_OUT)
-    opted_out = Lookup(opt_outs.where("uid <> ''").select("uid").distinct(), ["uid"])
+    users = opt_outs.where("uid <> ''").selectExpr("uid", "true AS opted_out").distinct()
+    opted_out = Lookup(users, ["uid"])
     tables = {
         "whole_profiles": data.whole_lines().drop("day_id"),
         "daily_profiles": data.daily_lines(),
@@ -40,7 +41,7 @@ def profile_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
             ],
         )
         _verify(found, _census(dict(zip(tables, copies)), opted_out))
-    every_table = opted_out.table.withColumn("table_name", F.explode(F.lit(list(tables))))
+    every_table = opted_out.table.select("uid", F.explode(F.lit(list(tables))).alias("table_name"))
     removed = found.withColumnRenamed("rows", "removed")
     return every_table.join(removed, ["uid", "table_name"], "left").fillna(0)
 
@@ -50,7 +51,7 @@ def _with_uid(rows: DataFrame) -> DataFrame:
 
 
 def _write_without(users: Lookup, rows: DataFrame, folder: Folder) -> DataFrame:
-    kept = users.join(_with_uid(rows), "left_anti").select(*rows.columns)
+    kept = users.join(_with_uid(rows), "left_anti", stored=True).select(*rows.columns)
     kept.write.partitionBy(*{"day_id"}.intersection(rows.columns)).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -64,14 +65,15 @@ def _census(tables: dict[str, DataFrame], users: Lookup) -> DataFrame:
             for name, rows in tables.items()
         ],
     )
-    others = users.join(owners, "left_anti").withColumn("uid", F.lit(None))
-    counted = users.join(owners, "left_semi").unionByName(others)
-    return counted.groupBy("uid", "table_name").agg(F.count("*").alias("rows"))
+    marked = users.join(owners, "left", stored=True)
+    counted = marked.groupBy(F.expr("if(opted_out, uid, NULL) AS uid"), "table_name")
+    return counted.agg(F.count("*").alias("rows"))
 
 
 def _verify(originals: DataFrame, copies: DataFrame) -> None:
     expected = originals.where("uid IS NULL").withColumn("rows", -F.col("rows"))
-    balance = copies.unionByName(expected).groupBy("uid", "table_name").agg(F.sum("rows").alias("n"))
-    if wrong := balance.where("n <> 0").select("table_name").distinct().collect():
+    both = copies.unionByName(expected)
+    balance = both.groupBy("uid", "table_name").agg(F.sum("rows").alias("surplus"))
+    if wrong := balance.where("surplus <> 0").select("table_name").distinct().collect():
         names = sorted(row.table_name for row in wrong)
         raise RuntimeError(f"the cleaned copies of {names} do not hold exactly the kept rows")

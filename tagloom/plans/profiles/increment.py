@@ -9,7 +9,7 @@ from tagloom.settings import INCREMENT_FILES
 from tagloom.sinks.publish import refuse_overlap, replacing_days
 from tagloom.sinks.text import write_lines
 from tagloom.sources.days import ALL_DAYS, Days
-from tagloom.sources.lines import read_daily_lines, read_lines
+from tagloom.sources.lines import read_daily_lines, read_lines, stored_days
 
 
 def run_increment(
@@ -30,7 +30,7 @@ def run_increment(
     refuse_overlap(out, [whole_path, daily_path])
     daily = read_daily_lines(spark, daily_path, days)
     increment = lines_per_match(daily, read_lines(spark, whole_path))
-    with replacing_days(out, daily.select("day_id")) as staging:
+    with replacing_days(out, stored_days(spark, daily_path, days)) as staging:
         write_lines(increment, staging, max_files, ["day_id"])
     return increment.select("day_id", "uid", "line")
 
@@ -51,8 +51,8 @@ def incr_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     day. Every non-empty line is written once, unchanged, to the folder of its day and status.
     """
     data = Warehouse(spark, data_dir)
-    daily = data.daily_lines()
-    described = with_status(daily, data.whole_lines())
-    with replacing_days(data.output(out_dir, "split_profiles"), daily.select("day_id")) as staging:
+    described = with_status(data.daily_lines(), data.whole_lines())
+    covered = stored_days(spark, data.path("daily_profiles"))
+    with replacing_days(data.output(out_dir, "split_profiles"), covered) as staging:
         write_lines(described, staging, INCREMENT_FILES, ["day_id", "status"])
     return described.drop("line")

@@ -25,14 +25,14 @@ def profile_entries(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "profile_entries")
-    parsed = materialize(profile_text.parse_lines(data.profile_lines()))
-    entries = entries_of(profile_text.sound(parsed)).select(
+    lines = data.profile_lines()
+    entries = entries_of(profile_text.sound_profiles(lines)).select(
         "origin", "line_no", "entry_no", "day_id", "uid", "rule_id", "weight", "advs"
     )
     table, _ = side_by_side(
         spark,
         lambda: write_table(entries, out),
-        lambda: write_quarantine(profile_text.unsound(parsed), out),
+        lambda: write_quarantine(profile_text.unsound_lines(lines), out),
     )
     return table
 
@@ -45,6 +45,7 @@ def profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     another sound line of the same profile set (``uid_twice``).
     """
     parsed = profile_text.parse_lines(Warehouse(spark, data_dir).profile_lines())
+    unsound = F.when(F.isnull("entries"), profile_text.fault())
     faults = [F.when(F.expr(test), finding) for finding, test in _LINE_FINDINGS.items()]
     checked = materialize(
         parsed.select(
@@ -53,11 +54,12 @@ def profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "uid",
             F.coalesce("day_id", "origin").alias("profile_set"),
             F.isnotnull("entries").alias("is_sound"),
-            F.array_compact(F.array(F.col("reason"), *faults)).alias("findings"),
+            F.array_compact(F.array(unsound, *faults)).alias("findings"),
         )
     )
     sound, user = checked.where("is_sound"), ["profile_set", "uid"]
-    doubled = Lookup(sound.groupBy(*user).count().where("count > 1"), user).join(sound, "left_semi")
+    repeated = Lookup(sound.groupBy(*user).count().where("count > 1"), user)
+    doubled = repeated.join(sound, "left_semi", stored=True)
     return checked.selectExpr("origin", "line_no", "explode(findings) AS finding").unionByName(
         doubled.selectExpr("origin", "line_no", "'uid_twice' AS finding")
     )

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
-from tagloom.operators.profiles import merge_profiles
 from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy, framed, pc_incr_records
 from tagloom.plans.profiles.daily import run_daily
-from tagloom.plans.profiles.whole import parse_profile_sets, read_profile_fields
+from tagloom.plans.profiles.whole import read_profile_fields, read_profile_sets, write_merged
 from tagloom.plans.warehouse import Warehouse
-from tagloom.settings import INCREMENT_FILES, NIGHTLY_DAY, WHOLE_FILES, parse_day
+from tagloom.settings import INCREMENT_FILES, NIGHTLY_DAY, parse_day
 from tagloom.sinks.publish import replacing
-from tagloom.sinks.tables import quarantine_of, read_quarantine, write_quarantine, write_table
+from tagloom.sinks.tables import quarantine_of, read_quarantine, write_table
 from tagloom.sinks.text import write_lines, write_shards
 from tagloom.sources.days import Days
 from tagloom.sources.tables import read_tag_table
-from tagloom.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -65,21 +63,15 @@ class Night:
         target.write_note("_SUCCESS")
 
     def select_increment(self, target: Folder) -> None:
-        known = profile_text.sound(self._old_profiles).select("uid").distinct()
+        old_lines = read_profile_sets(self.spark, self._old_profile_paths())
+        known = profile_text.sound_fields(old_lines).select("uid").distinct()
         increment = read_profile_fields(self.folder("daily")).join(known, "uid", "left_semi")
         with replacing(target) as staging:
             write_lines(profile_text.to_lines(increment), staging, INCREMENT_FILES)
 
     def merge_whole(self, target: Folder) -> None:
-        old = profile_text.sound(self._old_profiles).select("uid", "ids", "entries")
-        today = _typed(read_profile_fields(self.folder("daily")))
-        merged = profile_text.to_fields(merge_profiles(old.unionByName(today)))
-        with replacing(target) as staging:
-            side_by_side(
-                self.spark,
-                lambda: write_lines(profile_text.to_lines(merged), staging, WHOLE_FILES),
-                lambda: write_quarantine(profile_text.unsound(self._old_profiles), target),
-            )
+        paths = [*self._old_profile_paths(), self.folder("daily").path]
+        write_merged(read_profile_sets(self.spark, paths), target)
 
     def publish_user_tags(self, target: Folder) -> None:
         tags = F.translate("ids", profile_text.PART_SEPARATOR, ",").alias("tags")
@@ -108,10 +100,6 @@ class Night:
             return [(nights / earlier[-1]).path]
         return [self.data.path("whole_profiles"), self.data.path("daily_profiles")]
 
-    @cached_property
-    def _old_profiles(self) -> DataFrame:
-        return materialize(parse_profile_sets(self.spark, self._old_profile_paths()))
-
     @cached_property
     def _user_tags(self) -> DataFrame:
         return read_tag_table(self.spark, self.folder("user_tags").path, "pc_tags_incr")

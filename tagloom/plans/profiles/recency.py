@@ -21,7 +21,7 @@ def profile_window(
     if length < 1:
         raise ValueError("a window is at least one day long")
     lines = Warehouse(spark, data_dir).daily_lines(Days(shift_day(day, 1 - length), day))
-    entries = entries_of(profile_text.sound(profile_text.parse_lines(spread(lines))))
+    entries = entries_of(profile_text.sound_profiles(spread(lines)))
     active_days = F.size(F.collect_set("day_id")).alias("active_days")
     merged = sum_entries(entries, ["uid"], active_days)
     return merged.select("uid", "rule_id", "weight", "active_days", "advs")

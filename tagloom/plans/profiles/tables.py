@@ -12,7 +12,6 @@ from tagloom.sinks.keyed_table import KeyedTable
 from tagloom.sinks.tables import quarantine_of, write_table, write_table_days
 from tagloom.sources.days import ALL_DAYS, Days, days_in
 from tagloom.sources.lines import spread
-from tagloom.workspace import materialize, side_by_side
 
 
 class WholeProfileTable:
@@ -46,16 +45,14 @@ class WholeProfileTable:
         return self._table.read()
 
     def _merge(self, lines: DataFrame, name: str, days: list[str]) -> None:
-        parsed = materialize(profile_text.parse_lines(spread(lines)))
-        entries = entries_of(profile_text.sound(parsed)).selectExpr(
+        lines = spread(lines)
+        entries = entries_of(profile_text.sound_profiles(lines)).selectExpr(
             "uid", "rule_id", "weight", "advs", "day_id AS last_day"
         )
+        # The quarantine goes first: once the table has the days, a restart would skip them.
         quarantine = quarantine_of(self._table.folder) / f"merge={name}"
-        side_by_side(
-            lines.sparkSession,
-            lambda: self._table.merge(entries, _summed, {"days": days}),
-            lambda: write_table(profile_text.unsound(parsed).hint("rebalance"), quarantine),
-        )
+        write_table(profile_text.unsound_lines(lines).hint("rebalance"), quarantine)
+        self._table.merge(entries, _summed, {"days": days})
 
 
 def whole_profile_upsert(
@@ -87,10 +84,10 @@ def profile_to_user_tags(
     """
     data = Warehouse(spark, data_dir)
     published = Days.only(day)
-    listed = data.profiles().select(
+    listed = profile_text.sound_fields(data.profile_lines()).select(
         "uid",
         F.coalesce(F.to_date("day_id"), F.lit(parse_day(whole_day))).alias("seen"),
-        F.explode("ids").alias("tag"),
+        F.explode(profile_text.listed_ids()).alias("tag"),
     )
     user_tags = listed.groupBy("uid").agg(
         F.array_join(F.sort_array(F.collect_set("tag")), ",").alias("tags"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text, tag_lists
-from tagloom.operators.profiles import merge_profiles
+from tagloom.operators.profiles import build_profiles, merge_profiles
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import WHOLE_FILES
 from tagloom.sinks.publish import refuse_overlap, replacing
@@ -18,12 +18,12 @@ from tagloom.sources.lines import read_lines, spread
 from tagloom.workspace import materialize, side_by_side
 
 
-def parse_profile_sets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The parsed lines of several profile folders, each with the ``source`` it came from."""
+def read_profile_sets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of several profile folders, each with the ``source`` it came from."""
     if not paths:
         raise ValueError("at least one profile folder is required")
     sets = [read_lines(spark, path).withColumn("source", F.lit(str(path))) for path in paths]
-    return profile_text.parse_lines(spread(reduce(DataFrame.unionByName, sets)))
+    return spread(reduce(DataFrame.unionByName, sets))
 
 
 def read_profile_fields(folder: Folder) -> DataFrame:
@@ -32,6 +32,17 @@ def read_profile_fields(folder: Folder) -> DataFrame:
     return profile_text.split_fields(lines).select("uid", "ids", "tax")
 
 
+def write_merged(lines: DataFrame, out: Folder, max_files: int = WHOLE_FILES) -> None:
+    """Replace ``out`` by one line per uid of the sound ``lines``, and quarantine the others."""
+    merged = profile_text.to_fields(merge_profiles(profile_text.sound_profiles(lines)))
+    with replacing(out) as staging:
+        side_by_side(
+            out.spark,
+            lambda: write_lines(profile_text.to_lines(merged), staging, max_files),
+            lambda: write_quarantine(profile_text.unsound_lines(lines), out),
+        )
+
+
 def run_whole(
     spark: SparkSession, profile_paths: Sequence[str], out_dir: str, max_files: int = WHOLE_FILES
 ) -> DataFrame:
@@ -43,14 +54,7 @@ def run_whole(
     """
     out = Folder(spark, out_dir)
     refuse_overlap(out, profile_paths)
-    parsed = materialize(parse_profile_sets(spark, profile_paths))
-    merged = profile_text.to_fields(merge_profiles(profile_text.sound(parsed)))
-    with replacing(out) as staging:
-        side_by_side(
-            spark,
-            lambda: write_lines(profile_text.to_lines(merged), staging, max_files),
-            lambda: write_quarantine(profile_text.unsound(parsed), out),
-        )
+    write_merged(read_profile_sets(spark, profile_paths), out, max_files)
     return read_profile_fields(out)
 
 
@@ -71,9 +75,9 @@ def tag_list_combine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "tag_list_profiles")
-    items = materialize(tag_lists.parse_items(spread(data.tag_lists())))
-    profiles = materialize(profile_text.to_fields(tag_lists.combine_items(items)))
-    set_aside = tag_lists.rejected_items(items).unionByName(
+    entries = materialize(tag_lists.sum_items(tag_lists.parse_items(spread(data.tag_lists()))))
+    profiles = materialize(profile_text.to_fields(build_profiles(entries, ["uid"])))
+    set_aside = tag_lists.rejected_items(entries).unionByName(
         profile_text.unstorable(profiles), allowMissingColumns=True
     )
     with replacing(out) as staging:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagloom.folders import Folder
 from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy
 from tagloom.plans.serving.exports import MODES
-from tagloom.plans.serving.run import with_export_names, write_exports
+from tagloom.plans.serving.run import write_exports
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import SNAPSHOT_DAY
 from tagloom.sinks.stores import InboxSite, Site, send_files
@@ -25,12 +25,13 @@ def load_exports(
     attempts: int = 3,
     pause_seconds: float = 30.0,
 ) -> DataFrame:
-    """Send the exports' files to all sites, and count what each site's shards took.
+    """Send the files of some ``<mode>/<channel>`` folders to all sites; count what each took.
 
     A site that took everything gets a ``_SUCCESS`` marker in its folder below ``receipts``. A
     failing site does not hold up the others, but makes this raise RuntimeError in the end.
     """
-    files = with_export_names(shard_files(*exports))
+    folders = F.split(F.substring_index("file", "/", -4), "/")
+    files = shard_files(*exports).withColumns({"mode": folders[0], "channel": folders[1]})
     outcomes = materialize(send_files(files, sites, attempts, pause_seconds))
     errors = dict(outcomes.dropna(subset="error").groupBy("site").agg(F.min("error")).collect())
     for site in sites:
@@ -48,7 +49,7 @@ def store_bulk_load(
     data_dir: str,
     out_dir: str | None = None,
     day: str = SNAPSHOT_DAY,
-    modes: Sequence[str] = MODES,
+    modes: str | Sequence[str] = MODES,
     sites: Sequence[Site] | None = None,
     policy: ServingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -63,4 +64,4 @@ def store_bulk_load(
     receipts = out / "deliveries" / f"{day}-{unique_name()}"
     if sites is None:
         sites = [InboxSite(name, (receipts / name).uri) for name in DEFAULT_SITES]
-    return load_exports(exports, sites, receipts)
+    return load_exports([export.folder for export in exports], sites, receipts)

@@ -2,52 +2,63 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
-from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy, framed
+from tagloom.operators.records import DEFAULT_POLICY, RECORD_COLUMNS, ServingPolicy, framed
 from tagloom.plans.serving.exports import CHANNELS, MODES, export_records
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import SNAPSHOT_DAY, parse_day
 from tagloom.sinks.text import write_shards
-from tagloom.sources.shards import read_shards
+from tagloom.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
 
-def checked_modes(modes: Sequence[str]) -> list[str]:
-    """The modes in lower case; raises ValueError if there is none or one is unknown."""
-    lowered = list(dict.fromkeys(mode.lower() for mode in modes))
+class Export(NamedTuple):
+    """An export's folder and the very records in it, labelled with ``mode`` and ``channel``."""
+
+    folder: Folder
+    records: DataFrame
+
+
+def checked_modes(modes: str | Sequence[str]) -> list[str]:
+    """One mode or several, in lower case; raises ValueError if there is none or one is unknown."""
+    named = [modes] if isinstance(modes, str) else modes
+    lowered = list(dict.fromkeys(mode.lower() for mode in named))
     if not lowered or not set(lowered) <= set(MODES):
         raise ValueError(f"expected modes out of {MODES}, got {modes!r}")
     return lowered
 
 
 def write_exports(
-    data: Warehouse, out: Folder, day: str, modes: Sequence[str], policy: ServingPolicy
-) -> list[Folder]:
-    """Write ``<out>/<mode>/<channel>`` for each mode and channel in turn; return the folders.
+    data: Warehouse, out: Folder, day: str, modes: str | Sequence[str], policy: ServingPolicy
+) -> list[Export]:
+    """Write ``<out>/<mode>/<channel>`` for each mode and channel in turn.
 
-    Day and modes are checked before anything is written, and a failure stops the run. An export
-    appears, with its ``_SUCCESS`` marker, only after all its shards are written.
+    Day and modes are checked and all records are computed before anything is written, and a
+    failure stops the run. An export appears, with its ``_SUCCESS`` marker, only after all its
+    shards are written.
     """
-    parse_day(day)
-    written = []
-    for mode in checked_modes(modes):
-        for channel in CHANNELS:
-            folder = out / mode / channel
-            write_shards(framed(export_records(data, channel, mode, day, policy), policy), folder)
-            log.info("exported %s for %s", folder.path, day)
-            written.append(folder)
-    return written
 
+    def prepared(mode: str, channel: str) -> Export:
+        records = export_records(data, channel, mode, day, policy).select(*RECORD_COLUMNS)
+        labels = {"mode": F.lit(mode), "channel": F.lit(channel)}
+        commands = framed(materialize(records), policy).withColumns(labels)
+        return Export(out / mode / channel, commands)
 
-def with_export_names(files: DataFrame) -> DataFrame:
-    """Add the ``mode`` and ``channel`` that the path in ``file`` belongs to."""
-    folders = F.split(F.substring_index("file", "/", -4), "/")
-    return files.withColumns({"mode": folders[0], "channel": folders[1]})
+    parse_day(day)
+    steps = [partial(prepared, *names) for names in product(checked_modes(modes), CHANNELS)]
+    exports = side_by_side(data.spark, *steps)
+    for export in exports:
+        write_shards(export.records, export.folder)
+        log.info("exported %s for %s", export.folder.path, day)
+    return exports
 
 
 def export_run(
@@ -55,23 +66,24 @@ def export_run(
     data_dir: str,
     out_dir: str | None = None,
     day: str = SNAPSHOT_DAY,
-    modes: Sequence[str] = MODES,
+    modes: str | Sequence[str] = MODES,
     policy: ServingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Run the app and browser exports of a day, and describe every shard from its written files.
+    """Run the app and browser exports of a day, and describe what was written to every shard.
 
-    ``over_capacity`` warns that a shard has more records than a store holds; nothing is cut.
+    ``bytes`` is a shard's uncompressed size. ``over_capacity`` warns that it has more records
+    than a store holds; nothing is cut.
     """
     data = Warehouse(spark, data_dir)
-    folders = write_exports(data, data.output(out_dir, "exports"), day, modes, policy)
+    exports = write_exports(data, data.output(out_dir, "exports"), day, modes, policy)
     shard = ["mode", "channel", "partition_id"]
     received = (
-        with_export_names(read_shards(*folders))
+        reduce(DataFrame.unionByName, [export.records for export in exports])
         .groupBy(*shard)
         .agg(
             F.count("*").alias("records"),
-            F.countDistinct(F.get("pieces", 1)).alias("store_keys"),
-            F.sum("bytes").alias("bytes"),
+            F.countDistinct("store_key").alias("store_keys"),
+            F.sum(F.octet_length("kv") + 1).alias("bytes"),
         )
     )
     all_shards = (

@@ -30,7 +30,7 @@ def tag_by_url_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     views, pages = _views_and_texts(data, "page")
     rules = Lookup(longest_prefix_rules(pages, current_rules(data.rule_lines())), ["text_id"])
     return (
-        rules.join(views)
+        rules.join(views, stored=True)
         .groupBy("uid", "rule_id")
         .agg(F.count("*").alias("weight"), F.count_if("exact").alias("exact_hits"))
     )
@@ -44,7 +44,8 @@ def tag_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Warehouse(spark, data_dir)
     views, titles = _views_and_texts(data, "title")
     groups = Lookup(phrase_groups(titles, dictionary_pairs(data.dictionary_lines())), ["text_id"])
-    return groups.join(views).groupBy("uid", "group_id").agg(F.count("*").alias("weight"))
+    earned = groups.join(views, stored=True)
+    return earned.groupBy("uid", "group_id").agg(F.count("*").alias("weight"))
 
 
 def tag_by_search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:

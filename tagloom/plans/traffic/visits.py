@@ -29,7 +29,7 @@ def visit_sessions(
     visit = ["uid", "sid", "session_start"]
     pages = (
         Lookup(slots.select(*slot, "session_start"), slot)
-        .join(actions)
+        .join(actions, stored=True)
         .groupBy(*visit, "page")
         .agg(
             *times,

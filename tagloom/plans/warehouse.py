@@ -47,12 +47,9 @@ class Warehouse:
             refuse_overlap(out, map(self.path, DATASETS))
         return out
 
-    def stored_log(self, days: Days = ALL_DAYS) -> DataFrame:
-        return read_daily_lines(self.spark, self.path("action_log"), days)
-
     def log_lines(self, days: Days = ALL_DAYS) -> DataFrame:
         """The stored log, in enough partitions to be parsed by all cores."""
-        return spread(self.stored_log(days))
+        return spread(read_daily_lines(self.spark, self.path("action_log"), days))
 
     def actions(self, *columns: str) -> DataFrame:
         """The wanted columns of every action in the log."""
@@ -85,7 +82,7 @@ class Warehouse:
 
     def profiles(self, days: Days = ALL_DAYS) -> DataFrame:
         """The sound ones among ``profile_lines``, typed and not yet merged."""
-        return profile_text.sound(profile_text.parse_lines(self.profile_lines(days)))
+        return profile_text.sound_profiles(self.profile_lines(days))
 
     def user_profiles(self) -> DataFrame:
         """The sound profiles of real users. Uid '' pools everyone whose cookie was not logged."""
@@ -96,10 +93,14 @@ class Warehouse:
         entries = entries_of(self.user_profiles())
         return entries.groupBy("uid", "rule_id").agg(F.sum("weight").alias("weight"))
 
+    def held_ids(self) -> DataFrame:
+        """``uid`` and ``rule_id`` of every entry in ``user_profiles``, at far less cost."""
+        return profile_text.held_ids(self.profile_lines()).where("uid <> ''")
+
     def id_sets(self) -> DataFrame:
         """``uid`` and the sorted ``ids`` of every user who holds any."""
-        held = self.user_profiles().select("uid", F.explode("entries.id").alias("rule_id"))
-        return held.groupBy("uid").agg(F.sort_array(F.collect_set("rule_id")).alias("ids"))
+        ids = F.sort_array(F.collect_set("rule_id")).alias("ids")
+        return self.held_ids().groupBy("uid").agg(ids)
 
     def tags(self, dataset: str, days: Days = ALL_DAYS) -> DataFrame:
         return read_tag_table(self.spark, self.path(dataset), dataset, days)

@@ -1,25 +1,15 @@
 """The Spark session that the command line uses. The library itself runs on any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_STARTUP_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Profile aggregates keep small sets per key, so far more than Spark's default of 128 fit.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Recording the Python call site of every column takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session; master, sizes and ``spark.checkpoint.dir`` come from the cluster."""
-    spark = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS).getOrCreate()
-    submitted = SparkConf()
-    for name, value in _SQL_DEFAULTS.items():
-        if not submitted.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()

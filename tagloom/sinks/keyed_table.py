@@ -80,15 +80,19 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         progress: Mapping | None = None,
         where: Column | None = None,
+        among: DataFrame | None = None,
     ) -> None:
         """Upsert ``combine`` of the changes and the stored rows of their keys.
 
         ``combine`` reduces rows of the table's columns to one per key. ``where`` may narrow the
-        search for stored rows, as in ``read``.
+        search for stored rows, as in ``read``. The changes are materialized to find their keys,
+        unless the caller has these at hand and passes them as ``among``.
         """
         if self.exists:
-            changes = materialize(changes)
-            changes = changes.unionByName(self.read(where, changes.select(*self.keys).distinct()))
+            if among is None:
+                changes = materialize(changes)
+                among = changes.select(*self.keys).distinct()
+            changes = changes.unionByName(self.read(where, among))
         self.upsert(combine(changes), progress)
 
     def _publish(self, rows: DataFrame, kept_parts: list[str], progress: Mapping) -> None:

@@ -40,6 +40,24 @@ def write_quarantine(rejected: DataFrame, out: Folder, covered: DataFrame | None
         write_table_days(rejected.hint("rebalance", *covered.columns), quarantine_of(out), covered)
 
 
+def write_days_and_quarantine(rows: DataFrame, out: Folder, covered: DataFrame) -> DataFrame:
+    """``write_table_days``, with the rows that have a ``reason`` going to the quarantine instead.
+
+    Both come from a single write, so ``rows`` are computed once and are not kept in between.
+    """
+    with (
+        replacing_days(out, covered) as table,
+        replacing_days(quarantine_of(out), covered) as quarantine,
+    ):
+        both = table.beside("_unsorted")
+        marked = rows.selectExpr("*", "reason IS NOT NULL AS rejected")
+        marked.write.partitionBy("rejected", *covered.columns).parquet(both.path)
+        for name, staging in (("rejected=false", table), ("rejected=true", quarantine)):
+            (both / name).write_note("_SUCCESS")
+            (both / name).move_to(staging)
+    return _stored(rows, out)
+
+
 def read_quarantine(quarantine: Folder) -> DataFrame:
     """The ``reason`` and ``line`` of everything in a quarantine folder, which may be empty."""
     return quarantine.spark.read.schema("reason string, line string").parquet(quarantine.path)

@@ -23,16 +23,19 @@ def write_lines(
 ) -> None:
     """Write the ``line`` column into a new folder, in at most ``max_files`` files per partition.
 
-    Any other columns help to spread equal lines over the files. The limit applies after a
-    shuffle, so it never narrows the stages that compute the lines.
+    Any other columns help to spread equal lines over the files. If the session runs more tasks
+    than there may be files, the limit applies after a shuffle, so that it does not narrow the
+    stages that compute the lines.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
     row_hash = F.xxhash64(*lines.columns)
     if partition_by:
         bundled = lines.repartition(*partition_by, F.pmod(row_hash, F.lit(max_files)))
-    else:
+    elif shuffle_width(lines) > max_files:
         bundled = lines.repartition(row_hash).coalesce(max_files)
+    else:
+        bundled = lines.coalesce(max_files)
     writer = bundled.select(*partition_by, "line").write.partitionBy(*partition_by)
     writer.option("maxRecordsPerFile", 0).text(folder.path, compression=compression)
 

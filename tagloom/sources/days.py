@@ -1,8 +1,9 @@
 """Spans of days, for reading only some of a dataset's day partitions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.settings import parse_day, shift_day
@@ -44,6 +45,12 @@ class Days:
 ALL_DAYS = Days()
 
 
+def day_table(spark: SparkSession, days: Sequence[str]) -> DataFrame:
+    """The given days as a ``day_id`` column."""
+    listed = F.lit(list(days)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("day_id"))
+
+
 def days_in(rows: DataFrame, column: str = "day_id") -> list:
-    """The distinct days of a column, ascending, with None last. The calendar bounds their number."""
+    """The distinct days of a column, ascending. The calendar bounds their number."""
     return sorted((row[0] for row in rows.select(column).distinct().collect()), key=str)

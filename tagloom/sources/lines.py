@@ -5,6 +5,7 @@ columns, recognised by a path that ends in ``.parquet``.
 """
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from tagloom.folders import Folder
 from tagloom.operators.ranking import all_places
 from tagloom.settings import DAY_PATTERN
-from tagloom.sources.days import ALL_DAYS, Days
+from tagloom.sources.days import ALL_DAYS, Days, day_table
 
 LINE_SCHEMA = "line_no bigint, day_id string, line string"
 
 _DAY_FOLDER = re.compile(f"(?:[a-z_]+=)?({DAY_PATTERN})")
+_LINES_PER_RUN = 2048
 
 
 def is_archive(path: str) -> bool:
@@ -48,22 +50,18 @@ def read_daily_lines(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> D
     source = Folder(spark, path)
     if is_archive(source.path):
         return days.select(_read_archive(source))
-    if not source.exists():
-        raise FileNotFoundError(source.path)
-    if _DAY_FOLDER.fullmatch(source.name):
-        folders = {source.name: source}
-    else:
-        folders = {name: source / name for name in source.children() if name[0] not in "_."}
-    chosen = []
-    for name, folder in folders.items():
-        dated = _DAY_FOLDER.fullmatch(name)
-        if not dated:
-            raise ValueError(f"{folder.path} is not a day folder")
-        if dated[1] in days:
-            chosen.append(folder.path)
+    chosen = [folder.path for _, folder in _day_folders(source, days)]
     return _read_text(spark, chosen) if chosen else spark.createDataFrame([], LINE_SCHEMA)
 
 
+def stored_days(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The ``day_id`` values that ``read_daily_lines`` covers, found without reading the lines."""
+    source = Folder(spark, path)
+    if is_archive(source.path):
+        return days.select(_read_archive(source)).select("day_id")
+    return day_table(spark, [day for day, _ in _day_folders(source, days)])
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line`` of files whose order matters, counted from 1 in file name order."""
     source = Folder(spark, path)
@@ -84,12 +82,31 @@ def spread(lines: DataFrame) -> DataFrame:
     """Deal freshly read lines out to all cores if their files would keep half of them idle.
 
     Parsing costs far more than moving a line, and gzip files or single row groups cannot be
-    split. Inputs with enough splits are returned as they are.
+    split. Lines are dealt by position, so a retried task deals them alike, and in runs, so each
+    task sees few days. Inputs with enough splits are returned as they are.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() > cores:
+    splits = lines.rdd.getNumPartitions()
+    if not 0 < 2 * splits <= cores:
         return lines
-    return lines.repartition(cores)
+    run = f"monotonically_increasing_id() div {_LINES_PER_RUN}"
+    first_task = f"spark_partition_id() * {cores // splits}"
+    return lines.repartitionById(cores, F.expr(f"int(({first_task} + {run}) % {cores})"))
+
+
+def _day_folders(source: Folder, days: Days) -> Iterator[tuple[str, Folder]]:
+    if not source.exists():
+        raise FileNotFoundError(source.path)
+    if _DAY_FOLDER.fullmatch(source.name):
+        folders = {source.name: source}
+    else:
+        folders = {name: source / name for name in source.children() if name[0] not in "_."}
+    for name, folder in folders.items():
+        dated = _DAY_FOLDER.fullmatch(name)
+        if not dated:
+            raise ValueError(f"{folder.path} is not a day folder")
+        if dated[1] in days:
+            yield dated[1], folder
 
 
 def _read_archive(source: Folder) -> DataFrame:

@@ -16,7 +16,7 @@ from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.keyed_table import REMOVED, KeyedTable
 from tagloom.sources.lines import spread
 from tagloom.streaming.live_table import LiveTable, at_batch, has_batch
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize, materialize_with
 
 FOLLOW_UP_SECONDS = 3600
 
@@ -41,13 +41,14 @@ class LiveAudienceActivity(LiveTable):
         actions = actions_of(spread(batch), ["uid", "event_time", "page", "title"])
         hourly = actions.selectExpr("*", "event_time - event_time % 3600 AS hour_start")
         items = self._tagger.items(hourly.dropna(subset="event_time"))
-        sightings = materialize(items.groupBy(*self._seen.keys).agg(F.count("*").alias("items")))
-        hours = _span_of(sightings, "hour_start")
+        sightings = items.groupBy(*self._seen.keys).agg(F.count("*").alias("items"))
+        sightings, hours = _with_span(sightings, "hour_start")
         sightings = self._with_novelty(sightings, hours)
         # The counts go first: they need to know who had been seen before this batch.
         if not has_batch(self._counts, batch_id):
             added = sightings.selectExpr(*self._counts.keys, "items", "bigint(is_new) AS users")
-            self._counts.merge(added, self._added_up, at_batch(batch_id), hours)
+            touched = sightings.select(*self._counts.keys).distinct()
+            self._counts.merge(added, self._added_up, at_batch(batch_id), hours, touched)
         self._seen.upsert(sightings.where("is_new").select(*self._seen.keys), at_batch(batch_id))
 
     def read(self) -> DataFrame:
@@ -88,9 +89,10 @@ class LiveSessions(LiveTable):
             F.lit(False).alias("is_stored"),
         )
         if self._table.exists:
-            spans = materialize(spans.drop("slot"))
-            earliest = spans.agg(F.min("start_time") - self._gap).first()[0]
-            stored = self._table.read(F.col("end_time") >= earliest, spans.select(*_VISITOR).distinct())
+            earliest = F.min("start_time") - self._gap
+            spans, figures = materialize_with(spans.drop("slot"), earliest=earliest)
+            in_reach = F.col("end_time") >= figures["earliest"]
+            stored = self._table.read(in_reach, spans.select(*_VISITOR).distinct())
             spans = spans.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self._table.upsert(self._changes(spans), at_batch(batch_id))
 
@@ -146,8 +148,7 @@ class LiveCartFollowUp(LiveTable):
             "true AS arrived",
         )
         if self._table.exists:
-            moments = materialize(moments)
-            nearby = _span_of(moments, "event_time", self._reach)
+            moments, nearby = _with_span(moments, "event_time", self._reach)
             stored = self._table.read(nearby, moments.select(*_VISITOR).distinct())
             moments = moments.unionByName(stored.withColumn("arrived", F.lit(False)))
         self._table.upsert(self._changes(moments), at_batch(batch_id))
@@ -176,13 +177,13 @@ def stream_audience_activity(
     """Monitor each audience's items and users per UTC hour; late lines correct their hour."""
     data = Warehouse(spark, data_dir)
     live = LiveAudienceActivity(data.output(out_dir, "audience_activity"), data.tagger())
-    return live.replay(data.stored_log())
+    return live.replay(data, "action_log")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain visits per user and site while the log arrives; a late line may join two."""
     data = Warehouse(spark, data_dir)
-    return LiveSessions(data.output(out_dir, "sessions")).replay(data.stored_log())
+    return LiveSessions(data.output(out_dir, "sessions")).replay(data, "action_log")
 
 
 def stream_cart_followup(
@@ -190,10 +191,10 @@ def stream_cart_followup(
 ) -> DataFrame:
     """Match cart additions with the first order within an hour, to retarget those without one."""
     data = Warehouse(spark, data_dir)
-    return LiveCartFollowUp(data.output(out_dir, "cart_followup")).replay(data.stored_log())
+    return LiveCartFollowUp(data.output(out_dir, "cart_followup")).replay(data, "action_log")
 
 
-def _span_of(rows: DataFrame, column: str, margin: int = 0) -> Column:
-    """A filter for the times that ``rows`` cover, with literal bounds that reach the scan."""
-    first, last = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
-    return F.col(column).between(first, last)
+def _with_span(rows: DataFrame, column: str, margin: int = 0) -> tuple[DataFrame, Column]:
+    """``rows`` materialized, and a filter for their times whose literal bounds reach a scan."""
+    stored, span = materialize_with(rows, first=F.min(column) - margin, last=F.max(column) + margin)
+    return stored, F.col(column).between(span["first"], span["last"])

@@ -29,7 +29,8 @@ class LiveBrowserExport(LiveTable):
         if self._table.exists:
             changed = materialize(self._beyond_stored(changed))
         # The shards go first: once the table has the batch, a restart would not export it again.
-        write_shards(records.framed(changed, self._policy), self.out / "shards" / f"batch={batch_id}")
+        shards = self.out / "shards" / f"batch={batch_id}"
+        write_shards(records.framed(changed, self._policy), shards)
         self._table.upsert(changed, at_batch(batch_id))
 
     def read(self) -> DataFrame:
@@ -59,4 +60,4 @@ def stream_export_pc(spark: SparkSession, data_dir: str, out_dir: str | None = N
     they arrive last.
     """
     data = Warehouse(spark, data_dir)
-    return LiveBrowserExport(data.output(out_dir, "pc_export")).replay(data.tags("pc_tags_incr"))
+    return LiveBrowserExport(data.output(out_dir, "pc_export")).replay(data, "pc_tags_incr")

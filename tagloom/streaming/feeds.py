@@ -1,49 +1,52 @@
-"""Streams of arriving files, and the replay of a stored dataset as such a stream."""
+"""A dataset's files as a stream: those that arrive, or those that are stored already."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from tagloom.folders import Folder
+from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.tables import write_table
-from tagloom.sources.lines import day_of_file
+from tagloom.sources.lines import LINE_SCHEMA, day_of_file, is_archive, read_daily_lines
+from tagloom.sources.tables import TAG_SCHEMAS
 
 REPLAY_BATCHES = 3
 
 
-def arriving_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files that land in the day folders below ``path``.
-
-    A text file has no line numbers, so ``line_no`` is null.
-    """
-    files = _reader(spark, files_per_batch).text(path, recursiveFileLookup=True)
-    return files.select(
+def arriving(data: Warehouse, dataset: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the files that land in a dataset. Text files have a null ``line_no``."""
+    path, reader = data.path(dataset), _reader(data.spark, files_per_batch)
+    if dataset in TAG_SCHEMAS or is_archive(path):
+        return reader.schema(TAG_SCHEMAS.get(dataset, LINE_SCHEMA)).parquet(path)
+    return reader.text(path, recursiveFileLookup=True).select(
         F.lit(None).cast("bigint").alias("line_no"),
         day_of_file().alias("day_id"),
         F.col("value").alias("line"),
     )
 
 
-def arriving_rows(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that land in the table at ``path``."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(path)
-
+def replayed(data: Warehouse, dataset: str, feed: Folder) -> DataFrame:
+    """A stored dataset as a stream of a few batches, to build a live table from it.
 
-def replayed(stored: DataFrame, feed: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored dataset as a stream of about ``batches`` batches, to build a live table from it.
-
-    The rows are written unchanged to ``feed``, as files in day folders. An existing feed is
-    reused, so a stopped replay resumes on the files that its checkpoint knows.
+    Its files are read where they lie. Only a dataset of too few files for that is first cut into
+    day folders in ``feed``, which a stopped replay finds again with the files that it knows.
     """
+    if dataset in TAG_SCHEMAS:
+        stored = data.tags(dataset)
+    else:
+        stored = read_daily_lines(data.spark, data.path(dataset))
+    if len(stored.inputFiles()) >= REPLAY_BATCHES and not feed.exists():
+        return arriving(data, dataset, _files_per_batch(stored))
     if not feed.exists():
         write_table(stored, feed, ["day_id"])
-    files = len(feed.spark.read.schema(stored.schema).parquet(feed.path).inputFiles())
-    return arriving_rows(feed.spark, feed.path, stored.schema, math.ceil(files / batches))
+    files_per_batch = _files_per_batch(data.spark.read.schema(stored.schema).parquet(feed.path))
+    return _reader(data.spark, files_per_batch).schema(stored.schema).parquet(feed.path)
+
+
+def _files_per_batch(stored: DataFrame) -> int:
+    return math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

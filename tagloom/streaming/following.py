@@ -1,14 +1,12 @@
 """Running a live table on the files that arrive in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.plans.warehouse import Warehouse
-from tagloom.sources.lines import LINE_SCHEMA, is_archive
-from tagloom.sources.tables import TAG_SCHEMAS
 from tagloom.streaming.activity import LiveAudienceActivity, LiveCartFollowUp, LiveSessions
 from tagloom.streaming.exports import LiveBrowserExport
-from tagloom.streaming.feeds import arriving_lines, arriving_rows
+from tagloom.streaming.feeds import arriving
 from tagloom.streaming.ingest import LiveActions
 from tagloom.streaming.profiles import LiveDailyProfiles, LiveIncrement, LiveWholeProfile
 
@@ -19,7 +17,10 @@ FOLLOWERS = {
     "audience_activity": ("action_log", lambda out, data: LiveAudienceActivity(out, data.tagger())),
     "sessions": ("action_log", lambda out, data: LiveSessions(out)),
     "cart_followup": ("action_log", lambda out, data: LiveCartFollowUp(out)),
-    "whole_profile": ("daily_profiles", lambda out, data: LiveWholeProfile(out, data.whole_lines())),
+    "whole_profile": (
+        "daily_profiles",
+        lambda out, data: LiveWholeProfile(out, data.whole_lines()),
+    ),
     "increment": ("daily_profiles", lambda out, data: LiveIncrement(out, data.whole_lines())),
     "pc_export": ("pc_tags_incr", lambda out, data: LiveBrowserExport(out)),
 }
@@ -37,12 +38,4 @@ def follow(
     data = Warehouse(spark, data_dir)
     dataset, set_up = FOLLOWERS[table]
     live = set_up(data.output(out_dir, table), data)
-    return live.follow(_arrivals(data, dataset, files_per_batch), every)
-
-
-def _arrivals(data: Warehouse, dataset: str, files_per_batch: int | None) -> DataFrame:
-    path = data.path(dataset)
-    if dataset in TAG_SCHEMAS or is_archive(path):
-        schema = TAG_SCHEMAS.get(dataset, LINE_SCHEMA)
-        return arriving_rows(data.spark, path, schema, files_per_batch)
-    return arriving_lines(data.spark, path, files_per_batch)
+    return live.follow(arriving(data, dataset, files_per_batch), every)

@@ -7,10 +7,9 @@ from tagloom.folders import Folder
 from tagloom.operators.actions import accepted, parse_log, rejected
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.batch_table import BatchTable
-from tagloom.sources.days import days_in
 from tagloom.sources.lines import spread
 from tagloom.streaming.live_table import LiveTable
-from tagloom.workspace import materialize, side_by_side
+from tagloom.workspace import materialize_with, side_by_side
 
 _COLUMNS = ("uid", "sid", "url", "action_type", "server_time", "event_day")
 _SCHEMA = (
@@ -30,20 +29,22 @@ class LiveActions(LiveTable):
         self._table = BatchTable(out, _SCHEMA, "event_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_log(spread(batch), ["fingerprint", *_COLUMNS]))
+        parsed, figures = materialize_with(
+            parse_log(spread(batch), ["fingerprint", *_COLUMNS]), days=F.collect_set("event_day")
+        )
         side_by_side(
             self.spark,
-            lambda: self._add_new(accepted(parsed), batch_id),
+            lambda: self._add_new(accepted(parsed), [*figures["days"], None], batch_id),
             lambda: self.quarantine(rejected(parsed), batch_id),
         )
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _add_new(self, actions: DataFrame, batch_id: int) -> None:
+    def _add_new(self, actions: DataFrame, days: list, batch_id: int) -> None:
         line_hash = F.lower(F.hex("fingerprint")).alias("line_hash")
         new = actions.select(line_hash, *_COLUMNS).distinct()
-        stored = self._table.earlier_rows(batch_id, days_in(actions, "event_day"))
+        stored = self._table.earlier_rows(batch_id, days)
         if stored is not None:
             new = new.join(stored, "line_hash", "left_anti")
         self._table.append(new, batch_id)
@@ -56,4 +57,4 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines that are no action go to the quarantine.
     """
     data = Warehouse(spark, data_dir)
-    return LiveActions(data.output(out_dir, "actions")).replay(data.stored_log())
+    return LiveActions(data.output(out_dir, "actions")).replay(data, "action_log")

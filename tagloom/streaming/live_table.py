@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.folders import Folder
+from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.keyed_table import KeyedTable
 from tagloom.sinks.tables import quarantine_of, write_table
 from tagloom.streaming.feeds import replayed
@@ -42,16 +43,17 @@ class LiveTable(ABC):
             .start()
         )
 
-    def replay(self, stored: DataFrame) -> DataFrame:
+    def replay(self, data: Warehouse, dataset: str) -> DataFrame:
         """Stream a stored dataset into the table and return the table."""
-        query = self.follow(replayed(stored, self.out.beside("_feeds")))
+        stream = replayed(data, dataset, self.out.beside("_feeds"))
+        query = self.follow(stream)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not self.out.exists():
             # A feed without files brings no batch, so the empty table is set up here.
-            self.apply(stored.limit(0), -1)
+            self.apply(self.spark.createDataFrame([], stream.schema), -1)
         return self.read()
 
     def quarantine(self, rejected: DataFrame, batch: int | str) -> None:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
-from tagloom.operators.actions import accepted, parse_log, rejected
-from tagloom.operators.increments import known_lines, known_users
+from tagloom.operators.actions import parse_log
+from tagloom.operators.increments import known_lines, known_users, with_uid
 from tagloom.operators.profiles import merge_profiles, sum_entries
-from tagloom.operators.tagging import Tagger, count_items
+from tagloom.operators.tagging import Tagger, carried_rejects, count_items, without_rejects
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.batch_table import BatchTable
 from tagloom.sinks.keyed_table import KeyedTable
-from tagloom.sources.days import days_in
 from tagloom.sources.lines import spread
 from tagloom.streaming.live_table import LiveTable, at_batch, has_batch
-from tagloom.workspace import materialize, side_by_side
+from tagloom.workspace import materialize_with, side_by_side
+
+_USER_DAY = ["uid", "day_id"]
 
 
 class LiveDailyProfiles(LiveTable):
@@ -29,23 +30,29 @@ class LiveDailyProfiles(LiveTable):
         self._table = KeyedTable(out, ["day_id", "uid", "rule_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_log(spread(batch), ["uid", "sid", "page", "title"]))
+        parsed = parse_log(spread(batch), ["uid", "sid", "page", "title"])
+        counted, figures = materialize_with(
+            count_items(self._tagger.items_and_rejects(parsed), [*_USER_DAY, "rejected"]),
+            days=F.collect_set("day_id"),
+        )
         side_by_side(
             self.spark,
-            lambda: self._add(accepted(parsed), batch_id),
-            lambda: self.quarantine(rejected(parsed), batch_id),
+            lambda: self._add(without_rejects(counted), figures["days"], batch_id),
+            lambda: self.quarantine(carried_rejects(counted), batch_id),
         )
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select(*self._table.keys, "weight", "advs")
 
-    def _add(self, actions: DataFrame, batch_id: int) -> None:
-        if has_batch(self._table, batch_id):
-            return
-        user = ["day_id", "uid"]
-        entries = count_items(self._tagger.items(actions), user)
-        touched_days = F.col("day_id").isin(days_in(actions))
-        self._table.merge(entries, partial(sum_entries, keys=user), at_batch(batch_id), touched_days)
+    def _add(self, entries: DataFrame, days: list[str], batch_id: int) -> None:
+        if not has_batch(self._table, batch_id):
+            self._table.merge(
+                entries,
+                partial(sum_entries, keys=_USER_DAY),
+                at_batch(batch_id),
+                where=F.col("day_id").isin(days),
+                among=entries.select(*self._table.keys),
+            )
 
 
 class LiveWholeProfile(LiveTable):
@@ -55,24 +62,25 @@ class LiveWholeProfile(LiveTable):
         super().__init__(out)
         self._table = KeyedTable(out, ["uid"])
         if not self._table.exists:
-            parsed = materialize(profile_text.parse_lines(spread(whole_lines)))
-            self.quarantine(profile_text.unsound(parsed), "start")
-            self._merge(parsed, daily_lines=0, progress={})
+            self._merge(spread(whole_lines), "start", daily_lines=0, progress={})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(profile_text.parse_lines(spread(batch)))
-        steps = [lambda: self.quarantine(profile_text.unsound(parsed), batch_id)]
         if not has_batch(self._table, batch_id):
-            steps.append(lambda: self._merge(parsed, daily_lines=1, progress=at_batch(batch_id)))
-        side_by_side(self.spark, *steps)
+            self._merge(spread(batch), batch_id, daily_lines=1, progress=at_batch(batch_id))
 
     def read(self) -> DataFrame:
         return profile_text.to_fields(self._table.read())
 
-    def _merge(self, parsed: DataFrame, daily_lines: int, progress: dict) -> None:
+    def _merge(self, lines: DataFrame, batch: int | str, daily_lines: int, progress: dict) -> None:
+        # The quarantine goes first: once the table has the lines, a restart would skip them.
+        self.quarantine(profile_text.unsound_lines(lines), batch)
         tally = F.lit(daily_lines).cast("bigint").alias("daily_lines")
-        profiles = profile_text.sound(parsed).select("uid", "ids", "entries", tally)
-        self._table.merge(profiles, partial(merge_profiles, tally="daily_lines"), progress)
+        self._table.merge(
+            profile_text.sound_profiles(lines).select("uid", "ids", "entries", tally),
+            partial(merge_profiles, tally="daily_lines"),
+            progress,
+            among=with_uid(lines).select("uid").distinct(),
+        )
 
 
 class LiveIncrement(LiveTable):
@@ -97,7 +105,7 @@ def stream_daily_profile(
     """Keep each day's profile entries current while the log arrives, instead of once a night."""
     data = Warehouse(spark, data_dir)
     live = LiveDailyProfiles(data.output(out_dir, "daily_entries"), data.tagger())
-    return live.replay(data.stored_log())
+    return live.replay(data, "action_log")
 
 
 def stream_whole_profile(
@@ -109,7 +117,7 @@ def stream_whole_profile(
     """
     data = Warehouse(spark, data_dir)
     live = LiveWholeProfile(data.output(out_dir, "whole_profile"), data.whole_lines())
-    return live.replay(data.daily_lines())
+    return live.replay(data, "daily_profiles")
 
 
 def stream_incr_profile(
@@ -118,4 +126,4 @@ def stream_incr_profile(
     """Pass on each daily profile line of an already known user, once, as soon as it lands."""
     data = Warehouse(spark, data_dir)
     live = LiveIncrement(data.output(out_dir, "increment"), data.whole_lines())
-    return live.replay(data.daily_lines())
+    return live.replay(data, "daily_profiles")

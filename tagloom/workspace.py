@@ -1,5 +1,6 @@
 """Intermediate results and default outputs, kept in the cluster's shared checkpoint folder."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -7,17 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from threading import Lock
 from typing import Any
-from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tagloom.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = Lock()
-_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -50,12 +49,18 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse survives lost executors."""
-    if rows in _materialized:
-        return rows
     shared_folder(rows.sparkSession)
-    stored = rows.checkpoint()
-    _materialized.add(stored)
-    return stored
+    return rows.checkpoint()
+
+
+def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the JSON values of some small aggregates taken in the same pass."""
+    observed = rows.observe("figures", *[figure.alias(name) for name, figure in figures.items()])
+    stored = materialize(observed)
+    # An Observation object would wait on the listener bus, which may drop events, and in Spark 4.1
+    # it leaves the session unserializable, which breaks every fitted model with a summary.
+    values = observed._jdf.queryExecution().observedMetrics().apply("figures")
+    return stored, json.loads(values.json())
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

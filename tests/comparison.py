@@ -21,7 +21,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def stated(name: str, data_dir) -> duckdb.DuckDBPyRelation:
-    return _database(str(data_dir)).sql(statement(name))
+    return _database(str(data_dir)).cursor().sql(statement(name))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

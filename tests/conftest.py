@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tagloom.operators.lookup import BROADCAST_SETTING
+from tagloom.session import SESSION_SETTINGS
 from tests.awkward import awkward_datasets
 from tests.builders import write_datasets
 
@@ -15,7 +16,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("tagloom tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         # Far from UTC, so that any result that depends on the session's zone shows.

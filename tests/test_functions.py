@@ -73,18 +73,52 @@ def test_search_phrases_must_be_escaped_utf8(check):
     check(urls.search_phrase, found | absent | broken | {"?q=" + "%41" * 20_000: "A" * 20_000})
 
 
-def test_json_must_be_exactly_one_strict_value(check):
-    # Deliberately corrupted JSON, made up for this test.
-    broken = ['{"a":1} x', "{}{}", "{},1]", "{}]", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', ""]
-    expected = {" {} ": True, "[1]": True} | dict.fromkeys(broken, False)
+# Deliberately corrupted JSON, made up for these tests.
+BROKEN_JSON = [
+    "",
+    '{"a":1} x',
+    "{}{}",
+    "{},{}",
+    "{},1]",
+    "{}]",
+    '{},{"_checksum":1}]}',
+    '{"a":1,}',
+    "{'a':1}",
+    '{"a":NaN}',
+    '{"a":01}',
+    '{"a":{"b":"\\x,"c":"d"}}',
+    '{"a":{"b":"\t,"c":"d"}}',
+    '{"skipped":"\\x"}',
+    '{"skipped":"\t"}',
+    '{"skipped":[1 2]}',
+]
+
+
+def members_of(spark, texts, *paths):
+    frame = spark.createDataFrame([(value,) for value in texts], "text string")
+    return json_values.with_members(frame, "text", paths)
+
+
+def test_json_must_be_exactly_one_strict_value(spark, check):
+    objects, other_values = [" {} ", '{"a":5}', '{"_checksum":[]}'], ["[1]", "null", '""', "7"]
+    expected = dict.fromkeys(objects + other_values, True) | dict.fromkeys(BROKEN_JSON, False)
     check(lambda line: json_values.is_well_formed(json_values.parse_document(line), line), expected)
+    read = members_of(spark, expected, "a.b")
+    assert dict(read.select("text", "is_json").collect()) == expected
+    assert {row.text for row in read.where("members IS NOT NULL").collect()} == set(objects)
 
 
 @pytest.mark.parametrize(
     ("getter", "accepted"),
-    [(json_values.string_at, {'"5"': "5"}), (json_values.integer_at, {"5": 5, "-0": 0})],
+    [(json_values.as_string, {'"5"': "5"}), (json_values.as_integer, {"5": 5, "-0": 0})],
 )
-def test_json_getters_convert_nothing(check, getter, accepted):
+def test_json_getters_convert_nothing(spark, getter, accepted):
     values = ['"5"', "5", "-0", "5.0", "5e0", str(2**63), "true", "null", '["5"]', '{"b":5}']
-    expected = {f'{{"a":{{"b":{value}}}}}': accepted.get(value) for value in values}
-    check(lambda line: getter(json_values.parse_document(line), "a.b"), expected)
+    # A member "c" that is no object sends the text to the full parser, which must agree.
+    expected = {
+        f'{{"c":{other},"A":{{"b":0}},"\\u0061":{{"b":{value}}}}}': accepted.get(value)
+        for value in values
+        for other in ("{}", "null", '""', "[{}]", "1")
+    }
+    read = members_of(spark, expected, "a.b", "c.d")
+    assert dict(read.select("text", getter(F.col("members.a.b"))).collect()) == expected

@@ -37,7 +37,8 @@ def test_an_export_prunes_days_pushes_filters_and_shuffles_once(
 
 def test_tagging_parses_each_line_once_and_does_not_shuffle_by_key(spark, awkward_data, plan_of):
     plan = plan_of(jobs.tag_actions(spark, awkward_data))
-    assert plan.count("parseJson") == plan.count("BroadcastHashJoin") == 1
+    assert plan.count("from_json") == plan.count("parseJson") == 1
+    assert plan.count("BroadcastHashJoin") == 1
     assert "hashpartitioning" not in plan
 
 
