@@ -27,6 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments exit with status 2 before Spark is started."""
     parser = _parser()
     options = parser.parse_args(argv)
+    if options.command == "list":
+        for job in jobs.__all__:
+            print(f"{job}: {inspect.getdoc(getattr(jobs, job)).splitlines()[0]}")
+        return
     if options.command == "run" and options.day and "day" not in _parameters(options.job):
         parser.error(f"{options.job} takes no day")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -73,8 +77,10 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     following.add_argument("--files-per-batch", type=int)
 
+    commands.add_parser("list", help="Say what each job does.")
+
     run = command("run", _run)
-    run.add_argument("job", choices=jobs.__all__, metavar="JOB", help=", ".join(jobs.__all__))
+    run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="see the list command")
     run.add_argument("--day", type=_day)
 
     for on_data_folder in (export, nightly, following, run):

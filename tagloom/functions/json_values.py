@@ -98,5 +98,6 @@ def _struct_of(paths: Iterable[str]) -> str:
     for path in paths:
         name, _, rest = path.partition(".")
         below.setdefault(name, []).extend([rest] if rest else [])
-    fields = [f"`{name}`: {_struct_of(rest) if rest else 'variant'}" for name, rest in below.items()]
-    return f"struct<{', '.join(fields)}>"
+    types = {name: _struct_of(rest) if rest else "variant" for name, rest in below.items()}
+    fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
+    return f"struct<{fields}>"

@@ -8,20 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _RECALL_AT_THRESHOLD = 0.97
-_SETS_FOR_LOOSEST_BANDS = 1_000
-_LEAST_BAND_AGREEMENT = 1 / 64
+# How often one band agrees for two sets at the threshold.
+_LEAST_AGREEMENT, _MOST_AGREEMENT = 1 / 64, 1 / 8
+_SETS_AT_MOST_AGREEMENT = 200_000
 _SEED = 62
 
 
 def band_shape(sets: int, min_jaccard: float) -> tuple[int, int]:
     """The number of bands and of hashes in each that find 97% of the pairs at the threshold.
 
-    Longer bands bring fewer chance meetings but more of them are needed. The two costs balance
-    when a band agrees at the threshold about once in the square root of the sets' thousands.
+    Longer bands bring fewer chance meetings, but more bands are needed. The two costs stay in
+    balance if a band's agreement falls with the square root of the number of sets.
     """
     if min_jaccard == 1:
         return 1, 32
-    agreement = max(math.sqrt(_SETS_FOR_LOOSEST_BANDS / max(sets, 1)), _LEAST_BAND_AGREEMENT)
+    growth = max(sets / _SETS_AT_MOST_AGREEMENT, 1)
+    agreement = max(_MOST_AGREEMENT / math.sqrt(growth), _LEAST_AGREEMENT)
     hashes = max(round(math.log(agreement, min_jaccard)), 1)
     return math.ceil(math.log(1 - _RECALL_AT_THRESHOLD, 1 - min_jaccard**hashes)), hashes
 

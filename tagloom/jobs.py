@@ -23,6 +23,7 @@ from tagloom.plans.profiles.increment import incr_profile, incr_split
 from tagloom.plans.profiles.inspection import profile_audit, profile_entries
 from tagloom.plans.profiles.nightly import nightly_run
 from tagloom.plans.profiles.recency import profile_decay, profile_window
+from tagloom.plans.profiles.reconciliation import merge_reconciliation
 from tagloom.plans.profiles.tables import profile_to_user_tags, whole_profile_upsert
 from tagloom.plans.profiles.whole import tag_list_combine, whole_profile
 from tagloom.plans.serving.checks import export_rejects, serving_key_conflicts, serving_readback
@@ -39,6 +40,7 @@ from tagloom.plans.serving.loading import store_bulk_load
 from tagloom.plans.serving.planning import expiry_forecast, reshard_plan, store_expected_state
 from tagloom.plans.serving.run import export_run
 from tagloom.plans.serving.snapshots import app_tags_upsert, pc_tags_upsert
+from tagloom.plans.serving.upkeep import export_opt_outs, reshard_moves
 from tagloom.plans.sketches.distributions import approx_hot_keys, approx_weight_quantiles
 from tagloom.plans.sketches.reach import (
     approx_audience_reach,
@@ -46,7 +48,12 @@ from tagloom.plans.sketches.reach import (
     approx_site_overlap,
 )
 from tagloom.plans.tagging.rule_files import group_dict_load, private_rules_load
-from tagloom.plans.tagging.rule_reports import rule_change_impact, rule_coverage, untagged_pages
+from tagloom.plans.tagging.rule_reports import (
+    retired_tags,
+    rule_change_impact,
+    rule_coverage,
+    untagged_pages,
+)
 from tagloom.plans.tagging.taggers import (
     tag_actions,
     tag_by_keyword,
@@ -73,6 +80,7 @@ from tagloom.streaming.profiles import (
     stream_incr_profile,
     stream_whole_profile,
 )
+from tagloom.streaming.traffic import stream_site_traffic
 
 __all__ = [
     "advertiser_audiences",
@@ -99,6 +107,7 @@ __all__ = [
     "export_app_capped",
     "export_app_incr",
     "export_app_whole",
+    "export_opt_outs",
     "export_pc_incr",
     "export_pc_whole",
     "export_pc_whole_latest",
@@ -113,6 +122,7 @@ __all__ = [
     "log_ingest",
     "log_quality",
     "lookalike_audience",
+    "merge_reconciliation",
     "nightly_run",
     "order_attribution",
     "order_propensity",
@@ -125,7 +135,9 @@ __all__ = [
     "profile_to_user_tags",
     "profile_window",
     "purchase_funnel",
+    "reshard_moves",
     "reshard_plan",
+    "retired_tags",
     "rule_change_impact",
     "rule_coverage",
     "segment_members",
@@ -143,6 +155,7 @@ __all__ = [
     "stream_incr_profile",
     "stream_log_ingest",
     "stream_sessions",
+    "stream_site_traffic",
     "stream_whole_profile",
     "suspect_users",
     "tag_actions",

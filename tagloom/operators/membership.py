@@ -4,8 +4,6 @@ All bits of a key lie in one 64-bit word. Building is then a group-by on the wor
 asking is a single join.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +28,8 @@ def with_membership(rows: DataFrame, key: str, stored_filter: DataFrame, name: s
     located = rows.withColumn("word_no", _word_no(key, any_word.words if any_word else 1))
     bits = _bits(key)
     found = Lookup(stored_filter.drop("words"), ["word_no"]).join(located, "left")
-    return found.select(*rows.columns, F.equal_null(bits.bitwiseAND(F.col("bits")), bits).alias(name))
+    has_all_bits = F.equal_null(bits.bitwiseAND(F.col("bits")), bits)
+    return found.select(*rows.columns, has_all_bits.alias(name))
 
 
 def _word_no(key: str, words: int) -> Column:
@@ -38,7 +37,5 @@ def _word_no(key: str, words: int) -> Column:
 
 
 def _bits(key: str) -> Column:
-    chosen = [
-        F.expr(f"shiftleft(1L, int(pmod(xxhash64({seed}, `{key}`), 64)))") for seed in range(_BITS_SET)
-    ]
-    return reduce(lambda bits, bit: bits.bitwiseOR(bit), chosen)
+    places = [f"int(pmod(xxhash64({seed}, `{key}`), 64))" for seed in range(_BITS_SET)]
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

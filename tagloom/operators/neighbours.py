@@ -41,8 +41,7 @@ def similar_sets(
         keyed = sets.table.withColumn("keys", band_keys("ids", *band_shape(users, min_jaccard)))
     postings, crowds = _shared_postings(keyed)
 
-    def best(seekers: DataFrame, look: tuple[int, range], found: DataFrame | None) -> DataFrame:
-        candidates = _candidates(seekers, postings, *look, min_jaccard)
+    def best(candidates: DataFrame, found: DataFrame | None) -> DataFrame:
         pairs = _with_jaccard(candidates, sets).where(F.col("jaccard") >= min_jaccard)
         if found is not None:
             pairs = pairs.unionByName(found.drop("place")).distinct()
@@ -50,13 +49,14 @@ def similar_sets(
 
     found, seekers = None, postings
     if crowds["comparisons"] > users * _COMPARISONS_WORTH_A_GLANCE:
+        # Copies and near copies meet in the largest crowd that each of them is in.
         crowded = postings.where(F.col("crowd") > _GLANCE_BLOCK)
-        in_largest_crowd = top_places(crowded, ["uid"], [F.desc("crowd"), "key"], 1)
-        found = best(in_largest_crowd, (_GLANCE_BLOCK, range(1)), None)
+        largest = top_places(crowded, ["uid"], [F.desc("crowd"), "key"], 1)
+        found = best(_candidates(largest, largest, _GLANCE_BLOCK, range(1), min_jaccard), found)
     for offsets in _widening_offsets(crowds["largest"]):
         if found is not None:
             seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
-        found = best(seekers, (_BLOCK, offsets), found)
+        found = best(_candidates(seekers, postings, _BLOCK, offsets, min_jaccard), found)
     return found.drop("place")
 
 

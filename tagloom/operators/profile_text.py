@@ -138,9 +138,10 @@ def unstorable(fields: DataFrame) -> DataFrame:
 
 
 def restore_unstorable(quarantine: DataFrame) -> DataFrame:
-    """The fields of the unstorable profiles in a quarantine."""
+    """The fields of the unstorable profiles in a quarantine; other columns stay."""
     profile = F.from_json("line", "uid string, ids string, tax string")
-    return quarantine.where(F.col("reason") == _UNSTORABLE).select(F.inline(F.array(profile)))
+    set_aside = quarantine.where(F.col("reason") == _UNSTORABLE)
+    return set_aside.select("*", F.inline(F.array(profile))).drop("reason", "line")
 
 
 def _breaks_line() -> Column:

@@ -103,11 +103,15 @@ def pc_incr_records(pc_tags: DataFrame, policy: ServingPolicy, by: Sequence[str]
     return _pc_values(pc_tags, by).withColumn("ttl_seconds", lifetime)
 
 
-def pc_whole_records(snapshot: DataFrame, day: str, policy: ServingPolicy) -> DataFrame:
-    """One record per browser and fresh ``updtime``, living until that update goes stale."""
+def served_pc_rows(snapshot: DataFrame, day: str, policy: ServingPolicy) -> DataFrame:
+    """The browser snapshot's rows that are fresh."""
+    return snapshot.where(policy.is_fresh(day))
+
+
+def pc_whole_records(served: DataFrame, day: str, policy: ServingPolicy) -> DataFrame:
+    """One record per browser and ``updtime`` of the served rows, living until that goes stale."""
     days_left = policy.fresh_days - F.datediff(F.lit(parse_day(day)), "updtime")
-    values = _pc_values(snapshot.where(policy.is_fresh(day)), ["updtime"])
-    return values.withColumn("ttl_seconds", _seconds(days_left))
+    return _pc_values(served, ["updtime"]).withColumn("ttl_seconds", _seconds(days_left))
 
 
 def latest_per_key(records: DataFrame, *order: str) -> DataFrame:

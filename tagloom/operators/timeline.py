@@ -29,7 +29,8 @@ def with_session_start(spans: DataFrame, keys: Sequence[str], gap_seconds: int)
     timeline = Window.partitionBy(*keys).orderBy("start_time", "end_time")
     reached = F.max("end_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("start_time") - reached <= gap_seconds
-    opened = spans.withColumn("session_start", F.when(continues, None).otherwise(F.col("start_time")))
+    new_start = F.when(continues, None).otherwise(F.col("start_time"))
+    opened = spans.withColumn("session_start", new_start)
     return opened.withColumn("session_start", F.max("session_start").over(timeline))
 
 
@@ -39,7 +40,8 @@ def with_nearest(moments: DataFrame, keys: Sequence[str], value: Column, reach:
     Adds the struct ``nearest`` with the ``time`` and ``value`` of the closest moment whose value
     is not null, from the moment itself up to ``reach`` seconds ahead, or back if that is negative.
     """
-    offered = F.when(F.isnotnull(value), F.struct(F.col("event_time").alias("time"), value.alias("value")))
+    timed_value = F.struct(F.col("event_time").alias("time"), value.alias("value"))
+    offered = F.when(F.isnotnull(value), timed_value)
     rows, timeline = _in_stretches(moments.withColumn("nearest", offered), keys, reach)
     nearest = F.last("nearest", ignorenulls=True).over(timeline)
     in_reach = F.abs(F.col("nearest.time") - F.col("event_time")) <= abs(reach)
@@ -56,7 +58,8 @@ def with_trailing_sum(
 ) -> DataFrame:
     """Add the ``trailing_sum`` of ``value`` over the ``seconds`` that end with each moment."""
     rows, timeline = _in_stretches(moments, keys, 1 - seconds)
-    summed = rows.withColumn("trailing_sum", F.sum(value).over(timeline.rangeBetween(1 - seconds, 0)))
+    trailing = timeline.rangeBetween(1 - seconds, 0)
+    summed = rows.withColumn("trailing_sum", F.sum(value).over(trailing))
     return summed.where("NOT _is_copy").select(*moments.columns, "trailing_sum")
 
 

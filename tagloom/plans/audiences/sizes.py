@@ -9,6 +9,7 @@ from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import PREVIOUS_SNAPSHOT_DAY, SNAPSHOT_DAY
 from tagloom.sources.days import Days
+from tagloom.sources.lines import spread
 from tagloom.workspace import materialize_with
 
 _TREND_DAYS = 7
@@ -79,7 +80,7 @@ def audience_churn(
         for snapshot, is_later in ((earlier_day, False), (day, True))
     )
     members = (
-        records.pc_tag_ids(earlier.unionByName(later))
+        records.pc_tag_ids(spread(earlier.unionByName(later)))
         .groupBy("tag_id", "uid")
         .agg(
             F.expr("bool_or(NOT is_later) AS was_member"), F.expr("bool_or(is_later) AS is_member")
@@ -108,7 +109,7 @@ def channel_tag_reach(
         F.col("zuid").alias("store_key"),
         (policy.is_fresh(day) & policy.has_served_credit()).alias("served"),
     )
-    pc = records.pc_tag_ids(data.tags("pc_tags_whole", Days.only(day))).select(
+    pc = records.pc_tag_ids(spread(data.tags("pc_tags_whole", Days.only(day)))).select(
         "tag_id",
         F.lit(False).alias("is_app"),
         F.col("uid").alias("store_key"),

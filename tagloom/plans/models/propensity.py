@@ -37,7 +37,9 @@ def lookalike_audience(
         .agg(F.collect_set("token").alias("tokens"))
     )
     visits = data.actions("uid", "sid").where("uid <> '' AND sid <> ''").distinct()
-    evidence, visits = side_by_side(spark, lambda: materialize(evidence), lambda: materialize(visits))
+    evidence, visits = side_by_side(
+        spark, lambda: materialize(evidence), lambda: materialize(visits)
+    )
     if advertiser is None:
         largest = visits.groupBy("sid").count().orderBy(F.desc("count"), "sid").first()
         advertiser = largest.sid if largest else ""

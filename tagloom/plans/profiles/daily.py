@@ -11,7 +11,7 @@ from tagloom.operators.tagging import carried_rejects, count_items, without_reje
 from tagloom.plans.warehouse import Warehouse, read_tagger
 from tagloom.settings import DAILY_FILES
 from tagloom.sinks.publish import refuse_overlap, replacing_days
-from tagloom.sinks.tables import write_quarantine
+from tagloom.sinks.tables import quarantine_of, read_quarantine, write_quarantine
 from tagloom.sinks.text import write_lines
 from tagloom.sources.days import ALL_DAYS, Days
 from tagloom.sources.lines import read_daily_lines, spread, stored_days
@@ -73,7 +73,7 @@ def daily_profile_backfill(
 
     Each rebuilt day replaces its ``event_day`` folder and is marked with ``run_name``. Starting
     again under the same name skips the marked days, so a new backfill needs a new name. Returns
-    the profiles of the days that this call rebuilt.
+    the profiles of all its days, skipped or not.
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "daily_profiles")
@@ -94,7 +94,7 @@ def daily_profile_backfill(
         )
         for folder in _day_folders(staging).values():
             folder.write_note(marker)
-    return profiles
+    return profiles.unionByName(_stored_profiles(out, finished)) if finished else profiles
 
 
 def _profiles_per(items: DataFrame, *columns: str) -> DataFrame:
@@ -104,6 +104,15 @@ def _profiles_per(items: DataFrame, *columns: str) -> DataFrame:
     return profiles.select(*columns, "uid", "ids", "tax")
 
 
+def _stored_profiles(out: Folder, event_days: list[str]) -> DataFrame:
+    lines = read_daily_lines(out.spark, out.path, Days(min(event_days), max(event_days)))
+    written = profile_text.split_fields(lines).selectExpr("date(day_id)", "uid", "ids", "tax")
+    set_aside = profile_text.restore_unstorable(
+        read_quarantine(quarantine_of(out), "event_day date")
+    )
+    return set_aside.union(written).where(F.col("event_day").isin(event_days))
+
+
 def _day_folders(parent: Folder) -> dict[str, Folder]:
     names = [name for name in parent.children() if name.startswith("event_day=")]
     return {name.removeprefix("event_day="): parent / name for name in names}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
-from tagloom.operators.actions import OPT_OUT
 from tagloom.operators.lookup import Lookup
 from tagloom.operators.profile_text import line_uid
 from tagloom.plans.warehouse import Warehouse
@@ -22,9 +21,7 @@ def profile_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     users had in each table.
     """
     data = Warehouse(spark, data_dir)
-    opt_outs = data.actions("uid", "action_type").where(F.col("action_type") == OPT_OUT)
-    users = opt_outs.where("uid <> ''").selectExpr("uid", "true AS opted_out").distinct()
-    opted_out = Lookup(users, ["uid"])
+    opted_out = Lookup(data.opted_out_users().selectExpr("uid", "true AS opted_out"), ["uid"])
     tables = {
         "whole_profiles": data.whole_lines().drop("day_id"),
         "daily_profiles": data.daily_lines(),

@@ -1,6 +1,7 @@
 """Checks on the exports: what they refuse, what they really contain, and where they conflict."""
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,10 @@ def export_rejects(
     are written with their outcome, one folder per table.
     """
     data = Warehouse(spark, data_dir)
-    tables = [_with_outcome(data, channel, mode, day, policy) for channel in CHANNELS for mode in MODES]
+    tables = [_with_outcome(data, *export, day, policy) for export in product(CHANNELS, MODES)]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    write_table(rows.where("outcome <> 'accepted'"), data.output(out_dir, "rejects"), ["table_name"])
+    rejects = rows.where("outcome <> 'accepted'")
+    write_table(rejects, data.output(out_dir, "rejects"), ["table_name"])
     return rows.groupBy("table_name", "outcome").agg(
         F.count("*").alias("input_rows"), F.countDistinct("store_key").alias("distinct_keys")
     )
@@ -47,11 +49,12 @@ def verified_records(export: Folder, policy: ServingPolicy = DEFAULT_POLICY) ->
     Beyond its framing, a record must be a ``setex`` of four pieces with a positive lifetime, lie
     in its key's shard and hold only base 62 codes, which are returned as ``tag_ids``.
     """
+    codes = F.split(F.get("pieces", 3), ",")
     decoded = read_shards(export).withColumns(
         {
             "uid": F.get("pieces", 1),
             "ttl_seconds": F.get("pieces", 2).try_cast("bigint"),
-            "tag_ids": F.transform(F.split(F.get("pieces", 3), ","), lambda code: from_base62(code)),
+            "tag_ids": F.transform(codes, lambda code: from_base62(code)),
         }
     )
     fault = (
@@ -113,7 +116,9 @@ def serving_key_conflicts(
     ).where("records > 1")
 
 
-def _with_outcome(data: Warehouse, channel: str, mode: str, day: str, policy: ServingPolicy) -> DataFrame:
+def _with_outcome(
+    data: Warehouse, channel: str, mode: str, day: str, policy: ServingPolicy
+) -> DataFrame:
     table = f"{channel}_tags_{mode}"
     failures = [
         F.when(~F.coalesce(passed, F.lit(False)), outcome)

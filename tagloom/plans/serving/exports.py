@@ -18,6 +18,7 @@ from tagloom.settings import PREVIOUS_SNAPSHOT_DAY, SNAPSHOT_DAY
 from tagloom.sinks.tables import write_report
 from tagloom.sinks.text import write_shards
 from tagloom.sources.days import Days
+from tagloom.sources.lines import spread
 from tagloom.workspace import materialize
 
 CHANNELS = ("app", "pc")
@@ -36,7 +37,8 @@ def export_records(
         served = records.served_app_rows(rows, day, policy) if mode == "whole" else rows
         return records.app_records(served, policy)
     if mode == "whole":
-        return records.pc_whole_records(rows, day, policy)
+        served = spread(records.served_pc_rows(rows, day, policy))
+        return records.pc_whole_records(served, day, policy)
     return records.pc_incr_records(rows, policy)
 
 
@@ -45,6 +47,24 @@ def latest_pc_records(data: Warehouse, day: str, policy: ServingPolicy) -> DataF
     return records.latest_per_key(export_records(data, "pc", "whole", day, policy), "updtime")
 
 
+def snapshot_commands(data: Warehouse, day: str, policy: ServingPolicy) -> DataFrame:
+    """The framed records of both snapshots of ``day``, each with its ``channel``."""
+    app, pc = (
+        export_records(data, channel, "whole", day, policy).select(
+            F.lit(channel).alias("channel"), *records.RECORD_COLUMNS
+        )
+        for channel in CHANNELS
+    )
+    return records.framed(app.unionByName(pc), policy)
+
+
+def published(commands: DataFrame, out: Folder) -> DataFrame:
+    """Write the shards and return the very rows that were written."""
+    commands = materialize(commands)
+    write_shards(commands, out)
+    return commands
+
+
 def export_app_incr(
     spark: SparkSession,
     data_dir: str,
@@ -100,7 +120,7 @@ def export_pc_whole_latest(
     data = Warehouse(spark, data_dir)
     latest = records.framed(latest_pc_records(data, day, policy), policy)
     columns = latest.selectExpr("store_key AS uid", "updtime", "kv", "partition_id")
-    return _published(columns, data.output(out_dir, "pc_whole_latest"))
+    return published(columns, data.output(out_dir, "pc_whole_latest"))
 
 
 def export_app_capped(
@@ -164,7 +184,7 @@ def serving_delta(
         F.coalesce("kv", delete_command(F.col("store_key"))).alias("kv"),
         "partition_id",
     )
-    return _published(delta.dropna(subset="outcome"), data.output(out_dir, "pc_delta"))
+    return published(delta.dropna(subset="outcome"), data.output(out_dir, "pc_delta"))
 
 
 def _export(
@@ -172,11 +192,4 @@ def _export(
 ) -> DataFrame:
     commands = records.framed(export_records(data, channel, mode, day, policy), policy)
     out = data.output(out_dir, f"{channel}_{mode}")
-    return _published(commands.select("kv", "partition_id"), out)
-
-
-def _published(commands: DataFrame, out: Folder) -> DataFrame:
-    """Write the shards and return the very rows that were written."""
-    commands = materialize(commands)
-    write_shards(commands, out)
-    return commands
+    return published(commands.select("kv", "partition_id"), out)

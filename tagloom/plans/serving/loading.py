@@ -1,6 +1,7 @@
 """Bringing the exports to every serving site."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,18 @@ def load_exports(
 ) -> DataFrame:
     """Send the files of some ``<mode>/<channel>`` folders to all sites; count what each took.
 
-    A site that took everything gets a ``_SUCCESS`` marker in its folder below ``receipts``. A
-    failing site does not hold up the others, but makes this raise RuntimeError in the end.
+    Snapshots are sent before increments, whose newer records must win. A site that took everything
+    gets a ``_SUCCESS`` marker in its folder below ``receipts``. A failing site does not hold up
+    the others, but makes this raise RuntimeError in the end.
     """
-    folders = F.split(F.substring_index("file", "/", -4), "/")
-    files = shard_files(*exports).withColumns({"mode": folders[0], "channel": folders[1]})
-    outcomes = materialize(send_files(files, sites, attempts, pause_seconds))
+    snapshots = [export for export in exports if export.uri.endswith(f"/whole/{export.name}")]
+    increments = [export for export in exports if export not in snapshots]
+    sent = [
+        materialize(send_files(_labelled_files(wave), sites, attempts, pause_seconds))
+        for wave in (snapshots, increments)
+        if wave
+    ]
+    outcomes = reduce(DataFrame.unionByName, sent)
     errors = dict(outcomes.dropna(subset="error").groupBy("site").agg(F.min("error")).collect())
     for site in sites:
         if site.name not in errors:
@@ -65,3 +72,8 @@ def store_bulk_load(
     if sites is None:
         sites = [InboxSite(name, (receipts / name).uri) for name in DEFAULT_SITES]
     return load_exports([export.folder for export in exports], sites, receipts)
+
+
+def _labelled_files(exports: Sequence[Folder]) -> DataFrame:
+    folders = F.split(F.substring_index("file", "/", -4), "/")
+    return shard_files(*exports).withColumns({"mode": folders[0], "channel": folders[1]})

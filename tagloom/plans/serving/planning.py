@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tagloom.functions.numbers import from_base62, quotient
 from tagloom.functions.wire import shard_of
 from tagloom.operators import records
-from tagloom.operators.records import DEFAULT_POLICY, RECORD_COLUMNS, ServingPolicy
-from tagloom.plans.serving.exports import CHANNELS, export_records, latest_pc_records
+from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy
+from tagloom.plans.serving.exports import latest_pc_records, snapshot_commands
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import LAST_INCREMENT_DAY, SECONDS_PER_DAY, SNAPSHOT_DAY, shift_day
 from tagloom.sinks.tables import write_table
@@ -83,14 +83,7 @@ def reshard_plan(
     policy: ServingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Show how many records, keys and bytes each store hands to each of ``new_shards`` stores."""
-    data = Warehouse(spark, data_dir)
-    app, pc = (
-        export_records(data, channel, "whole", day, policy).select(
-            F.lit(channel).alias("channel"), *RECORD_COLUMNS
-        )
-        for channel in CHANNELS
-    )
-    moves = records.framed(app.unionByName(pc), policy).groupBy(
+    moves = snapshot_commands(Warehouse(spark, data_dir), day, policy).groupBy(
         "channel",
         F.col("partition_id").alias("old_shard"),
         shard_of("store_key", new_shards).alias("new_shard"),

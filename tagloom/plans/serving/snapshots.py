@@ -15,6 +15,7 @@ from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import SNAPSHOT_DAY
 from tagloom.sinks.keyed_table import KeyedTable
 from tagloom.sources.days import Days
+from tagloom.sources.lines import spread
 
 _OUTCOME = "if(in_base, if(changed, 'updated', 'kept'), 'inserted') AS outcome"
 
@@ -61,7 +62,7 @@ def app_tags_upsert(
 def _base_and_changes(
     data: Warehouse, channel: str, day: str, last_day: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    base = data.tags(f"{channel}_tags_whole", Days.only(day))
+    base = spread(data.tags(f"{channel}_tags_whole", Days.only(day)))
     changes = data.tags(f"{channel}_tags_incr", Days.after(day, last_day))
     return (
         base.selectExpr("*", "true AS in_base", "false AS changed"),

@@ -71,3 +71,17 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(NOT was_member) AS gained"),
         F.expr("count_if(NOT is_member) AS lost"),
     )
+
+
+def retired_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that users still hold although no current rule or group gives them.
+
+    Such audiences can only age. ``last_day`` is the last daily profile with the id, and null if
+    only the whole profile has it.
+    """
+    data = Warehouse(spark, data_dir)
+    audiences = data.held_ids().groupBy("rule_id")
+    held = audiences.agg(
+        F.countDistinct("uid").alias("users"), F.max(F.to_date("day_id")).alias("last_day")
+    )
+    return held.join(data.tagger().rules.select("rule_id").distinct(), "rule_id", "left_anti")

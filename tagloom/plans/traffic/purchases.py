@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.columns import evaluated_once
 from tagloom.functions.numbers import quotient
 from tagloom.functions.urls import host_of
 from tagloom.operators.actions import CART_ADDITION, ORDER, PRODUCT_VIEW, on_site
@@ -27,7 +28,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         hours.withColumn("first_view", F.min("first_view").over(Window.partitionBy("uid", "sid")))
         .groupBy("uid", "sid", "first_view")
         .agg(
-            F.expr("min(array_min(filter(cart_times, added -> added >= first_view))) AS first_cart"),
+            F.expr("min(array_min(filter(cart_times, cart -> cart >= first_view))) AS first_cart"),
             F.max("last_order").alias("last_order"),
         )
     )
@@ -71,16 +72,19 @@ def order_attribution(spark: SparkSession, data_dir: str, window_days: int = 7)
     included. Orders without one keep a null ``ref_host``.
     """
     columns = ("uid", "sid", "event_time", "action_type", "url", "ref")
-    actions = on_site(Warehouse(spark, data_dir).actions(*columns)).withColumns(
-        {"ref_host": host_of("ref"), "host": host_of("url")}
+    actions = (
+        on_site(Warehouse(spark, data_dir).actions(*columns))
+        .withColumn("ref_host", evaluated_once(host_of("ref")))
+        .withColumn("host", evaluated_once(host_of("url")))
     )
+    is_touch = "host <> '' AND ref_host NOT IN ('', host)"
     moments = (
-        actions.groupBy("uid", "sid", "event_time")
+        actions.where(f"action_type = {ORDER} OR {is_touch}")
+        .groupBy("uid", "sid", "event_time")
         .agg(
-            F.expr("min(ref_host) FILTER (WHERE host <> '' AND ref_host NOT IN ('', host)) AS sender"),
+            F.expr(f"min(ref_host) FILTER (WHERE {is_touch}) AS sender"),
             F.bool_or(F.col("action_type") == ORDER).alias("is_order"),
         )
-        .where("is_order OR sender IS NOT NULL")
     )
     touched = with_nearest(moments, ["uid", "sid"], F.col("sender"), -window_days * SECONDS_PER_DAY)
     return touched.where("is_order").selectExpr(

@@ -17,12 +17,11 @@ def site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A null ``day_id`` or ``sid`` marks a total. Distinct counts are exact at every level.
     """
-    actions = Warehouse(spark, data_dir).actions("day_id", "sid", "uid", "ip", "action_type", "is_new")
+    details = ("day_id", "sid", "action_type", "is_new")
+    actions = Warehouse(spark, data_dir).actions(*details, "uid", "ip")
     # An action is seen once under its uid and once under its address. The cube then has one row
     # per visitor and level, and plain counts of these rows are the distinct counts.
-    sightings = actions.selectExpr(
-        "day_id", "sid", "action_type", "is_new", "stack(2, true, uid, false, ip) AS (is_uid, visitor)"
-    )
+    sightings = actions.selectExpr(*details, "stack(2, true, uid, false, ip) AS (is_uid, visitor)")
     levels = [["day_id", "sid"], ["day_id"], ["sid"], []]
     visitors = sightings.groupingSets(
         [[*level, "is_uid", "visitor"] for level in levels], "day_id", "sid", "is_uid", "visitor"
@@ -48,7 +47,8 @@ def browser_features(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = Warehouse(spark, data_dir).actions("sid", "uid", "bfs")
     # A browser reports the same text with every action, so that is split only once.
     browsers = actions.groupBy("sid", "uid", "bfs").count()
-    pieces = browsers.withColumn("piece", F.explode(F.array_distinct(F.split("bfs", _FEATURE_SEPARATOR))))
+    reported = F.array_distinct(F.split("bfs", _FEATURE_SEPARATOR))
+    pieces = browsers.withColumn("piece", F.explode(reported))
     counted = (
         pieces.where(F.instr("piece", "=") > 1)
         .groupBy("sid", "piece")

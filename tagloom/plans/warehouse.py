@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
-from tagloom.operators.actions import actions_of
+from tagloom.operators.actions import OPT_OUT, actions_of
 from tagloom.operators.profiles import entries_of
 from tagloom.operators.tagging import Tagger
 from tagloom.sinks.publish import refuse_overlap
@@ -55,6 +55,11 @@ class Warehouse:
         """The wanted columns of every action in the log."""
         return actions_of(self.log_lines(), columns)
 
+    def opted_out_users(self) -> DataFrame:
+        """Each ``uid`` that ever opted out of tracking; later actions do not undo it."""
+        opt_outs = self.actions("uid", "action_type").where(F.col("action_type") == OPT_OUT)
+        return opt_outs.where("uid <> ''").select("uid").distinct()
+
     def rule_lines(self) -> DataFrame:
         return read_numbered_lines(self.spark, self.path("private_rules"))
 

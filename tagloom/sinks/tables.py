@@ -43,7 +43,8 @@ def write_quarantine(rejected: DataFrame, out: Folder, covered: DataFrame | None
 def write_days_and_quarantine(rows: DataFrame, out: Folder, covered: DataFrame) -> DataFrame:
     """``write_table_days``, with the rows that have a ``reason`` going to the quarantine instead.
 
-    Both come from a single write, so ``rows`` are computed once and are not kept in between.
+    Both come from a single write, so ``rows`` are computed once and are not kept in between. The
+    price is that the files of both have all the columns.
     """
     with (
         replacing_days(out, covered) as table,
@@ -58,9 +59,10 @@ def write_days_and_quarantine(rows: DataFrame, out: Folder, covered: DataFrame)
     return _stored(rows, out)
 
 
-def read_quarantine(quarantine: Folder) -> DataFrame:
-    """The ``reason`` and ``line`` of everything in a quarantine folder, which may be empty."""
-    return quarantine.spark.read.schema("reason string, line string").parquet(quarantine.path)
+def read_quarantine(quarantine: Folder, *typed_columns: str) -> DataFrame:
+    """``reason``, ``line`` and any ``typed_columns`` of a quarantine folder, which may be empty."""
+    schema = ", ".join(["reason string", "line string", *typed_columns])
+    return quarantine.spark.read.schema(schema).parquet(quarantine.path)
 
 
 def write_report(figures: Mapping, out: Folder) -> None:
@@ -70,9 +72,5 @@ def write_report(figures: Mapping, out: Folder) -> None:
     out.beside("_reports").write_note("report.json", text)
 
 
-def read_report(out: Folder) -> dict:
-    return json.loads(out.beside("_reports").read_note("report.json"))
-
-
 def _stored(rows: DataFrame, out: Folder) -> DataFrame:
     return out.spark.read.schema(rows.schema).parquet(out.path).select(*rows.columns)

@@ -18,7 +18,8 @@ from tagloom.sources.days import ALL_DAYS, Days, day_table
 LINE_SCHEMA = "line_no bigint, day_id string, line string"
 
 _DAY_FOLDER = re.compile(f"(?:[a-z_]+=)?({DAY_PATTERN})")
-_LINES_PER_RUN = 2048
+_LINES_PER_RUN = 4096
+_MOST_TASKS_PER_SPLIT = 64
 
 
 def is_archive(path: str) -> bool:
@@ -89,9 +90,10 @@ def spread(lines: DataFrame) -> DataFrame:
     splits = lines.rdd.getNumPartitions()
     if not 0 < 2 * splits <= cores:
         return lines
+    tasks = min(cores, splits * _MOST_TASKS_PER_SPLIT)
     run = f"monotonically_increasing_id() div {_LINES_PER_RUN}"
-    first_task = f"spark_partition_id() * {cores // splits}"
-    return lines.repartitionById(cores, F.expr(f"int(({first_task} + {run}) % {cores})"))
+    first_task = f"spark_partition_id() * {tasks // splits}"
+    return lines.repartitionById(tasks, F.expr(f"int(({first_task} + {run}) % {tasks})"))
 
 
 def _day_folders(source: Folder, days: Days) -> Iterator[tuple[str, Folder]]:

@@ -9,12 +9,14 @@ from tagloom.streaming.exports import LiveBrowserExport
 from tagloom.streaming.feeds import arriving
 from tagloom.streaming.ingest import LiveActions
 from tagloom.streaming.profiles import LiveDailyProfiles, LiveIncrement, LiveWholeProfile
+from tagloom.streaming.traffic import LiveSiteTraffic
 
 # Each live table: the dataset that it follows, and how it is set up from the fixed ones.
 FOLLOWERS = {
     "actions": ("action_log", lambda out, data: LiveActions(out)),
     "daily_profiles": ("action_log", lambda out, data: LiveDailyProfiles(out, data.tagger())),
     "audience_activity": ("action_log", lambda out, data: LiveAudienceActivity(out, data.tagger())),
+    "site_traffic": ("action_log", lambda out, data: LiveSiteTraffic(out)),
     "sessions": ("action_log", lambda out, data: LiveSessions(out)),
     "cart_followup": ("action_log", lambda out, data: LiveCartFollowUp(out)),
     "whole_profile": (

@@ -1,9 +1,10 @@
 """The frame of every streaming job: apply each batch of files to stored tables exactly once.
 
-Lines may arrive days late and must still count, so no watermark could ever drop state. The state
-is therefore the stored table itself: a batch looks up only the keys that it touches and writes
-only the rows that it changes. Spark repeats the last batch after a stop, and each write either
-replaces its own earlier attempt or is skipped because the table has recorded the batch.
+Lines may arrive days late and must still count, so no watermark could ever drop state. State that
+grows with the users is therefore the stored table itself: a batch looks up only the keys that it
+touches and writes only the rows that it changes. Spark repeats the last batch after a stop, and
+each write either replaces its own earlier attempt or is skipped because the table has recorded
+the batch.
 """
 
 from abc import ABC, abstractmethod
@@ -25,6 +26,10 @@ class LiveTable(ABC):
         self.out = out
         self.spark = out.spark
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What ``apply`` receives batches of: the stream itself, or an aggregate's updates."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take one batch in. Applying the latest batch again must change nothing."""
@@ -37,7 +42,9 @@ class LiveTable(ABC):
         """Start following, at an interval such as '1 minute', or only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.apply)
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.apply)
             .option("checkpointLocation", self.out.beside("_checkpoints").path)
             .trigger(**trigger)
             .start()
@@ -53,7 +60,7 @@ class LiveTable(ABC):
             query.stop()
         if not self.out.exists():
             # A feed without files brings no batch, so the empty table is set up here.
-            self.apply(self.spark.createDataFrame([], stream.schema), -1)
+            self.apply(self.prepare(self.spark.createDataFrame([], stream.schema)), -1)
         return self.read()
 
     def quarantine(self, rejected: DataFrame, batch: int | str) -> None:

@@ -16,7 +16,16 @@ _LINE_BREAKING_UIDS = ["two\nlines", "a\x01b", "x\r\n*4\r\n$5\r\nsetex\r\n"]
 _SIDS = ["", "shop", "shop", "shop", "Shop", "a/b=c", "店", "s" * 300]
 _IDS = ["1", "2", "3", "4", "5", "6", "9", "10", "25", "230001", "", "名"]
 _PAGES = ["http://a.example/", "http://a.example/x", "http://a.example/xy", "HTTP://A.EXAMPLE/", ""]
-_TITLES = ["red shoes", "RED  shoes\tsale", " red shoes", "a b%20c", "É 鞋", "é 鞋", "shoes shoes", ""]
+_TITLES = [
+    "red shoes",
+    "RED  shoes\tsale",
+    " red shoes",
+    "a b%20c",
+    "É 鞋",
+    "é 鞋",
+    "shoes shoes",
+    "",
+]
 _REFERRERS = [
     "",
     "no scheme",
@@ -154,7 +163,9 @@ class _Draw(random.Random):
 
     def tag_list(self) -> str | None:
         items = [
-            "\x03".join([self.choice(_IDS), self.choice(_SIDS), weight, "more"][: self.randint(1, 5)])
+            "\x03".join(
+                [self.choice(_IDS), self.choice(_SIDS), weight, "more"][: self.randint(1, 5)]
+            )
             for weight in self.some([*_WEIGHTS, ""], 5)
         ]
         return self.choices(["\x02".join(items), None], [9, 1])[0]

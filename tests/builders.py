@@ -39,7 +39,8 @@ def write_datasets(folder: Path, **datasets) -> str:
         if "line_no" in columns:
             rows = [(line_no, *row) for line_no, row in enumerate(rows, 1)]
         records = [dict(zip(columns, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     assert not datasets, f"unknown datasets {sorted(datasets)}"
     return str(folder)
 

@@ -9,6 +9,8 @@ from tagloom.session import SESSION_SETTINGS
 from tests.awkward import awkward_datasets
 from tests.builders import write_datasets
 
+BROADCAST_LIMITS = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -59,9 +61,8 @@ def out(tmp_path) -> Path:
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes when its table is too large to broadcast."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
+    for name in BROADCAST_LIMITS:
         spark.conf.set(name, "-1")
     yield
-    for name in settings:
+    for name in BROADCAST_LIMITS:
         spark.conf.unset(name)

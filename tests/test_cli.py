@@ -1,10 +1,11 @@
 """The command line, from text files to load records."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from tagloom import cli
+from tagloom import cli, jobs
 from tests.builders import action, profile, write_text, written_lines
 from tests.comparison import assert_as_stated
 
@@ -69,3 +70,11 @@ def test_any_job_stores_its_result(tagloom, spark, awkward_data, out):
     tagloom("run", "serving_delta", "--data", awkward_data, "--out", out, "--day", "2024-03-10")
     assert (out / "output" / "_SUCCESS").exists()
     assert_as_stated(spark.read.parquet(str(out / "result")), "serving_delta", awkward_data)
+
+
+def test_every_job_is_listed_and_in_the_readme(capsys):
+    cli.main(["list"])
+    summaries = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert list(summaries) == jobs.__all__
+    assert [job for job in summaries if f"`{job}`" not in readme] == []

@@ -14,6 +14,10 @@ from tests.builders import action, profile, write_datasets
 from tests.comparison import rows_of, stated
 
 
+def numbered_action(n: int, sid: str) -> str:
+    return action(f"u{n}", sid, ip=f"ip{n % 190 if n % 3 else n}", url=f"p{math.isqrt(n + 9)}")
+
+
 @pytest.fixture(scope="module")
 def crowded_data(tmp_path_factory) -> str:
     """So many users that every sketch has to drop its exact mode."""
@@ -22,9 +26,7 @@ def crowded_data(tmp_path_factory) -> str:
     return write_datasets(
         tmp_path_factory.mktemp("crowded"),
         action_log=[
-            (days[0], action(f"u{n}", sid, ip=f"ip{n % 190 if n % 3 else n}", url=f"p{math.isqrt(n + 9)}"))
-            for sid, users in visitors.items()
-            for n in users
+            (days[0], numbered_action(n, sid)) for sid, users in visitors.items() for n in users
         ],
         pc_tags_incr=[
             (f"u{n}", f"1,{n % 20 + 2}", day)

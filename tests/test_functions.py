@@ -27,8 +27,8 @@ def test_whole_part_truncates_decimal_numbers_only(check):
 
 def test_tag_ids(check):
     accepted = {"7": 7, "007": 7, " +62 ": 62, "2147483647": 2147483647, "0" * 30 + "1": 1}
-    junk = dict.fromkeys(["", "0", "-3", "2147483648", "1.0", "1e1", "\t4", "4\n", "+ 4", "٣", None])
-    check(numbers.tag_id, accepted | junk)
+    junk = ["", "0", "-3", "2147483648", "1.0", "1e1", "\t4", "4\n", "+ 4", "٣", None]
+    check(numbers.tag_id, accepted | dict.fromkeys(junk))
 
 
 def test_base62_both_ways(check):
@@ -67,7 +67,12 @@ def test_url_parts(check):
 
 
 def test_search_phrases_must_be_escaped_utf8(check):
-    found = {"?q=a+b%20c": "a b c", "?x&q=%e9%9E%8b&q=2": "鞋", "?q=%2520": "%20", "?q=鞋?#x": "鞋?"}
+    found = {
+        "?q=a+b%20c": "a b c",
+        "?x&q=%e9%9E%8b&q=2": "鞋",
+        "?q=%2520": "%20",
+        "?q=鞋?#x": "鞋?",
+    }
     absent = {"?aq=1&Q=2": "", "#?q=1": "", "q=1": ""}
     broken = dict.fromkeys(["?q=%", "?q=%+1", "?q=%FF", "?q=%C0%AF", "?q=%ED%A0%80", "?q=%E9%9E"])
     check(urls.search_phrase, found | absent | broken | {"?q=" + "%41" * 20_000: "A" * 20_000})

@@ -55,7 +55,8 @@ def test_lookalike_audience(spark, data, has_signal, out):
 
 
 def test_order_propensity(spark, data, has_signal, out):
-    actions = stated("actions", data).filter("uid <> ''").select("uid, day_id, action_type").fetchall()
+    actions = stated("actions", data).filter("uid <> ''").select("uid, day_id, action_type")
+    actions = actions.fetchall()
     users = {uid for uid, day, _ in actions if day <= "2024-03-07"}
     buyers = {uid for uid, day, action_type in actions if day > "2024-03-07" and action_type == 4}
     scored = rows_of(jobs.order_propensity(spark, data, str(out)))
@@ -101,7 +102,8 @@ def test_credit_estimate(spark, data, has_signal, out):
 def test_user_clusters(spark, data, has_signal, out):
     held = dict(stated("holdings", data).aggregate("uid, list(rule_id)").fetchall())
     columns = {rule_id: n for n, rule_id in enumerate({i for ids in held.values() for i in ids})}
-    uids, clusters, distances = zip(*rows_of(jobs.user_clusters(spark, data, str(out))), strict=True)
+    members = rows_of(jobs.user_clusters(spark, data, str(out)))
+    uids, clusters, distances = zip(*members, strict=True)
     assert list(uids) == sorted(held)
     assert set(clusters) <= set(range(20))
     vectors, clusters = np.zeros((len(uids), len(columns))), np.array(clusters)
@@ -138,8 +140,8 @@ def test_tag_recommendations(spark, data, has_signal, out):
         if earned := held["daily"][uid] - ids:
             hits.append((bool(earned & set(suggested)), bool(earned & baseline)))
     hit_rate, baseline_hit_rate = np.mean(hits, axis=0)
-    figures = {"test_users": len(hits), "hit_rate": hit_rate, "baseline_hit_rate": baseline_hit_rate}
-    assert report(out) == pytest.approx(figures)
+    rates = {"hit_rate": hit_rate, "baseline_hit_rate": baseline_hit_rate}
+    assert report(out) == pytest.approx({"test_users": len(hits), **rates})
     assert hit_rate > baseline_hit_rate + 0.1 or not has_signal
 
 
@@ -156,6 +158,7 @@ def test_title_group_suggestions(spark, data, has_signal, out):
     trained_groups = {group for key, group in pairs if not is_held_out(key)}
     assert all(group in trained_groups and 0 <= score <= 1 for *_, group, score in suggestions)
     if has_signal:
-        right = [(title, group) in pairs for title, held_out, _, group, _ in suggestions if held_out]
+        tested = [(title, group) for title, held_out, _, group, _ in suggestions if held_out]
+        right = [suggestion in pairs for suggestion in tested]
         assert report(out)["accuracy"] == pytest.approx(np.mean(right))
         assert np.mean(right) > 0.8

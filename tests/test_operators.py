@@ -126,7 +126,7 @@ def test_frequent_itemsets(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = [f"c{n:04d}" for n in range(1000)], [f"s{n}" for n in range(500)]
-    edges = [*pairwise(chain), *((leaf, "hub") for leaf in star), ("x", "y"), ("y", "x"), ("z", "z")]
+    edges = [*pairwise(chain), *product(star, ["hub"]), ("x", "y"), ("y", "x"), ("z", "z")]
     components = connected_components(spark.createDataFrame(edges, "a string, b string"))
     found = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows_of(found, "nodes") == [(chain,), (sorted(["hub", *star]),), (["x", "y"],)]
@@ -144,8 +144,8 @@ def moments():
 def test_nearest_moment(spark, moments, reach):
     def nearest(key, time):
         first, last = sorted((time, time + reach))
-        seen = [value for name, at, value in moments if name == key and value and first <= at <= last]
-        return min(seen, key=lambda value: abs(value - time), default=None)
+        seen = [value for name, at, value in moments if name == key and first <= at <= last]
+        return min(filter(None, seen), key=lambda value: abs(value - time), default=None)
 
     frame = spark.createDataFrame(moments, "key string, event_time long, offer long")
     found = with_nearest(frame, ["key"], F.col("offer"), reach)

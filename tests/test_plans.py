@@ -25,7 +25,8 @@ def test_an_export_prunes_days_pushes_filters_and_shuffles_once(
     spark, awkward_data, tmp_path, plan_of
 ):
     snapshots = Warehouse(spark, awkward_data).tags("pc_tags_whole")
-    snapshots.write.partitionBy("day_id").parquet(str(tmp_path / "pc_tags_whole"))
+    in_many_files = snapshots.repartition(spark.sparkContext.defaultParallelism)
+    in_many_files.write.partitionBy("day_id").parquet(str(tmp_path / "pc_tags_whole"))
     data = Warehouse(spark, str(tmp_path))
     records = export_records(data, "pc", "whole", "2024-03-10", DEFAULT_POLICY)
     plan = plan_of(framed(records, DEFAULT_POLICY))

@@ -40,8 +40,8 @@ def stop(*_):
 def text_data(tmp_path) -> Path:
     """A data folder of text files only."""
     data = tmp_path / "text"
-    first_day = [action(url="p?x"), action(sid="mall", url="p", title="red shoes"), "", "{cut", "[]"]
-    write_text(data / "action_log" / FIRST / "a.log.gz", first_day)
+    tagged = [action(url="p?x"), action(sid="mall", url="p", title="red shoes")]
+    write_text(data / "action_log" / FIRST / "a.log.gz", [*tagged, "", "{cut", "[]"])
     write_text(data / "action_log" / SECOND / "a.log", [action("bob", url="p"), action(url="p")])
     write_text(data / "private_rules", ["p\t99", "p\t100"])
     write_text(data / "group_dict", ["red+shoes\t7\t62"])
@@ -96,7 +96,8 @@ def test_a_cookie_cannot_forge_a_profile_line(spark, datasets, out):
 
 def test_whole_merges_weights_ids_and_advs(spark, tmp_path, out):
     write_text(tmp_path / "in" / "old" / "a.gz", [profile("ann", (2, "22", ["a"])), "damaged"])
-    write_text(tmp_path / "in" / "new" / "b", [profile("ann", (1, "30", ["a"]), ("1.9", 22, ["b"]))])
+    newer = profile("ann", (1, "30", ["a"]), ("1.9", 22, ["b"]))
+    write_text(tmp_path / "in" / "new" / "b", [newer])
     run_whole(spark, [str(tmp_path / "in")], str(out))
     assert written_lines(out) == [profile("ann", (3, "22", ["a", "b"]), (1, "30", ["a"]))]
     assert rows_of(quarantine(spark, out), "reason", "line") == [("few_fields", "damaged")]
@@ -115,6 +116,14 @@ def test_merging_in_steps_equals_merging_at_once(spark, awkward_data, tmp_path):
     assert_as_stated(merged, "whole_profile", awkward_data)
 
 
+def test_reconciliation_finds_lost_doubled_and_invented_ids(spark, datasets, tmp_path):
+    data = datasets(whole_profiles=[profile("ann", *[(1, rule_id, []) for rule_id in "123"])])
+    faulty = profile("ann", (1, "1", []), (2, "2", []), (0, "4", []))
+    merged = write_text(tmp_path / "merged" / "a.gz", [faulty])
+    balances = jobs.merge_reconciliation(spark, data, merged_dir=merged)
+    assert rows_of(balances, "rule_id", "balanced") == [(n, n == "1") for n in "1234"]
+
+
 def test_increment_passes_lines_on_unchanged(spark, tmp_path, out):
     whole = write_text(tmp_path / "whole" / "a", ["ann\x01x", "twice", "twice\x01", ""])
     write_text(tmp_path / "daily" / FIRST / "a", ["ann\x01 {cut", "twice", "new", ""])
@@ -162,12 +171,19 @@ def test_a_restarted_backfill_skips_its_finished_days(spark, datasets, out):
     log = [(SECOND, late), ("2024-03-03", late)]
     jobs.daily_profile_backfill(spark, datasets(action_log=log, private_rules=["p\t1"]), str(out))
     data = datasets(action_log=[*log, (SECOND, next_day)], private_rules=["p\t2"])
-    assert rows_of(jobs.daily_profile_backfill(spark, data, str(out)), "uid") == [("bob",)]
+    restarted = jobs.daily_profile_backfill(spark, data, str(out))
+    assert rows_of(restarted, "uid", "ids") == [("ann", "1"), ("bob", "2")]
     assert written_lines(out / f"event_day={FIRST}") == [profile("ann", (1, "1", ["shop"]))]
     jobs.daily_profile_backfill(spark, data, str(out), run_name="new-rules")
     assert written_lines(out / f"event_day={FIRST}") == [profile("ann", (1, "2", ["shop"]))]
 
 
+def test_a_repeated_backfill_returns_the_same_rows(spark, awkward_data, out):
+    jobs.daily_profile_backfill(spark, awkward_data, str(out))
+    again = jobs.daily_profile_backfill(spark, awkward_data, str(out))
+    assert_as_stated(again, "daily_profile_backfill", awkward_data)
+
+
 def test_the_whole_profile_table_takes_days_in_any_order_and_only_once(spark, awkward_data, out):
     for day in ("2024-02-29", "2024-02-16", "2024-02-29"):
         jobs.whole_profile_upsert(spark, awkward_data, str(out), Days.only(day))
@@ -221,7 +237,9 @@ def test_a_stopped_night_resumes_and_adds_today_once(spark, text_data, out, monk
     assert night().run() == ["whole", "user_tags", "records"]
     assert night().run() == []
 
-    ann = profile("ann", (2, "100", ["mall", "shop"]), (1, "62", ["mall"]), (6, "7", ["mall", "old"]))
+    ann = profile(
+        "ann", (2, "100", ["mall", "shop"]), (1, "62", ["mall"]), (6, "7", ["mall", "old"])
+    )
     assert written_lines(out / "whole" / f"day_id={FIRST}") == [ann, profile("cy", (1, "9", []))]
     assert written_lines(out / "increment" / f"day_id={FIRST}") == [ANN_ON_FIRST]
     (shard,) = (out / "records" / f"day_id={FIRST}").glob("partition_id=*")
@@ -230,8 +248,10 @@ def test_a_stopped_night_resumes_and_adds_today_once(spark, text_data, out, monk
 
 def test_each_night_builds_on_the_one_before(spark, text_data, out):
     jobs.nightly_run(spark, str(text_data), str(out), FIRST)
-    second = {row.uid: row for row in jobs.nightly_run(spark, str(text_data), str(out), SECOND).collect()}
-    assert json.loads(second["ann"].tax)["tax"][0] == {"w": 3, "id": "100", "advs": ["mall", "shop"]}
+    summary = jobs.nightly_run(spark, str(text_data), str(out), SECOND)
+    second = {row.uid: row for row in summary.collect()}
+    entries = json.loads(second["ann"].tax)["tax"]
+    assert entries[0] == {"w": 3, "id": "100", "advs": ["mall", "shop"]}
     assert second["ann"].kv == setex("ann", 2592000, "1C")
     assert (second["bob"].in_increment, second["bob"].kv) == (False, None)
 

@@ -5,6 +5,7 @@ import io
 import json
 import zlib
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from tagloom.plans.serving import run
 from tagloom.plans.serving.checks import verified_records
 from tagloom.plans.serving.loading import load_exports
 from tagloom.sinks.stores import ShardFile, StoreSite
+from tagloom.sources.shards import decode_file
 from tests.builders import action, profile, report, setex, subfolders, written_lines, written_text
 from tests.comparison import assert_as_stated, in_order, rows_of, stated
 
@@ -43,14 +45,18 @@ def test_an_export_leaves_no_earlier_shard_behind(spark, datasets, out):
     assert written_text(shard_folder(out, "ann")) == setex("ann", 2592000, "10,7") + "\n"
 
 
-@pytest.mark.parametrize(("day", "modes"), [(DAY + "x", ["incr"]), (DAY, ["incr", "all"]), (DAY, [])])
+@pytest.mark.parametrize(
+    ("day", "modes"), [(DAY + "x", ["incr"]), (DAY, ["incr", "all"]), (DAY, "all"), (DAY, [])]
+)
 def test_a_run_refuses_bad_arguments_before_writing(spark, awkward_data, out, day, modes):
     with pytest.raises(ValueError):
         jobs.export_run(spark, awkward_data, str(out), day, modes)
     assert not out.parent.exists()
 
 
-def test_a_run_stops_at_a_failure_and_a_restart_doubles_nothing(spark, awkward_data, out, monkeypatch):
+def test_a_run_stops_at_a_failure_and_a_restart_doubles_nothing(
+    spark, awkward_data, out, monkeypatch
+):
     write_shards = run.write_shards
 
     def fail_on_browsers(records, folder):
@@ -65,6 +71,37 @@ def test_a_run_stops_at_a_failure_and_a_restart_doubles_nothing(spark, awkward_d
     assert_as_stated(jobs.export_run(spark, awkward_data, str(out)), "export_run", awkward_data)
 
 
+def test_a_run_describes_exactly_the_written_files(spark, awkward_data, out):
+    for shard in jobs.export_run(spark, awkward_data, str(out), modes="Whole").collect():
+        folder = out / shard.mode / shard.channel / f"partition_id={shard.partition_id}"
+        files = [decode_file(path.read_bytes()) for path in folder.glob("*.gz")]
+        keys = [pieces[1] for records in files for pieces, _, _ in records]
+        found = (len(keys), len(set(keys)), len(written_text(folder).encode()))
+        assert (shard.records, shard.store_keys, shard.bytes) == found
+
+
+def test_an_opt_out_is_deleted_from_its_shard_once(spark, datasets, out):
+    log = [(DAY, action(uid, type=kind)) for uid, kind in [("é", 9), ("é", 9), ("", 9), ("bob", 1)]]
+    jobs.export_opt_outs(spark, datasets(action_log=log), str(out))
+    assert subfolders(out) == [shard_folder(out, "é").name]
+    assert written_text(shard_folder(out, "é")) == "*2\r\n$3\r\ndel\r\n$2\r\né\r\n"
+
+
+def test_moving_keys_gives_the_stores_of_a_fresh_export(spark, datasets, tmp_path):
+    def stores_after(*exports: str) -> dict:
+        stores = {}
+        for path in (path for export in exports for path in (tmp_path / export).glob("*/*.gz")):
+            for (_, key, *record), _, _ in decode_file(path.read_bytes()):
+                stores[path.parent.name, key] = record
+        return {place: record for place, record in stores.items() if record}
+
+    data = datasets(pc_tags_whole=[(f"u{n}", str(n), date(2024, 3, 9), DAY) for n in range(1, 40)])
+    jobs.export_pc_whole(spark, data, str(tmp_path / "old"))
+    jobs.export_pc_whole(spark, data, str(tmp_path / "new"), policy=ServingPolicy(shards=16))
+    jobs.reshard_moves(spark, data, str(tmp_path / "moves"))
+    assert stores_after("old", "moves/load/pc", "moves/cleanup/pc") == stores_after("new") != {}
+
+
 def test_a_full_shard_is_flagged_but_not_cut(spark, datasets):
     data = datasets(pc_tags_incr=[(uid, "1", DAY) for uid in "abc"])
     policy = ServingPolicy(shards=1, shard_capacity=2)

@@ -1,31 +1,53 @@
-"""Every job with a fixed result returns exactly what its DuckDB statement does."""
+"""Every job with a fixed result returns exactly what its DuckDB statement does.
+
+Each is checked on sample data, on awkward data with every join forced to shuffle, and on empty
+datasets. On so little data a job leaves most cores idle, so several run at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tagloom import jobs
 from tagloom.statements import has_statement
 from tests.comparison import assert_as_stated
+from tests.conftest import BROADCAST_LIMITS
 
 STATED_JOBS = [name for name in jobs.__all__ if has_statement(name)]
+CASES = [
+    *[("sample", name) for name in STATED_JOBS],
+    *[("awkward", name) for name in STATED_JOBS],
+    *[("empty", name) for name in jobs.__all__],
+]
+JOBS_AT_A_TIME = 6
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_data(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.01")
-    assert_as_stated(getattr(jobs, name)(spark, data_dir), name, data_dir)
-
-
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_data_with_shuffled_joins(spark, awkward_data, name):
-    result = getattr(jobs, name)(spark, awkward_data)
-    assert_as_stated(result, name, awkward_data)
-
-
-@pytest.mark.parametrize("name", jobs.__all__)
-def test_on_empty_datasets(spark, empty_data, name):
-    result = getattr(jobs, name)(spark, empty_data)
+def check(spark, data_dir: str, name: str) -> None:
+    result = getattr(jobs, name)(spark, data_dir)
     if name in STATED_JOBS:
-        assert_as_stated(result, name, empty_data)
+        assert_as_stated(result, name, data_dir)
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def running_checks(request, spark, sample_data, awkward_data, empty_data):
+    """The future of every case that this test run selected."""
+    shuffling = spark.newSession()
+    for setting in BROADCAST_LIMITS:
+        shuffling.conf.set(setting, "-1")
+    inputs = {
+        "sample": (spark, str(sample_data / "sf0.01")),
+        "awkward": (shuffling, awkward_data),
+        "empty": (spark, empty_data),
+    }
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [(item.callspec.params["data"], item.callspec.params["name"]) for item in items]
+    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
+    yield {(data, name): pool.submit(check, *inputs[data], name) for data, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_result(running_checks, data, name):
+    running_checks[data, name].result()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagloom import jobs
 from tagloom.folders import Folder
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.keyed_table import KeyedTable
@@ -18,7 +19,15 @@ from tagloom.streaming.activity import LiveAudienceActivity, LiveCartFollowUp, L
 from tagloom.streaming.exports import LiveBrowserExport
 from tagloom.streaming.following import FOLLOWERS, follow
 from tagloom.streaming.ingest import LiveActions
-from tests.builders import MARCH_FIRST, action, quarantine, setex, subfolders, write_text, written_text
+from tests.builders import (
+    MARCH_FIRST,
+    action,
+    quarantine,
+    setex,
+    subfolders,
+    write_text,
+    written_text,
+)
 from tests.comparison import assert_as_stated, rows_of
 
 DAY = "2024-03-01"
@@ -27,6 +36,7 @@ STATEMENTS = {
     "actions": "stream_log_ingest",
     "daily_profiles": "stream_daily_profile",
     "audience_activity": "stream_audience_activity",
+    "site_traffic": "stream_site_traffic",
     "sessions": "stream_sessions",
     "cart_followup": "stream_cart_followup",
     "whole_profile": "stream_whole_profile",
@@ -48,9 +58,10 @@ def test_shuffled_files_and_a_stop_before_the_commit(
     shutil.copytree(awkward_data, data, ignore=shutil.ignore_patterns(f"{dataset}.parquet"))
     rows = pq.read_table(Path(awkward_data) / f"{dataset}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
-    (data / f"{dataset}.parquet").mkdir()
+    files = data / f"{dataset}.parquet"
+    files.mkdir()
     for number in range(4):
-        pq.write_table(rows.take(order[number::4]), data / f"{dataset}.parquet" / f"{number}.parquet")
+        pq.write_table(rows.take(order[number::4]), files / f"{number}.parquet")
 
     def reopened():
         return set_up(Folder(spark, out), Warehouse(spark, str(data)))
@@ -83,6 +94,15 @@ def test_text_files_are_followed_as_they_land(spark, tmp_path, out):
     assert rows_of(quarantine(spark, out), "day_id", "line") == [(DAY, "{cut")]
 
 
+def test_a_dataset_of_many_files_is_replayed_where_it_lies(spark, tmp_path, out):
+    for day in range(1, 7):
+        write_text(tmp_path / "data" / "action_log" / f"2024-03-0{day}" / "a.gz", [action()] * day)
+    traffic = jobs.stream_site_traffic(spark, str(tmp_path / "data"), str(out))
+    assert rows_of(traffic, "day_id", "actions") == [(f"2024-03-0{n}", n) for n in range(1, 7)]
+    assert len(list(out.parent.glob("_checkpoints/out/commits/[0-9]"))) == 3
+    assert not (out.parent / "_feeds").exists()
+
+
 def test_a_late_line_joins_two_sessions(spark, out):
     live = LiveSessions(Folder(spark, out))
     live.apply(log_batch(spark, action(second=0), action(second=3600), action(second=5401)), 0)
@@ -94,7 +114,13 @@ def test_a_late_line_joins_two_sessions(spark, out):
 
 def test_orders_may_arrive_before_their_cart_and_out_of_order(spark, out):
     live = LiveCartFollowUp(Folder(spark, out))
-    arrivals = [(4, 3600, []), (3, 0, [3600]), (4, 7100, [3600]), (4, 10, [10]), (3, 11, [10, 3600])]
+    arrivals = [
+        (4, 3600, []),
+        (3, 0, [3600]),
+        (4, 7100, [3600]),
+        (4, 10, [10]),
+        (3, 11, [10, 3600]),
+    ]
     for batch_id, (action_type, second, expected) in enumerate(arrivals):
         live.apply(log_batch(spark, action(type=action_type, second=second)), batch_id)
         assert [time - MARCH_FIRST for (time,) in rows_of(live.read(), "order_time")] == expected
