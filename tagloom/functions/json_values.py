@@ -4,12 +4,14 @@ Spark stops after the first JSON value and ignores whatever follows. A text is t
 the first of two ``values``, and its checksum is the second only if the text was exactly one value.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import evaluated_once
+from tagloom.functions.columns import using
 
 _STRICT_READING = {
     "allowSingleQuotes": "false",
@@ -17,31 +19,54 @@ _STRICT_READING = {
     "columnNameOfCorruptRecord": "irregular",
 }
 
+# A JSON number as the streaming reader writes it, which quotes one that overflows a double.
+_WRITTEN_NUMBER = r'^(?:"-?Infinity"|-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)\z'
 
-def with_members(rows: DataFrame, text: str, paths: Iterable[str]) -> DataFrame:
-    """Read some members of the JSON object in the column ``text``, parsing each row once.
+# How the names of Spark's types for JSON values begin; all others are numbers.
+_JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
 
-    Adds ``is_json`` and the struct ``members``, which has a variant at each dotted path and is
-    null unless the text is one object. The streaming reader skips all other members, at half the
-    cost of building the document. Only texts that it finds irregular are parsed in full.
+
+class Member(NamedTuple):
+    """A dotted ``path`` into a JSON object, to be read as a string, a bigint or a variant."""
+
+    path: str
+    data_type: str
+
+
+def with_members(rows: DataFrame, text: str, members: Mapping[str, Member]) -> DataFrame:
+    """Add the named ``members`` of the JSON object in the column ``text``.
+
+    Also adds ``is_json`` and ``is_object``; the members mean nothing unless the latter is true. One
+    that is missing or of another JSON type is null. The streaming reader skips all other members,
+    which is much cheaper than building the document. A text is parsed in full only where that
+    reader fails or cannot tell whether a value was a string.
     """
-    values = f"array<{_struct_of([*paths, '_checksum'])}>"
-    enveloped = _enveloped(F.col(text))
-    streamed = F.from_json(enveloped, f"values {values}, irregular string", _STRICT_READING)
-    in_full = F.try_variant_get(F.try_parse_json(enveloped), "$.values", values)
-    chosen = F.when(F.isnull("_read.irregular"), F.col("_read.values")).otherwise(in_full)
-    is_json = f"try_cast(get(_values, 1)._checksum AS bigint) <=> xxhash64({text})"
+    layout = _struct_of([*members.values(), Member("_checksum", "bigint")])
+    schema = f"values array<{layout}>, irregular string"
+    streamed = F.from_json(_enveloped(F.col(text)), schema, _STRICT_READING)
+    found = {name: f"get(_read.values, 0).{member.path}" for name, member in members.items()}
+    doubts = [
+        "_read.irregular IS NOT NULL",
+        "get(_read.values, 0) IS NULL",
+        f"get(_read.values, 1)._checksum IS DISTINCT FROM xxhash64({text})",
+        *[_maybe_no_string(found[name]) for name in members if members[name].data_type == "string"],
+    ]
+    in_full = F.when(F.expr(" OR ".join(doubts)), _read_in_full(F.col(text), members))
+    chosen = [
+        "coalesce(_full.is_json, true) AS is_json",
+        "coalesce(_full.is_json AND _full.is_object, true) AS is_object",
+        *[f"if(_full IS NULL, {found[name]}, _full.{name}) AS {name}" for name in members],
+    ]
+    # The columns come out of a generator, so that no later filter is pushed into the parsing.
     return (
-        rows.select("*", evaluated_once(streamed).alias("_read"))
-        .select(*rows.columns, evaluated_once(chosen).alias("_values"))
-        .selectExpr(
-            *rows.columns, f"{is_json} AS is_json", f"if({is_json}, _values[0], NULL) AS members"
-        )
+        rows.withColumn("_read", streamed)
+        .withColumn("_full", in_full)
+        .selectExpr(*rows.columns, f"inline(array(struct({', '.join(chosen)})))")
     )
 
 
 def parse_document(text: Column) -> Column:
-    """Parse all of ``text``, for ``is_well_formed`` and ``value_at``."""
+    """Parse all of ``text``, for ``is_well_formed``, ``is_object`` and ``value_at``."""
     return F.try_parse_json(_enveloped(text))
 
 
@@ -51,6 +76,10 @@ def is_well_formed(document: Column, text: Column) -> Column:
     return F.equal_null(checksum, F.xxhash64(text))
 
 
+def is_object(document: Column) -> Column:
+    return F.isnotnull(value_at(document, "", "struct<>"))
+
+
 def value_at(document: Column, path: str, data_type: str) -> Column:
     """The value at a dotted ``path`` ('' is the document) as ``data_type``, or null."""
     return F.try_variant_get(document, f"$.values[0].{path}".rstrip("."), data_type)
@@ -76,28 +105,48 @@ def string_or_integer(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    found = F.schema_of_variant(value)
+    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+    beginning = F.coalesce(F.substring(F.schema_of_variant(value), 1, 2), F.lit("VO"))
+    return F.coalesce(F.try_element_at(names, beginning), F.lit("number"))
+
+
+def _maybe_no_string(text: str) -> str:
+    """SQL for whether a text could be another JSON value, which the reader gives for a string."""
     return (
-        F.when(F.isnotnull(value.try_cast("binary")), "string")
-        .when(F.isnotnull(value.try_cast("struct<>")), "object")
-        .when(F.isnotnull(value.try_cast("array<variant>")), "array")
-        .when(F.isnull(value) | F.is_variant_null(value), "null")
-        .when(found == "BOOLEAN", "boolean")
-        .otherwise("number")
+        f"{text} IN ('true', 'false') OR startswith({text}, '[') OR startswith({text}, '{{')"
+        f" OR ({text} < ':' AND {text} RLIKE r'{_WRITTEN_NUMBER}')"
     )
 
 
+def _read_in_full(text: Column, members: Mapping[str, Member]) -> Column:
+    getters = {"string": as_string, "bigint": as_integer, "variant": lambda value: value}
+
+    def read(document: Column) -> Column:
+        return F.struct(
+            is_well_formed(document, text).alias("is_json"),
+            is_object(document).alias("is_object"),
+            *[
+                getters[data_type](value_at(document, path, "variant")).alias(name)
+                for name, (path, data_type) in members.items()
+            ],
+        )
+
+    return using(parse_document(text), read)
+
+
 def _enveloped(text: Column) -> Column:
     checksum = F.xxhash64(text).cast("string")
     return F.concat(F.lit('{"values":['), text, F.lit(',{"_checksum":'), checksum, F.lit("}]}"))
 
 
-def _struct_of(paths: Iterable[str]) -> str:
-    """The struct type that has a variant at each of the dotted ``paths``."""
-    below: dict[str, list[str]] = {}
-    for path in paths:
+def _struct_of(members: Iterable[Member]) -> str:
+    types, nested = {}, defaultdict(list)
+    for path, data_type in members:
         name, _, rest = path.partition(".")
-        below.setdefault(name, []).extend([rest] if rest else [])
-    types = {name: _struct_of(rest) if rest else "variant" for name, rest in below.items()}
+        if rest:
+            nested[name].append(Member(rest, data_type))
+        else:
+            types[name] = data_type
+    types |= {name: _struct_of(inner) for name, inner in nested.items()}
     fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
     return f"struct<{fields}>"

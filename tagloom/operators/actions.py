@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions import json_values
+from tagloom.functions.json_values import Member, as_string, with_members
 from tagloom.functions.numbers import quotient
 from tagloom.functions.text import fingerprint
 from tagloom.functions.urls import page_of
@@ -14,22 +14,25 @@ from tagloom.settings import SECONDS_PER_DAY
 # The values of action_type.
 PAGE_VIEW, PRODUCT_VIEW, CART_ADDITION, ORDER, OPT_OUT = 1, 2, 3, 4, 9
 
-# Column names and where the tracker puts their values in a log line.
-TEXT_FIELDS = {
-    "version": "version",
-    "uid": "uid",
-    "sid": "sid",
-    "session_id": "sessionid",
-    "url": "url",
-    "user_agent": "userAgent",
-    "ip": "ip",
-    "tid": "others.tid",
-    "ms": "others.ms",
-    "ref": "others.ref",
-    "title": "others.title",
-    "bfs": "others.bfs",
+# Column names and where the tracker puts their values in a log line. Texts that are usually all
+# digits are read as variants, which keep them apart from numbers.
+TRACKER_FIELDS = {
+    "version": Member("version", "string"),
+    "action_type": Member("type", "bigint"),
+    "uid": Member("uid", "string"),
+    "is_new": Member("isNew", "bigint"),
+    "sid": Member("sid", "string"),
+    "session_id": Member("sessionid", "variant"),
+    "server_time": Member("serverTime", "bigint"),
+    "url": Member("url", "string"),
+    "user_agent": Member("userAgent", "string"),
+    "ip": Member("ip", "string"),
+    "tid": Member("others.tid", "variant"),
+    "ms": Member("others.ms", "variant"),
+    "ref": Member("others.ref", "string"),
+    "title": Member("others.title", "string"),
+    "bfs": Member("others.bfs", "string"),
 }
-INTEGER_FIELDS = {"action_type": "type", "is_new": "isNew", "server_time": "serverTime"}
 
 # Columns that are worked out from one of the above.
 _DERIVED_FROM = {"page": "url", "event_time": "server_time", "event_day": "server_time"}
@@ -39,7 +42,7 @@ _FIRST_SECOND, _LAST_SECOND = 10**9, 10**10 - 1
 
 _REASON = """CASE WHEN line = '' THEN 'empty'
     WHEN NOT is_json THEN 'malformed_json'
-    WHEN members IS NULL THEN 'not_an_object' END AS reason"""
+    WHEN NOT is_object THEN 'not_an_object' END AS reason"""
 
 
 def parse_log(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,16 +50,17 @@ def parse_log(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Beside the tracker's fields there are ``page``, ``event_time`` (``server_time`` if it is
     plausible), ``event_day`` (its UTC date) and ``fingerprint`` (of the line's text). Unusable
-    text reads as '' and unusable integers as null. ``line`` is kept only where it is no action.
+    text reads as '' and unusable integers as null. Where a line is no action, it has a ``reason``
+    and keeps its ``line``, and the action columns mean nothing.
     """
     passed_on = [name for name in lines.columns if name != "line"]
     needed = {_DERIVED_FROM.get(name, name) for name in columns}
-    paths = [path for name, path in (TEXT_FIELDS | INTEGER_FIELDS).items() if name in needed]
-    return json_values.with_members(lines, "line", paths).select(
+    fields = {name: member for name, member in TRACKER_FIELDS.items() if name in needed}
+    return with_members(lines, "line", fields).select(
         *passed_on,
         *[_action_column(name).alias(name) for name in columns if name not in passed_on],
         F.expr(_REASON),
-        F.expr("if(members IS NULL, line, NULL) AS line"),
+        F.expr("if(is_object, NULL, line) AS line"),
     )
 
 
@@ -81,15 +85,16 @@ def on_site(actions: DataFrame) -> DataFrame:
 
 
 def _action_column(name: str) -> Column:
-    if name in TEXT_FIELDS:
-        return F.coalesce(json_values.as_string(F.col(f"members.{TEXT_FIELDS[name]}")), F.lit(""))
-    if name in INTEGER_FIELDS:
-        return json_values.as_integer(F.col(f"members.{INTEGER_FIELDS[name]}"))
+    if name in TRACKER_FIELDS:
+        data_type, value = TRACKER_FIELDS[name].data_type, F.col(name)
+        if data_type == "bigint":
+            return value
+        return F.coalesce(as_string(value) if data_type == "variant" else value, F.lit(""))
     if name == "page":
         return page_of(_action_column("url"))
     if name == "event_time":
-        number = F.col(f"members.{INTEGER_FIELDS['server_time']}").try_cast("bigint")
-        return F.when(number.between(_FIRST_SECOND, _LAST_SECOND), _action_column("server_time"))
+        plausible = f"server_time BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
+        return F.expr(f"if({plausible}, server_time, NULL)")
     if name == "event_day":
         day = quotient(_action_column("event_time"), SECONDS_PER_DAY)
         return F.date_from_unix_date(day.cast("int"))

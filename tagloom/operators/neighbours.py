@@ -49,10 +49,9 @@ def similar_sets(
 
     found, seekers = None, postings
     if crowds["comparisons"] > users * _COMPARISONS_WORTH_A_GLANCE:
-        # Copies and near copies meet in the largest crowd that each of them is in.
-        crowded = postings.where(F.col("crowd") > _GLANCE_BLOCK)
-        largest = top_places(crowded, ["uid"], [F.desc("crowd"), "key"], 1)
-        found = best(_candidates(largest, largest, _GLANCE_BLOCK, range(1), min_jaccard), found)
+        crowded = postings.where(F.col("crowd") > wanted)
+        likeliest = _in_extreme_crowds(crowded)
+        found = best(_candidates(likeliest, crowded, _GLANCE_BLOCK, range(1), min_jaccard), found)
     for offsets in _widening_offsets(crowds["largest"]):
         if found is not None:
             seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
@@ -95,6 +94,14 @@ def _outline() -> list[Column]:
     return [F.size("ids").alias("size"), *masks]
 
 
+def _in_extreme_crowds(postings: DataFrame) -> DataFrame:
+    """Each user's smallest crowd, where a few copies meet, and largest, where a mass of them do."""
+    crowd = F.struct("crowd", "key")
+    user = [name for name in postings.columns if name not in ("crowd", "key")]
+    extremes = F.array_distinct(F.array(F.min(crowd), F.max(crowd))).alias("extremes")
+    return postings.groupBy(*user).agg(extremes).select(*user, F.inline("extremes"))
+
+
 def _widening_offsets(largest_crowd: int) -> Iterator[range]:
     """The blocks of a crowd that each look covers, counted from the seeker's own."""
     offsets = range(_WIDENING)
@@ -124,7 +131,7 @@ def _candidates(
     )
     allowed = F.expr("mine.size + theirs.size") * ((1 - min_jaccard) / (1 + min_jaccard) + 1e-9)
     return (
-        mine.join(theirs.hint("shuffle_hash"), ["key", "block"])
+        mine.join(theirs.hint("merge"), ["key", "block"])
         .where((differing <= allowed) & F.expr("mine.uid <> theirs.uid"))
         .selectExpr("mine.uid AS seeker", "theirs.uid AS uid")
         .distinct()

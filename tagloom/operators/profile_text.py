@@ -50,7 +50,8 @@ def parse_fields(fields: DataFrame) -> DataFrame:
     """Typed profiles. ``entries`` is null if a profile is unsound; ``tax`` stays for ``fault``."""
     plain_entries = F.from_json("tax", _TAX_SCHEMA)["tax"]
     entries = F.when(_is_plain(), plain_entries).otherwise(_checked_entries())
-    return fields.withColumn("entries", evaluated_once(entries)).withColumn("ids", listed_ids())
+    parsed = fields.withColumns({"ids": listed_ids(), "entries": entries})
+    return parsed.withColumn("entries", evaluated_once(F.col("entries")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -41,9 +41,14 @@ class Tagger:
         Grouping by ``rejected`` too carries those few rows through an aggregation unchanged. One
         pass over the log then yields both the result and the quarantine.
         """
-        reject = "if(reason IS NULL, NULL, struct(line_no, reason, line))"
-        lines = parsed.where("reason IS DISTINCT FROM 'empty'")
-        offers = _offers(lines.withColumn("rejected", F.expr(reject)).drop("reason", "line"))
+        marked = parsed.where("reason IS DISTINCT FROM 'empty'").withColumns(
+            {
+                "rejected": F.expr("if(reason IS NULL, NULL, struct(line_no, reason, line))"),
+                "page": F.expr("if(reason IS NULL, page, NULL)"),
+                "title": F.expr("if(reason IS NULL, title, NULL)"),
+            }
+        )
+        offers = _offers(marked.drop("reason", "line"))
         return self._lookup.join(offers, "left").where(
             "if(rejected IS NULL, rule_id IS NOT NULL, origin = 'private')"
         )

@@ -58,8 +58,7 @@ def log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
         Warehouse(spark, data_dir)
         .log_lines()
         .withColumn("document", evaluated_once(json_values.parse_document(line)))
-        .where(json_values.is_well_formed(document, line))
-        .where(F.isnotnull(json_values.value_at(document, "", "struct<>")))
+        .where(json_values.is_well_formed(document, line) & json_values.is_object(document))
     )
     stated_version = json_values.as_string(json_values.value_at(document, "version", "variant"))
     version = F.coalesce(stated_version, F.lit(""))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.functions import json_values, numbers, text, urls, wire
+from tagloom.functions.json_values import Member
 from tests.builders import setex
 
 
@@ -99,31 +100,39 @@ BROKEN_JSON = [
 ]
 
 
-def members_of(spark, texts, *paths):
+def members_of(spark, texts, **members):
     frame = spark.createDataFrame([(value,) for value in texts], "text string")
-    return json_values.with_members(frame, "text", paths)
+    return json_values.with_members(frame, "text", members)
 
 
 def test_json_must_be_exactly_one_strict_value(spark, check):
     objects, other_values = [" {} ", '{"a":5}', '{"_checksum":[]}'], ["[1]", "null", '""', "7"]
     expected = dict.fromkeys(objects + other_values, True) | dict.fromkeys(BROKEN_JSON, False)
     check(lambda line: json_values.is_well_formed(json_values.parse_document(line), line), expected)
-    read = members_of(spark, expected, "a.b")
+    read = members_of(spark, expected, b=Member("a.b", "string"))
     assert dict(read.select("text", "is_json").collect()) == expected
-    assert {row.text for row in read.where("members IS NOT NULL").collect()} == set(objects)
+    assert {row.text for row in read.where("is_object").collect()} == set(objects)
 
 
 @pytest.mark.parametrize(
-    ("getter", "accepted"),
-    [(json_values.as_string, {'"5"': "5"}), (json_values.as_integer, {"5": 5, "-0": 0})],
+    ("data_type", "accepted"),
+    [("string", {'"5"': "5", '"x"': "x", '"[]"': "[]"}), ("bigint", {"5": 5, "-0": 0})],
 )
-def test_json_getters_convert_nothing(spark, getter, accepted):
-    values = ['"5"', "5", "-0", "5.0", "5e0", str(2**63), "true", "null", '["5"]', '{"b":5}']
+def test_json_members_are_not_converted(spark, data_type, accepted):
+    numeric = ["5", "-0", "5.0", "5e0", "-1e999", "1e-9", str(2**63)]
+    values = ['"5"', '"x"', '"[]"', *numeric, "true", "false", "null", '["5"]', '{"b":5}']
     # A member "c" that is no object sends the text to the full parser, which must agree.
     expected = {
         f'{{"c":{other},"A":{{"b":0}},"\\u0061":{{"b":{value}}}}}': accepted.get(value)
         for value in values
         for other in ("{}", "null", '""', "[{}]", "1")
     }
-    read = members_of(spark, expected, "a.b", "c.d")
-    assert dict(read.select("text", getter(F.col("members.a.b"))).collect()) == expected
+    read = members_of(spark, expected, b=Member("a.b", data_type), d=Member("c.d", "string"))
+    assert dict(read.select("text", "b").collect()) == expected
+
+
+def test_json_types(check):
+    numeric = dict.fromkeys(["1", "1.5", "1e999", str(10**40)], "number")
+    nested = dict.fromkeys(["[]", '[1,"a",{"b":[1.5]},{"b":{}}]'], "array") | {"{}": "object"}
+    expected = numeric | nested | {'"1"': "string", "true": "boolean", "null": "null"}
+    check(lambda line: json_values.json_type(F.parse_json(line)), expected)

@@ -65,6 +65,15 @@ def test_daily_reads_and_writes_text(spark, text_data, out):
     assert set_aside == [("malformed_json", "{cut"), ("not_an_object", "[]")]
 
 
+def test_a_rejected_line_earns_no_tag_and_is_quarantined_once(spark, datasets, out):
+    overlong = action(url="p", title="t") + "]}"
+    data = datasets(
+        action_log=[(FIRST, overlong)] * 2, private_rules=["p\t1"], group_dict=["t\t2\t3"]
+    )
+    assert jobs.daily_profile(spark, data, str(out)).isEmpty()
+    assert rows_of(quarantine(spark, out), "line_no", "line") == [(1, overlong), (2, overlong)]
+
+
 def test_a_daily_rerun_replaces_only_its_day_even_with_nothing(spark, text_data, out):
     run_daily(spark, *daily_inputs(text_data), str(out))
     for line, expected in [
