@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -31,8 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for job in jobs.__all__:
             print(f"{job}: {inspect.getdoc(getattr(jobs, job)).splitlines()[0]}")
         return
-    if options.command == "run" and options.day and "day" not in _parameters(options.job):
-        parser.error(f"{options.job} takes no day")
+    if options.command == "run":
+        if unknown := sorted(set(_settings(options)) - set(_parameters(options.job))):
+            parser.error(f"{options.job} takes no {', '.join(unknown)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tagloom").setLevel(logging.INFO)
     options.handler(build_session(f"tagloom {options.command}"), options)
@@ -57,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("whole", _whole)
     whole.add_argument("profiles", nargs="+", help="folders of profile text, read recursively")
     whole.add_argument("out")
+    whole.add_argument("--base", help="an earlier output of this command, to merge them into")
 
     increment = command("increment", _increment)
     increment.add_argument("whole")
@@ -69,6 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("mode", type=str.lower, choices=MODES)
     export.add_argument("--sites", type=_sites, help="JSON file of the sites to load")
 
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("days", type=Days.only, metavar="day")
+
     nightly = command("nightly", _nightly)
     nightly.add_argument("day", type=_day)
 
@@ -82,8 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=jobs.__all__, metavar="JOB", help="see the list command")
     run.add_argument("--day", type=_day)
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
-    for on_data_folder in (export, nightly, following, run):
+    for on_data_folder in (export, ingest, nightly, following, run):
         on_data_folder.add_argument("--data", required=True, help="folder of the input datasets")
         on_data_folder.add_argument("--out", required=True)
     return parser
@@ -96,7 +103,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _whole(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge profile sets into one whole profile per user."""
-    run_whole(spark, options.profiles, options.out)
+    run_whole(spark, options.profiles, options.out, base_path=options.base)
 
 
 def _increment(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,6 +121,11 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     account.orderBy(*account.columns).show(1000, truncate=False)
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Parse a day of the log into the typed table of actions."""
+    jobs.log_ingest(spark, options.data, options.out, options.days)
+
+
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run or resume one night, from the log to the load records."""
     jobs.nightly_run(spark, options.data, options.out, options.day)
@@ -130,14 +142,28 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job; its files go to OUT/output and its result to the Parquet table OUT/result."""
     out = Warehouse(spark, options.data).output(options.out, options.job)
-    settings = {"day": options.day} if options.day else {}
+    settings = _settings(options)
     if "out_dir" in _parameters(options.job):
         settings["out_dir"] = (out / "output").path
     write_table(getattr(jobs, options.job)(spark, options.data, **settings), out / "result")
 
 
 def _parameters(job: str) -> Sequence[str]:
-    return list(inspect.signature(getattr(jobs, job)).parameters)
+    """What a job takes beyond the session and the data folder."""
+    return list(inspect.signature(getattr(jobs, job)).parameters)[2:]
+
+
+def _settings(options: argparse.Namespace) -> dict[str, Any]:
+    return dict(options.set) | ({"day": options.day} if options.day else {})
+
+
+def _setting(text: str) -> tuple[str, Any]:
+    """A job parameter. Its value is read as JSON if it can be, and is text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
 
 
 def _day(text: str) -> str:

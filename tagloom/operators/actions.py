@@ -56,12 +56,21 @@ def parse_log(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     passed_on = [name for name in lines.columns if name != "line"]
     needed = {_DERIVED_FROM.get(name, name) for name in columns}
     fields = {name: member for name, member in TRACKER_FIELDS.items() if name in needed}
-    return with_members(lines, "line", fields).select(
+    typed = with_members(lines, "line", fields).select(
         *passed_on,
-        *[_action_column(name).alias(name) for name in columns if name not in passed_on],
+        *[_tracker_column(name).alias(name) for name in fields],
+        fingerprint("line").alias("fingerprint"),
         F.expr(_REASON),
         F.expr("if(is_object, NULL, line) AS line"),
     )
+    return select_columns(typed, [*dict.fromkeys([*passed_on, *columns]), "reason", "line"])
+
+
+def select_columns(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of actions that have the tracker's fields, working out the derived ones."""
+    return typed.select(
+        *[_derived_column(name).alias(name) if name in _DERIVED_FROM else name for name in columns]
+    )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -84,20 +93,17 @@ def on_site(actions: DataFrame) -> DataFrame:
     return actions.where("uid <> '' AND sid <> '' AND event_time IS NOT NULL")
 
 
-def _action_column(name: str) -> Column:
-    if name in TRACKER_FIELDS:
-        data_type, value = TRACKER_FIELDS[name].data_type, F.col(name)
-        if data_type == "bigint":
-            return value
-        return F.coalesce(as_string(value) if data_type == "variant" else value, F.lit(""))
+def _tracker_column(name: str) -> Column:
+    data_type, value = TRACKER_FIELDS[name].data_type, F.col(name)
+    if data_type == "bigint":
+        return value
+    return F.coalesce(as_string(value) if data_type == "variant" else value, F.lit(""))
+
+
+def _derived_column(name: str) -> Column:
     if name == "page":
-        return page_of(_action_column("url"))
+        return page_of("url")
+    time = F.expr(f"if(server_time BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}, server_time, NULL)")
     if name == "event_time":
-        plausible = f"server_time BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
-        return F.expr(f"if({plausible}, server_time, NULL)")
-    if name == "event_day":
-        day = quotient(_action_column("event_time"), SECONDS_PER_DAY)
-        return F.date_from_unix_date(day.cast("int"))
-    if name == "fingerprint":
-        return fingerprint("line")
-    raise ValueError(f"actions have no column {name!r}")
+        return time
+    return F.date_from_unix_date(quotient(time, SECONDS_PER_DAY).cast("int"))

@@ -44,6 +44,9 @@ class Lookup:
         ``stored`` already: taken from files or a materialized table without a shuffle.
         """
         keys = list(on) or self.keys
+        if _types_of(rows, keys) != _types_of(self.table, keys):
+            # Equal values of different types hash differently, so hot keys would miss their salts.
+            raise TypeError(f"the keys {keys} must have the same types on both sides")
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
         return _salted_join(rows if stored else materialize(rows), self.table, keys, how)
@@ -54,6 +57,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _types_of(rows: DataFrame, columns: list[str]) -> list[str]:
+    types = dict(rows.dtypes)
+    return [types[name] for name in columns]
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]

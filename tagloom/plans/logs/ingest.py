@@ -34,10 +34,12 @@ def log_ingest(
     """Parse the log into a Parquet table of actions, partitioned by arrival day.
 
     Only the ingested ``days`` are replaced, and their actions are returned. Non-empty lines that
-    are no JSON object go to the quarantine with their text and a reason.
+    are no JSON object go to the quarantine with their text and a reason. Ingest each finished day
+    into ``<data_dir>/actions``, and the reports will read it from there instead of parsing it.
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "actions")
-    parsed = parse_log(data.log_lines(days).where("line <> ''"), ACTION_COLUMNS)
+    parsed = parse_log(data.log_lines(days).where("line <> ''"), [*ACTION_COLUMNS, "fingerprint"])
     covered = stored_days(spark, data.path("action_log"), days)
-    return days.select(write_days_and_quarantine(parsed, out, covered)).drop("reason", "line")
+    table = write_days_and_quarantine(parsed, out, covered)
+    return days.select(table).select("line_no", "day_id", *ACTION_COLUMNS)

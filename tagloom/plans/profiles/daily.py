@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
-from tagloom.operators.actions import actions_of, parse_log
+from tagloom.operators.actions import parse_log
 from tagloom.operators.profiles import build_profiles
 from tagloom.operators.tagging import carried_rejects, count_items, without_rejects
 from tagloom.plans.warehouse import Warehouse, read_tagger
@@ -13,7 +13,7 @@ from tagloom.settings import DAILY_FILES
 from tagloom.sinks.publish import refuse_overlap, replacing_days
 from tagloom.sinks.tables import quarantine_of, read_quarantine, write_quarantine
 from tagloom.sinks.text import write_lines
-from tagloom.sources.days import ALL_DAYS, Days
+from tagloom.sources.days import ALL_DAYS, Days, partition_values
 from tagloom.sources.lines import read_daily_lines, spread, stored_days
 from tagloom.workspace import materialize, side_by_side
 
@@ -78,8 +78,9 @@ def daily_profile_backfill(
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "daily_profiles")
     marker = f"_finished-{run_name}"
-    finished = [day for day, folder in _day_folders(out).items() if (folder / marker).exists()]
-    actions = actions_of(data.log_lines(), ["fingerprint", "event_day", *_TAGGED_COLUMNS])
+    rebuilt = partition_values(out, "event_day")
+    finished = [day for day in rebuilt if (out / f"event_day={day}" / marker).exists()]
+    actions = data.actions("fingerprint", "event_day", *_TAGGED_COLUMNS)
     pending = actions.dropna(subset="event_day").where(~F.col("event_day").isin(finished))
     # Tagging first leaves the deduplicating shuffle only tagged actions, without their texts.
     items = data.tagger().items(pending).drop("match_key").distinct()
@@ -92,8 +93,8 @@ def daily_profile_backfill(
             lambda: write_lines(lines, staging, DAILY_FILES, ["event_day"]),
             lambda: write_quarantine(profile_text.unstorable(profiles), out, covered),
         )
-        for folder in _day_folders(staging).values():
-            folder.write_note(marker)
+        for day in partition_values(staging, "event_day"):
+            (staging / f"event_day={day}").write_note(marker)
     return profiles.unionByName(_stored_profiles(out, finished)) if finished else profiles
 
 
@@ -111,8 +112,3 @@ def _stored_profiles(out: Folder, event_days: list[str]) -> DataFrame:
         read_quarantine(quarantine_of(out), "event_day date")
     )
     return set_aside.union(written).where(F.col("event_day").isin(event_days))
-
-
-def _day_folders(parent: Folder) -> dict[str, Folder]:
-    names = [name for name in parent.children() if name.startswith("event_day=")]
-    return {name.removeprefix("event_day="): parent / name for name in names}

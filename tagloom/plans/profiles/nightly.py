@@ -1,7 +1,6 @@
 """One night's chain, from the raw log to the browser stores' load records."""
 
 import logging
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,14 @@ from tagloom.folders import Folder
 from tagloom.operators import profile_text
 from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy, framed, pc_incr_records
 from tagloom.plans.profiles.daily import run_daily
-from tagloom.plans.profiles.whole import read_profile_fields, read_profile_sets, write_merged
+from tagloom.plans.profiles.whole import read_profile_fields, read_profile_sets, run_whole
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import INCREMENT_FILES, NIGHTLY_DAY, parse_day
 from tagloom.sinks.publish import replacing
 from tagloom.sinks.tables import quarantine_of, read_quarantine, write_table
 from tagloom.sinks.text import write_lines, write_shards
-from tagloom.sources.days import Days
+from tagloom.sources.days import Days, partition_values
+from tagloom.sources.lines import spread
 from tagloom.sources.tables import read_tag_table
 
 log = logging.getLogger(__name__)
@@ -63,15 +63,17 @@ class Night:
         target.write_note("_SUCCESS")
 
     def select_increment(self, target: Folder) -> None:
-        old_lines = read_profile_sets(self.spark, self._old_profile_paths())
+        base = self._earlier_whole()
+        old_lines = spread(read_profile_sets(self.spark, [base] if base else self._stored_sets()))
         known = profile_text.sound_fields(old_lines).select("uid").distinct()
         increment = read_profile_fields(self.folder("daily")).join(known, "uid", "left_semi")
         with replacing(target) as staging:
             write_lines(profile_text.to_lines(increment), staging, INCREMENT_FILES)
 
     def merge_whole(self, target: Folder) -> None:
-        paths = [*self._old_profile_paths(), self.folder("daily").path]
-        write_merged(read_profile_sets(self.spark, paths), target)
+        base, today = self._earlier_whole(), self.folder("daily").path
+        paths = [today] if base else [*self._stored_sets(), today]
+        run_whole(self.spark, paths, target.path, base_path=base)
 
     def publish_user_tags(self, target: Folder) -> None:
         tags = F.translate("ids", profile_text.PART_SEPARATOR, ",").alias("tags")
@@ -92,12 +94,13 @@ class Night:
         described = profiles.join(increment, "uid", "left").join(records, "uid", "left")
         return described.fillna({"in_increment": False})
 
-    def _old_profile_paths(self) -> Sequence[str]:
-        """The latest earlier night's whole profile, or the stored profiles on the first night."""
-        nights = self.out / "whole"
-        earlier = [name for name in nights.children() if "day_id=" < name < f"day_id={self.day}"]
-        if earlier:
-            return [(nights / earlier[-1]).path]
+    def _earlier_whole(self) -> str | None:
+        """The whole profile of the latest earlier night, if there was one."""
+        earlier = [day for day in partition_values(self.out / "whole", "day_id") if day < self.day]
+        return (self.out / "whole" / f"day_id={earlier[-1]}").path if earlier else None
+
+    def _stored_sets(self) -> list[str]:
+        """The profiles that the first night starts from."""
         return [self.data.path("whole_profiles"), self.data.path("daily_profiles")]
 
     @cached_property

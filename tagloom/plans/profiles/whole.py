@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text, tag_lists
+from tagloom.operators.increments import with_uid
 from tagloom.operators.profiles import build_profiles, merge_profiles
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import WHOLE_FILES
@@ -23,7 +24,7 @@ def read_profile_sets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         raise ValueError("at least one profile folder is required")
     sets = [read_lines(spark, path).withColumn("source", F.lit(str(path))) for path in paths]
-    return spread(reduce(DataFrame.unionByName, sets))
+    return reduce(DataFrame.unionByName, sets)
 
 
 def read_profile_fields(folder: Folder) -> DataFrame:
@@ -32,29 +33,48 @@ def read_profile_fields(folder: Folder) -> DataFrame:
     return profile_text.split_fields(lines).select("uid", "ids", "tax")
 
 
-def write_merged(lines: DataFrame, out: Folder, max_files: int = WHOLE_FILES) -> None:
-    """Replace ``out`` by one line per uid of the sound ``lines``, and quarantine the others."""
-    merged = profile_text.to_fields(merge_profiles(profile_text.sound_profiles(lines)))
+def write_merged(
+    lines: DataFrame, out: Folder, max_files: int = WHOLE_FILES, base: DataFrame | None = None
+) -> None:
+    """Replace ``out`` by one line per uid of the sound ``lines``, and quarantine the others.
+
+    ``base`` may be the lines that an earlier merge wrote. Only its users who also occur in
+    ``lines`` are parsed and merged. All others, on a usual night nearly everyone, are copied.
+    """
+    if base is not None:
+        active, base = with_uid(lines).select("uid").distinct(), with_uid(base)
+        lines = lines.unionByName(base.join(active, "uid", "left_semi").drop("uid"))
+    fields = profile_text.to_fields(merge_profiles(profile_text.sound_profiles(lines)))
+    merged = profile_text.to_lines(fields)
+    if base is not None:
+        merged = merged.unionByName(base.join(active, "uid", "left_anti").select("line"))
     with replacing(out) as staging:
         side_by_side(
             out.spark,
-            lambda: write_lines(profile_text.to_lines(merged), staging, max_files),
+            lambda: write_lines(merged, staging, max_files),
             lambda: write_quarantine(profile_text.unsound_lines(lines), out),
         )
 
 
 def run_whole(
-    spark: SparkSession, profile_paths: Sequence[str], out_dir: str, max_files: int = WHOLE_FILES
+    spark: SparkSession,
+    profile_paths: Sequence[str],
+    out_dir: str,
+    max_files: int = WHOLE_FILES,
+    base_path: str | None = None,
 ) -> DataFrame:
     """Merge every profile found in ``profile_paths`` and write the result as gzip text.
 
-    The output is valid input for the next run. It may not overlap an input, and it replaces the
-    earlier output only when complete. Unsound lines go to the quarantine with a reason. Returns
-    the written ``uid``, ``ids`` and ``tax``.
+    The output is valid input for the next run, which is much cheaper if it is passed, unchanged,
+    as ``base_path``. It may not overlap an input, and it replaces the earlier output only when
+    complete. Unsound lines go to the quarantine with a reason. Returns the written ``uid``,
+    ``ids`` and ``tax``.
     """
     out = Folder(spark, out_dir)
-    refuse_overlap(out, profile_paths)
-    write_merged(read_profile_sets(spark, profile_paths), out, max_files)
+    base_paths = [base_path] if base_path else []
+    refuse_overlap(out, [*profile_paths, *base_paths])
+    base = read_profile_sets(spark, base_paths) if base_paths else None
+    write_merged(spread(read_profile_sets(spark, profile_paths)), out, max_files, base)
     return read_profile_fields(out)
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
-from tagloom.operators.actions import OPT_OUT, actions_of
+from tagloom.operators.actions import OPT_OUT, actions_of, select_columns
 from tagloom.operators.profiles import entries_of
 from tagloom.operators.tagging import Tagger
 from tagloom.sinks.publish import refuse_overlap
-from tagloom.sources.days import ALL_DAYS, Days
+from tagloom.sources.days import ALL_DAYS, Days, partition_values
 from tagloom.sources.lines import read_daily_lines, read_lines, read_numbered_lines, spread
 from tagloom.sources.tables import TAG_SCHEMAS, read_tag_table
 from tagloom.workspace import output_folder
@@ -23,6 +23,7 @@ DATASETS = (
     "whole_profiles",
     *TAG_SCHEMAS,
 )
+INGESTED_ACTIONS = "actions"
 
 
 def read_tagger(spark: SparkSession, rules_path: str, dictionary_path: str) -> Tagger:
@@ -52,8 +53,18 @@ class Warehouse:
         return spread(read_daily_lines(self.spark, self.path("action_log"), days))
 
     def actions(self, *columns: str) -> DataFrame:
-        """The wanted columns of every action in the log."""
-        return actions_of(self.log_lines(), columns)
+        """The wanted columns of every action in the log.
+
+        Days that have been ingested into ``actions`` are taken from that typed table, which reads
+        only the wanted columns. Just the other days are parsed.
+        """
+        table = self.folder / INGESTED_ACTIONS
+        ingested = partition_values(table, "day_id")
+        parsed = actions_of(self.log_lines(Days(skipped=ingested)), columns)
+        if not ingested:
+            return parsed
+        typed = self.spark.read.parquet(table.path).withColumn("day_id", F.expr("string(day_id)"))
+        return select_columns(typed, columns).unionByName(parsed)
 
     def opted_out_users(self) -> DataFrame:
         """Each ``uid`` that ever opted out of tracking; later actions do not undo it."""

@@ -6,15 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.folders import Folder
 from tagloom.settings import parse_day, shift_day
 
 
 @dataclass(frozen=True)
 class Days:
-    """The days from ``first`` to ``last``, both included; None leaves that end open."""
+    """The days from ``first`` to ``last``, both included, but for the ``skipped`` ones.
+
+    None leaves that end open.
+    """
 
     first: str | None = None
     last: str | None = None
+    skipped: Sequence[str] = ()
 
     def __post_init__(self):
         for day in (self.first, self.last):
@@ -31,7 +36,7 @@ class Days:
         return cls(shift_day(day, 1), last)
 
     def __contains__(self, day: str) -> bool:
-        return (self.first or day) <= day <= (self.last or day)
+        return (self.first or day) <= day <= (self.last or day) and day not in self.skipped
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``day_id`` lies in the span, as a filter that reaches the scan."""
@@ -39,6 +44,8 @@ class Days:
             rows = rows.where(F.col("day_id") >= self.first)
         if self.last:
             rows = rows.where(F.col("day_id") <= self.last)
+        if self.skipped:
+            rows = rows.where(~F.col("day_id").isin(*self.skipped))
         return rows
 
 
@@ -51,6 +58,12 @@ def day_table(spark: SparkSession, days: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("day_id"))
 
 
+def partition_values(table: Folder, column: str) -> list[str]:
+    """The ascending values for which ``table`` has a ``<column>=<value>`` folder."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in table.children() if name.startswith(prefix)]
+
+
 def days_in(rows: DataFrame, column: str = "day_id") -> list:
     """The distinct days of a column, ascending. The calendar bounds their number."""
     return sorted((row[0] for row in rows.select(column).distinct().collect()), key=str)

@@ -30,6 +30,8 @@ def tagloom(spark, monkeypatch):
         "nightly --data d --out o",
         "run no_such_job --data d --out o",
         "run site_traffic --day 2024-03-10 --data d --out o",
+        "run user_top_tags --set place=1 --data d --out o",
+        "run user_top_tags --set places --data d --out o",
     ],
 )
 def test_bad_arguments_are_refused(tagloom, command):
@@ -54,6 +56,10 @@ def test_daily_increment_and_whole_chain(tagloom, tmp_path):
     merged = [profile("ann", (3, "1", ["mall", "shop"])), profile("bob", (1, "2", ["shop"]))]
     assert written_lines(tmp_path / "whole") == merged
 
+    tagloom("whole", old, tmp_path / "next", "--base", tmp_path / "whole")
+    merged[0] = profile("ann", (5, "1", ["mall", "shop"]))
+    assert written_lines(tmp_path / "next") == merged
+
 
 def test_export_takes_the_mode_in_any_case_and_delivers_it(tagloom, awkward_data, tmp_path, out):
     sites = write_text(tmp_path / "sites.json", [json.dumps({"west": str(tmp_path / "inbox")})])
@@ -72,6 +78,11 @@ def test_any_job_stores_its_result(tagloom, spark, awkward_data, out):
     assert_as_stated(spark.read.parquet(str(out / "result")), "serving_delta", awkward_data)
 
 
+def test_a_job_takes_its_parameters(tagloom, spark, awkward_data, out):
+    tagloom("run", "user_top_tags", "--data", awkward_data, "--out", out, "--set", "places=2")
+    assert {row.place for row in spark.read.parquet(str(out / "result")).collect()} == {1, 2}
+
+
 def test_every_job_is_listed_and_in_the_readme(capsys):
     cli.main(["list"])
     summaries = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

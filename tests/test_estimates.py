@@ -42,6 +42,8 @@ def crowded_data(tmp_path_factory) -> str:
 def data(request, sample_data) -> str:
     if request.param == "sample":
         return str(sample_data / "sf0.01")
+    if request.param == "awkward":
+        request.getfixturevalue("without_broadcasts")
     return request.getfixturevalue(f"{request.param}_data")
 
 

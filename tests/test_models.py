@@ -14,7 +14,10 @@ from tests.comparison import rows_of, stated
 
 @pytest.fixture(params=["sample", "awkward"])
 def data(request, sample_data, awkward_data) -> str:
-    return str(sample_data / "sf0.1") if request.param == "sample" else awkward_data
+    if request.param == "sample":
+        return str(sample_data / "sf0.1")
+    request.getfixturevalue("without_broadcasts")
+    return awkward_data
 
 
 @pytest.fixture

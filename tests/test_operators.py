@@ -7,6 +7,7 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.functions.minhash import band_keys, band_shape
 from tagloom.operators.components import connected_components
 from tagloom.operators.cooccurrence import count_together
 from tagloom.operators.increments import lines_per_match
@@ -39,6 +40,11 @@ def test_lookup_measures_values_before_it_broadcasts(spark):
         spark.conf.unset(BROADCAST_SETTING)
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        Lookup(spark.range(3), ["id"]).join(spark.range(3).selectExpr("int(id) AS id"))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_shuffled_lookup_equals_a_plain_join(spark, how):
@@ -185,6 +191,23 @@ def test_similar_sets(spark, exact_limit, recall):
     assert len(set(found)) == len(found) >= recall * sum(min(n, 5) for n in neighbours.values())
 
 
+@pytest.mark.parametrize("min_jaccard", [0.2, 0.5, 0.8, 1])
+@pytest.mark.parametrize("sets", [0, 10**6, 10**10])
+def test_bands_keep_their_recall_at_any_threshold_and_size(sets, min_jaccard):
+    bands, hashes = band_shape(sets, min_jaccard)
+    assert 1 - (1 - min_jaccard**hashes) ** bands >= 0.97
+    assert bands < 500
+
+
+def test_sets_right_at_the_threshold_share_a_band(spark):
+    pairs = spark.range(2000).selectExpr(
+        "sequence(id * 20, id * 20 + 8) AS a", "sequence(id * 20 + 3, id * 20 + 11) AS b"
+    )
+    a, b = (band_keys(side, *band_shape(2000, 0.5)) for side in "ab")
+    share = pairs.select(F.avg(F.arrays_overlap(a, b).cast("double"))).first()[0]
+    assert 0.955 < share < 0.99
+
+
 def test_a_crowd_of_copies_is_not_compared_pair_by_pair(spark):
     copies = spark.range(60_000).selectExpr("string(id) AS uid", "split('a b c d e', ' ') AS ids")
     assert similar_sets(copies, 0.5, 5).count() == 5 * 60_000

@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -125,6 +126,16 @@ def test_merging_in_steps_equals_merging_at_once(spark, awkward_data, tmp_path):
     assert_as_stated(merged, "whole_profile", awkward_data)
 
 
+def test_merging_into_a_base_equals_merging_everything(spark, sample_data, tmp_path):
+    data, base = sample_data / "sf0.001", str(tmp_path / "base")
+    run_whole(spark, [str(data / "whole_profiles.parquet")], base)
+    days = [str(data / "daily_profiles.parquet")]
+    merged = run_whole(spark, days, str(tmp_path / "next"), base_path=base)
+    assert_as_stated(merged, "whole_profile", data)
+    with pytest.raises(ValueError, match="overlaps"):
+        run_whole(spark, days, base, base_path=base)
+
+
 def test_reconciliation_finds_lost_doubled_and_invented_ids(spark, datasets, tmp_path):
     data = datasets(whole_profiles=[profile("ann", *[(1, rule_id, []) for rule_id in "123"])])
     faulty = profile("ann", (1, "1", []), (2, "2", []), (0, "4", []))
@@ -159,6 +170,20 @@ def test_ingesting_a_day_again_replaces_only_that_day(spark, text_data, out):
     assert quarantine(spark, out).count() == 2
 
 
+def test_reports_take_ingested_days_from_the_typed_table(spark, awkward_data, tmp_path):
+    data = str(shutil.copytree(awkward_data, tmp_path / "data"))
+    jobs.log_ingest(spark, data, f"{data}/actions", Days(SECOND, "2024-03-10"))
+    for name in ("tag_actions", "visit_sessions", "site_traffic"):
+        assert_as_stated(getattr(jobs, name)(spark, data), name, awkward_data)
+
+
+def test_the_log_files_of_an_ingested_day_are_not_read(spark, text_data):
+    jobs.log_ingest(spark, str(text_data), str(text_data / "actions"), Days.only(FIRST))
+    actions = Warehouse(spark, str(text_data)).actions("day_id", "page")
+    assert rows_of(actions) == [(FIRST, "p")] * 2 + [(SECOND, "p")] * 2
+    assert not [path for path in actions.inputFiles() if f"action_log/{FIRST}" in path]
+
+
 def test_rule_files_and_entries_are_read_from_text(spark, text_data, out):
     data = str(text_data)
     assert rows_of(jobs.private_rules_load(spark, data)) == [("p", "100", 2, 1)]
