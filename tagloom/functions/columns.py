@@ -1,11 +1,27 @@
-"""Ways to make Spark evaluate a costly expression once per row."""
+"""Ways to build a costly expression once, and to make Spark evaluate it once per row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Decorate a function of plain values, so that its column is reused within a Spark context.
+
+    Each node of an expression takes several calls into the JVM, which for a large one adds up to
+    a good part of a small job or stream batch.
+    """
+
+    @lru_cache
+    def column_for(context: SparkContext, *arguments: Hashable) -> Column:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: column_for(SparkContext.getOrCreate(), *arguments))
+
+
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` as a generated column, which later filters read instead of recomputing.
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import using
+from tagloom.functions.columns import built_once, using
 
 _STRICT_READING = {
     "allowSingleQuotes": "false",
@@ -38,7 +38,7 @@ def with_members(rows: DataFrame, text: str, members: Mapping[str, Member]) -> D
 
     Also adds ``is_json`` and ``is_object``; the members mean nothing unless the latter is true. One
     that is missing or of another JSON type is null. The streaming reader skips all other members,
-    which is much cheaper than building the document. A text is parsed in full only where that
+    which is cheaper than building the document. A text is parsed in full only where that
     reader fails or cannot tell whether a value was a string.
     """
     layout = _struct_of([*members.values(), Member("_checksum", "bigint")])
@@ -51,7 +51,7 @@ def with_members(rows: DataFrame, text: str, members: Mapping[str, Member]) -> D
         f"get(_read.values, 1)._checksum IS DISTINCT FROM xxhash64({text})",
         *[_maybe_no_string(found[name]) for name in members if members[name].data_type == "string"],
     ]
-    in_full = F.when(F.expr(" OR ".join(doubts)), _read_in_full(F.col(text), members))
+    in_full = F.when(F.expr(" OR ".join(doubts)), _read_in_full(text, *members.items()))
     chosen = [
         "coalesce(_full.is_json, true) AS is_json",
         "coalesce(_full.is_json AND _full.is_object, true) AS is_object",
@@ -118,7 +118,9 @@ def _maybe_no_string(text: str) -> str:
     )
 
 
-def _read_in_full(text: Column, members: Mapping[str, Member]) -> Column:
+@built_once
+def _read_in_full(column: str, *members: tuple[str, Member]) -> Column:
+    text = F.col(column)
     getters = {"string": as_string, "bigint": as_integer, "variant": lambda value: value}
 
     def read(document: Column) -> Column:
@@ -127,7 +129,7 @@ def _read_in_full(text: Column, members: Mapping[str, Member]) -> Column:
             is_object(document).alias("is_object"),
             *[
                 getters[data_type](value_at(document, path, "variant")).alias(name)
-                for name, (path, data_type) in members.items()
+                for name, (path, data_type) in members
             ],
         )
 

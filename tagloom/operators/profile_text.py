@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import json_values
-from tagloom.functions.columns import evaluated_once, using
+from tagloom.functions.columns import built_once, evaluated_once, using
 from tagloom.functions.numbers import whole_part
 
 # What separates the fields of a line, the items of a tag list, and ids or the parts of an item.
@@ -157,6 +157,7 @@ def _is_sound() -> Column:
     return F.when(_is_plain(), True).otherwise(F.isnotnull(_checked_entries()))
 
 
+@built_once
 def _checked_entries() -> Column:
     return using(
         F.transform(_unchecked_entries(), _checked_entry),
@@ -164,6 +165,7 @@ def _checked_entries() -> Column:
     )
 
 
+@built_once
 def _unchecked_entries() -> Column:
     tax = F.col("tax")
     return using(

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import evaluated_once
+from tagloom.functions.columns import built_once, evaluated_once
 from tagloom.functions.numbers import tag_id, to_base62
 from tagloom.functions.wire import set_command, shard_of
 from tagloom.settings import SECONDS_PER_DAY, parse_day
@@ -128,11 +128,14 @@ def framed(records: DataFrame, policy: ServingPolicy) -> DataFrame:
 
 
 def _pc_values(pc_tags: DataFrame, by: Sequence[str]) -> DataFrame:
-    coded = pc_tag_ids(pc_tags).select(
-        F.col("uid").alias("store_key"), *by, to_base62("tag_id").alias("code")
-    )
+    coded = pc_tag_ids(pc_tags).select(F.col("uid").alias("store_key"), *by, _code().alias("code"))
     return coded.groupBy("store_key", *by).agg(united_codes("code").alias("store_value"))
 
 
+@built_once
+def _code() -> Column:
+    return to_base62("tag_id")
+
+
 def _seconds(days: Column) -> Column:
     return days.cast("bigint") * SECONDS_PER_DAY

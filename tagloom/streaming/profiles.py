@@ -62,18 +62,22 @@ class LiveWholeProfile(LiveTable):
         super().__init__(out)
         self._table = KeyedTable(out, ["uid"])
         if not self._table.exists:
-            self._merge(spread(whole_lines), "start", daily_lines=0, progress={})
+            # The quarantine goes first: once the table exists, a restart would skip it.
+            lines = spread(whole_lines)
+            self.quarantine(profile_text.unsound_lines(lines), "start")
+            self._merge(lines, daily_lines=0, progress={})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        lines = spread(batch)
+        steps = [lambda: self.quarantine(profile_text.unsound_lines(lines), batch_id)]
         if not has_batch(self._table, batch_id):
-            self._merge(spread(batch), batch_id, daily_lines=1, progress=at_batch(batch_id))
+            steps.append(lambda: self._merge(lines, daily_lines=1, progress=at_batch(batch_id)))
+        side_by_side(self.spark, *steps)
 
     def read(self) -> DataFrame:
         return profile_text.to_fields(self._table.read())
 
-    def _merge(self, lines: DataFrame, batch: int | str, daily_lines: int, progress: dict) -> None:
-        # The quarantine goes first: once the table has the lines, a restart would skip them.
-        self.quarantine(profile_text.unsound_lines(lines), batch)
+    def _merge(self, lines: DataFrame, daily_lines: int, progress: dict) -> None:
         tally = F.lit(daily_lines).cast("bigint").alias("daily_lines")
         self._table.merge(
             profile_text.sound_profiles(lines).select("uid", "ids", "entries", tally),
