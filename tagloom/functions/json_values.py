@@ -1,12 +1,16 @@
 """Strictly typed access to JSON text: the number 5 is no string, and "5" is no integer.
 
-Spark stops after the first JSON value and ignores whatever follows. A text is therefore parsed as
-the first of two ``values``, and its checksum is the second only if the text was exactly one value.
+Two habits of Spark shape this module:
+
+* It stops after the first JSON value and ignores whatever follows. A text is therefore parsed as
+  the first of two ``values``, and its checksum is the second only if the text was one value.
+* It decodes a variant's strings in the JVM's default character set, which on Java 17 is often
+  ASCII. Variants therefore supply only types, numbers and ASCII text.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ _STRICT_READING = {
     "columnNameOfCorruptRecord": "irregular",
 }
 
+# The type that the streaming reader is given for each kind of member.
+_STREAMED_TYPES = {"integer": "bigint", "text": "string", "digits": "variant"}
+
 # A JSON number as the streaming reader writes it, which quotes one that overflows a double.
 _WRITTEN_NUMBER = r'^(?:"-?Infinity"|-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)\z'
 
@@ -27,10 +34,13 @@ _JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB
 
 
 class Member(NamedTuple):
-    """A dotted ``path`` into a JSON object, to be read as a string, a bigint or a variant."""
+    """A dotted ``path`` into a JSON object, and the ``kind`` of value that is expected there.
+
+    Digits are any text, like ``text``, but are read faster if they usually look like a number.
+    """
 
     path: str
-    data_type: str
+    kind: Literal["integer", "text", "digits"]
 
 
 def with_members(rows: DataFrame, text: str, members: Mapping[str, Member]) -> DataFrame:
@@ -38,18 +48,18 @@ def with_members(rows: DataFrame, text: str, members: Mapping[str, Member]) -> D
 
     Also adds ``is_json`` and ``is_object``; the members mean nothing unless the latter is true. One
     that is missing or of another JSON type is null. The streaming reader skips all other members,
-    which is cheaper than building the document. A text is parsed in full only where that
-    reader fails or cannot tell whether a value was a string.
+    which is cheaper than building the document. A text is parsed in full only where that reader
+    fails or leaves a value in doubt.
     """
-    layout = _struct_of([*members.values(), Member("_checksum", "bigint")])
+    layout = _struct_of([*members.values(), Member("_checksum", "integer")])
     schema = f"values array<{layout}>, irregular string"
     streamed = F.from_json(_enveloped(F.col(text)), schema, _STRICT_READING)
-    found = {name: f"get(_read.values, 0).{member.path}" for name, member in members.items()}
+    found = {name: _streamed_value(member) for name, member in members.items()}
     doubts = [
         "_read.irregular IS NOT NULL",
         "get(_read.values, 0) IS NULL",
         f"get(_read.values, 1)._checksum IS DISTINCT FROM xxhash64({text})",
-        *[_maybe_no_string(found[name]) for name in members if members[name].data_type == "string"],
+        *[_is_in_doubt(found[name], member.kind) for name, member in members.items()],
     ]
     in_full = F.when(F.expr(" OR ".join(doubts)), _read_in_full(text, *members.items()))
     chosen = [
@@ -66,7 +76,7 @@ def with_members(rows: DataFrame, text: str, members: Mapping[str, Member]) -> D
 
 
 def parse_document(text: Column) -> Column:
-    """Parse all of ``text``, for ``is_well_formed``, ``is_object`` and ``value_at``."""
+    """Parse all of ``text``, for ``is_well_formed`` and ``value_at``."""
     return F.try_parse_json(_enveloped(text))
 
 
@@ -76,31 +86,15 @@ def is_well_formed(document: Column, text: Column) -> Column:
     return F.equal_null(checksum, F.xxhash64(text))
 
 
-def is_object(document: Column) -> Column:
-    return F.isnotnull(value_at(document, "", "struct<>"))
-
-
 def value_at(document: Column, path: str, data_type: str) -> Column:
     """The value at a dotted ``path`` ('' is the document) as ``data_type``, or null."""
     return F.try_variant_get(document, f"$.values[0].{path}".rstrip("."), data_type)
 
 
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string; null if it is missing or of another type."""
-    # Every JSON type converts to a Spark string, but only a JSON string converts to binary.
-    return value.try_cast("binary").cast("string")
-
-
-def as_integer(value: Column) -> Column:
-    """A variant's number if it is a JSON integer that fits 64 bits; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
-
-
-def string_or_integer(value: Column) -> Column:
-    """A variant as text if it is a JSON string or an integer of any size, else null."""
+def is_string_or_integer(value: Column) -> Column:
+    """Whether a variant is a JSON string or an integer of any size."""
     beyond_64_bits = r"DECIMAL\((19|[23][0-9]),0\)"
-    accepted = F.schema_of_variant(value).rlike(f"^(STRING|BIGINT|{beyond_64_bits})$")
-    return F.when(accepted, value.cast("string"))
+    return F.schema_of_variant(value).rlike(f"^(STRING|BIGINT|{beyond_64_bits})$")
 
 
 def json_type(value: Column) -> Column:
@@ -110,27 +104,40 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, beginning), F.lit("number"))
 
 
-def _maybe_no_string(text: str) -> str:
-    """SQL for whether a text could be another JSON value, which the reader gives for a string."""
+def _streamed_value(member: Member) -> str:
+    value = f"get(_read.values, 0).{member.path}"
+    # Of all JSON values only a string converts to binary.
+    return f"string(try_cast({value} AS binary))" if member.kind == "digits" else value
+
+
+def _is_in_doubt(value: str, kind: str) -> str:
+    if kind == "integer":
+        return "false"
+    if kind == "digits":
+        return f"octet_length({value}) > length({value})"
+    # Asked for a string, the reader gives the JSON text of any other value too.
     return (
-        f"{text} IN ('true', 'false') OR startswith({text}, '[') OR startswith({text}, '{{')"
-        f" OR ({text} < ':' AND {text} RLIKE r'{_WRITTEN_NUMBER}')"
+        f"{value} IN ('true', 'false') OR startswith({value}, '[') OR startswith({value}, '{{')"
+        f" OR ({value} < ':' AND {value} RLIKE r'{_WRITTEN_NUMBER}')"
     )
 
 
 @built_once
 def _read_in_full(column: str, *members: tuple[str, Member]) -> Column:
     text = F.col(column)
-    getters = {"string": as_string, "bigint": as_integer, "variant": lambda value: value}
+
+    def value_of(document: Column, member: Member) -> Column:
+        value = value_at(document, member.path, "variant")
+        if member.kind == "integer":
+            return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+        is_string = F.isnotnull(value.try_cast("binary"))
+        return F.when(is_string, F.get_json_object(text, f"$.{member.path}"))
 
     def read(document: Column) -> Column:
         return F.struct(
             is_well_formed(document, text).alias("is_json"),
-            is_object(document).alias("is_object"),
-            *[
-                getters[data_type](value_at(document, path, "variant")).alias(name)
-                for name, (path, data_type) in members
-            ],
+            F.isnotnull(value_at(document, "", "struct<>")).alias("is_object"),
+            *[value_of(document, member).alias(name) for name, member in members],
         )
 
     return using(parse_document(text), read)
@@ -143,12 +150,12 @@ def _enveloped(text: Column) -> Column:
 
 def _struct_of(members: Iterable[Member]) -> str:
     types, nested = {}, defaultdict(list)
-    for path, data_type in members:
+    for path, kind in members:
         name, _, rest = path.partition(".")
         if rest:
-            nested[name].append(Member(rest, data_type))
+            nested[name].append(Member(rest, kind))
         else:
-            types[name] = data_type
+            types[name] = _STREAMED_TYPES[kind]
     types |= {name: _struct_of(inner) for name, inner in nested.items()}
     fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
     return f"struct<{fields}>"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.json_values import Member, as_string, with_members
+from tagloom.functions.json_values import Member, with_members
 from tagloom.functions.numbers import quotient
 from tagloom.functions.text import fingerprint
 from tagloom.functions.urls import page_of
@@ -14,24 +14,23 @@ from tagloom.settings import SECONDS_PER_DAY
 # The values of action_type.
 PAGE_VIEW, PRODUCT_VIEW, CART_ADDITION, ORDER, OPT_OUT = 1, 2, 3, 4, 9
 
-# Column names and where the tracker puts their values in a log line. Texts that are usually all
-# digits are read as variants, which keep them apart from numbers.
+# Column names and where the tracker puts their values in a log line.
 TRACKER_FIELDS = {
-    "version": Member("version", "string"),
-    "action_type": Member("type", "bigint"),
-    "uid": Member("uid", "string"),
-    "is_new": Member("isNew", "bigint"),
-    "sid": Member("sid", "string"),
-    "session_id": Member("sessionid", "variant"),
-    "server_time": Member("serverTime", "bigint"),
-    "url": Member("url", "string"),
-    "user_agent": Member("userAgent", "string"),
-    "ip": Member("ip", "string"),
-    "tid": Member("others.tid", "variant"),
-    "ms": Member("others.ms", "variant"),
-    "ref": Member("others.ref", "string"),
-    "title": Member("others.title", "string"),
-    "bfs": Member("others.bfs", "string"),
+    "version": Member("version", "text"),
+    "action_type": Member("type", "integer"),
+    "uid": Member("uid", "text"),
+    "is_new": Member("isNew", "integer"),
+    "sid": Member("sid", "text"),
+    "session_id": Member("sessionid", "digits"),
+    "server_time": Member("serverTime", "integer"),
+    "url": Member("url", "text"),
+    "user_agent": Member("userAgent", "text"),
+    "ip": Member("ip", "text"),
+    "tid": Member("others.tid", "digits"),
+    "ms": Member("others.ms", "digits"),
+    "ref": Member("others.ref", "text"),
+    "title": Member("others.title", "text"),
+    "bfs": Member("others.bfs", "text"),
 }
 
 # Columns that are worked out from one of the above.
@@ -58,7 +57,10 @@ def parse_log(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = {name: member for name, member in TRACKER_FIELDS.items() if name in needed}
     typed = with_members(lines, "line", fields).select(
         *passed_on,
-        *[_tracker_column(name).alias(name) for name in fields],
+        *[
+            name if member.kind == "integer" else F.expr(f"coalesce({name}, '') AS {name}")
+            for name, member in fields.items()
+        ],
         fingerprint("line").alias("fingerprint"),
         F.expr(_REASON),
         F.expr("if(is_object, NULL, line) AS line"),
@@ -93,13 +95,6 @@ def on_site(actions: DataFrame) -> DataFrame:
     return actions.where("uid <> '' AND sid <> '' AND event_time IS NOT NULL")
 
 
-def _tracker_column(name: str) -> Column:
-    data_type, value = TRACKER_FIELDS[name].data_type, F.col(name)
-    if data_type == "bigint":
-        return value
-    return F.coalesce(as_string(value) if data_type == "variant" else value, F.lit(""))
-
-
 def _derived_column(name: str) -> Column:
     if name == "page":
         return page_of("url")

@@ -26,9 +26,10 @@ WEIGHT_LIMIT = 10**12
 _UNSTORABLE = "unstorable_profile"
 _TAX_SCHEMA = "tax array<struct<w: bigint, id: string, advs: array<string>>>"
 _UNCHECKED_ENTRIES = "array<struct<w: string, id: variant, advs: array<binary>>>"
+_TEXTS_SCHEMA = "tax array<struct<id: string, advs: array<string>>>"
 
 # JSON exactly as this library writes it. The pattern proves every type, so such text takes the
-# typed JSON reader, which is about three times as fast as checking value by value.
+# typed JSON reader, which is much faster than checking value by value.
 _TEXT = r'"[^"\\\x00-\x1f]*+"'
 _ENTRY = rf'\{{"w":(?:0|-?[1-9][0-9]{{0,11}}),"id":{_TEXT},"advs":\[(?:{_TEXT}(?:,{_TEXT})*+)?\]\}}'
 _PLAIN_TAX = rf'^\{{"tax":\[(?:{_ENTRY}(?:,{_ENTRY})*+)?\]\}}\z'
@@ -160,7 +161,7 @@ def _is_sound() -> Column:
 @built_once
 def _checked_entries() -> Column:
     return using(
-        F.transform(_unchecked_entries(), _checked_entry),
+        F.zip_with(_unchecked_entries(), F.from_json("tax", _TEXTS_SCHEMA)["tax"], _checked_entry),
         lambda entries: F.when(F.forall(entries, F.isnotnull), entries),
     )
 
@@ -177,9 +178,13 @@ def _unchecked_entries() -> Column:
     )
 
 
-def _checked_entry(entry: Column) -> Column:
+def _checked_entry(entry: Column, texts: Column) -> Column:
+    """An entry with the types and weight found in the document, and its separately read texts."""
     weight = whole_part(entry["w"])
-    rule_id = json_values.string_or_integer(entry["id"])
-    advs = entry["advs"].cast("array<string>")
-    usable = (F.abs(weight) < WEIGHT_LIMIT) & F.isnotnull(rule_id) & F.forall(advs, F.isnotnull)
-    return F.when(usable, F.struct(weight.alias("w"), rule_id.alias("id"), advs.alias("advs")))
+    usable = (
+        (F.abs(weight) < WEIGHT_LIMIT)
+        & json_values.is_string_or_integer(entry["id"])
+        & F.forall(entry["advs"], F.isnotnull)
+    )
+    fields = weight.alias("w"), texts["id"].alias("id"), texts["advs"].alias("advs")
+    return F.when(usable, F.struct(*fields))

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import json_values
-from tagloom.functions.columns import evaluated_once
-from tagloom.operators.actions import parse_log
+from tagloom.operators.actions import actions_of, parse_log
 from tagloom.operators.lookup import Lookup
 from tagloom.plans.warehouse import Warehouse
 from tagloom.workspace import materialize
 
+_MEMBERS = "map<string, variant>"
 _LINE_COUNTS = {
     "lines": "true",
     "empty_lines": "reason = 'empty'",
@@ -53,21 +53,12 @@ def log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     Fields inside ``others`` are listed as ``others.NAME``. ``share`` is the part of the version's
     actions that have the field with that type, so a share below 1 points to schema drift.
     """
-    line, document = F.col("line"), F.col("document")
-    actions = (
-        Warehouse(spark, data_dir)
-        .log_lines()
-        .withColumn("document", evaluated_once(json_values.parse_document(line)))
-        .where(json_values.is_well_formed(document, line) & json_values.is_object(document))
-    )
-    stated_version = json_values.as_string(json_values.value_at(document, "version", "variant"))
-    version = F.coalesce(stated_version, F.lit(""))
-    shape = F.array_union(_typed_fields(""), _typed_fields("others"))
-    shapes = materialize(
-        actions.select(version.alias("version"), shape.alias("shape"))
-        .groupBy("version", "shape")
-        .count()
-    )
+    lines = Warehouse(spark, data_dir).log_lines().withColumn("text", F.col("line"))
+    outer = F.from_json("text", _MEMBERS)
+    inner = F.from_json("text", f"others {_MEMBERS}")["others"]
+    shape = F.array_union(_typed_fields(outer, ""), _typed_fields(inner, "others."))
+    actions = actions_of(lines, ["version", "text"])
+    shapes = materialize(actions.groupBy("version", shape.alias("shape")).count())
     versions = Lookup(shapes.groupBy("version").agg(F.sum("count").alias("total")), ["version"])
     fields = (
         shapes.select("version", "count", F.explode("shape").alias("typed_field"))
@@ -83,10 +74,9 @@ def log_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _typed_fields(path: str) -> Column:
-    """``<json type>:<field>`` for each member of the object at ``path``."""
-    members = json_values.value_at(F.col("document"), path, "map<string, variant>")
-    joint = F.lit(f":{path}." if path else ":")
+def _typed_fields(members: Column, prefix: str) -> Column:
+    """``<json type>:<prefix><name>`` for each of an object's members."""
+    joint = F.lit(f":{prefix}")
     typed = F.transform(
         F.map_entries(members),
         lambda member: F.concat(json_values.json_type(member["value"]), joint, member["key"]),

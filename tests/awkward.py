@@ -61,6 +61,7 @@ _BROKEN_ACTIONS = [
     '{"uid":"ann","sid":"shop","serverTime":1709251200000,"url":"http://a.example/"}',
     '{"uid":"ann","sid":"shop","serverTime":"1709251200","type":99999999999999999999}',
     '{"version":"2","UID":"ann","others.title":1,"others":{"title":2.5,"deep":{"a":[]}}}',
+    '{"version":"二","uid":7,"sid":"店","sessionid":"é","名":1,"others":{"title":"É 鞋","é":[]}}',
 ]
 _ODD_PROFILES = [
     "",

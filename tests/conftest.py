@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         # Far from UTC, so that any result that depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # Likewise for the JVM's character set, which is ASCII on machines without a locale.
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

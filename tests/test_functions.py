@@ -109,25 +109,28 @@ def test_json_must_be_exactly_one_strict_value(spark, check):
     objects, other_values = [" {} ", '{"a":5}', '{"_checksum":[]}'], ["[1]", "null", '""', "7"]
     expected = dict.fromkeys(objects + other_values, True) | dict.fromkeys(BROKEN_JSON, False)
     check(lambda line: json_values.is_well_formed(json_values.parse_document(line), line), expected)
-    read = members_of(spark, expected, b=Member("a.b", "string"))
+    read = members_of(spark, expected, b=Member("a.b", "text"))
     assert dict(read.select("text", "is_json").collect()) == expected
     assert {row.text for row in read.where("is_object").collect()} == set(objects)
 
 
+JSON_STRINGS = {'"5"': "5", '""': "", '"null"': "null", '"[]"': "[]", '"é\\u978b🙂"': "é鞋🙂"}
+
+
 @pytest.mark.parametrize(
-    ("data_type", "accepted"),
-    [("string", {'"5"': "5", '"x"': "x", '"[]"': "[]"}), ("bigint", {"5": 5, "-0": 0})],
+    ("kind", "accepted"),
+    [("text", JSON_STRINGS), ("digits", JSON_STRINGS), ("integer", {"5": 5, "-0": 0})],
 )
-def test_json_members_are_not_converted(spark, data_type, accepted):
+def test_json_members_are_not_converted(spark, kind, accepted):
     numeric = ["5", "-0", "5.0", "5e0", "-1e999", "1e-9", str(2**63)]
-    values = ['"5"', '"x"', '"[]"', *numeric, "true", "false", "null", '["5"]', '{"b":5}']
+    values = [*JSON_STRINGS, *numeric, "true", "false", "null", '["5"]', '{"b":5}']
     # A member "c" that is no object sends the text to the full parser, which must agree.
     expected = {
         f'{{"c":{other},"A":{{"b":0}},"\\u0061":{{"b":{value}}}}}': accepted.get(value)
         for value in values
         for other in ("{}", "null", '""', "[{}]", "1")
     }
-    read = members_of(spark, expected, b=Member("a.b", data_type), d=Member("c.d", "string"))
+    read = members_of(spark, expected, b=Member("a.b", kind), d=Member("c.d", "text"))
     assert dict(read.select("text", "b").collect()) == expected
 
 
