@@ -1,5 +1,7 @@
 """Joins of many rows to a table with few rows per key, safe against hot keys."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +13,9 @@ from tagloom.workspace import materialize, materialize_with
 BROADCAST_SETTING = "spark.tagloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
-_HOT_SHARE = 0.001
+# Keys are counted in this many hash buckets, and only the fullest buckets can be hot.
+_KEY_BUCKETS = 1 << 14
+_MAX_HOT_BUCKETS = 1000
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 # A short value in an array takes up to this many times its JSON text in memory.
@@ -24,7 +27,8 @@ class Lookup:
 
     Up to ``spark.tagloom.maxBroadcastBytes`` it is broadcast, and the rows are not shuffled at
     all. A larger table is joined by a shuffle in which the rows of each hot key are dealt out
-    over all tasks. ``figures`` holds its ``rows``, its ``bytes`` and any further aggregates given.
+    over as many tasks as they fill. ``figures`` holds its ``rows``, its ``bytes`` and any further
+    aggregates given.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **figures: Column):
@@ -63,19 +67,26 @@ def _types_of(rows: DataFrame, columns: list[str]) -> list[str]:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    if not hot_hashes:
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {_KEY_BUCKETS})"
+    hot = _salts_by_bucket(rows, bucket)
+    if not hot:
         return rows.join(table, keys, how)
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
-    salts = shuffle_width(rows)
+    pairs = ", ".join(f"{number}L, {salts}" for number, salts in hot.items())
+    salts = F.expr(f"if({bucket} IN ({', '.join(map(str, hot))}), map({pairs})[{bucket}], 1)")
     # Stored rows keep their position, so a retried task deals out the same salts again.
-    dealt = F.when(is_hot, F.pmod(F.hash(F.monotonically_increasing_id()), salts)).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = table.withColumn("_salt", copies).hint("merge")
+    dealt = F.pmod(F.hash(F.monotonically_increasing_id()), salts)
+    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
     return rows.withColumn("_salt", dealt).join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_by_bucket(rows: DataFrame, bucket: str) -> dict[int, int]:
+    """The hot buckets, each with the number of half-full tasks that its rows would make."""
+    counts = Counter(dict(rows.groupBy(F.expr(bucket)).count().collect()))
+    portion = counts.total() / min(2 * shuffle_width(rows), _KEY_BUCKETS // 2)
+    fullest = counts.most_common(_MAX_HOT_BUCKETS)
+    return {number: math.ceil(count / portion) for number, count in fullest if count > portion}
+
+
 def _bytes_in_memory(table: DataFrame) -> Column:
     """The size of a table as a hash table, summed over its actual values."""
     sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"]

@@ -48,9 +48,24 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reuse survives lost executors."""
+    """Compute ``rows`` once into the shared folder, so that reuse survives lost executors.
+
+    The shuffle files that led there are released at once, not at the next garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return _with_sane_size(stored)
+
+
+def _with_sane_size(stored: DataFrame) -> DataFrame:
+    """Forget an absurd size estimate, which every join of a loop would multiply further."""
+    plan = stored._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    spark = stored.sparkSession
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
