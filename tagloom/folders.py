@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
+class Contents(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Folder:
-    """A path with the few metadata operations that publishing needs. Nothing here deletes."""
+    """A path with the few metadata operations that publishing needs."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         if not path:
@@ -38,6 +44,15 @@ class Folder:
         """The absolute form of the path, with its scheme."""
         return self._files.makeQualified(self._location).toString()
 
+    @property
+    def escaped_uri(self) -> str:
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
+    @property
+    def escaped_path(self) -> str:
+        """The path without scheme and host, escaped as in Spark's ``_metadata.file_path``."""
+        return self._files.makeQualified(self._location).toUri().getRawPath()
+
     @property
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
@@ -55,6 +70,22 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
+    def contents(self) -> Contents:
+        """How many files and bytes lie at or below the path."""
+        summary = self._files.getContentSummary(self._location)
+        return Contents(summary.getFileCount(), summary.getLength())
+
+    def modified(self) -> int:
+        """When the path itself last changed, in epoch milliseconds."""
+        return self._files.getFileStatus(self._location).getModificationTime()
+
+    def subfolders(self) -> list[str]:
+        entries = self._files.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def children(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():
@@ -74,6 +105,10 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def discard(self) -> None:
+        """Delete the path. This is only for what the caller itself has made in the same run."""
+        self._files.delete(self._location, True)
+
     def write_note(self, name: str, text: str = "") -> None:
         """Write a marker or a small text file into the folder."""
         stream = self._files.create((self / name)._location, True)

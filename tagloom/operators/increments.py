@@ -34,6 +34,8 @@ def lines_per_match(daily: DataFrame, whole: DataFrame) -> DataFrame:
     """Each daily line once per whole profile line of its user, numbered by ``copy_no``."""
     counted = with_uid(whole).groupBy("uid").agg(F.count("*").alias("copies"))
     matches = Lookup(counted, ["uid"], has_many=F.bool_or(F.col("copies") > _COPIES_PER_ROW))
+    # Any number that tells equal lines apart serves to spread them.
+    daily = daily.withColumn("line_no", F.coalesce("line_no", F.monotonically_increasing_id()))
     batches = matches.join(with_uid(daily), stored=True).withColumn(
         "first_copy", F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_ROW}L))")
     )

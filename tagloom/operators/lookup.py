@@ -53,7 +53,7 @@ class Lookup:
             raise TypeError(f"the keys {keys} must have the same types on both sides")
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), keys, how)
-        return _salted_join(rows if stored else materialize(rows), self.table, keys, how)
+        return salted_join(rows if stored else materialize(rows), self.table, keys, how)
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -66,7 +66,8 @@ def _types_of(rows: DataFrame, columns: list[str]) -> list[str]:
     return [types[name] for name in columns]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The shuffled join of ``Lookup``, for stored ``rows`` and a table that is known to be large."""
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_KEY_BUCKETS})"
     hot = _salts_by_bucket(rows, bucket)
     if not hot:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators.actions import parse_log
-from tagloom.plans.warehouse import Warehouse
+from tagloom.plans.warehouse import SOURCE_NOTE, Warehouse
 from tagloom.sinks.tables import write_days_and_quarantine
-from tagloom.sources.days import ALL_DAYS, Days
-from tagloom.sources.lines import stored_days
+from tagloom.sources.days import ALL_DAYS, Days, day_table, partition_values
+from tagloom.sources.lines import day_stamps
 
 ACTION_COLUMNS = (
     "version",
@@ -35,11 +35,15 @@ def log_ingest(
 
     Only the ingested ``days`` are replaced, and their actions are returned. Non-empty lines that
     are no JSON object go to the quarantine with their text and a reason. Ingest each finished day
-    into ``<data_dir>/actions``, and the reports will read it from there instead of parsing it.
+    into ``<data_dir>/actions``, and the reports will read it from there instead of parsing it,
+    unless more of its files have landed since.
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "actions")
-    parsed = parse_log(data.log_lines(days).where("line <> ''"), [*ACTION_COLUMNS, "fingerprint"])
-    covered = stored_days(spark, data.path("action_log"), days)
-    table = write_days_and_quarantine(parsed, out, covered)
+    stamps = day_stamps(spark, data.path("action_log"), days)
+    lines = data.log_lines(days, numbered=True).where("line <> ''")
+    parsed = parse_log(lines, [*ACTION_COLUMNS, "fingerprint"])
+    table = write_days_and_quarantine(parsed, out, day_table(spark, list(stamps)))
+    for day in stamps.keys() & partition_values(out, "day_id"):
+        (out / f"day_id={day}").write_note(SOURCE_NOTE, stamps[day])
     return days.select(table).select("line_no", "day_id", *ACTION_COLUMNS)

@@ -25,7 +25,7 @@ def profile_entries(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "profile_entries")
-    lines = data.profile_lines()
+    lines = data.profile_lines(numbered=True)
     entries = entries_of(profile_text.sound_profiles(lines)).select(
         "origin", "line_no", "entry_no", "day_id", "uid", "rule_id", "weight", "advs"
     )
@@ -44,7 +44,7 @@ def profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     disagrees with them (``ids_differ``), an ``id_twice``, an ``adv_twice``, or share its uid with
     another sound line of the same profile set (``uid_twice``).
     """
-    parsed = profile_text.parse_lines(Warehouse(spark, data_dir).profile_lines())
+    parsed = profile_text.parse_lines(Warehouse(spark, data_dir).profile_lines(numbered=True))
     unsound = F.when(F.isnull("entries"), profile_text.fault())
     faults = [F.when(F.expr(test), finding) for finding, test in _LINE_FINDINGS.items()]
     checked = materialize(

@@ -11,14 +11,14 @@ from tagloom.settings import LAST_PROFILE_DAY, WHOLE_PROFILE_DAY, parse_day
 from tagloom.sinks.keyed_table import KeyedTable
 from tagloom.sinks.tables import quarantine_of, write_table, write_table_days
 from tagloom.sources.days import ALL_DAYS, Days, days_in
-from tagloom.sources.lines import spread
+from tagloom.sources.lines import spread, stored_days
 
 
 class WholeProfileTable:
     """The whole profile with one row per ``uid`` and ``rule_id``, which remembers its days."""
 
     def __init__(self, folder: Folder):
-        self._table = KeyedTable(folder, ["uid", "rule_id"])
+        self._table = KeyedTable(folder, ["uid", "rule_id"], sought=["uid"])
 
     @property
     def applied_days(self) -> list[str]:
@@ -29,13 +29,13 @@ class WholeProfileTable:
         if not self._table.exists:
             self._merge(whole_lines, "whole", [])
 
-    def apply_days(self, daily_lines: DataFrame) -> list[str]:
-        """Add the offered days that are not in the table yet, and return them.
+    def apply_days(self, daily_lines: DataFrame, offered: list[str]) -> list[str]:
+        """Add the ``offered`` days that are not in the table yet, and return them.
 
         After an outage several days are pending. They go in as one version, because their order
         does not matter.
         """
-        pending = [day for day in days_in(daily_lines) if day not in self.applied_days]
+        pending = [day for day in offered if day not in self.applied_days]
         if pending:
             lines = daily_lines.where(F.col("day_id").isin(pending))
             self._merge(lines, pending[0], sorted(self.applied_days + pending))
@@ -66,7 +66,8 @@ def whole_profile_upsert(
     data = Warehouse(spark, data_dir)
     table = WholeProfileTable(data.output(out_dir, "whole_profile_table"))
     table.create(data.whole_lines())
-    table.apply_days(data.daily_lines(days))
+    offered = days_in(stored_days(spark, data.path("daily_profiles"), days))
+    table.apply_days(data.daily_lines(days), offered)
     return table.read()
 
 

@@ -10,8 +10,14 @@ from tagloom.operators.profiles import entries_of
 from tagloom.operators.tagging import Tagger
 from tagloom.sinks.publish import refuse_overlap
 from tagloom.sources.days import ALL_DAYS, Days, partition_values
-from tagloom.sources.lines import read_daily_lines, read_lines, read_numbered_lines, spread
-from tagloom.sources.tables import TAG_SCHEMAS, read_tag_table
+from tagloom.sources.lines import (
+    day_stamps,
+    read_daily_lines,
+    read_lines,
+    read_numbered_lines,
+    spread,
+)
+from tagloom.sources.tables import STORE_SCHEMAS, TAG_SCHEMAS, read_tag_table
 from tagloom.workspace import output_folder
 
 DATASETS = (
@@ -22,8 +28,11 @@ DATASETS = (
     "daily_profiles",
     "whole_profiles",
     *TAG_SCHEMAS,
+    *STORE_SCHEMAS,
 )
 INGESTED_ACTIONS = "actions"
+# The note in an ingested day that says how much of the log it stands for.
+SOURCE_NOTE = "_source"
 
 
 def read_tagger(spark: SparkSession, rules_path: str, dictionary_path: str) -> Tagger:
@@ -48,23 +57,36 @@ class Warehouse:
             refuse_overlap(out, map(self.path, DATASETS))
         return out
 
-    def log_lines(self, days: Days = ALL_DAYS) -> DataFrame:
+    def log_lines(self, days: Days = ALL_DAYS, numbered: bool = False) -> DataFrame:
         """The stored log, in enough partitions to be parsed by all cores."""
-        return spread(read_daily_lines(self.spark, self.path("action_log"), days))
+        return spread(read_daily_lines(self.spark, self.path("action_log"), days, numbered))
 
     def actions(self, *columns: str) -> DataFrame:
         """The wanted columns of every action in the log.
 
         Days that have been ingested into ``actions`` are taken from that typed table, which reads
-        only the wanted columns. Just the other days are parsed.
+        only the wanted columns. Just the other days are parsed, and those whose log has changed
+        since it was ingested.
         """
         table = self.folder / INGESTED_ACTIONS
-        ingested = partition_values(table, "day_id")
-        parsed = actions_of(self.log_lines(Days(skipped=ingested)), columns)
+        ingested = self._still_current(table)
+        parsed = actions_of(self.log_lines(Days(skipped=ingested), "line_no" in columns), columns)
         if not ingested:
             return parsed
         typed = self.spark.read.parquet(table.path).withColumn("day_id", F.expr("string(day_id)"))
-        return select_columns(typed, columns).unionByName(parsed)
+        current = typed.where(F.col("day_id").isin(ingested))
+        return select_columns(current, columns).unionByName(parsed)
+
+    def _still_current(self, table: Folder) -> list[str]:
+        """The ingested days whose log is as it was then, or is gone."""
+        days = partition_values(table, "day_id")
+        stamps = day_stamps(self.spark, self.path("action_log")) if days else {}
+
+        def is_unchanged(day: str) -> bool:
+            folder = table / f"day_id={day}"
+            return (folder / SOURCE_NOTE).exists() and folder.read_note(SOURCE_NOTE) == stamps[day]
+
+        return [day for day in days if day not in stamps or is_unchanged(day)]
 
     def opted_out_users(self) -> DataFrame:
         """Each ``uid`` that ever opted out of tracking; later actions do not undo it."""
@@ -83,17 +105,17 @@ class Warehouse:
     def tag_lists(self) -> DataFrame:
         return self.spark.read.schema("uid string, tags string").parquet(self.path("tag_lists"))
 
-    def whole_lines(self) -> DataFrame:
-        lines = read_lines(self.spark, self.path("whole_profiles"))
+    def whole_lines(self, numbered: bool = False) -> DataFrame:
+        lines = read_lines(self.spark, self.path("whole_profiles"), numbered)
         return lines.withColumn("day_id", F.lit(None).cast("string"))
 
-    def daily_lines(self, days: Days = ALL_DAYS) -> DataFrame:
-        return read_daily_lines(self.spark, self.path("daily_profiles"), days)
+    def daily_lines(self, days: Days = ALL_DAYS, numbered: bool = False) -> DataFrame:
+        return read_daily_lines(self.spark, self.path("daily_profiles"), days, numbered)
 
-    def profile_lines(self, days: Days = ALL_DAYS) -> DataFrame:
+    def profile_lines(self, days: Days = ALL_DAYS, numbered: bool = False) -> DataFrame:
         """The whole profile's lines and some days' lines, told apart by ``origin``."""
-        whole = self.whole_lines().withColumn("origin", F.lit("whole"))
-        daily = self.daily_lines(days).withColumn("origin", F.lit("daily"))
+        whole = self.whole_lines(numbered).withColumn("origin", F.lit("whole"))
+        daily = self.daily_lines(days, numbered).withColumn("origin", F.lit("daily"))
         return spread(whole.unionByName(daily))
 
     def profiles(self, days: Days = ALL_DAYS) -> DataFrame:
@@ -120,3 +142,12 @@ class Warehouse:
 
     def tags(self, dataset: str, days: Days = ALL_DAYS) -> DataFrame:
         return read_tag_table(self.spark, self.path(dataset), dataset, days)
+
+    def serving_sites(self) -> DataFrame:
+        return self._store_table("serving_sites")
+
+    def store_dump(self) -> DataFrame:
+        return self._store_table("store_dump")
+
+    def _store_table(self, dataset: str) -> DataFrame:
+        return self.spark.read.schema(STORE_SCHEMAS[dataset]).parquet(self.path(dataset))

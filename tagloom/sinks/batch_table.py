@@ -1,16 +1,11 @@
 """A Parquet table, partitioned by day, to which a stream appends each batch exactly once."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.folders import Folder
 
-# The folder name that Spark gives to the partition of null values.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
 
 class BatchTable:
     """Rows lie in ``<day column>=<day>/batch=<id>``, so a repeated batch overwrites itself."""
@@ -24,17 +19,6 @@ class BatchTable:
         writer.partitionBy(self.day_column, "batch").parquet(self.folder.path)
 
     def read(self) -> DataFrame:
-        return self._scan([self.folder]).drop("batch")
-
-    def earlier_rows(self, batch_id: int, days: Iterable) -> DataFrame | None:
-        """What batches before ``batch_id`` stored for some days; None if those have no folder."""
-        names = {f"{self.day_column}={_NO_DAY if day is None else day}" for day in days}
-        folders = [self.folder / name for name in self.folder.children() if name in names]
-        if not folders:
-            return None
-        return self._scan(folders).where(F.col("batch") < batch_id).drop("batch")
-
-    def _scan(self, folders: list[Folder]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, batch bigint")
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[folder.path for folder in folders]).select(*schema.names)
+        stored = self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        return stored.select(*schema.names).drop("batch")

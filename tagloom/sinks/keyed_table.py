@@ -1,113 +1,248 @@
 """A Parquet table with one row per key that takes upserts without being rewritten.
 
-An upsert writes only its changed rows, as a new part, and then publishes a small version note
-that lists the current parts. Readers take each key's row from its newest part. A run that stops
-before its note is published leaves the last version untouched.
+The table is partitioned by day or by a hash of the key. An upsert writes only its changed rows, as
+a new part of each partition that it touches, and then publishes a small version note that lists
+the current parts. Readers take each key's row from its newest part. A run that stops before its
+note is published leaves the last version untouched.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.folders import Folder
+from tagloom.operators.lookup import shuffle_width
+from tagloom.sources.days import ALL_DAYS, Days, partition_values
 from tagloom.workspace import materialize, unique_name
 
 REMOVED = "_removed"
+VERSIONS = "_versions"
+
+# Rows are sorted by a hash cell in short pages, so looking for a few keys skips most of a file.
+_CELLS = 1 << 14
+_MOST_CELLS_SOUGHT = 1_000
+_PAGE_ROWS = 1_000
+_FEWEST_BUCKETS = 8
+_BOOKKEEPING = (REMOVED, "_version", "_cell")
+# The folder name that Spark gives to the partition of null values.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+class ByDay(NamedTuple):
+    """Partition folders called ``name``, by the SQL expression ``day``, which a key determines."""
+
+    name: str
+    day: str
+
+    @classmethod
+    def of_seconds(cls, column: str) -> "ByDay":
+        return cls("day", f"date_from_unix_date(int({column} div 86400))")
 
 
 class KeyedTable:
     """The table in ``folder``, for one writer at a time.
 
-    Once there are more than ``max_parts`` parts they are folded into one, sorted by the keys. Put
-    a day or time first in ``keys``, so that reading recent rows skips the old files.
+    Rows are looked up by the ``sought`` key columns, by default all. Without ``by_day``, a new
+    table gets as many hash buckets as the session has shuffle partitions. A partition with more
+    than ``max_parts`` parts has its newest ones folded. ``inserts_only`` promises that no key is
+    written twice, which spares readers the search for newer rows.
+
+    What this object wrote and later superseded is deleted after ``retained_versions`` further
+    versions. What earlier runs left is only listed, by ``unused``.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], max_parts: int = 16):
-        self.folder = folder
-        self.keys = list(keys)
-        self.max_parts = max_parts
-        self._notes = folder / "_versions"
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        by_day: ByDay | None = None,
+        sought: Sequence[str] = (),
+        inserts_only: bool = False,
+        max_parts: int = 16,
+        retained_versions: int = 60,
+    ):
+        self.folder, self.keys, self.by_day = folder, list(keys), by_day
+        self.inserts_only, self.max_parts = inserts_only, max_parts
+        self.retained_versions = retained_versions
+        self._cell = f"int(pmod(xxhash64({', '.join(sought or keys)}), {_CELLS}))"
+        self._notes = folder / VERSIONS
         published = [name for name in self._notes.children() if name.endswith(".json")]
-        self._version = {"number": 0, "parts": [], "schema": None, "progress": {}}
+        self._version = {"number": 0, "partitions": {}, "progress": {}}
         if published:
             self._version = json.loads(self._notes.read_note(published[-1]))
+        self._written: dict[str, Folder] = {}
+        self._superseded: deque[list[Folder]] = deque()
 
     @property
     def exists(self) -> bool:
-        return bool(self._version["parts"])
+        return self._version["number"] > 0
 
     @property
     def progress(self) -> Mapping:
         """What the writer recorded with the current version, such as the days already applied."""
         return self._version["progress"]
 
-    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those that pass ``where`` and occur in ``among``.
+    def read(self, among: DataFrame | None = None, days: Days | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of ``among`` on its key columns.
 
-        Both may use key columns only, because they are applied before older rows are discarded.
+        ``among`` is read twice and needs the sought columns. In a table by day it also needs those
+        that give the day, unless ``days`` says where to look. Other partitions are not opened.
         """
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        parts = [(self.folder / part).path for part in self._version["parts"]]
-        reader = self.folder.spark.read.schema(StructType.fromJson(self._version["schema"]))
-        rows = reader.parquet(*parts)
-        columns = [name for name in rows.columns if name not in (REMOVED, "_version")]
-        if where is not None:
-            rows = rows.where(where)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.where(~F.col(REMOVED)).select(*columns)
+        partitions = {
+            value: list(parts)
+            for value, parts in self._version["partitions"].items()
+            if value in (days or ALL_DAYS)
+        }
+        if among is None:
+            rows = self._all_of(partitions.values())
+        else:
+            rows = self._matching(among, partitions, narrowed=days is not None)
+        return rows.where(~F.col(REMOVED)).drop(*_BOOKKEEPING)
 
     def upsert(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Set the given rows, one per key, and record ``progress`` in the same atomic step.
 
         A row whose optional ``_removed`` column is true takes its key out of the table.
         """
-        self._publish(rows, self._version["parts"], self.progress if progress is None else progress)
-        if len(self._version["parts"]) > self.max_parts:
-            folded = self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-            self._publish(folded, [], self.progress)
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        number = self._version["number"] + 1
+        rows = rows.selectExpr("*", f"{number} AS _version", f"{self._cell} AS _cell")
+        if not self.exists:
+            buckets = min(max(shuffle_width(rows), _FEWEST_BUCKETS), _CELLS)
+            self._version |= {"schema": rows.schema.jsonValue(), "buckets": buckets}
+        self._publish(rows, set(), self.progress if progress is None else progress)
+        self._fold()
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         progress: Mapping | None = None,
-        where: Column | None = None,
         among: DataFrame | None = None,
     ) -> None:
         """Upsert ``combine`` of the changes and the stored rows of their keys.
 
-        ``combine`` reduces rows of the table's columns to one per key. ``where`` may narrow the
-        search for stored rows, as in ``read``. The changes are materialized to find their keys,
-        unless the caller has these at hand and passes them as ``among``.
+        ``combine`` reduces rows of the table's columns to one per key. The changes are
+        materialized to find their keys, unless the caller passes these as ``among``.
         """
         if self.exists:
             if among is None:
                 changes = materialize(changes)
                 among = changes.select(*self.keys).distinct()
-            changes = changes.unionByName(self.read(where, among))
+            changes = changes.unionByName(self.read(among))
         self.upsert(combine(changes), progress)
 
-    def _publish(self, rows: DataFrame, kept_parts: list[str], progress: Mapping) -> None:
+    def unused(self) -> list[Folder]:
+        """The parts and notes that none of the retained versions needs. Ask while nobody writes."""
+        notes = [name for name in self._notes.children() if name.endswith(".json")]
+        retained = notes[-self.retained_versions - 1 :]
+        used = {path for n in retained for path in _paths(json.loads(self._notes.read_note(n)))}
+        areas = self.folder.children()
+        stored = [f"{area}/{name}" for area in areas for name in (self.folder / area).children()]
+        return [self.folder / path for path in stored if path not in used]
+
+    def _partition(self) -> str:
+        value = self.by_day.day if self.by_day else f"{self._cell} % {self._version['buckets']}"
+        return f"coalesce(string({value}), '{_NO_DAY}')"
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType.fromJson(self._version["schema"]))
+        return reader.parquet(*[(self.folder / part).path for part in parts])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if self.inserts_only:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _all_of(self, partitions: Iterable[list[str]]) -> DataFrame:
+        """Only the changes since each partition's first and largest part are sorted by age."""
+        first = self._scan(parts[0] for parts in partitions)
+        if not (later_parts := [part for parts in partitions for part in parts[1:]]):
+            return first
+        later = self._scan(later_parts)
+        if not self.inserts_only:
+            first = first.join(later.select(*self.keys), self.keys, "left_anti")
+        return self._newest(later).unionByName(first)
+
+    def _matching(self, among: DataFrame, partitions: dict, narrowed: bool) -> DataFrame:
+        partition = "string(NULL)" if narrowed else self._partition()
+        places = among.selectExpr(f"stack(2, {partition}, NULL, NULL, {self._cell}) AS (value, cell)")
+        values, cells = places.distinct().agg(*map(F.collect_list, ["value", "cell"])).first()
+        touched = partitions if narrowed else partitions.keys() & values
+        rows = self._scan(part for value in touched for part in partitions[value])
+        if len(cells) <= _MOST_CELLS_SOUGHT:
+            rows = rows.where(f"_cell IN ({', '.join(map(str, cells)) or 'NULL'})")
+        shared = [name for name in self.keys if name in among.columns]
+        return self._newest(rows.join(among, shared, "left_semi").select(*rows.columns))
+
+    def _fold(self) -> None:
+        """Rewrite the newest parts of crowded partitions, and older ones once they are outgrown."""
+        chosen, entire = set(), []
+        for value, parts in self._version["partitions"].items():
+            if len(parts) <= self.max_parts:
+                continue
+            older = list(parts)
+            newer = [older.pop(), older.pop()]
+            while older and parts[older[-1]] <= sum(parts[part] for part in newer):
+                newer.append(older.pop())
+            chosen.update(newer)
+            if not older:
+                entire.append(value)
+        if chosen:
+            # A removal must stay for as long as an older part may hold its key.
+            spent = F.col(REMOVED) & F.expr(self._partition()).isin(entire)
+            self._publish(self._newest(self._scan(chosen)).where(~spent), chosen, self.progress)
+
+    def _publish(self, rows: DataFrame, replaced: set[str], progress: Mapping) -> None:
         number = self._version["number"] + 1
-        part = f"part-{number:010d}-{unique_name()}"
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        rows = rows.withColumn("_version", F.lit(number))
-        rows.write.parquet((self.folder / part).path)
-        version = {
-            "number": number,
-            "parts": [*kept_parts, part],
-            "schema": self._version["schema"] or rows.schema.jsonValue(),
-            "progress": dict(progress),
+        name = f"part-{number:010d}-{unique_name()}"
+        partitions = {
+            value: kept
+            for value, parts in self._version["partitions"].items()
+            if (kept := {part: size for part, size in parts.items() if part not in replaced})
         }
-        self._notes.write_note(f"{part}.draft", json.dumps(version))
-        (self._notes / f"{part}.draft").move_to(self._notes / f"{number:010d}.json")
+        for value, part in self._write_parts(rows, name).items():
+            partitions.setdefault(value, {})[part] = (self.folder / part).contents().bytes
+        changes = {"number": number, "partitions": partitions, "progress": dict(progress)}
+        earlier, version = _paths(self._version), self._version | changes
+        self._notes.write_note(f"{name}.draft", json.dumps(version))
+        (self._notes / f"{name}.draft").move_to(self.folder / _note(version))
         self._version = version
+        self._written |= {path: self.folder / path for path in _paths(version) - earlier}
+        self._expire(self._written.keys() - _paths(version))
+
+    def _write_parts(self, rows: DataFrame, name: str) -> dict[str, str]:
+        staging = self.folder / "_staging" / name
+        placed = rows.withColumn("_partition", F.expr(self._partition()))
+        ordered = placed.hint("rebalance", "_partition").sortWithinPartitions("_partition", "_cell")
+        writer = ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.partitionBy("_partition").parquet(staging.path)
+        parts = {}
+        for value in partition_values(staging, "_partition"):
+            parts[value] = f"{self.by_day.name if self.by_day else 'bucket'}={value}/{name}"
+            (staging / f"_partition={value}").move_to(self.folder / parts[value])
+        staging.discard()
+        return parts
+
+    def _expire(self, superseded: set[str]) -> None:
+        self._superseded.append([self._written.pop(path) for path in superseded])
+        while len(self._superseded) > self.retained_versions:
+            for own in self._superseded.popleft():
+                own.discard()
+
+
+def _note(version: dict) -> str:
+    return f"{VERSIONS}/{version['number']:010d}.json"
+
+
+def _paths(version: dict) -> set[str]:
+    return {_note(version), *(part for parts in version["partitions"].values() for part in parts)}

@@ -2,7 +2,8 @@
 
 An output ``parent/name`` is first written below ``parent/_staging/name`` and then renamed into
 place. What it replaces is kept below ``parent/_replaced/name`` for rolling back. Spark's readers
-skip both areas because of their leading underscore.
+skip both areas because of their leading underscore. If a run is killed between the two renames, the
+next one first puts the earlier output back.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,7 @@ def refuse_overlap(out: Folder, inputs: Iterable[str]) -> None:
 @contextmanager
 def replacing(out: Folder) -> Iterator[Folder]:
     """Yield a staging folder that takes the place of ``out`` if the block succeeds."""
+    restore_interrupted(out)
     run = unique_name()
     staging = out.beside("_staging") / run
     yield staging
@@ -40,6 +42,7 @@ def replacing_days(out: Folder, covered: DataFrame) -> Iterator[Folder]:
     for. A covered day for which nothing was written loses its earlier folder too. Other days
     are left alone.
     """
+    restore_interrupted(out)
     run = unique_name()
     staging, replaced = out.beside("_staging") / run, out.beside("_replaced") / run
     yield staging
@@ -55,6 +58,18 @@ def replacing_days(out: Folder, covered: DataFrame) -> Iterator[Folder]:
         (out / name).move_to(replaced / name)
 
 
+def restore_interrupted(out: Folder) -> None:
+    """Put back what the last run moved out of ``out`` without moving its successor in."""
+    for run in out.beside("_replaced").children()[-1:]:
+        staging, replaced = out.beside("_staging") / run, out.beside("_replaced") / run
+        if not out.exists():
+            if staging.exists():
+                replaced.move_to(out)
+            continue
+        for day in set(replaced.children()) & set(staging.children()) - set(out.children()):
+            (replaced / day).move_to(out / day)
+
+
 def _swap(new: Folder, current: Folder, kept: Folder) -> None:
     if not current.exists():
         new.move_to(current)

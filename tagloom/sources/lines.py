@@ -2,15 +2,20 @@
 
 Each reader takes plain or compressed text files, or an archive: a Parquet table of those
 columns, recognised by a path that ends in ``.parquet``.
+
+Numbering the lines of text files takes one more pass over them, so their ``line_no`` is null unless
+a reader is asked for it.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
+from tagloom.operators.lookup import Lookup
 from tagloom.operators.ranking import all_places
 from tagloom.settings import DAY_PATTERN
 from tagloom.sources.days import ALL_DAYS, Days, day_table
@@ -26,24 +31,52 @@ def is_archive(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def day_of_file() -> Column:
-    """The day in the name of the folder that holds the file being read; null if there is none."""
+def located_lines(text: DataFrame, *more: Column) -> DataFrame:
+    """The lines of a text scan or stream, not yet numbered, with their ``file`` and ``split``."""
     day = F.regexp_extract("_metadata.file_path", f"[/=]({DAY_PATTERN})/[^/]+$", 1)
-    return F.nullif(day, F.lit(""))
+    return text.select(
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.nullif(day, F.lit("")).alias("day_id"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        *more,
+    )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file, a glob pattern or a folder with its subfolders.
+def line_number_base(file: Column) -> Column:
+    """What is added to a line's position in a text file, counted from 1, to give its ``line_no``.
 
-    In text files ``line_no`` only identifies a line within this read.
+    It is a hash of the file's name and that of its (day) folder. A line thus has the same number
+    in every read, whichever other files are read with it and wherever the dataset is moved.
     """
+    return F.shiftrightunsigned(F.xxhash64(F.substring_index(file, "/", -2)), 2)
+
+
+def with_line_numbers(located: DataFrame) -> DataFrame:
+    """Fill in ``line_no`` for ``located_lines`` of whole files, without shuffling the lines."""
+    rows = located.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("file", "split").agg(
+        F.count("*").alias("_lines"), F.max("_row").alias("_last_row")
+    )
+    last_position = F.sum("_lines").over(Window.partitionBy("file").orderBy("split"))
+    offset = line_number_base(F.col("file")) + last_position - F.col("_last_row")
+    offsets = Lookup(splits.select("file", "split", offset.alias("_offset")), ["file", "split"])
+    numbered = offsets.join(rows, stored=True).withColumn("line_no", F.expr("_row + _offset"))
+    return numbered.select(*located.columns)
+
+
+def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Every line of a file, a glob pattern or a folder with its subfolders."""
     source = Folder(spark, path)
     if is_archive(source.path):
         return _read_archive(source)
-    return _read_text(spark, [source.path])
+    return _read_text(spark, [source.path], numbered)
 
 
-def read_daily_lines(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataFrame:
+def read_daily_lines(
+    spark: SparkSession, path: str, days: Days = ALL_DAYS, numbered: bool = False
+) -> DataFrame:
     """The lines of some days. Text lies in folders named ``2024-03-01`` or ``day_id=2024-03-01``.
 
     ``path`` is the parent of the day folders or one of them. Other days' files are not listed.
@@ -52,7 +85,7 @@ def read_daily_lines(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> D
     if is_archive(source.path):
         return days.select(_read_archive(source))
     chosen = [folder.path for _, folder in _day_folders(source, days)]
-    return _read_text(spark, chosen) if chosen else spark.createDataFrame([], LINE_SCHEMA)
+    return _read_text(spark, chosen, numbered) if chosen else spark.createDataFrame([], LINE_SCHEMA)
 
 
 def stored_days(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataFrame:
@@ -63,6 +96,18 @@ def stored_days(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> DataFr
     return day_table(spark, [day for day, _ in _day_folders(source, days)])
 
 
+def day_stamps(spark: SparkSession, path: str, days: Days = ALL_DAYS) -> dict[str, str]:
+    """For each stored day, a text that changes when more of its lines land."""
+    source = Folder(spark, path)
+    if is_archive(source.path):
+        counts = days.select(_read_archive(source)).groupBy("day_id").count().collect()
+        return {day: f"{count} lines" for day, count in counts}
+    stamps = defaultdict(str)
+    for day, folder in _day_folders(source, days):
+        stamps[day] += "{} files, {} bytes;".format(*folder.contents())
+    return dict(stamps)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line`` of files whose order matters, counted from 1 in file name order."""
     source = Folder(spark, path)
@@ -116,9 +161,6 @@ def _read_archive(source: Folder) -> DataFrame:
     return table.select("line_no", "day_id", "line")
 
 
-def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_no"),
-        day_of_file().alias("day_id"),
-        F.col("value").alias("line"),
-    )
+def _read_text(spark: SparkSession, paths: list[str], numbered: bool) -> DataFrame:
+    lines = located_lines(spark.read.text(paths, recursiveFileLookup=True))
+    return (with_line_numbers(lines) if numbered else lines).drop("file", "split")

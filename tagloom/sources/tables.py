@@ -1,4 +1,4 @@
-"""The Parquet tables of tags reported for app devices and browsers."""
+"""The Parquet tables: tags reported for app devices and browsers, and the stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,16 @@ TAG_SCHEMAS = {
     "pc_tags_whole": "uid string, tags string, updtime date, day_id string",
 }
 
+STORE_SCHEMAS = {
+    "serving_sites": (
+        "line_no bigint, serving_site string, channel string, partition_id int, address string"
+    ),
+    "store_dump": (
+        "line_no bigint, serving_site string, partition_id int,"
+        " store_key string, store_value string, ttl_seconds bigint"
+    ),
+}
+
 
 def read_tag_table(spark: SparkSession, path: str, kind: str, days: Days = ALL_DAYS) -> DataFrame:
     """Some days of a tag table, whether ``day_id`` is a partition folder or a stored column."""

@@ -1,6 +1,6 @@
 """What users are doing right now: hourly audience activity, visits and open carts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
@@ -13,7 +13,8 @@ from tagloom.operators.timeline import (
     with_session_start,
 )
 from tagloom.plans.warehouse import Warehouse
-from tagloom.sinks.keyed_table import REMOVED, KeyedTable
+from tagloom.sinks.keyed_table import REMOVED, ByDay, KeyedTable
+from tagloom.sources.days import Days
 from tagloom.sources.lines import spread
 from tagloom.streaming.live_table import LiveTable, at_batch, has_batch
 from tagloom.workspace import materialize, materialize_with
@@ -32,8 +33,11 @@ class LiveAudienceActivity(LiveTable):
     def __init__(self, out: Folder, tagger: Tagger):
         super().__init__(out)
         self._tagger = tagger
-        self._counts = KeyedTable(out / "counts", ["hour_start", "rule_id"])
-        self._seen = KeyedTable(out / "seen", ["hour_start", "rule_id", "uid"])
+        by_day, audience_hour = ByDay.of_seconds("hour_start"), ["hour_start", "rule_id"]
+        self._counts = KeyedTable(out / "counts", audience_hour, by_day, ["hour_start"])
+        self._seen = KeyedTable(
+            out / "seen", [*audience_hour, "uid"], by_day, ["hour_start"], inserts_only=True
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._seen, batch_id):
@@ -42,22 +46,21 @@ class LiveAudienceActivity(LiveTable):
         hourly = actions.selectExpr("*", "event_time - event_time % 3600 AS hour_start")
         items = self._tagger.items(hourly.dropna(subset="event_time"))
         sightings = items.groupBy(*self._seen.keys).agg(F.count("*").alias("items"))
-        sightings, hours = _with_span(sightings, "hour_start")
-        sightings = self._with_novelty(sightings, hours)
+        sightings = self._with_novelty(materialize(sightings))
         # The counts go first: they need to know who had been seen before this batch.
         if not has_batch(self._counts, batch_id):
             added = sightings.selectExpr(*self._counts.keys, "items", "bigint(is_new) AS users")
             touched = sightings.select(*self._counts.keys).distinct()
-            self._counts.merge(added, self._added_up, at_batch(batch_id), hours, touched)
+            self._counts.merge(added, self._added_up, at_batch(batch_id), touched)
         self._seen.upsert(sightings.where("is_new").select(*self._seen.keys), at_batch(batch_id))
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
-    def _with_novelty(self, sightings: DataFrame, hours: Column) -> DataFrame:
+    def _with_novelty(self, sightings: DataFrame) -> DataFrame:
         if not self._seen.exists:
             return sightings.selectExpr("*", "uid <> '' AS is_new")
-        seen = self._seen.read(hours).withColumn("was_seen", F.lit(True))
+        seen = self._seen.read(sightings).withColumn("was_seen", F.lit(True))
         compared = sightings.join(seen, self._seen.keys, "left")
         return materialize(compared.selectExpr("*", "uid <> '' AND was_seen IS NULL AS is_new"))
 
@@ -70,13 +73,15 @@ class LiveAudienceActivity(LiveTable):
 class LiveSessions(LiveTable):
     """Visits per user and site, from a stream of log lines.
 
-    Visits are keyed by their end, so a batch skips those that ended before it could reach them.
+    Visits are keyed by their end, so a batch skips the days that ended before its reach.
     """
 
     def __init__(self, out: Folder, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(out)
         self._gap = gap_seconds
-        self._table = KeyedTable(out, ["end_time", *_VISITOR])
+        self._table = KeyedTable(
+            out, ["end_time", *_VISITOR], ByDay.of_seconds("end_time"), sought=_VISITOR
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._table, batch_id):
@@ -89,10 +94,8 @@ class LiveSessions(LiveTable):
             F.lit(False).alias("is_stored"),
         )
         if self._table.exists:
-            earliest = F.min("start_time") - self._gap
-            spans, figures = materialize_with(spans.drop("slot"), earliest=earliest)
-            in_reach = F.col("end_time") >= figures["earliest"]
-            stored = self._table.read(in_reach, spans.select(*_VISITOR).distinct())
+            spans, nearby = _with_days(spans.drop("slot"), "start_time", self._gap)
+            stored = self._table.read(spans.select(*_VISITOR).distinct(), Days(nearby.first))
             spans = spans.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self._table.upsert(self._changes(spans), at_batch(batch_id))
 
@@ -134,7 +137,9 @@ class LiveCartFollowUp(LiveTable):
     def __init__(self, out: Folder, within_seconds: int = FOLLOW_UP_SECONDS):
         super().__init__(out)
         self._reach = within_seconds
-        self._table = KeyedTable(out, ["event_time", *_VISITOR])
+        self._table = KeyedTable(
+            out, ["event_time", *_VISITOR], ByDay.of_seconds("event_time"), sought=_VISITOR
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._table, batch_id):
@@ -148,8 +153,8 @@ class LiveCartFollowUp(LiveTable):
             "true AS arrived",
         )
         if self._table.exists:
-            moments, nearby = _with_span(moments, "event_time", self._reach)
-            stored = self._table.read(nearby, moments.select(*_VISITOR).distinct())
+            moments, nearby = _with_days(moments, "event_time", self._reach)
+            stored = self._table.read(moments.select(*_VISITOR).distinct(), nearby)
             moments = moments.unionByName(stored.withColumn("arrived", F.lit(False)))
         self._table.upsert(self._changes(moments), at_batch(batch_id))
 
@@ -194,7 +199,11 @@ def stream_cart_followup(
     return LiveCartFollowUp(data.output(out_dir, "cart_followup")).replay(data, "action_log")
 
 
-def _with_span(rows: DataFrame, column: str, margin: int = 0) -> tuple[DataFrame, Column]:
-    """``rows`` materialized, and a filter for their times whose literal bounds reach a scan."""
-    stored, span = materialize_with(rows, first=F.min(column) - margin, last=F.max(column) + margin)
-    return stored, F.col(column).between(span["first"], span["last"])
+def _with_days(rows: DataFrame, column: str, margin: int) -> tuple[DataFrame, Days]:
+    """``rows`` materialized, and the days that lie within ``margin`` seconds of their times."""
+    first, last = (
+        F.expr(ByDay.of_seconds(seconds).day).cast("string")
+        for seconds in (f"(min({column}) - {margin})", f"(max({column}) + {margin})")
+    )
+    stored, span = materialize_with(rows, first=first, last=last)
+    return stored, Days(**span)

@@ -30,7 +30,7 @@ class LiveBrowserExport(LiveTable):
             changed = materialize(self._beyond_stored(changed))
         # The shards go first: once the table has the batch, a restart would not export it again.
         shards = self.out / "shards" / f"batch={batch_id}"
-        write_shards(records.framed(changed, self._policy), shards)
+        write_shards(records.framed(changed, self._policy), shards, self._policy.incr_writers)
         self._table.upsert(changed, at_batch(batch_id))
 
     def read(self) -> DataFrame:

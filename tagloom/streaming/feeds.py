@@ -1,54 +1,66 @@
-"""A dataset's files as a stream: those that arrive, or those that are stored already."""
+"""A dataset's files as a stream, in batches of bounded size.
+
+Catching up and following read the same files through the same source, whose checkpoint records
+each file once. Either can therefore take over from the other.
+"""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tagloom.folders import Folder
 from tagloom.plans.warehouse import Warehouse
-from tagloom.sinks.tables import write_table
-from tagloom.sources.lines import LINE_SCHEMA, day_of_file, is_archive, read_daily_lines
+from tagloom.sources.lines import LINE_SCHEMA, is_archive, located_lines
 from tagloom.sources.tables import TAG_SCHEMAS
 
-REPLAY_BATCHES = 3
-
+BATCH_BYTES = 16 * 1024**3
+# A catch-up shows its first results, and can be resumed, after at most this part of the data.
+CATCH_UP_SHARE = 1 / 3
 
-def arriving(data: Warehouse, dataset: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the files that land in a dataset. Text files have a null ``line_no``."""
-    path, reader = data.path(dataset), _reader(data.spark, files_per_batch)
-    if dataset in TAG_SCHEMAS or is_archive(path):
-        return reader.schema(TAG_SCHEMAS.get(dataset, LINE_SCHEMA)).parquet(path)
-    return reader.text(path, recursiveFileLookup=True).select(
-        F.lit(None).cast("bigint").alias("line_no"),
-        day_of_file().alias("day_id"),
-        F.col("value").alias("line"),
-    )
+FILE_BYTES = "file_bytes"
 
 
-def replayed(data: Warehouse, dataset: str, feed: Folder) -> DataFrame:
-    """A stored dataset as a stream of a few batches, to build a live table from it.
+def arriving(data: Warehouse, dataset: str, batch_bytes: int) -> DataFrame:
+    """The rows of the files that are in a dataset or land there, with their file's size."""
+    source = Folder(data.spark, data.path(dataset))
+    # By default Spark would ignore a file that lands with a date a week older than the newest.
+    reader = data.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # The source takes a folder or a pattern, so a single file is named by a pattern.
+    path = f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path
+    file_bytes = F.col("_metadata.file_size").alias(FILE_BYTES)
+    if dataset in TAG_SCHEMAS or is_archive(source.path):
+        table = reader.schema(TAG_SCHEMAS.get(dataset, LINE_SCHEMA)).parquet(path)
+        return table.select("*", file_bytes)
+    return located_lines(reader.text(path, recursiveFileLookup=True), file_bytes)
 
-    Its files are read where they lie. Only a dataset of too few files for that is first cut into
-    day folders in ``feed``, which a stopped replay finds again with the files that it knows.
-    """
-    if dataset in TAG_SCHEMAS:
-        stored = data.tags(dataset)
-    else:
-        stored = read_daily_lines(data.spark, data.path(dataset))
-    if len(stored.inputFiles()) >= REPLAY_BATCHES and not feed.exists():
-        return arriving(data, dataset, _files_per_batch(stored))
-    if not feed.exists():
-        write_table(stored, feed, ["day_id"])
-    files_per_batch = _files_per_batch(data.spark.read.schema(stored.schema).parquet(feed.path))
-    return _reader(data.spark, files_per_batch).schema(stored.schema).parquet(feed.path)
 
+def catch_up_bytes(data: Warehouse, dataset: str) -> int:
+    """The default size of a batch when a stored dataset is replayed."""
+    stored = Folder(data.spark, data.path(dataset)).contents().bytes
+    return max(1, min(BATCH_BYTES, math.ceil(stored * CATCH_UP_SHARE)))
 
-def _files_per_batch(stored: DataFrame) -> int:
-    return math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES)
 
+def batches_of(
+    arrival: DataFrame, arrival_id: int, batch_bytes: int, ledger: Folder
+) -> Iterator[tuple[DataFrame, int]]:
+    """What one trigger brought as numbered batches: several if a file exceeds ``batch_bytes``.
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    The name of a marker in ``ledger`` records the numbers, so an arrival that is repeated after a
+    stop is cut the same way even if the limit has changed.
+    """
+    marker = next(iter(ledger.children()), None)
+    recorded_id, first, count = map(int, marker.split("_")) if marker else (-1, arrival_id, 0)
+    if recorded_id != arrival_id:
+        # Spark exceeds the limit only for a file that it takes alone, so any row tells.
+        row = arrival.select(FILE_BYTES).first()
+        first, count = first + count, math.ceil(row[0] / batch_bytes) if row else 1
+        if marker:
+            (ledger / marker).move_to(ledger / f"{arrival_id}_{first}_{count}")
+        else:
+            ledger.write_note(f"{arrival_id}_{first}_{count}")
+    rows = arrival.drop(FILE_BYTES)
+    share = F.pmod(F.xxhash64(*rows.columns), count)
+    for number in range(count):
+        yield rows.where(share == number) if count > 1 else rows, first + number

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagloom.plans.warehouse import Warehouse
 from tagloom.streaming.activity import LiveAudienceActivity, LiveCartFollowUp, LiveSessions
 from tagloom.streaming.exports import LiveBrowserExport
-from tagloom.streaming.feeds import arriving
+from tagloom.streaming.feeds import BATCH_BYTES
 from tagloom.streaming.ingest import LiveActions
 from tagloom.streaming.profiles import LiveDailyProfiles, LiveIncrement, LiveWholeProfile
 from tagloom.streaming.traffic import LiveSiteTraffic
@@ -34,10 +34,10 @@ def follow(
     data_dir: str,
     out_dir: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start or resume keeping ``table`` current in ``out_dir``; see ``LiveTable.follow``."""
     data = Warehouse(spark, data_dir)
     dataset, set_up = FOLLOWERS[table]
     live = set_up(data.output(out_dir, table), data)
-    return live.follow(arriving(data, dataset, files_per_batch), every)
+    return live.follow(data, dataset, every, batch_bytes)

@@ -6,48 +6,46 @@ from pyspark.sql import functions as F
 from tagloom.folders import Folder
 from tagloom.operators.actions import accepted, parse_log, rejected
 from tagloom.plans.warehouse import Warehouse
-from tagloom.sinks.batch_table import BatchTable
+from tagloom.sinks.keyed_table import ByDay, KeyedTable
 from tagloom.sources.lines import spread
-from tagloom.streaming.live_table import LiveTable
-from tagloom.workspace import materialize_with, side_by_side
+from tagloom.streaming.live_table import LiveTable, at_batch, has_batch
+from tagloom.workspace import materialize, side_by_side
 
 _COLUMNS = ("uid", "sid", "url", "action_type", "server_time", "event_day")
-_SCHEMA = (
-    "line_hash string, uid string, sid string, url string,"
-    " action_type bigint, server_time bigint, event_day date"
-)
 
 
 class LiveActions(LiveTable):
     """Each distinct action once, partitioned by ``event_day``.
 
-    Copies of a line share their event day, so a batch is checked against its own days only.
+    Copies of a line share their event day and hash, so a batch is checked only against the pages
+    of its own days that could hold its hashes.
     """
 
     def __init__(self, out: Folder):
         super().__init__(out)
-        self._table = BatchTable(out, _SCHEMA, "event_day")
+        by_day = ByDay("event_day", "event_day")
+        self._table = KeyedTable(out, ["line_hash"], by_day, inserts_only=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed, figures = materialize_with(
-            parse_log(spread(batch), ["fingerprint", *_COLUMNS]), days=F.collect_set("event_day")
-        )
+        parsed = materialize(parse_log(spread(batch), ["fingerprint", *_COLUMNS]))
         side_by_side(
             self.spark,
-            lambda: self._add_new(accepted(parsed), [*figures["days"], None], batch_id),
+            lambda: self._add_new(accepted(parsed), batch_id),
             lambda: self.quarantine(rejected(parsed), batch_id),
         )
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _add_new(self, actions: DataFrame, days: list, batch_id: int) -> None:
-        line_hash = F.lower(F.hex("fingerprint")).alias("line_hash")
-        new = actions.select(line_hash, *_COLUMNS).distinct()
-        stored = self._table.earlier_rows(batch_id, days)
-        if stored is not None:
+    def _add_new(self, actions: DataFrame, batch_id: int) -> None:
+        if has_batch(self._table, batch_id):
+            return
+        arrived = actions.select(F.lower(F.hex("fingerprint")).alias("line_hash"), *_COLUMNS)
+        new = arrived.distinct()
+        if self._table.exists:
+            stored = self._table.read(arrived.select("line_hash", "event_day").distinct())
             new = new.join(stored, "line_hash", "left_anti")
-        self._table.append(new, batch_id)
+        self._table.upsert(new, at_batch(batch_id))
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,12 +16,15 @@ from tagloom.folders import Folder
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.keyed_table import KeyedTable
 from tagloom.sinks.tables import quarantine_of, write_table
-from tagloom.streaming.feeds import replayed
+from tagloom.sources.lines import with_line_numbers
+from tagloom.streaming.feeds import BATCH_BYTES, FILE_BYTES, arriving, batches_of, catch_up_bytes
 
 
 class LiveTable(ABC):
     """A table in ``out`` that follows one stream. Its checkpoint lies in ``_checkpoints``."""
 
+    needs_line_numbers = False
+
     def __init__(self, out: Folder):
         self.out = out
         self.spark = out.spark
@@ -38,29 +41,51 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table after the batches applied so far."""
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start following, at an interval such as '1 minute', or only until caught up."""
+    def follow(
+        self,
+        data: Warehouse,
+        dataset: str,
+        every: str | None = None,
+        batch_bytes: int = BATCH_BYTES,
+    ) -> StreamingQuery:
+        """Start following a dataset, at an interval such as '1 minute', or only until caught up.
+
+        A batch stands for at most about ``batch_bytes`` of stored files.
+        """
+        checkpoint = self.out.beside("_checkpoints")
+
+        def take_in(arrival: DataFrame, arrival_id: int) -> None:
+            if FILE_BYTES not in arrival.columns:
+                # The updates of an aggregate are small, however large their files were.
+                self.apply(arrival, arrival_id)
+                return
+            if self.needs_line_numbers and "file" in arrival.columns:
+                arrival = with_line_numbers(arrival)
+            rows = arrival.drop("file", "split")
+            for batch, batch_id in batches_of(rows, arrival_id, batch_bytes, checkpoint / "batches"):
+                self.apply(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(arriving(data, dataset, batch_bytes))
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
-            .option("checkpointLocation", self.out.beside("_checkpoints").path)
+            .foreachBatch(take_in)
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()
         )
 
     def replay(self, data: Warehouse, dataset: str) -> DataFrame:
-        """Stream a stored dataset into the table and return the table."""
-        stream = replayed(data, dataset, self.out.beside("_feeds"))
-        query = self.follow(stream)
+        """Stream the files of a dataset that the table has not seen into it, and return it."""
+        query = self.follow(data, dataset, batch_bytes=catch_up_bytes(data, dataset))
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not self.out.exists():
-            # A feed without files brings no batch, so the empty table is set up here.
-            self.apply(self.prepare(self.spark.createDataFrame([], stream.schema)), -1)
+            # A dataset without files brings no batch, so the empty table is set up here.
+            nothing = self.spark.createDataFrame([], arriving(data, dataset, BATCH_BYTES).schema)
+            self.apply(self.prepare(nothing.drop(FILE_BYTES, "file", "split")), -1)
         return self.read()
 
     def quarantine(self, rejected: DataFrame, batch: int | str) -> None:

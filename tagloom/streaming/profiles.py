@@ -13,10 +13,10 @@ from tagloom.operators.profiles import merge_profiles, sum_entries
 from tagloom.operators.tagging import Tagger, carried_rejects, count_items, without_rejects
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.batch_table import BatchTable
-from tagloom.sinks.keyed_table import KeyedTable
+from tagloom.sinks.keyed_table import ByDay, KeyedTable
 from tagloom.sources.lines import spread
 from tagloom.streaming.live_table import LiveTable, at_batch, has_batch
-from tagloom.workspace import materialize_with, side_by_side
+from tagloom.workspace import materialize, side_by_side
 
 _USER_DAY = ["uid", "day_id"]
 
@@ -27,30 +27,29 @@ class LiveDailyProfiles(LiveTable):
     def __init__(self, out: Folder, tagger: Tagger):
         super().__init__(out)
         self._tagger = tagger
-        self._table = KeyedTable(out, ["day_id", "uid", "rule_id"])
+        by_day = ByDay("day_id", "day_id")
+        self._table = KeyedTable(out, ["day_id", "uid", "rule_id"], by_day, sought=["uid"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log(spread(batch), ["uid", "sid", "page", "title"])
-        counted, figures = materialize_with(
-            count_items(self._tagger.items_and_rejects(parsed), [*_USER_DAY, "rejected"]),
-            days=F.collect_set("day_id"),
+        counted = materialize(
+            count_items(self._tagger.items_and_rejects(parsed), [*_USER_DAY, "rejected"])
         )
         side_by_side(
             self.spark,
-            lambda: self._add(without_rejects(counted), figures["days"], batch_id),
+            lambda: self._add(without_rejects(counted), batch_id),
             lambda: self.quarantine(carried_rejects(counted), batch_id),
         )
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._table.keys, "weight", "advs")
 
-    def _add(self, entries: DataFrame, days: list[str], batch_id: int) -> None:
+    def _add(self, entries: DataFrame, batch_id: int) -> None:
         if not has_batch(self._table, batch_id):
             self._table.merge(
                 entries,
                 partial(sum_entries, keys=_USER_DAY),
                 at_batch(batch_id),
-                where=F.col("day_id").isin(days),
                 among=entries.select(*self._table.keys),
             )
 
@@ -90,6 +89,8 @@ class LiveWholeProfile(LiveTable):
 class LiveIncrement(LiveTable):
     """The arriving daily lines of the users in ``whole_lines``, in one folder per day."""
 
+    needs_line_numbers = True
+
     def __init__(self, out: Folder, whole_lines: DataFrame):
         super().__init__(out)
         self._users = known_users(whole_lines)

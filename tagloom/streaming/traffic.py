@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.folders import Folder
 from tagloom.operators.actions import ORDER, actions_of
 from tagloom.plans.warehouse import Warehouse
-from tagloom.sinks.keyed_table import KeyedTable
+from tagloom.sinks.keyed_table import ByDay, KeyedTable
 from tagloom.streaming.live_table import LiveTable
 
 
@@ -19,7 +19,7 @@ class LiveSiteTraffic(LiveTable):
 
     def __init__(self, out: Folder):
         super().__init__(out)
-        self._table = KeyedTable(out, ["day_id", "sid"])
+        self._table = KeyedTable(out, ["day_id", "sid"], ByDay("day_id", "day_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         actions = actions_of(stream, ["day_id", "sid", "uid", "action_type", "event_time"])

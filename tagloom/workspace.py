@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from threading import Lock
 from typing import Any
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def unique_name() -> str:
     """A folder name that no other run uses and that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> Folder:
@@ -58,6 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _with_sane_size(stored)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block, after which the files are deleted and must not be read."""
+    stored = materialize(rows)
+    own_files = Folder(rows.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    try:
+        yield stored
+    finally:
+        own_files.discard()
+
+
 def _with_sane_size(stored: DataFrame) -> DataFrame:
     """Forget an absurd size estimate, which every join of a loop would multiply further."""
     plan = stored._jdf.logicalPlan()
@@ -83,6 +95,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then raises the first failure.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -14,6 +14,7 @@ _HOT_UID = "NoCookie"
 _UIDS = ["", " pad ", "Ann", "ann", "é🙂", "￮", 'q"\\', *(f"user{n}" for n in range(40))]
 _LINE_BREAKING_UIDS = ["two\nlines", "a\x01b", "x\r\n*4\r\n$5\r\nsetex\r\n"]
 _SIDS = ["", "shop", "shop", "shop", "Shop", "a/b=c", "店", "s" * 300]
+_SITES = ["north", "North", "a/b 店"]
 _IDS = ["1", "2", "3", "4", "5", "6", "9", "10", "25", "230001", "", "名"]
 _PAGES = ["http://a.example/", "http://a.example/x", "http://a.example/xy", "HTTP://A.EXAMPLE/", ""]
 _TITLES = [
@@ -132,6 +133,11 @@ def awkward_datasets(seed: int = 7) -> dict[str, list]:
             for _ in range(400)
         ]
         + [(uid, "1", date(2024, 3, 9), "2024-03-10") for uid in _LINE_BREAKING_UIDS],
+        "serving_sites": [
+            (draw.choice(_SITES), draw.choice(["app", "pc", "pc", "tv"]), draw.randrange(11), None)
+            for _ in range(80)
+        ],
+        "store_dump": [draw.dumped_key() for _ in range(1500)],
     }
 
 
@@ -189,5 +195,15 @@ class _Draw(random.Random):
         age = self.choice([None, -40, -1, 0, 1, 7, 24, 25, 29, 30, 31, 36, 37])
         return None if age is None else date(2024, 3, 10) - timedelta(days=age)
 
+    def dumped_key(self) -> tuple:
+        days = self.choice([1, 24, 25, 26, 29])
+        return (
+            self.choice([*_SITES, "unlisted", None]),
+            self.choice([*range(10), None]),
+            self.browser(),
+            self.choice([None, "", "1", "1,1", "1,", "2,1"]),
+            self.choice([None, -1, -(2**63), days * 86_400, days * 86_400 - 1]),
+        )
+
     def credit(self) -> int | None:
         return self.choice([None, 0, 40, 49, 50, 97, 98, 100])

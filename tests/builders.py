@@ -28,6 +28,21 @@ _SCHEMAS = {
     },
     "pc_tags_incr": {"uid": _TEXT, "tags": _TEXT, "day_id": _TEXT},
     "pc_tags_whole": {"uid": _TEXT, "tags": _TEXT, "updtime": pa.date32(), "day_id": _TEXT},
+    "serving_sites": {
+        "line_no": pa.int64(),
+        "serving_site": _TEXT,
+        "channel": _TEXT,
+        "partition_id": pa.int32(),
+        "address": _TEXT,
+    },
+    "store_dump": {
+        "line_no": pa.int64(),
+        "serving_site": _TEXT,
+        "partition_id": pa.int32(),
+        "store_key": _TEXT,
+        "store_value": _TEXT,
+        "ttl_seconds": pa.int64(),
+    },
 }
 
 

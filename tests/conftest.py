@@ -11,6 +11,9 @@ from tests.builders import write_datasets
 
 BROADCAST_LIMITS = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
 
+# Hundreds of tiny jobs never repay the JVM's optimising compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +27,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any result that depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         # Likewise for the JVM's character set, which is ASCII on machines without a locale.
-        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
+        .config("spark.driver.extraJavaOptions", f"-Dfile.encoding=US-ASCII {_QUICK_COMPILER}")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

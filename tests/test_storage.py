@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.settings import parse_day
-from tagloom.sinks.keyed_table import REMOVED, KeyedTable
-from tagloom.sinks.publish import refuse_overlap, replacing
+from tagloom.sinks.keyed_table import REMOVED, ByDay, KeyedTable
+from tagloom.sinks.publish import refuse_overlap, replacing, replacing_days
+from tagloom.sinks.retention import expired_paths
 from tagloom.sinks.text import write_lines
-from tagloom.sources.days import Days
-from tagloom.sources.lines import read_daily_lines, read_numbered_lines
+from tagloom.sources.days import Days, day_table
+from tagloom.sources.lines import line_number_base, read_daily_lines, read_numbered_lines
 from tagloom.workspace import output_folder, shared_folder, side_by_side
 from tests.builders import write_text, written_lines
 from tests.comparison import rows_of
@@ -54,6 +55,17 @@ def test_line_numbers_follow_the_files_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_a_text_line_is_numbered_by_its_file_and_position_whatever_the_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    for day in ("2024-03-01", "2024-03-02"):
+        write_text(tmp_path / day / "a.log", [str(position) for position in range(1, 1001)])
+    position = F.col("line_no") - line_number_base(F.expr("day_id || '/a.log'"))
+    for reader, days, count in [(session, Days(), 2000), (spark, Days.only("2024-03-02"), 1000)]:
+        lines = read_daily_lines(reader, str(tmp_path), days, numbered=True)
+        assert lines.where(position == F.col("line")).count() == count
+
+
 @pytest.mark.parametrize("partition_by", [[], ["day_id"]])
 def test_lines_keep_to_the_file_limit(spark, out, partition_by):
     lines = spark.range(500, numPartitions=8).selectExpr("'d' AS day_id", "string(id) AS line")
@@ -98,6 +110,88 @@ def test_keyed_table_applies_updates_and_removals_through_folding(spark, out):
         assert rows_of(table.read()) == [row for row in expected.items() if row[1] is not None]
 
 
+def rows_scanned(frame) -> int:
+    """The rows that Parquet hands to Spark while ``frame`` is computed."""
+    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    frame.collect()
+    frame.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = [leaves.apply(number) for number in range(leaves.size())]
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_batch_reads_and_folds_only_what_it_touches(spark, out):
+    session = spark.newSession()
+    table, one_key = KeyedTable(Folder(session, out), ["id"], max_parts=2), session.range(7, 8)
+    table.upsert(session.range(80_000).withColumn("value", F.lit(0)))
+    first_files = set(table.read().inputFiles())
+    assert len(table.read(one_key).inputFiles()) == 1 < len(first_files)
+    assert 1 <= rows_scanned(table.read(one_key)) <= 2000
+    for value in (1, 2, 3):
+        table.upsert(one_key.withColumn("value", F.lit(value)))
+    assert first_files < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) == len(first_files) + 1
+    assert rows_of(table.read().where("id IN (7, 8)")) == [(7, 3), (8, 0)]
+
+
+def test_a_table_by_day_opens_only_the_days_asked_for(spark, out):
+    table = KeyedTable(Folder(spark, out), ["time", "uid"], ByDay.of_seconds("time"), ["uid"])
+    rows = spark.range(4).selectExpr("id * 86400 AS time", "'ann' AS uid")
+    table.upsert(rows)
+    by_key = table.read(rows.where("time = 86400"))
+    by_span = table.read(rows.select("uid"), Days.only("1970-01-02"))
+    for found in (by_key, by_span):
+        assert rows_of(found) == [(86400, "ann")]
+        assert ["day=1970-01-02" in path for path in found.inputFiles()] == [True]
+
+
+def test_a_writer_expires_its_own_old_parts_and_lists_those_of_earlier_runs(spark, out):
+    def write(times: int) -> KeyedTable:
+        table = KeyedTable(Folder(spark, out), ["id"], max_parts=1, retained_versions=0)
+        for value in range(times):
+            table.upsert(spark.range(1).withColumn("value", F.lit(value)))
+        return table
+
+    write(1)
+    earlier = {*out.glob("bucket=*/part-*"), *out.glob("_versions/*.json")}
+    table = write(3)
+    assert len(list(out.glob("bucket=*/part-*"))) == 2
+    assert {Path(path.path) for path in expired_paths(Folder(spark, out.parent), 0)} == earlier
+    assert rows_of(table.read()) == [(0, 2)]
+
+
+@pytest.mark.parametrize(("keep", "expired"), [(0, ["a", "b"]), (1, ["a"]), (2, [])])
+def test_replaced_outputs_expire_beyond_those_to_keep(spark, out, keep, expired):
+    for text in "abc":
+        with replacing(Folder(spark, out)) as staging:
+            staging.write_note("note", text)
+    paths = expired_paths(Folder(spark, out.parent), keep)
+    assert sorted(path.read_note("note") for path in paths) == expired
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_the_next_run_repairs_a_swap_that_was_killed(spark, out, monkeypatch, by_day):
+    def publishing():
+        folder = Folder(spark, out)
+        return replacing_days(folder, day_table(spark, ["d"])) if by_day else replacing(folder)
+
+    def killed_before_moving_in(source, target, move=Folder.move_to):
+        if "_staging" in source.path:
+            raise SystemExit
+        move(source, target)
+
+    with publishing() as staging:
+        (staging / "day_id=d").write_note("note", "first")
+    with monkeypatch.context() as patched, pytest.raises(SystemExit), publishing() as staging:
+        patched.setattr(Folder, "move_to", killed_before_moving_in)
+        (staging / "day_id=d").write_note("note", "second")
+    assert not (out / "day_id=d").exists()
+    with pytest.raises(RuntimeError), publishing():
+        raise RuntimeError("stopped")
+    assert (out / "day_id=d" / "note").read_text() == "first"
+
+
 def test_a_failed_upsert_leaves_the_last_version(spark, out):
     table = KeyedTable(Folder(spark, out), ["id"])
     table.upsert(spark.range(2).withColumn("value", F.lit("old")), {"step": 1})

@@ -63,21 +63,23 @@ def test_shuffled_files_and_a_stop_before_the_commit(
     for number in range(4):
         pq.write_table(rows.take(order[number::4]), files / f"{number}.parquet")
 
+    largest = max(path.stat().st_size for path in files.iterdir())
+
     def reopened():
         return set_up(Folder(spark, out), Warehouse(spark, str(data)))
 
     live_class = type(reopened())
     apply = live_class.apply
 
-    def stop_after_second_batch(live, batch, batch_id):
+    def stop_within_second_file(live, batch, batch_id):
         apply(live, batch, batch_id)
-        if batch_id == 1:
+        if batch_id == 2:
             raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-        patched.setattr(live_class, "apply", stop_after_second_batch)
-        follow(spark, table, str(data), str(out), files_per_batch=1).awaitTermination()
-    follow(spark, table, str(data), str(out), files_per_batch=2).awaitTermination()
+        patched.setattr(live_class, "apply", stop_within_second_file)
+        follow(spark, table, str(data), str(out), batch_bytes=largest * 2 // 3).awaitTermination()
+    follow(spark, table, str(data), str(out), batch_bytes=largest * 2).awaitTermination()
     assert_as_stated(reopened().read(), STATEMENTS[table], awkward_data)
 
 
@@ -96,11 +98,36 @@ def test_text_files_are_followed_as_they_land(spark, tmp_path, out):
 
 def test_a_dataset_of_many_files_is_replayed_where_it_lies(spark, tmp_path, out):
     for day in range(1, 7):
-        write_text(tmp_path / "data" / "action_log" / f"2024-03-0{day}" / "a.gz", [action()] * day)
+        write_text(tmp_path / "data" / "action_log" / f"2024-03-0{day}" / "a", [action()] * 2)
     traffic = jobs.stream_site_traffic(spark, str(tmp_path / "data"), str(out))
-    assert rows_of(traffic, "day_id", "actions") == [(f"2024-03-0{n}", n) for n in range(1, 7)]
+    assert rows_of(traffic, "day_id", "actions") == [(f"2024-03-0{n}", 2) for n in range(1, 7)]
     assert len(list(out.parent.glob("_checkpoints/out/commits/[0-9]"))) == 3
-    assert not (out.parent / "_feeds").exists()
+
+
+@pytest.mark.parametrize("files", [1, 2, 5])
+def test_a_rerun_reads_new_files_and_following_then_doubles_nothing(spark, tmp_path, out, files):
+    data = tmp_path / "data"
+    write_text(data / "private_rules", ["p\t1"])
+    write_text(data / "group_dict", [])
+    for count in (files, files + 1):
+        for number in range(count):
+            write_text(data / "action_log" / DAY / f"{number}.log", [action(url="p")])
+        table = jobs.stream_daily_profile(spark, str(data), str(out))
+        assert rows_of(table, "weight") == [(count,)]
+        assert len(subfolders(out.parent / "_quarantine" / "out")) >= 3
+    follow(spark, "daily_profiles", str(data), str(out)).awaitTermination()
+    assert rows_of(jobs.stream_daily_profile(spark, str(data), str(out)), "weight") == [(count,)]
+
+
+def test_streamed_text_lines_have_the_numbers_of_a_batch_read(spark, tmp_path, out):
+    data = tmp_path / "data"
+    write_text(data / "whole_profiles" / "a", ["ann"])
+    for day, copies in [(1, 9), (2, 1), (3, 1)]:
+        write_text(data / "daily_profiles" / f"2024-03-0{day}" / "a", ["ann"] * copies)
+    streamed = rows_of(jobs.stream_incr_profile(spark, str(data), str(out)), "line_no", "day_id")
+    stored = Warehouse(spark, str(data)).daily_lines(numbered=True)
+    assert streamed == rows_of(stored, "line_no", "day_id")
+    assert len(dict(streamed).keys() - {None}) == 11
 
 
 def test_a_late_line_joins_two_sessions(spark, out):
