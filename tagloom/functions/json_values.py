@@ -91,10 +91,28 @@ def value_at(document: Column, path: str, data_type: str) -> Column:
     return F.try_variant_get(document, f"$.values[0].{path}".rstrip("."), data_type)
 
 
-def is_string_or_integer(value: Column) -> Column:
-    """Whether a variant is a JSON string or an integer of any size."""
-    beyond_64_bits = r"DECIMAL\((19|[23][0-9]),0\)"
-    return F.schema_of_variant(value).rlike(f"^(STRING|BIGINT|{beyond_64_bits})$")
+def read_object(text: Column, fields: str) -> Column:
+    """The ``fields``, given as DDL, of a text that is exactly one JSON object; otherwise null.
+
+    Other names are skipped, even if they repeat. A field of the wrong type makes the result null.
+    """
+    schema = f"values array<struct<{fields}, _checksum bigint>>, irregular string"
+
+    def if_regular(read: Column) -> Column:
+        is_whole = F.get(read["values"], 1)["_checksum"] == F.xxhash64(text)
+        return F.when(F.isnull(read["irregular"]) & is_whole, F.get(read["values"], 0))
+
+    return using(F.from_json(_enveloped(text), schema, _STRICT_READING), if_regular)
+
+
+def with_numbers_quoted(text: Column) -> Column:
+    """JSON in which every number has become a string, so that a reader keeps all its digits."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
+
+
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string. No other value converts to binary."""
+    return F.isnotnull(value.try_cast("binary"))
 
 
 def json_type(value: Column) -> Column:
@@ -130,8 +148,7 @@ def _read_in_full(column: str, *members: tuple[str, Member]) -> Column:
         value = value_at(document, member.path, "variant")
         if member.kind == "integer":
             return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
-        is_string = F.isnotnull(value.try_cast("binary"))
-        return F.when(is_string, F.get_json_object(text, f"$.{member.path}"))
+        return F.when(is_string(value), F.get_json_object(text, f"$.{member.path}"))
 
     def read(document: Column) -> Column:
         return F.struct(

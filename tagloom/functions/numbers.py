@@ -8,13 +8,18 @@ BASE62_DIGITS = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Six base 62 digits hold every 32-bit integer.
 _BASE62_WIDTH = 6
 _DECIMAL_NUMBER = r"^[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_DECIMAL_PARTS = r"^([+-]?[0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 
 
 def whole_part(text: Column) -> Column:
     """A decimal number below 10^13 in magnitude, truncated toward zero."""
-    # The double only keeps extreme exponents away from the decimal, which has the exact digits.
+    # The double only keeps extreme exponents away. The digits are cut as text, so none is rounded.
     magnitude = F.abs(text.try_cast("double"))
-    truncated = text.try_cast("decimal(38,24)").cast("bigint")
+    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, part) for part in (1, 2, 3))
+    shifted = F.rpad(F.concat(whole, fraction), F.length(whole) + exponent.try_cast("int"), "0")
+    has_exponent = text.contains("e") | text.contains("E")
+    digits = F.when(has_exponent, shifted).otherwise(F.substring_index(text, ".", 1))
+    truncated = F.coalesce(digits.try_cast("bigint"), F.lit(0))
     return F.when(
         text.rlike(_DECIMAL_NUMBER), F.when(magnitude < 0.5, 0).when(magnitude < 1e13, truncated)
     )

@@ -23,16 +23,22 @@ PART_SEPARATOR = "\x03"
 
 WEIGHT_LIMIT = 10**12
 
-_UNSTORABLE = "unstorable_profile"
 _TAX_SCHEMA = "tax array<struct<w: bigint, id: string, advs: array<string>>>"
-_UNCHECKED_ENTRIES = "array<struct<w: string, id: variant, advs: array<binary>>>"
-_TEXTS_SCHEMA = "tax array<struct<id: string, advs: array<string>>>"
+_TYPES_SCHEMA = "tax array<struct<id: variant, advs: variant>>"
+_TEXTS_SCHEMA = "tax array<struct<w: string, id: string, advs: array<string>>>"
 
-# JSON exactly as this library writes it. The pattern proves every type, so such text takes the
-# typed JSON reader, which is much faster than checking value by value.
-_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_ENTRY = rf'\{{"w":(?:0|-?[1-9][0-9]{{0,11}}),"id":{_TEXT},"advs":\[(?:{_TEXT}(?:,{_TEXT})*+)?\]\}}'
-_PLAIN_TAX = rf'^\{{"tax":\[(?:{_ENTRY}(?:,{_ENTRY})*+)?\]\}}\z'
+
+def _compact_tax(text: str, weight_digits: int) -> str:
+    weight = f"(?:0|-?[1-9][0-9]{{0,{weight_digits - 1}}})"
+    entry = rf'\{{"w":{weight},"id":{text},"advs":\[(?:{text}(?:,{text})*+)?\]\}}'
+    return rf'^\{{"tax":\[(?:{entry}(?:,{entry})*+)?\]\}}\z'
+
+
+# JSON exactly as this library writes it. The patterns prove every type, so such text takes the
+# typed JSON reader, which is much faster than checking value by value. The second is for the output
+# of a merge, whose sums may have any size.
+_PLAIN_TAX = _compact_tax(r'"[^"\\\x00-\x1f]*+"', 12)
+_SUMMED_TAX = _compact_tax(r'"(?:[^"\\\x00-\x1f]++|\\["\\bfnrt]|\\u\p{XDigit}{4})*+"', 19)
 
 
 def line_uid() -> Column:
@@ -48,9 +54,11 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_fields(fields: DataFrame) -> DataFrame:
-    """Typed profiles. ``entries`` is null if a profile is unsound; ``tax`` stays for ``fault``."""
-    plain_entries = F.from_json("tax", _TAX_SCHEMA)["tax"]
-    entries = F.when(_is_plain(), plain_entries).otherwise(_checked_entries())
+    """Typed profiles. ``entries`` is null if a profile is unsound; ``tax`` stays for ``fault``.
+
+    ``WEIGHT_LIMIT`` does not bind the rows for which the optional column ``is_summed`` is true.
+    """
+    entries = F.when(_needs_no_check(fields), _typed_entries()).otherwise(_checked_entries())
     parsed = fields.withColumns({"ids": listed_ids(), "entries": entries})
     return parsed.withColumn("entries", evaluated_once(F.col("entries")))
 
@@ -70,7 +78,7 @@ def sound_profiles(lines: DataFrame) -> DataFrame:
 
 def sound_fields(lines: DataFrame) -> DataFrame:
     """The fields of the sound lines, for uses that need no entries."""
-    return split_fields(lines).where(_is_sound()).drop("line")
+    return split_fields(lines).where(_is_sound(lines)).drop("line")
 
 
 def held_ids(lines: DataFrame) -> DataFrame:
@@ -82,13 +90,17 @@ def held_ids(lines: DataFrame) -> DataFrame:
 
 
 def unsound_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are no profile, with the ``reason``.
+    return unsound(split_fields(lines))
+
+
+def unsound(fields: DataFrame) -> DataFrame:
+    """The split lines that are no profile, with the ``reason`` in place of their fields.
 
     Plain lines pass without being parsed, so reading the input again for this costs less than
     keeping all of it parsed.
     """
-    unsound = split_fields(lines).where(~_is_sound())
-    return unsound.select(*lines.columns, fault().alias("reason"))
+    rejected = fields.where(~_is_sound(fields)).withColumn("reason", fault())
+    return rejected.drop("uid", "ids", "tax", "is_summed")
 
 
 def fault() -> Column:
@@ -100,7 +112,7 @@ def fault() -> Column:
     """
     return (
         F.when(F.isnull("tax"), "few_fields")
-        .when(F.isnull(_unchecked_entries()), "bad_json")
+        .when(F.isnull(_tax_as("tax array<string>")), "bad_json")
         .otherwise("bad_entry")
     )
 
@@ -120,71 +132,68 @@ def to_fields(profiles: DataFrame) -> DataFrame:
     ).withColumnRenamed("entries", "tax")
 
 
+def from_fields(fields: DataFrame) -> DataFrame:
+    """The typed profiles that ``to_fields`` was given. Nothing is checked."""
+    ids = F.sort_array(F.array_distinct(listed_ids()))
+    return fields.withColumns({"ids": ids, "entries": _typed_entries()}).drop("tax")
+
+
 def to_lines(fields: DataFrame) -> DataFrame:
-    """The profiles that a line can hold, as lines; other columns stay. See ``unstorable``."""
+    """The profiles that a line can hold, as lines; other columns stay. See ``breaks_line``."""
     line = F.concat_ws(FIELD_SEPARATOR, "uid", "ids", "tax")
-    return fields.where(~_breaks_line()).withColumn("line", line).drop("uid", "ids", "tax")
+    return fields.where(~breaks_line()).withColumn("line", line).drop("uid", "ids", "tax")
 
 
-def unstorable(fields: DataFrame) -> DataFrame:
-    """Profiles whose uid or ids hold a separator or line break, as quarantine rows.
+def breaks_line() -> Column:
+    """Whether no line can hold a profile, which must then be stored apart.
 
-    A uid comes from a visitor's cookie. Written as it is, such a one could forge another user's
-    line, so the profile is kept as JSON instead, from which ``restore_unstorable`` recovers it.
+    A uid comes from a visitor's cookie. With a separator or line break it could forge another
+    user's line, and a leading U+FEFF would be taken for the byte order mark of a file.
     """
-    as_json = F.to_json(F.struct("uid", "ids", "tax"))
-    set_aside = fields.where(_breaks_line())
-    return set_aside.withColumns({"reason": F.lit(_UNSTORABLE), "line": as_json}).drop(
-        "uid", "ids", "tax"
-    )
+    return F.concat("uid", "ids").rlike(rf"[{FIELD_SEPARATOR}\r\n]|^\x{{FEFF}}")
 
 
-def restore_unstorable(quarantine: DataFrame) -> DataFrame:
-    """The fields of the unstorable profiles in a quarantine; other columns stay."""
-    profile = F.from_json("line", "uid string, ids string, tax string")
-    set_aside = quarantine.where(F.col("reason") == _UNSTORABLE)
-    return set_aside.select("*", F.inline(F.array(profile))).drop("reason", "line")
+def _is_plain() -> Column:
+    return F.rlike("tax", F.lit(_PLAIN_TAX))
 
 
-def _breaks_line() -> Column:
-    return F.concat("uid", "ids").rlike(f"[{FIELD_SEPARATOR}\r\n]")
+def _needs_no_check(fields: DataFrame) -> Column:
+    if "is_summed" not in fields.columns:
+        return _is_plain()
+    return _is_plain() | F.col("is_summed") & F.rlike("tax", F.lit(_SUMMED_TAX))
 
 
-def _is_plain() -> Column:
-    return F.rlike("tax", F.lit(_PLAIN_TAX))
+def _is_sound(fields: DataFrame) -> Column:
+    return F.when(_needs_no_check(fields), True).otherwise(F.isnotnull(_checked_entries()))
 
 
-def _is_sound() -> Column:
-    return F.when(_is_plain(), True).otherwise(F.isnotnull(_checked_entries()))
+def _typed_entries() -> Column:
+    return F.from_json("tax", _TAX_SCHEMA)["tax"]
 
 
 @built_once
 def _checked_entries() -> Column:
+    texts = F.from_json(json_values.with_numbers_quoted(F.col("tax")), _TEXTS_SCHEMA)["tax"]
     return using(
-        F.zip_with(_unchecked_entries(), F.from_json("tax", _TEXTS_SCHEMA)["tax"], _checked_entry),
+        F.zip_with(_tax_as(_TYPES_SCHEMA), texts, _checked_entry),
         lambda entries: F.when(F.forall(entries, F.isnotnull), entries),
     )
 
 
 @built_once
-def _unchecked_entries() -> Column:
-    tax = F.col("tax")
-    return using(
-        json_values.parse_document(tax),
-        lambda document: F.when(
-            json_values.is_well_formed(document, tax),
-            json_values.value_at(document, "tax", _UNCHECKED_ENTRIES),
-        ),
-    )
+def _tax_as(schema: str) -> Column:
+    return json_values.read_object(F.col("tax"), schema)["tax"]
 
 
-def _checked_entry(entry: Column, texts: Column) -> Column:
-    """An entry with the types and weight found in the document, and its separately read texts."""
-    weight = whole_part(entry["w"])
-    usable = (
-        (F.abs(weight) < WEIGHT_LIMIT)
-        & json_values.is_string_or_integer(entry["id"])
-        & F.forall(entry["advs"], F.isnotnull)
+def _checked_entry(types: Column, texts: Column) -> Column:
+    """An entry from its values' exact texts, if their separately read JSON types are right."""
+    as_integer = F.when(texts["id"].rlike(r"^-?[0-9]++\z"), F.regexp_replace(texts["id"], "-0", "0"))
+    rule_id = F.when(json_values.is_string(types["id"]), texts["id"]).otherwise(as_integer)
+    has_texts = F.isnotnull(rule_id) & F.forall(types["advs"].try_cast("array<binary>"), F.isnotnull)
+    return using(
+        whole_part(texts["w"]),
+        lambda weight: F.when(
+            (F.abs(weight) < WEIGHT_LIMIT) & has_texts,
+            F.struct(weight.alias("w"), rule_id.alias("id"), texts["advs"].alias("advs")),
+        ),
     )
-    fields = weight.alias("w"), texts["id"].alias("id"), texts["advs"].alias("advs")
-    return F.when(usable, F.struct(*fields))

@@ -10,6 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PROFILE_SCHEMA = (
+    "uid string, ids array<string>, entries array<struct<w: bigint, id: string, advs: array<string>>>"
+)
+
+_UNITED_ENTRIES = """sort_array(map_entries(map_zip_with(
+    map_from_arrays(old.entries.id, old.entries),
+    map_from_arrays(new.entries.id, new.entries),
+    (id, a, b) -> CASE WHEN a IS NULL OR b IS NULL THEN coalesce(a, b) ELSE named_struct(
+        'w', a.w + b.w, 'id', id, 'advs', sort_array(array_union(a.advs, b.advs))) END))).value"""
+
 
 def entries_of(profiles: DataFrame) -> DataFrame:
     """One row per entry: ``entry_no`` from 1, ``rule_id``, ``weight`` and ``advs``."""
@@ -69,6 +79,24 @@ def merge_profiles(profiles: DataFrame, tally: str | None = None) -> DataFrame:
     return merged.withColumnRenamed("tally", tally) if tally else merged.drop("tally")
 
 
+def add_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``merge_profiles`` of two sets that are each merged already.
+
+    It is one join on uid, so a bucketed side is not shuffled, and only the users on both sides
+    have their entries taken apart.
+    """
+    united = {"ids": "sort_array(array_union(old.ids, new.ids))", "entries": _UNITED_ENTRIES}
+    both = old.alias("old").join(new.alias("new"), "uid", "full")
+    on_one_side = "old.ids IS NULL OR new.ids IS NULL"
+    return both.selectExpr(
+        "uid",
+        *[
+            f"if({on_one_side}, coalesce(old.{name}, new.{name}), {sql}) AS {name}"
+            for name, sql in united.items()
+        ],
+    )
+
+
 def _sorted_entries() -> Column:
     by_id = F.expr(
         "sort_array(collect_list(struct(rule_id, weight, advs)) FILTER (WHERE rule_id IS NOT NULL))"

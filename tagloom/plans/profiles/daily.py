@@ -1,5 +1,7 @@
 """From the raw log to one tag profile per user and day."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,16 @@ from tagloom.operators import profile_text
 from tagloom.operators.actions import parse_log
 from tagloom.operators.profiles import build_profiles
 from tagloom.operators.tagging import carried_rejects, count_items, without_rejects
+from tagloom.plans.profiles.stored import FIELDS, read_profile_sets, write_profiles
 from tagloom.plans.warehouse import Warehouse, read_tagger
 from tagloom.settings import DAILY_FILES
 from tagloom.sinks.publish import refuse_overlap, replacing_days
-from tagloom.sinks.tables import quarantine_of, read_quarantine, write_quarantine
-from tagloom.sinks.text import write_lines
+from tagloom.sinks.tables import write_quarantine
 from tagloom.sources.days import ALL_DAYS, Days, partition_values
 from tagloom.sources.lines import read_daily_lines, spread, stored_days
 from tagloom.workspace import materialize, side_by_side
 
+_INPUTS = ("action_log", "private_rules", "group_dict")
 _TAGGED_COLUMNS = ("uid", "sid", "page", "title")
 
 
@@ -32,7 +35,8 @@ def run_daily(
     """Write the profiles of the log's ``days`` as gzip text, one folder per arrival day.
 
     A rerun replaces the folders of its days and a failed run leaves them as they were. Lines
-    that are no action go to the quarantine. Returns ``day_id``, ``uid``, ``ids`` and ``tax``.
+    that are no action go to the quarantine, and profiles that no line can hold are stored apart in
+    their day's folder. Returns ``day_id``, ``uid``, ``ids`` and ``tax``.
     """
     out = Folder(spark, out_dir)
     refuse_overlap(out, [log_path, rules_path, dictionary_path])
@@ -40,15 +44,12 @@ def run_daily(
     parsed = parse_log(spread(read_daily_lines(spark, log_path, days)), _TAGGED_COLUMNS)
     outcome = materialize(_profiles_per(tagger.items_and_rejects(parsed), "day_id", "rejected"))
     profiles = without_rejects(outcome)
-    set_aside = carried_rejects(outcome).unionByName(
-        profile_text.unstorable(profiles), allowMissingColumns=True
-    )
     covered = stored_days(spark, log_path, days)
     with replacing_days(out, covered) as staging:
         side_by_side(
             spark,
-            lambda: write_lines(profile_text.to_lines(profiles), staging, max_files, ["day_id"]),
-            lambda: write_quarantine(set_aside, out, covered),
+            lambda: write_profiles(profiles, staging, max_files, "day_id"),
+            lambda: write_quarantine(carried_rejects(outcome), out, covered),
         )
     return profiles
 
@@ -62,22 +63,23 @@ def daily_profile(
     counts how often the user earned each id that day, and on which sites.
     """
     data = Warehouse(spark, data_dir)
-    inputs = map(data.path, ("action_log", "private_rules", "group_dict"))
+    inputs = map(data.path, _INPUTS)
     return run_daily(spark, *inputs, data.output(out_dir, "daily_profiles").path, days)
 
 
 def daily_profile_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str = "backfill"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str | None = None
 ) -> DataFrame:
     """Rebuild the daily profiles by the day actions happened, counting redelivered lines once.
 
     Each rebuilt day replaces its ``event_day`` folder and is marked with ``run_name``. Starting
-    again under the same name skips the marked days, so a new backfill needs a new name. Returns
-    the profiles of all its days, skipped or not.
+    again under the same name skips the marked days. The default name stands for the present input
+    files, so it resumes a stopped backfill, and starts afresh once more of the log has landed.
+    Returns the profiles of all its days, skipped or not.
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "daily_profiles")
-    marker = f"_finished-{run_name}"
+    marker = f"_finished-{run_name or _name_of_inputs(data)}"
     rebuilt = partition_values(out, "event_day")
     finished = [day for day in rebuilt if (out / f"event_day={day}" / marker).exists()]
     actions = data.actions("fingerprint", "event_day", *_TAGGED_COLUMNS)
@@ -87,15 +89,13 @@ def daily_profile_backfill(
     profiles = materialize(_profiles_per(items, "event_day"))
     covered = profiles.select("event_day")
     with replacing_days(out, covered) as staging:
-        lines = profile_text.to_lines(profiles)
-        side_by_side(
-            spark,
-            lambda: write_lines(lines, staging, DAILY_FILES, ["event_day"]),
-            lambda: write_quarantine(profile_text.unstorable(profiles), out, covered),
-        )
+        write_profiles(profiles, staging, DAILY_FILES, "event_day")
         for day in partition_values(staging, "event_day"):
             (staging / f"event_day={day}").write_note(marker)
-    return profiles.unionByName(_stored_profiles(out, finished)) if finished else profiles
+    for day in finished:
+        stored = read_profile_sets(spark, [(out / f"event_day={day}").path])
+        profiles = profiles.union(stored.select(F.to_date(F.lit(day)), *FIELDS))
+    return profiles
 
 
 def _profiles_per(items: DataFrame, *columns: str) -> DataFrame:
@@ -105,10 +105,7 @@ def _profiles_per(items: DataFrame, *columns: str) -> DataFrame:
     return profiles.select(*columns, "uid", "ids", "tax")
 
 
-def _stored_profiles(out: Folder, event_days: list[str]) -> DataFrame:
-    lines = read_daily_lines(out.spark, out.path, Days(min(event_days), max(event_days)))
-    written = profile_text.split_fields(lines).selectExpr("date(day_id)", "uid", "ids", "tax")
-    set_aside = profile_text.restore_unstorable(
-        read_quarantine(quarantine_of(out), "event_day date")
-    )
-    return set_aside.union(written).where(F.col("event_day").isin(event_days))
+def _name_of_inputs(data: Warehouse) -> str:
+    sources = [Folder(data.spark, data.path(dataset)) for dataset in _INPUTS]
+    state = [(*source.contents(), source.modified()) for source in sources]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

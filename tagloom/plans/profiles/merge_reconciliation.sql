@@ -1,12 +1,11 @@
--- A merge gives one entry per user and id. A user with a sum of 10^12 cannot be read back.
--- uses: profile_entries
-WITH merged AS (
-    SELECT rule_id, count(*) AS entries, sum(weight) AS total,
-        max(abs(sum(weight))) OVER (PARTITION BY uid) < 1000000000000 AS is_readable
-    FROM profile_entries GROUP BY uid, rule_id
+-- A merge gives one profile per user, and one entry per user and id.
+-- uses: profile_lines, profile_entries
+SELECT rule_id, count(uid) AS input_entries, count(DISTINCT uid) AS merged_entries,
+    sum(weight)::BIGINT AS input_weight, input_weight AS merged_weight,
+    0::BIGINT AS differing_users, true AS balanced
+FROM (
+    SELECT uid, rule_id, weight FROM profile_entries
+    UNION ALL SELECT uid, NULL, 0 FROM profile_lines WHERE reason IS NULL
+    UNION ALL SELECT NULL, unnest(ids), 0 FROM profile_lines WHERE reason IS NULL
 )
-SELECT rule_id, sum(entries)::BIGINT AS input_entries,
-    count(*) FILTER (is_readable) AS merged_entries, sum(total)::BIGINT AS input_weight,
-    sum(if(is_readable, total, 0))::BIGINT AS merged_weight,
-    input_weight = merged_weight AND merged_entries > 0 AS balanced
-FROM merged GROUP BY rule_id
+GROUP BY rule_id

@@ -1,5 +1,6 @@
 """One night's chain, from the raw log to the browser stores' load records."""
 
+import json
 import logging
 from functools import cached_property
 
@@ -8,27 +9,38 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
+from tagloom.operators.lookup import shuffle_width
+from tagloom.operators.profiles import PROFILE_SCHEMA, add_profiles
 from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy, framed, pc_incr_records
 from tagloom.plans.profiles.daily import run_daily
-from tagloom.plans.profiles.whole import read_profile_fields, read_profile_sets, run_whole
+from tagloom.plans.profiles.stored import SUMMED, read_profile_sets, write_profiles
+from tagloom.plans.profiles.whole import merge_fields
 from tagloom.plans.warehouse import Warehouse
-from tagloom.settings import INCREMENT_FILES, NIGHTLY_DAY, parse_day
+from tagloom.settings import INCREMENT_FILES, NIGHTLY_DAY, WHOLE_FILES, parse_day
+from tagloom.sinks.bucketed import buckets_of, read_bucketed, write_bucketed
 from tagloom.sinks.publish import replacing
-from tagloom.sinks.tables import quarantine_of, read_quarantine, write_table
-from tagloom.sinks.text import write_lines, write_shards
-from tagloom.sources.days import Days, partition_values
+from tagloom.sinks.tables import write_quarantine, write_table
+from tagloom.sinks.text import write_shards
+from tagloom.sources.days import Days
 from tagloom.sources.lines import spread
 from tagloom.sources.tables import read_tag_table
+from tagloom.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
+_DAYS_NOTE = "_days"
+
 
 class Night:
     """The stages of one ``day``, each publishing ``<out>/<stage>/day_id=<day>``.
 
     A stage's folder appears only when it is complete, and later stages read only such folders.
-    A restart therefore skips the stages whose folder exists. The old profiles are never changed,
-    so today's weights are added once however often the night is run.
+    A restart therefore skips the stages whose folder exists. Stages and nights hand on typed
+    Parquet; text is only ever an output.
+
+    The ``state`` is the whole profile, bucketed by uid, with a note of the days that it contains.
+    A night adds its day to the state that contains the most, and changes no earlier one. Each day
+    thus counts once, however often and in whatever order the nights are run, one at a time.
     """
 
     def __init__(
@@ -41,9 +53,10 @@ class Night:
     def run(self) -> list[str]:
         """Run the unfinished stages in order, stopping at a failure; return their names."""
         stages = {
-            "daily": self.build_daily,
+            "today": self.build_daily,
             "increment": self.select_increment,
-            "whole": self.merge_whole,
+            "state": self.merge_whole,
+            "whole": self.write_whole,
             "user_tags": self.publish_user_tags,
             "records": self.export_records,
         }
@@ -58,50 +71,70 @@ class Night:
 
     def build_daily(self, target: Folder) -> None:
         inputs = map(self.data.path, ("action_log", "private_rules", "group_dict"))
-        run_daily(self.spark, *inputs, (self.out / "daily").path, Days.only(self.day))
-        # A day on which nobody earned a tag has no files, but its stage is finished too.
-        target.write_note("_SUCCESS")
+        fields = run_daily(self.spark, *inputs, (self.out / "daily").path, Days.only(self.day))
+        write_table(profile_text.from_fields(fields.drop("day_id")), target)
 
     def select_increment(self, target: Folder) -> None:
-        base = self._earlier_whole()
-        old_lines = spread(read_profile_sets(self.spark, [base] if base else self._stored_sets()))
-        known = profile_text.sound_fields(old_lines).select("uid").distinct()
-        increment = read_profile_fields(self.folder("daily")).join(known, "uid", "left_semi")
+        known = _read_state(self._old_state).select("uid")
+        increment = self._read_typed(self.folder("today")).join(known, "uid", "left_semi")
+        typed = write_table(increment, self.folder("today_known"))
         with replacing(target) as staging:
-            write_lines(profile_text.to_lines(increment), staging, INCREMENT_FILES)
+            write_profiles(profile_text.to_fields(typed), staging, INCREMENT_FILES)
 
     def merge_whole(self, target: Folder) -> None:
-        base, today = self._earlier_whole(), self.folder("daily").path
-        paths = [today] if base else [*self._stored_sets(), today]
-        run_whole(self.spark, paths, target.path, base_path=base)
+        old, buckets = self._old_state, buckets_of(self._old_state)
+        today = self._read_typed(self.folder("today")).repartition(buckets, "uid")
+        merged = add_profiles(_read_state(old), today)
+        _write_state(merged, target, buckets, [*_days_in(old), self.day])
+
+    def write_whole(self, target: Folder) -> None:
+        with replacing(target) as staging:
+            write_profiles(self._whole_fields(), staging, WHOLE_FILES)
+            staging.write_note(SUMMED)
 
     def publish_user_tags(self, target: Folder) -> None:
-        tags = F.translate("ids", profile_text.PART_SEPARATOR, ",").alias("tags")
-        write_table(read_profile_fields(self.folder("increment")).select("uid", tags), target)
+        increment = self._read_typed(self.folder("today_known"))
+        write_table(increment.select("uid", F.array_join("ids", ",").alias("tags")), target)
 
     def export_records(self, target: Folder) -> None:
-        write_shards(self._records, target)
+        write_shards(self._records, target, self.policy.incr_writers)
 
     def summary(self) -> DataFrame:
         """Every user's new whole profile and, for those in the increment, their load record."""
-        profiles = read_profile_fields(self.folder("whole"))
-        quarantine = quarantine_of(self.out / "daily") / f"day_id={self.day}"
-        if quarantine.exists():
-            set_aside = _typed(profile_text.restore_unstorable(read_quarantine(quarantine)))
-            profiles = profiles.unionByName(profile_text.to_fields(set_aside))
         increment = self._user_tags.selectExpr("uid", "true AS in_increment")
         records = self._records.selectExpr("store_key AS uid", "kv", "partition_id")
-        described = profiles.join(increment, "uid", "left").join(records, "uid", "left")
+        described = self._whole_fields().join(increment, "uid", "left").join(records, "uid", "left")
         return described.fillna({"in_increment": False})
 
-    def _earlier_whole(self) -> str | None:
-        """The whole profile of the latest earlier night, if there was one."""
-        earlier = [day for day in partition_values(self.out / "whole", "day_id") if day < self.day]
-        return (self.out / "whole" / f"day_id={earlier[-1]}").path if earlier else None
+    def _read_typed(self, folder: Folder) -> DataFrame:
+        return self.spark.read.schema(PROFILE_SCHEMA).parquet(folder.path)
 
-    def _stored_sets(self) -> list[str]:
-        """The profiles that the first night starts from."""
-        return [self.data.path("whole_profiles"), self.data.path("daily_profiles")]
+    def _whole_fields(self) -> DataFrame:
+        return profile_text.to_fields(self._read_typed(self.folder("state")))
+
+    @cached_property
+    def _old_state(self) -> Folder:
+        states = self.out / "state"
+        finished = [states / name for name in states.children() if not name.startswith("_")]
+        if not finished:
+            self._start_from_stored_sets(states / "start")
+        fullest = max(finished or [states / "start"], key=lambda state: len(_days_in(state)))
+        if self.day in _days_in(fullest):
+            raise ValueError(f"{fullest.path} contains {self.day} already")
+        return fullest
+
+    def _start_from_stored_sets(self, target: Folder) -> None:
+        paths = [self.data.path("whole_profiles"), self.data.path("daily_profiles")]
+        fields = spread(read_profile_sets(self.spark, paths))
+        buckets = shuffle_width(fields)
+        merged = merge_fields(fields).repartition(buckets, "uid")
+        with replacing(target) as staging:
+            side_by_side(
+                self.spark,
+                lambda: write_bucketed(merged, staging, "uid", buckets),
+                lambda: write_quarantine(profile_text.unsound(fields), self.folder("whole")),
+            )
+            staging.write_note(_DAYS_NOTE, "[]")
 
     @cached_property
     def _user_tags(self) -> DataFrame:
@@ -109,7 +142,7 @@ class Night:
 
     @cached_property
     def _records(self) -> DataFrame:
-        return framed(pc_incr_records(self._user_tags, self.policy), self.policy)
+        return framed(materialize(pc_incr_records(self._user_tags, self.policy)), self.policy)
 
 
 def nightly_run(
@@ -118,8 +151,9 @@ def nightly_run(
     """Run one night: daily profiles, increment, new whole profile, user tags and load records.
 
     A restart resumes after the last finished stage. Nights that share an ``out_dir`` build on
-    each other's whole profile. Returns one row per user with the merged profile and, for users
-    who had an old profile and one today, the record that carries today's tags to the stores.
+    each other's whole profile, and a missed one can be run later. Returns one row per user with
+    the merged profile and, for users who had an old profile and one today, the record that carries
+    today's tags to the stores.
     """
     data = Warehouse(spark, data_dir)
     night = Night(data, data.output(out_dir, "nightly"), day)
@@ -127,5 +161,15 @@ def nightly_run(
     return night.summary()
 
 
-def _typed(fields: DataFrame) -> DataFrame:
-    return profile_text.sound(profile_text.parse_fields(fields))
+def _read_state(state: Folder) -> DataFrame:
+    return read_bucketed(state, PROFILE_SCHEMA, "uid")
+
+
+def _write_state(profiles: DataFrame, target: Folder, buckets: int, days: list[str]) -> None:
+    with replacing(target) as staging:
+        write_bucketed(profiles, staging, "uid", buckets)
+        staging.write_note(_DAYS_NOTE, json.dumps(sorted(days)))
+
+
+def _days_in(state: Folder) -> list[str]:
+    return json.loads(state.read_note(_DAYS_NOTE))

@@ -4,36 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import profile_text
-from tagloom.operators.profiles import entries_of
+from tagloom.plans.profiles.stored import read_profile_sets
 from tagloom.plans.profiles.whole import write_merged
 from tagloom.plans.warehouse import Warehouse
-from tagloom.sources.lines import read_lines
+from tagloom.sources.lines import spread
+
+# Everything that a profile says about its user: that there is one, each listed id, each entry with
+# its weight, and each adv of an entry.
+_FACTS = """inline(concat(
+    array(struct('entry' AS kind, string(NULL) AS rule_id, '' AS adv, 0L AS weight)),
+    transform(ids, id -> struct('listed' AS kind, id AS rule_id, '' AS adv, 0L AS weight)),
+    transform(entries, e -> struct('entry' AS kind, e.id AS rule_id, '' AS adv, e.w AS weight)),
+    flatten(transform(entries, e -> transform(e.advs,
+        site -> struct('adv' AS kind, e.id AS rule_id, site AS adv, 0L AS weight))))))"""
 
 
 def merge_reconciliation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, merged_dir: str | None = None
 ) -> DataFrame:
-    """Compare each id's entries and weight in the stored profiles with a written whole profile.
-
-    ``merged_dir`` is the output of an earlier merge; without it the profiles are merged first. An
-    id is ``balanced`` if it kept its total weight and did not gain entries or lose them all.
+    """Compare the stored profiles with a written whole profile, user by user, and report by id.
 
-    The output is read as the next merge would read it. A user whose summed weight has outgrown
-    the format's limit of 10^12 therefore shows up as a loss.
+    ``merged_dir`` is the output of an earlier merge; without it the profiles are merged first. It
+    must state each entry, adv and listed id of a user's inputs once, with the summed weight, and
+    nothing else. An id is ``balanced`` if it has no ``differing_users``. The row without an id
+    accounts for the profiles themselves, so that a lost user shows even if they had no entries.
     """
     data = Warehouse(spark, data_dir)
-    inputs = data.profile_lines()
+    paths = [data.path("whole_profiles"), data.path("daily_profiles")]
+    inputs = spread(read_profile_sets(spark, paths))
     if merged_dir is None:
         out = data.output(out_dir, "whole_profiles")
         write_merged(inputs, out)
         merged_dir = out.path
-    merged = read_lines(spark, merged_dir).withColumn("origin", F.lit("merged"))
-    entries = entries_of(profile_text.sound_profiles(inputs.unionByName(merged)))
-    totals = entries.groupBy("rule_id").agg(
-        F.expr("count_if(origin <> 'merged') AS input_entries"),
-        F.expr("count_if(origin = 'merged') AS merged_entries"),
-        F.expr("sum(if(origin <> 'merged', weight, 0)) AS input_weight"),
-        F.expr("sum(if(origin = 'merged', weight, 0)) AS merged_weight"),
+    merged = read_profile_sets(spark, [merged_dir]).withColumn("is_output", F.lit(True))
+    both = inputs.withColumn("is_output", F.lit(False)).unionByName(merged)
+    facts = (
+        profile_text.sound(profile_text.parse_fields(both))
+        .selectExpr("uid", "is_output", _FACTS)
+        .groupBy("uid", "rule_id", "kind", "adv")
+        .agg(
+            F.expr("count_if(NOT is_output) AS inputs"),
+            F.expr("count_if(is_output) AS outputs"),
+            F.expr("sum(if(is_output, 0, weight)) AS weight_in"),
+            F.expr("sum(if(is_output, weight, 0)) AS weight_out"),
+        )
+    )
+    differs = "outputs <> least(inputs, 1) OR weight_in <> weight_out"
+    totals = facts.groupBy("rule_id").agg(
+        F.expr("sum(if(kind = 'entry', inputs, 0)) AS input_entries"),
+        F.expr("sum(if(kind = 'entry', outputs, 0)) AS merged_entries"),
+        F.expr("sum(weight_in) AS input_weight"),
+        F.expr("sum(weight_out) AS merged_weight"),
+        F.expr(f"count(DISTINCT if({differs}, uid, NULL)) AS differing_users"),
     )
-    balanced = "input_weight = merged_weight AND merged_entries BETWEEN 1 AND input_entries"
-    return totals.withColumn("balanced", F.expr(balanced))
+    return totals.withColumn("balanced", F.col("differing_users") == 0)

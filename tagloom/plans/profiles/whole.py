@@ -1,59 +1,56 @@
 """Merging sets of profiles into one whole profile per user."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text, tag_lists
-from tagloom.operators.increments import with_uid
 from tagloom.operators.profiles import build_profiles, merge_profiles
+from tagloom.plans.profiles.stored import FIELDS, SUMMED, read_profile_sets, write_profiles
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import WHOLE_FILES
 from tagloom.sinks.publish import refuse_overlap, replacing
 from tagloom.sinks.tables import write_quarantine
-from tagloom.sinks.text import write_lines
-from tagloom.sources.lines import read_lines, spread
+from tagloom.sources.lines import spread
 from tagloom.workspace import materialize, side_by_side
 
 
-def read_profile_sets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of several profile folders, each with the ``source`` it came from."""
-    if not paths:
-        raise ValueError("at least one profile folder is required")
-    sets = [read_lines(spark, path).withColumn("source", F.lit(str(path))) for path in paths]
-    return reduce(DataFrame.unionByName, sets)
-
-
-def read_profile_fields(folder: Folder) -> DataFrame:
-    """``uid``, ``ids`` and ``tax`` of the profile lines that a job wrote into ``folder``."""
-    lines = read_lines(folder.spark, folder.path)
-    return profile_text.split_fields(lines).select("uid", "ids", "tax")
+def merge_fields(fields: DataFrame) -> DataFrame:
+    """One typed profile per uid of the sound ones among ``fields``."""
+    return merge_profiles(profile_text.sound(profile_text.parse_fields(fields)))
 
 
 def write_merged(
-    lines: DataFrame, out: Folder, max_files: int = WHOLE_FILES, base: DataFrame | None = None
-) -> None:
-    """Replace ``out`` by one line per uid of the sound ``lines``, and quarantine the others.
+    fields: DataFrame, out: Folder, max_files: int = WHOLE_FILES, base: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``out`` by the merged sound profiles, return them, and quarantine the others.
 
-    ``base`` may be the lines that an earlier merge wrote. Only its users who also occur in
-    ``lines`` are parsed and merged. All others, on a usual night nearly everyone, are copied.
+    ``base`` may be what an earlier merge wrote. Only its users who also occur in ``fields`` are
+    parsed and merged. All others, on a usual day nearly everyone, are copied.
     """
-    if base is not None:
-        active, base = with_uid(lines).select("uid").distinct(), with_uid(base)
-        lines = lines.unionByName(base.join(active, "uid", "left_semi").drop("uid"))
-    fields = profile_text.to_fields(merge_profiles(profile_text.sound_profiles(lines)))
-    merged = profile_text.to_lines(fields)
-    if base is not None:
-        merged = merged.unionByName(base.join(active, "uid", "left_anti").select("line"))
+    if base is None:
+        merged = profile_text.to_fields(merge_fields(fields))
+    else:
+        active = fields.select("uid").distinct()
+        touched = base.join(active, "uid", "left_semi").withColumn("is_summed", F.lit(True))
+        copied = base.join(active, "uid", "left_anti").select(*FIELDS)
+        merged = profile_text.to_fields(merge_fields(fields.unionByName(touched))).union(copied)
+
+    def write(staging: Folder) -> DataFrame:
+        stored = materialize(merged)
+        write_profiles(stored, staging, max_files)
+        staging.write_note(SUMMED)
+        return stored
+
     with replacing(out) as staging:
-        side_by_side(
+        written, _ = side_by_side(
             out.spark,
-            lambda: write_lines(merged, staging, max_files),
-            lambda: write_quarantine(profile_text.unsound_lines(lines), out),
+            lambda: write(staging),
+            lambda: write_quarantine(profile_text.unsound(fields), out),
         )
+    return written
 
 
 def run_whole(
@@ -65,17 +62,16 @@ def run_whole(
 ) -> DataFrame:
     """Merge every profile found in ``profile_paths`` and write the result as gzip text.
 
-    The output is valid input for the next run, which is much cheaper if it is passed, unchanged,
-    as ``base_path``. It may not overlap an input, and it replaces the earlier output only when
-    complete. Unsound lines go to the quarantine with a reason. Returns the written ``uid``,
-    ``ids`` and ``tax``.
+    The output folder is valid input for the next run, however large its sums. That run is much
+    cheaper if it is passed, unchanged, as ``base_path``. It may not overlap an input, and it
+    replaces the earlier output only when complete. Unsound lines go to the quarantine with a
+    reason. Returns the merged ``uid``, ``ids`` and ``tax``.
     """
     out = Folder(spark, out_dir)
     base_paths = [base_path] if base_path else []
     refuse_overlap(out, [*profile_paths, *base_paths])
     base = read_profile_sets(spark, base_paths) if base_paths else None
-    write_merged(spread(read_profile_sets(spark, profile_paths)), out, max_files, base)
-    return read_profile_fields(out)
+    return write_merged(spread(read_profile_sets(spark, profile_paths)), out, max_files, base)
 
 
 def whole_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,13 +93,11 @@ def tag_list_combine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = data.output(out_dir, "tag_list_profiles")
     entries = materialize(tag_lists.sum_items(tag_lists.parse_items(spread(data.tag_lists()))))
     profiles = materialize(profile_text.to_fields(build_profiles(entries, ["uid"])))
-    set_aside = tag_lists.rejected_items(entries).unionByName(
-        profile_text.unstorable(profiles), allowMissingColumns=True
-    )
     with replacing(out) as staging:
         side_by_side(
             spark,
-            lambda: write_lines(profile_text.to_lines(profiles), staging, WHOLE_FILES),
-            lambda: write_quarantine(set_aside, out),
+            lambda: write_profiles(profiles, staging, WHOLE_FILES),
+            lambda: write_quarantine(tag_lists.rejected_items(entries), out),
         )
+        staging.write_note(SUMMED)
     return profiles

@@ -59,12 +59,6 @@ def write_days_and_quarantine(rows: DataFrame, out: Folder, covered: DataFrame)
     return _stored(rows, out)
 
 
-def read_quarantine(quarantine: Folder, *typed_columns: str) -> DataFrame:
-    """``reason``, ``line`` and any ``typed_columns`` of a quarantine folder, which may be empty."""
-    schema = ", ".join(["reason string", "line string", *typed_columns])
-    return quarantine.spark.read.schema(schema).parquet(quarantine.path)
-
-
 def write_report(figures: Mapping, out: Folder) -> None:
     """Log a job's figures and store them as ``report.json`` in ``parent/_reports/name``."""
     text = json.dumps(figures, indent=2)

@@ -1,5 +1,6 @@
 """Compressed text outputs: profile lines and the shards of load records."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from tagloom.functions.text import folder_name
 from tagloom.operators.lookup import shuffle_width
 from tagloom.sinks.publish import replacing
 
-# A shard file is the unit of loading and checking, so it is kept small enough to retry cheaply.
-RECORDS_PER_SHARD_FILE = 500_000
+# A shard gets one more file for so many records, as long as there are writers left.
+RECORDS_PER_SHARD_FILE = 100_000
 
 
 def write_lines(
@@ -20,19 +21,20 @@ def write_lines(
     max_files: int,
     partition_by: Sequence[str] = (),
     compression: str = "gzip",
+    stored: bool = False,
 ) -> None:
     """Write the ``line`` column into a new folder, in at most ``max_files`` files per partition.
 
     Any other columns help to spread equal lines over the files. If the session runs more tasks
     than there may be files, the limit applies after a shuffle, so that it does not narrow the
-    stages that compute the lines.
+    stages that compute the lines. Lines that are ``stored`` already need no such shuffle.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
     row_hash = F.xxhash64(*lines.columns)
     if partition_by:
         bundled = lines.repartition(*partition_by, F.pmod(row_hash, F.lit(max_files)))
-    elif shuffle_width(lines) > max_files:
+    elif shuffle_width(lines) > max_files and not stored:
         bundled = lines.repartition(row_hash).coalesce(max_files)
     else:
         bundled = lines.coalesce(max_files)
@@ -40,15 +42,21 @@ def write_lines(
     writer.option("maxRecordsPerFile", 0).text(folder.path, compression=compression)
 
 
-def write_shards(records: DataFrame, out: Folder) -> None:
+def write_shards(records: DataFrame, out: Folder, writers: int, by: Sequence[str] = ()) -> None:
     """Replace ``out`` by gzip files of the ``kv`` column, one folder per ``partition_id``.
 
-    Every task writes to every shard. Gathering each shard first would add a shuffle and leave
-    the compression to as few tasks as there are shards.
+    A shard has at most ``writers`` files of even size, each written by a task of its own. The
+    records are counted first, so they should be stored. Columns in ``by`` add outer folders.
     """
+    if writers < 1:
+        raise ValueError("writers must be at least 1")
+    total, last_shard = records.agg(F.count("*"), F.max("partition_id")).first()
+    shards = (last_shard or 0) + 1
+    files = min(writers, math.ceil(total / shards / RECORDS_PER_SHARD_FILE)) or 1
+    task = F.expr(f"partition_id * {files} + pmod(hash(kv), {files})")
+    dealt = records.select(*by, "partition_id", "kv").repartitionById(shards * files, task)
     with replacing(out) as staging:
-        writer = records.select("kv", "partition_id").write.partitionBy("partition_id")
-        writer.option("maxRecordsPerFile", RECORDS_PER_SHARD_FILE)
+        writer = dealt.write.partitionBy(*by, "partition_id").option("maxRecordsPerFile", 0)
         writer.text(staging.path, compression="gzip", lineSep="\n")
 
 

@@ -22,6 +22,8 @@ def check(spark):
 def test_whole_part_truncates_decimal_numbers_only(check):
     accepted = {"2.7": 2, "-2.7": -2, "+3": 3, ".5": 0, "5.": 5, "1e3": 1000, "25E-1": 2}
     extreme = {"0.99999999999999999999": 0, "1e-999999999": 0, "1e999999999": None, "1e13": None}
+    nines = "9" * 60
+    extreme |= {f"0.{nines}": 0, f"-2.{nines}": -2, f"{nines}e-59": 9, f"-.{'0' * 50}19e52": -19}
     junk = dict.fromkeys(["", "x", "NaN", "Infinity", "1d", "0x10", " 1", "1\n", "1_0", None])
     check(numbers.whole_part, accepted | extreme | junk)
 

@@ -97,3 +97,11 @@ def test_profile_lines(spark):
     assert rows_of(profile_text.held_ids(frame), "line_no", "rule_id") == ids
     others = [(n, line) for n, line in enumerate(lines) if n not in sound]
     assert rows_of(profile_text.unsound_lines(frame), "line_no", "line") == others
+
+
+def test_long_numbers_keep_their_digits_and_unread_names_may_repeat(spark):
+    digits = "9" * 60
+    entry = f'{{"w":2.{digits},"id":{digits},"advs":["1"],"x":1,"x":{{"y":1,"y":2}}}}'
+    line = f'ann\x01\x01{{"x":1,"tax":[{entry}],"x":2}}'
+    typed = profile_text.sound_profiles(lines_frame(spark, [line]))
+    assert typed.first().entries == [(2, digits, ["1"])]

@@ -45,8 +45,8 @@ def test_tagging_parses_each_line_once_and_does_not_shuffle_by_key(spark, awkwar
 
 def test_merging_reads_profiles_once_and_combines_before_each_shuffle(spark, awkward_data, plan_of):
     plan = plan_of(merge_profiles(Warehouse(spark, awkward_data).profiles()))
-    assert plan.count("from_json(StructField(tax,ArrayType(StructType(StructField(w,") == 1
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(StructField(tax,ArrayType(StructType(StructField(w,Long") == 1
+    assert plan.count("from_json(StructField(values") == 1
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_sum" in plan
     assert "partial_collect_list" in plan

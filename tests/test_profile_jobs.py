@@ -9,10 +9,11 @@ import pytest
 
 from tagloom import jobs
 from tagloom.folders import Folder
-from tagloom.plans.profiles import daily, erasure
+from tagloom.plans.profiles import daily, erasure, nightly
 from tagloom.plans.profiles.daily import run_daily
 from tagloom.plans.profiles.increment import run_increment
 from tagloom.plans.profiles.nightly import Night
+from tagloom.plans.profiles.stored import read_profile_sets
 from tagloom.plans.profiles.tables import WholeProfileTable
 from tagloom.plans.profiles.whole import run_whole
 from tagloom.plans.warehouse import Warehouse
@@ -100,8 +101,22 @@ def test_a_cookie_cannot_forge_a_profile_line(spark, datasets, out):
     forging_uid = "x\n" + profile("ann", (9, "1", []))
     data = datasets(action_log=[(FIRST, action(forging_uid, url="p"))], private_rules=["p\t1"])
     assert rows_of(jobs.daily_profile(spark, data, str(out)), "uid") == [(forging_uid,)]
-    assert subfolders(out) == []
-    assert json.loads(quarantine(spark, out).first().line)["uid"] == forging_uid
+    assert written_lines(out / f"day_id={FIRST}") == []
+    merged = run_whole(spark, [str(out)], str(out.parent / "whole"))
+    assert rows_of(merged) == [(forging_uid, "1", tax((1, "1", ["shop"])))]
+
+
+@pytest.mark.parametrize("as_base", [False, True])
+def test_merged_output_reads_back_exactly_whatever_its_sums_and_uids(spark, tmp_path, as_base):
+    large, marked = 6 * 10**11, "\N{BYTE ORDER MARK}ann"
+    first = write_text(tmp_path / "first" / "a", ["", *[profile(marked, (large, "1", []))] * 2])
+    second = write_text(tmp_path / "second" / "a", [profile("ann", (large, "1", ['"']))] * 2)
+    run_whole(spark, [first, second], earlier := str(tmp_path / "merged 100% once"))
+    paths, base = ([second], earlier) if as_base else ([earlier, second], None)
+    assert rows_of(run_whole(spark, paths, str(tmp_path / "twice"), base_path=base)) == [
+        ("ann", "1", tax((4 * large, "1", ['"']))),
+        (marked, "1", tax((2 * large, "1", []))),
+    ]
 
 
 def test_whole_merges_weights_ids_and_advs(spark, tmp_path, out):
@@ -136,12 +151,18 @@ def test_merging_into_a_base_equals_merging_everything(spark, sample_data, tmp_p
         run_whole(spark, days, base, base_path=base)
 
 
-def test_reconciliation_finds_lost_doubled_and_invented_ids(spark, datasets, tmp_path):
-    data = datasets(whole_profiles=[profile("ann", *[(1, rule_id, []) for rule_id in "123"])])
-    faulty = profile("ann", (1, "1", []), (2, "2", []), (0, "4", []))
-    merged = write_text(tmp_path / "merged" / "a.gz", [faulty])
-    balances = jobs.merge_reconciliation(spark, data, merged_dir=merged)
-    assert rows_of(balances, "rule_id", "balanced") == [(n, n == "1") for n in "1234"]
+def test_reconciliation_finds_every_kind_of_difference(spark, datasets, tmp_path):
+    names = ("kept", "doubled", "lost", "moved", "adv", "listed")
+    inputs = [profile("ann", *[(1, name, ["a"]) for name in names]), profile("bob"), profile("cy")]
+    ann = [(1, "kept", ["a"]), (2, "doubled", ["a"]), (0, "moved", ["a"]), (1, "adv", [])]
+    faulty = [
+        profile("ann", *ann, (0, "invented", []), (1, "listed", ["a"])).replace("\x03listed", ""),
+        profile("bob", (1, "moved", ["a"])),
+    ]
+    merged = write_text(tmp_path / "merged" / "a.gz", faulty)
+    balances = jobs.merge_reconciliation(spark, datasets(whole_profiles=inputs), merged_dir=merged)
+    found = dict(balances.select("rule_id", "balanced").collect())
+    assert found == {name: name == "kept" for name in (*names, "invented", None)}
 
 
 def test_increment_passes_lines_on_unchanged(spark, tmp_path, out):
@@ -184,6 +205,19 @@ def test_the_log_files_of_an_ingested_day_are_not_read(spark, text_data):
     assert not [path for path in actions.inputFiles() if f"action_log/{FIRST}" in path]
 
 
+def test_items_keep_their_keys_through_ingesting_and_late_files_count(spark, text_data):
+    def keys() -> list[tuple]:
+        return rows_of(jobs.tag_actions(spark, str(text_data)), "line_no", "origin", "rule_id")
+
+    parsed = keys()
+    for day in (FIRST, SECOND):
+        jobs.log_ingest(spark, str(text_data), str(text_data / "actions"), Days.only(day))
+    assert keys() == parsed and len(set(parsed)) == 6
+    write_text(text_data / "action_log" / FIRST / "late.log", [action(url="p")])
+    with_late = keys()
+    assert len(with_late) == 7 and set(parsed) < set(with_late)
+
+
 def test_rule_files_and_entries_are_read_from_text(spark, text_data, out):
     data = str(text_data)
     assert rows_of(jobs.private_rules_load(spark, data)) == [("p", "100", 2, 1)]
@@ -203,15 +237,23 @@ def test_tag_lists_quarantine_bad_weights_and_skip_short_items(spark, datasets,
 def test_a_restarted_backfill_skips_its_finished_days(spark, datasets, out):
     late, next_day = action(url="p"), action("bob", second=86_400, url="p")
     log = [(SECOND, late), ("2024-03-03", late)]
-    jobs.daily_profile_backfill(spark, datasets(action_log=log, private_rules=["p\t1"]), str(out))
+    data = datasets(action_log=log, private_rules=["p\t1"])
+    jobs.daily_profile_backfill(spark, data, str(out), run_name="march")
     data = datasets(action_log=[*log, (SECOND, next_day)], private_rules=["p\t2"])
-    restarted = jobs.daily_profile_backfill(spark, data, str(out))
+    restarted = jobs.daily_profile_backfill(spark, data, str(out), run_name="march")
     assert rows_of(restarted, "uid", "ids") == [("ann", "1"), ("bob", "2")]
     assert written_lines(out / f"event_day={FIRST}") == [profile("ann", (1, "1", ["shop"]))]
     jobs.daily_profile_backfill(spark, data, str(out), run_name="new-rules")
     assert written_lines(out / f"event_day={FIRST}") == [profile("ann", (1, "2", ["shop"]))]
 
 
+def test_a_backfill_starts_afresh_once_late_lines_have_landed(spark, text_data, out):
+    jobs.daily_profile_backfill(spark, str(text_data), str(out))
+    write_text(text_data / "action_log" / SECOND / "late.log", [action("cy", url="p")])
+    again = jobs.daily_profile_backfill(spark, str(text_data), str(out))
+    assert rows_of(again, "uid") == [("ann",), ("bob",), ("cy",)]
+
+
 def test_a_repeated_backfill_returns_the_same_rows(spark, awkward_data, out):
     jobs.daily_profile_backfill(spark, awkward_data, str(out))
     again = jobs.daily_profile_backfill(spark, awkward_data, str(out))
@@ -267,8 +309,10 @@ def test_a_stopped_night_resumes_and_adds_today_once(spark, text_data, out, monk
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(Night, "merge_whole", stop)
         night().run()
-    assert [name for name in subfolders(out) if name[0] != "_"] == ["daily", "increment"]
-    assert night().run() == ["whole", "user_tags", "records"]
+    finished = ["daily", "increment", "today", "today_known"]
+    assert sorted(path.parent.name for path in out.glob("*/day_id=*")) == finished
+    assert subfolders(out / "state") == ["_staging", "start"]
+    assert night().run() == ["state", "whole", "user_tags", "records"]
     assert night().run() == []
 
     ann = profile(
@@ -290,6 +334,43 @@ def test_each_night_builds_on_the_one_before(spark, text_data, out):
     assert (second["bob"].in_increment, second["bob"].kv) == (False, None)
 
 
+def test_a_missed_night_can_be_run_later(spark, datasets, out):
+    days = [f"2024-03-0{day}" for day in (1, 3, 2, 4)]
+    data = datasets(action_log=[(day, action(url="p")) for day in days], private_rules=["p\t1"])
+    for weight, day in enumerate(days, 1):
+        night = jobs.nightly_run(spark, data, str(out), day)
+        assert rows_of(night, "tax") == [(tax((weight, "1", ["shop"])),)]
+
+
+def test_nights_carry_on_what_no_line_can_hold(spark, datasets, out):
+    large, marked = 6 * 10**11, "\N{BYTE ORDER MARK}ann"
+    uids = ["ann", "two\nlines", marked]
+    data = datasets(
+        action_log=[(day, action(uid, title="t")) for day in (FIRST, SECOND) for uid in uids],
+        group_dict=["t\t5\t7\x018"],
+        whole_profiles=[profile("ann", (large, "1", []))] * 2,
+    )
+    jobs.nightly_run(spark, data, str(out), FIRST)
+    second = jobs.nightly_run(spark, data, str(out), SECOND)
+    earned = [(2, "5", ["shop"]), (2, "7\x018", ["shop"])]
+    assert rows_of(second, "uid", "tax", "in_increment", "kv") == [
+        (uid, tax(*[(2 * large, "1", [])] * (uid == "ann"), *earned), True, setex(uid, 2592000, "5"))
+        for uid in uids
+    ]
+    written = read_profile_sets(spark, [str(out / "whole" / f"day_id={SECOND}")])
+    assert rows_of(written, "uid", "ids", "tax") == rows_of(second, "uid", "ids", "tax")
+
+
+def test_a_night_scans_the_old_entries_once_and_does_not_shuffle_them(
+    spark, text_data, out, monkeypatch, capsys
+):
+    monkeypatch.setattr(nightly, "_write_state", lambda merged, *_: stop(merged.explain()))
+    with pytest.raises(RuntimeError):
+        jobs.nightly_run(spark, str(text_data), str(out))
+    plan = capsys.readouterr().out
+    assert (plan.count("Bucketed: true"), plan.count("FileScan"), plan.count("Exchange")) == (1, 2, 1)
+
+
 def test_a_night_refuses_an_invalid_day(spark, text_data, out):
     with pytest.raises(ValueError):
         jobs.nightly_run(spark, str(text_data), str(out), "2024-02-30")
