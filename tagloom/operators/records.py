@@ -33,6 +33,12 @@ class ServingPolicy:
     # A device is served if its credit lies below the first value or above the second.
     credit_below: int = 50
     credit_above: int = 97
+    # The most files, and so the most writing tasks, that one shard of an export may have.
+    incr_writers: int = 10
+    whole_writers: int = 100
+
+    def writers(self, mode: str) -> int:
+        return self.whole_writers if mode == "whole" else self.incr_writers
 
     def is_fresh(self, day: str) -> Column:
         return F.col("updtime") > F.lit(parse_day(day) - timedelta(days=self.fresh_days))
@@ -56,6 +62,10 @@ def has_app_tags() -> Column:
     return F.size("tags") > 0
 
 
+def has_pc_tags() -> Column:
+    return F.exists(F.split("tags", ","), lambda piece: F.isnotnull(tag_id(piece)))
+
+
 def app_rows(app_tags: DataFrame, policy: ServingPolicy) -> DataFrame:
     """The usable app rows, each with its record. The value is the tags as listed, comma-joined."""
     return app_tags.where(is_device() & has_app_tags()).withColumns(

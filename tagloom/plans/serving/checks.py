@@ -7,15 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
-from tagloom.functions.numbers import from_base62, tag_id
+from tagloom.functions.numbers import from_base62
 from tagloom.functions.wire import shard_of
 from tagloom.operators import records
 from tagloom.operators.records import DEFAULT_POLICY, RECORD_COLUMNS, ServingPolicy
-from tagloom.plans.serving.exports import CHANNELS, MODES, export_records
+from tagloom.plans.serving.exports import CHANNELS, MODES, export_pc_whole, export_records
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import SNAPSHOT_DAY
 from tagloom.sinks.tables import write_quarantine, write_table
-from tagloom.sinks.text import write_shards
 from tagloom.sources.days import Days
 from tagloom.sources.shards import read_shards
 from tagloom.workspace import materialize
@@ -65,7 +64,7 @@ def verified_records(export: Folder, policy: ServingPolicy = DEFAULT_POLICY) ->
         .when(~F.equal_null("partition_id", shard_of("uid", policy.shards)), "shard")
         .when(F.exists("tag_ids", F.isnull), "value")
     )
-    return decoded.withColumn("fault", fault).drop("pieces", "bytes")
+    return decoded.withColumn("fault", fault).drop("pieces")
 
 
 def serving_readback(
@@ -78,13 +77,14 @@ def serving_readback(
     """Export the browser snapshot, then verify and decode it from the written files alone.
 
     Returns one row per sound record and tag id. Faulty records go to the quarantine with their
-    file and position.
+    file, and their key or, if their framing is broken, their position.
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "pc_whole")
-    write_shards(records.framed(export_records(data, "pc", "whole", day, policy), policy), out)
+    export_pc_whole(spark, data_dir, out.path, day, policy)
     found = materialize(verified_records(out, policy))
-    write_quarantine(found.where("fault IS NOT NULL").select("file", "record_no", "fault"), out)
+    faulty = found.where("fault IS NOT NULL").select("file", "record_no", "uid", "fault")
+    write_quarantine(faulty, out)
     return found.where("fault IS NULL").selectExpr(
         "uid", "ttl_seconds", "explode(tag_ids) AS tag_id", "partition_id"
     )
@@ -136,8 +136,7 @@ def _row_tests(channel: str, mode: str, day: str, policy: ServingPolicy) -> dict
     if channel == "app":
         tests = {"bad_key": records.is_device(), "no_tags": records.has_app_tags()}
     else:
-        has_tag_id = F.exists(F.split("tags", ","), lambda piece: F.isnotnull(tag_id(piece)))
-        tests = {"bad_key": records.is_browser(), "no_tags": has_tag_id}
+        tests = {"bad_key": records.is_browser(), "no_tags": records.has_pc_tags()}
     if mode == "whole":
         tests["stale"] = policy.is_fresh(day)
         if channel == "app":

@@ -5,6 +5,8 @@ There are two channels, app devices and browsers (``pc``), and two modes: one da
 replaces its output folder entirely, so no shard of an earlier export is left behind.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,6 @@ from tagloom.workspace import materialize
 CHANNELS = ("app", "pc")
 MODES = ("incr", "whole")
 
-# Without a given cap, a store is taken to hold this fraction of all devices.
-_TRIAL_CAP_DIVISOR = 12
-
 
 def export_records(
     data: Warehouse, channel: str, mode: str, day: str, policy: ServingPolicy
@@ -58,10 +57,10 @@ def snapshot_commands(data: Warehouse, day: str, policy: ServingPolicy) -> DataF
     return records.framed(app.unionByName(pc), policy)
 
 
-def published(commands: DataFrame, out: Folder) -> DataFrame:
+def published(commands: DataFrame, out: Folder, writers: int) -> DataFrame:
     """Write the shards and return the very rows that were written."""
     commands = materialize(commands)
-    write_shards(commands, out)
+    write_shards(commands, out, writers)
     return commands
 
 
@@ -120,7 +119,7 @@ def export_pc_whole_latest(
     data = Warehouse(spark, data_dir)
     latest = records.framed(latest_pc_records(data, day, policy), policy)
     columns = latest.selectExpr("store_key AS uid", "updtime", "kv", "partition_id")
-    return published(columns, data.output(out_dir, "pc_whole_latest"))
+    return published(columns, data.output(out_dir, "pc_whole_latest"), policy.whole_writers)
 
 
 def export_app_capped(
@@ -133,26 +132,24 @@ def export_app_capped(
 ) -> DataFrame:
     """Fit the app snapshot into stores of ``cap`` devices, keeping the most recently updated.
 
-    Production passes the stores' capacity. Without a cap the job tries out stores that hold a
-    twelfth of all devices each. The report beside the output says how many devices each shard
-    lost.
+    The cap defaults to the policy's ``shard_capacity``. The report beside the output says how many
+    devices each shard lost.
     """
+    capacity = policy.shard_capacity if cap is None else cap
+    return _export_capped(Warehouse(spark, data_dir), out_dir, day, lambda _: capacity, policy)
+
+
+def export_app_trial_cap(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: str = SNAPSHOT_DAY,
+    one_in: int = 12,
+    policy: ServingPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Rehearse ``export_app_capped`` with stores that each hold one in ``one_in`` of all devices."""
     data = Warehouse(spark, data_dir)
-    out = data.output(out_dir, "app_capped")
-    served = records.served_app_rows(data.tags("app_tags_whole", Days.only(day)), day, policy)
-    candidates = records.framed(records.app_rows(served, policy), policy)
-    newest = records.latest_per_key(
-        candidates.select("store_key", "partition_id", "updtime", "kv"), "updtime", "kv"
-    )
-    ranked = all_places(newest, ["partition_id"], [F.desc("updtime"), "store_key"])
-    devices = dict(ranked.groupBy("partition_id").count().collect())
-    if cap is None:
-        cap = -(-sum(devices.values()) // _TRIAL_CAP_DIVISOR)
-    lost = {shard: max(devices.get(shard, 0) - cap, 0) for shard in range(policy.shards)}
-    kept = ranked.where(F.col("place") <= cap)
-    write_shards(kept, out)
-    write_report({"cap": cap, "lost_devices": lost}, out)
-    return kept.selectExpr("store_key AS zuid", "partition_id", "place", "updtime", "kv")
+    return _export_capped(data, out_dir, day, lambda devices: -(-devices // one_in), policy)
 
 
 def serving_delta(
@@ -184,12 +181,38 @@ def serving_delta(
         F.coalesce("kv", delete_command(F.col("store_key"))).alias("kv"),
         "partition_id",
     )
-    return published(delta.dropna(subset="outcome"), data.output(out_dir, "pc_delta"))
+    out = data.output(out_dir, "pc_delta")
+    return published(delta.dropna(subset="outcome"), out, policy.incr_writers)
 
 
 def _export(
     data: Warehouse, channel: str, mode: str, out_dir: str | None, day: str, policy: ServingPolicy
 ) -> DataFrame:
-    commands = records.framed(export_records(data, channel, mode, day, policy), policy)
     out = data.output(out_dir, f"{channel}_{mode}")
-    return published(commands.select("kv", "partition_id"), out)
+    bare = export_records(data, channel, mode, day, policy).select(*records.RECORD_COLUMNS)
+    commands = records.framed(materialize(bare), policy).select("kv", "partition_id")
+    write_shards(commands, out, policy.writers(mode))
+    return commands
+
+
+def _export_capped(
+    data: Warehouse,
+    out_dir: str | None,
+    day: str,
+    cap_for: Callable[[int], int],
+    policy: ServingPolicy,
+) -> DataFrame:
+    out = data.output(out_dir, "app_capped")
+    served = records.served_app_rows(data.tags("app_tags_whole", Days.only(day)), day, policy)
+    candidates = records.framed(records.app_rows(served, policy), policy)
+    newest = records.latest_per_key(
+        candidates.select("store_key", "partition_id", "updtime", "kv"), "updtime", "kv"
+    )
+    ranked = all_places(newest, ["partition_id"], [F.desc("updtime"), "store_key"])
+    devices = dict(ranked.groupBy("partition_id").count().collect())
+    cap = cap_for(sum(devices.values()))
+    lost = {shard: max(devices.get(shard, 0) - cap, 0) for shard in range(policy.shards)}
+    kept = ranked.where(F.col("place") <= cap)
+    write_shards(kept, out, policy.whole_writers)
+    write_report({"cap": cap, "lost_devices": lost}, out)
+    return kept.selectExpr("store_key AS zuid", "partition_id", "place", "updtime", "kv")

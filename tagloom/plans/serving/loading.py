@@ -1,54 +1,143 @@
-"""Bringing the exports to every serving site."""
+"""Bringing the exports to every serving site.
 
+Each site is served by Spark jobs of its own, and waits between attempts outside of any task, so
+one that is slow or down holds up no other.
+"""
+
+import logging
+import time
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import ExitStack
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
+from tagloom.operators.lookup import Lookup
 from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy
 from tagloom.plans.serving.exports import MODES
-from tagloom.plans.serving.run import write_exports
+from tagloom.plans.serving.run import checked_modes, write_exports
+from tagloom.plans.serving.sites import inbox_sites, listed_stores, store_sites
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import SNAPSHOT_DAY
-from tagloom.sinks.stores import InboxSite, Site, send_files
-from tagloom.sources.shards import shard_files
-from tagloom.workspace import materialize, unique_name
+from tagloom.sinks.publish import replacing
+from tagloom.sinks.stores import (
+    DEFAULT_TRANSFER,
+    InboxSite,
+    Sender,
+    Site,
+    TransferPolicy,
+    copier_to,
+    send_files,
+)
+from tagloom.sources.shards import describe_files, shard_files
+from tagloom.workspace import materialize, materialize_with, side_by_side, unique_name
 
-DEFAULT_SITES = ("north", "east", "south")
+log = logging.getLogger(__name__)
 
+_SHARD = ["mode", "channel", "partition_id"]
+_ACCOUNT_SCHEMA = (
+    "site string, mode string, channel string, partition_id int,"
+    " records bigint, bytes bigint, checksum bigint, attempts int"
+)
 
-def load_exports(
-    exports: Sequence[Folder],
-    sites: Sequence[Site],
-    receipts: Folder,
-    attempts: int = 3,
-    pause_seconds: float = 30.0,
-) -> DataFrame:
-    """Send the files of some ``<mode>/<channel>`` folders to all sites; count what each took.
 
-    Snapshots are sent before increments, whose newer records must win. A site that took everything
-    gets a ``_SUCCESS`` marker in its folder below ``receipts``. A failing site does not hold up
-    the others, but makes this raise RuntimeError in the end.
-    """
-    snapshots = [export for export in exports if export.uri.endswith(f"/whole/{export.name}")]
-    increments = [export for export in exports if export not in snapshots]
-    sent = [
-        materialize(send_files(_labelled_files(wave), sites, attempts, pause_seconds))
-        for wave in (snapshots, increments)
-        if wave
-    ]
-    outcomes = reduce(DataFrame.unionByName, sent)
-    errors = dict(outcomes.dropna(subset="error").groupBy("site").agg(F.min("error")).collect())
-    for site in sites:
-        if site.name not in errors:
-            (receipts / site.name).write_note("_SUCCESS")
-    if errors:
-        raise RuntimeError(f"some sites were not loaded completely: {errors}")
-    return outcomes.groupBy("site", "mode", "channel", "partition_id").agg(
-        F.sum("records").alias("records"), F.max("attempts").alias("attempts")
-    )
+class DeliveryError(RuntimeError):
+    """Some sites did not receive everything; ``failures`` has the exception of each."""
+
+    def __init__(self, failures: dict[str, Exception]):
+        super().__init__(f"some sites were not served completely: {failures}")
+        self.failures = failures
+
+
+class Delivery:
+    """The files of a day's ``<mode>/<channel>`` export folders, checked once for all sites."""
+
+    def __init__(
+        self, exports: Sequence[Folder], day: str, transfer: TransferPolicy = DEFAULT_TRANSFER
+    ):
+        self.exports = {tuple(export.uri.split("/")[-2:]): export for export in exports}
+        self.spark, self.day, self.transfer = exports[0].spark, day, transfer
+        folders = F.split(F.substring_index("file", "/", -4), "/")
+        labels = {"mode": folders[0], "channel": folders[1]}
+        self.files = materialize(describe_files(*exports).withColumns(labels))
+        self.shards = _shard_totals(self.files)
+
+    def to_all(self, sites: Sequence[Site], receipts: Folder) -> DataFrame:
+        """Serve all sites at once and account for every shard that each received.
+
+        A site that has everything gets a ``_SUCCESS`` marker for this run: below ``_receipts`` in
+        its inbox, or below its name in ``receipts``. In the end, the others raise DeliveryError.
+        """
+        run = f"{self.day}-{unique_name()}"
+
+        def serve(site: Site) -> list[tuple] | Exception:
+            try:
+                if isinstance(site, InboxSite):
+                    receipt = Folder(self.spark, site.inbox) / "_receipts" / run
+                    shards, attempts = self._fill_inbox(site)
+                else:
+                    receipt = receipts / site.name / run
+                    shards, attempts = self._load_stores(site)
+                receipt.write_note("_SUCCESS")
+            except Exception as failure:
+                log.error("site %s failed: %r", site.name, failure)
+                return failure
+            return [(site.name, *shard, *totals, attempts) for shard, totals in shards.items()]
+
+        outcomes = side_by_side(self.spark, *[partial(serve, site) for site in sites])
+        named = zip([site.name for site in sites], outcomes, strict=True)
+        if failures := {name: error for name, error in named if isinstance(error, Exception)}:
+            raise DeliveryError(failures)
+        return self.spark.createDataFrame(list(chain(*outcomes)), _ACCOUNT_SCHEMA)
+
+    def _due(self, site: Site) -> dict[tuple, tuple]:
+        return {shard: totals for shard, totals in self.shards.items() if site.takes(*shard[1:])}
+
+    def _load_stores(self, site: Site) -> tuple[dict, int]:
+        # Snapshots go before increments, whose newer records must win.
+        due = self._due(site)
+        waves = [[shard for shard in due if shard[0] == mode] for mode in ("whole", "incr")]
+        return due, max(self._send(wave, site.load) for wave in waves)
+
+    def _fill_inbox(self, site: InboxSite) -> tuple[dict, int]:
+        """Replace ``<inbox>/<channel>/<mode>/day_id=<day>`` once the new copies read back right."""
+        inbox, due = Folder(self.spark, site.inbox), self._due(site)
+        with ExitStack() as publishing:
+            copies = {
+                (mode, channel): publishing.enter_context(
+                    replacing(inbox / channel / mode / f"day_id={self.day}")
+                )
+                for mode, channel in self.exports
+            }
+            uris = {export: copy.escaped_uri for export, copy in copies.items()}
+            attempts = self._send(list(due), copier_to(uris))
+            arrived = _arrived([copy for copy in copies.values() if copy.exists()])
+            if arrived != due:
+                raise OSError(f"the copies in {site.inbox} differ from the export")
+            for copy in copies.values():
+                copy.write_note("_SUCCESS")
+        return arrived, attempts
+
+    def _send(self, shards: list[tuple], sender: Sender) -> int:
+        """Send the files of some shards, each time only those still missing; count the attempts."""
+        if not shards:
+            return 1
+        folders = [self.exports[shard[:2]] / f"partition_id={shard[2]}" for shard in shards]
+        contents, missing = shard_files(*folders).select("file", "content"), self.files
+        for attempt in range(1, self.transfer.attempts + 1):
+            if attempt > 1:
+                time.sleep(self.transfer.pause_seconds)
+            files = Lookup(missing, ["file"]).join(contents, stored=True)
+            failed, figures = materialize_with(
+                send_files(files, sender, self.transfer).dropna(), error=F.min("error")
+            )
+            if figures["error"] is None:
+                return attempt
+            missing = self.files.join(failed, "file", "left_semi")
+        raise ConnectionError(figures["error"])
 
 
 def store_bulk_load(
@@ -59,21 +148,74 @@ def store_bulk_load(
     modes: str | Sequence[str] = MODES,
     sites: Sequence[Site] | None = None,
     policy: ServingPolicy = DEFAULT_POLICY,
+    transfer: TransferPolicy = DEFAULT_TRANSFER,
+    connect: bool = False,
 ) -> DataFrame:
     """Export a day and bring every shard to every serving site, with retries and site markers.
 
-    A ``StoreSite`` is loaded directly. Without ``sites`` no store is contacted: the shards are
-    delivered to one inbox folder per default site, below ``<out>/deliveries``.
+    The sites default to those listed in ``serving_sites``. With ``connect`` their stores are loaded
+    at the listed addresses. Without it no store is contacted, and each site's shards are put into
+    its inbox below ``<out>/sites``. Returns the records that each store received.
     """
     data = Warehouse(spark, data_dir)
     out = data.output(out_dir, "exports")
-    exports = write_exports(data, out, day, modes, policy)
-    receipts = out / "deliveries" / f"{day}-{unique_name()}"
     if sites is None:
-        sites = [InboxSite(name, (receipts / name).uri) for name in DEFAULT_SITES]
-    return load_exports([export.folder for export in exports], sites, receipts)
+        sites = store_sites(data) if connect else inbox_sites(data, out / "sites")
+    return _deliver(data, out, day, modes, sites, policy, transfer).drop("bytes", "checksum")
+
+
+def site_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: str = SNAPSHOT_DAY,
+    modes: str | Sequence[str] = MODES,
+    policy: ServingPolicy = DEFAULT_POLICY,
+    transfer: TransferPolicy = DEFAULT_TRANSFER,
+) -> DataFrame:
+    """Ship a day's exports to each listed site's folder, and describe the copy of every store.
 
+    The folders lie below ``<out>/sites``. ``records``, uncompressed ``bytes`` and the ``checksum``,
+    the records' CRC-32 values summed modulo 2^32, are read from the copies. They are zero for a
+    store whose shard is empty.
+    """
+    data = Warehouse(spark, data_dir)
+    out = data.output(out_dir, "exports")
+    arrived = _deliver(data, out, day, modes, inbox_sites(data, out / "sites"), policy, transfer)
+    stores = listed_stores(data).withColumn("mode", F.explode(F.lit(checked_modes(modes))))
+    described = stores.join(
+        arrived.withColumnRenamed("site", "serving_site"), ["serving_site", *_SHARD], "left"
+    )
+    return described.drop("address", "attempts").fillna(0)
+
+
+def _deliver(
+    data: Warehouse,
+    out: Folder,
+    day: str,
+    modes: str | Sequence[str],
+    sites: Sequence[Site],
+    policy: ServingPolicy,
+    transfer: TransferPolicy,
+) -> DataFrame:
+    exports = [export.folder for export in write_exports(data, out, day, modes, policy)]
+    return Delivery(exports, day, transfer).to_all(sites, out / "receipts")
 
-def _labelled_files(exports: Sequence[Folder]) -> DataFrame:
-    folders = F.split(F.substring_index("file", "/", -4), "/")
-    return shard_files(*exports).withColumns({"mode": folders[0], "channel": folders[1]})
+
+def _arrived(copies: list[Folder]) -> dict[tuple, tuple]:
+    if not copies:
+        return {}
+    labels = F.regexp_extract_all("file", F.lit("([^/]+)/(?=(?:[^/]+/)?_staging/day_id=)"))
+    named = {"channel": F.element_at(labels, -2), "mode": F.element_at(labels, -1)}
+    return _shard_totals(describe_files(*copies).withColumns(named))
+
+
+def _shard_totals(files: DataFrame) -> dict[tuple, tuple]:
+    """Records, bytes and checksum by mode, channel and shard; raises OSError at any fault."""
+    totals = files.groupBy(*_SHARD).agg(
+        F.sum("records"), F.sum("bytes"), F.sum("checksum") % 2**32, F.sum("faults")
+    )
+    found = totals.collect()
+    if faulty := [row[:3] for row in found if row[-1]]:
+        raise OSError(f"the shards {faulty} hold faulty records")
+    return {row[:3]: row[3:-1] for row in found}

@@ -29,6 +29,12 @@ def store_expected_state(
     written with one folder per shard.
     """
     data = Warehouse(spark, data_dir)
+    alive = expected_records(data, day, last_day, policy)
+    return write_table(alive, data.output(out_dir, "expected_state"), ["partition_id"])
+
+
+def expected_records(data: Warehouse, day: str, last_day: str, policy: ServingPolicy) -> DataFrame:
+    """The rows of ``store_expected_state``, not yet written."""
     snapshot = latest_pc_records(data, day, policy).drop("updtime").withColumn("day_id", F.lit(day))
     later_rows = data.tags("pc_tags_incr", Days.after(day, last_day))
     loads = snapshot.unionByName(records.pc_incr_records(later_rows, policy, ["day_id"]))
@@ -40,8 +46,7 @@ def store_expected_state(
         F.date_add(F.to_date("day_id"), lifetime_days).alias("expires_on"),
         shard_of("store_key", policy.shards).alias("partition_id"),
     )
-    alive = state.where(F.col("expires_on") > F.to_date(F.lit(shift_day(last_day, 1))))
-    return write_table(alive, data.output(out_dir, "expected_state"), ["partition_id"])
+    return state.where(F.col("expires_on") > F.to_date(F.lit(shift_day(last_day, 1))))
 
 
 def expiry_forecast(

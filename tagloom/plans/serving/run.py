@@ -53,10 +53,10 @@ def write_exports(
         return Export(out / mode / channel, commands)
 
     parse_day(day)
-    steps = [partial(prepared, *names) for names in product(checked_modes(modes), CHANNELS)]
-    exports = side_by_side(data.spark, *steps)
-    for export in exports:
-        write_shards(export.records, export.folder)
+    kinds = list(product(checked_modes(modes), CHANNELS))
+    exports = side_by_side(data.spark, *[partial(prepared, *kind) for kind in kinds])
+    for (mode, _), export in zip(kinds, exports, strict=True):
+        write_shards(export.records, export.folder, policy.writers(mode))
         log.info("exported %s for %s", export.folder.path, day)
     return exports
 

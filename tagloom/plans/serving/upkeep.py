@@ -27,7 +27,7 @@ def export_opt_outs(
     deletions = data.opted_out_users().withColumns(
         {"kv": delete_command(F.col("uid")), "partition_id": shard_of("uid", policy.shards)}
     )
-    return published(deletions, data.output(out_dir, "pc_opt_outs"))
+    return published(deletions, data.output(out_dir, "pc_opt_outs"), policy.incr_writers)
 
 
 def reshard_moves(
@@ -57,6 +57,7 @@ def reshard_moves(
     }
     for step, commands in steps.items():
         for channel in CHANNELS:
-            write_shards(commands.where(F.col("channel") == channel), out / step / channel)
+            own = commands.where(F.col("channel") == channel)
+            write_shards(own, out / step / channel, policy.whole_writers)
     load, cleanup = (rows.select(F.lit(step).alias("step"), "*") for step, rows in steps.items())
     return load.unionByName(cleanup)

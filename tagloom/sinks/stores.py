@@ -1,41 +1,48 @@
-"""Sending shard files from the executors to the serving sites.
+"""Sending shard files from the executors to a serving site, unchanged and at a limited rate.
 
 Every command sets a key outright, so a file may be sent again after a failure or a lost executor.
 """
 
+import gzip
+import io
 import socket
 import sys
 import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
-from typing import BinaryIO, NamedTuple, Protocol
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from tagloom.sources.shards import decode_file
 
 # Executors receive this module's classes with the task and need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COMMANDS_IN_FLIGHT = 1_000
-_OUTCOME = pa.schema(
-    [
-        ("site", pa.string()),
-        ("mode", pa.string()),
-        ("channel", pa.string()),
-        ("partition_id", pa.int32()),
-        ("records", pa.int64()),
-        ("attempts", pa.int32()),
-        ("error", pa.string()),
-    ]
-)
+_CHUNK_BYTES = 64 * 1024
+
+Address = tuple[str, int]
+
+
+@dataclass(frozen=True)
+class TransferPolicy:
+    """Per site: the rate, the tasks that share it, and how a failed transfer is tried again."""
+
+    kib_per_second: float = 10_000
+    streams: int = 2
+    attempts: int = 3
+    pause_seconds: float = 30.0
+
+    def __post_init__(self):
+        if min(self.kib_per_second, self.streams, self.attempts) <= 0 or self.pause_seconds < 0:
+            raise ValueError(f"{self} cannot transfer anything")
+
+
+DEFAULT_TRANSFER = TransferPolicy()
 
 
 class ShardFile(NamedTuple):
@@ -43,21 +50,27 @@ class ShardFile(NamedTuple):
     mode: str
     channel: str
     partition_id: int
+    records: int
     content: bytes
 
-    def commands(self) -> Iterator[list[bytes]]:
-        """The pieces of each record; raises ValueError at the first faulty one."""
-        for pieces, _, fault in decode_file(self.content):
-            if fault:
-                raise ValueError(f"{fault} in {self.file}")
-            yield pieces
 
+# Takes over one file at so many bytes per second, or raises OSError.
+Sender = Callable[[ShardFile, float], None]
+
+
+@dataclass(frozen=True)
+class InboxSite:
+    """A site that loads its stores itself, from a folder that the cluster can write to.
+
+    It receives the listed pairs of channel and shard, or all if ``shards`` is None.
+    """
 
-class Site(Protocol):
     name: str
+    inbox: str
+    shards: Collection[tuple[str, int]] | None = None
 
-    def load(self, shard_file: ShardFile) -> int:
-        """Take over one file and return its number of records; raise OSError to be retried."""
+    def takes(self, channel: str, shard: int) -> bool:
+        return self.shards is None or (channel, shard) in self.shards
 
 
 @dataclass(frozen=True)
@@ -65,81 +78,87 @@ class StoreSite:
     """A site whose stores the cluster can reach: per channel, each shard's host and port."""
 
     name: str
-    stores: Mapping[str, Sequence[tuple[str, int]]]
+    stores: Mapping[str, Mapping[int, Address]]
     timeout_seconds: float = 60.0
 
-    def connect(self, address: tuple[str, int]) -> BinaryIO:
+    def takes(self, channel: str, shard: int) -> bool:
+        return shard in self.stores.get(channel, {})
+
+    def connect(self, address: Address) -> BinaryIO:
         """Open a stream to one store. Override this to add TLS or a login."""
         with socket.create_connection(tuple(address), self.timeout_seconds) as connection:
             return connection.makefile("rwb")
 
-    def load(self, shard_file: ShardFile) -> int:
-        commands, confirmed = shard_file.commands(), 0
+    def load(self, shard_file: ShardFile, bytes_per_second: float) -> None:
+        """Pipe the file's commands into its store, and wait until it has confirmed them all."""
+        commands = gzip.GzipFile(fileobj=io.BytesIO(shard_file.content))
         with self.connect(self.stores[shard_file.channel][shard_file.partition_id]) as store:
-            while in_flight := list(islice(commands, _COMMANDS_IN_FLIGHT)):
-                store.write(b"".join(map(_encoded, in_flight)))
-                store.flush()
-                for _ in in_flight:
-                    reply = store.readline()
-                    if not reply.startswith((b"+", b":")):
-                        raise ConnectionError(f"the store answered {reply!r}")
-                confirmed += len(in_flight)
-        return confirmed
+            _copy_paced(commands, store, bytes_per_second)
+            store.flush()
+            confirmed = 0
+            while confirmed < shard_file.records:
+                replies = store.read1(_CHUNK_BYTES)
+                # Only an error has a minus sign; the other replies are OK or a count.
+                if not replies or b"-" in replies:
+                    refusal = replies.partition(b"-")[2].partition(b"\r")[0]
+                    raise ConnectionError(f"the store answered {refusal!r}")
+                confirmed += replies.count(b"\n")
 
 
-@dataclass(frozen=True)
-class InboxSite:
-    """A site that loads its stores itself, from a shared folder given as an absolute URI."""
+Site = InboxSite | StoreSite
 
-    name: str
-    inbox: str
 
-    def load(self, shard_file: ShardFile) -> int:
-        records = sum(1 for _ in shard_file.commands())
-        files, root = FileSystem.from_uri(self.inbox)
-        export = f"{root}/{shard_file.mode}/{shard_file.channel}"
-        shard = f"{export}/partition_id={shard_file.partition_id}"
-        unfinished = f"{shard}/.{uuid.uuid4().hex}"
-        files.create_dir(shard)
-        with files.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(shard_file.content)
-        files.move(unfinished, f"{shard}/{shard_file.file.rpartition('/')[2]}")
-        return records
+def copier_to(folders: Mapping[tuple[str, str], str]) -> Sender:
+    """A sender that copies each file below the URI of its mode and channel."""
+    return partial(_copy_file, folders=folders)
 
 
-def send_files(
-    files: DataFrame, sites: Sequence[Site], attempts: int, pause_seconds: float
-) -> DataFrame:
-    """Send each file to each site when evaluated; one row per file and site tells the outcome."""
-    if attempts < 1:
-        raise ValueError("attempts must be at least 1")
-    send = partial(_send_batches, sites=sites, attempts=attempts, pause_seconds=pause_seconds)
-    return files.select(*ShardFile._fields).mapInArrow(send, from_arrow_schema(_OUTCOME))
+def send_files(files: DataFrame, sender: Sender, transfer: TransferPolicy) -> DataFrame:
+    """Send the files once when evaluated; each ``file`` gets a row with its ``error``, if any.
 
+    A task that meets a failure leaves its other files for the next attempt, so a site that is down
+    costs it one timeout.
+    """
+    send = partial(_send, sender=sender, rate=1024 * transfer.kib_per_second / transfer.streams)
+    streams = files.select(*ShardFile._fields).coalesce(transfer.streams)
+    return streams.mapInArrow(send, "file string, error string")
 
-def _send_batches(
-    batches: Iterator[pa.RecordBatch], sites: Sequence[Site], attempts: int, pause_seconds: float
+
+def _send(
+    batches: Iterator[pa.RecordBatch], sender: Sender, rate: float
 ) -> Iterator[pa.RecordBatch]:
+    error = None
     for batch in batches:
-        outcomes = [
-            {**row, "site": site.name, **_send(site, ShardFile(**row), attempts, pause_seconds)}
-            for row in batch.to_pylist()
-            for site in sites
-        ]
-        yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
-
-
-def _send(site: Site, shard_file: ShardFile, attempts: int, pause_seconds: float) -> dict:
-    for attempt in range(1, attempts + 1):
-        try:
-            return {"records": site.load(shard_file), "attempts": attempt}
-        except OSError as failure:
-            error = repr(failure)
-        if attempt < attempts:
-            time.sleep(pause_seconds)
-    return {"records": 0, "attempts": attempts, "error": error}
-
-
-def _encoded(pieces: list[bytes]) -> bytes:
-    framed = (b"$%d\r\n%b\r\n" % (len(piece), piece) for piece in pieces)
-    return b"*%d\r\n%b" % (len(pieces), b"".join(framed))
+        errors = []
+        for row in batch.to_pylist():
+            try:
+                if error is None:
+                    sender(ShardFile(**row), rate)
+            except OSError as failure:
+                error = repr(failure)
+            errors.append(error)
+        yield pa.record_batch({"file": batch["file"], "error": pa.array(errors, pa.string())})
+
+
+def _copy_file(
+    shard_file: ShardFile, bytes_per_second: float, folders: Mapping[tuple[str, str], str]
+) -> None:
+    files, root = FileSystem.from_uri(folders[shard_file.mode, shard_file.channel])
+    shard = f"{root}/partition_id={shard_file.partition_id}"
+    unfinished = f"{shard}/.{uuid.uuid4().hex}"
+    files.create_dir(shard)
+    try:
+        with files.open_output_stream(unfinished, compression=None) as stream:
+            _copy_paced(io.BytesIO(shard_file.content), stream, bytes_per_second)
+    except OSError:
+        with suppress(OSError):
+            files.delete_file(unfinished)
+        raise
+    files.move(unfinished, f"{shard}/{shard_file.file.rpartition('/')[2]}")
+
+
+def _copy_paced(source: BinaryIO, target: BinaryIO, bytes_per_second: float) -> None:
+    while chunk := source.read(_CHUNK_BYTES):
+        due = time.monotonic() + len(chunk) / bytes_per_second
+        target.write(chunk)
+        time.sleep(max(due - time.monotonic(), 0))

@@ -1,26 +1,33 @@
 """Exported shard files, read back as records.
 
-A key or value may itself hold line breaks, so only the byte lengths tell where a record ends.
-That takes a sequential pass over each file, which runs in the task that reads the file.
+Files are cut at the head of each ``setex`` and checked with built-in expressions. A key or value
+may itself hold line breaks, though, and then only the byte lengths tell where a record ends. Such
+files, damaged ones and those with other commands get a sequential pass in Python.
 """
 
 import gzip
 import io
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
+from tagloom.functions.columns import evaluated_once
+from tagloom.functions.wire import set_command
+from tagloom.operators.lookup import Lookup
+from tagloom.workspace import materialize
 
 # Executors receive this module's functions with the task and need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SETEX_HEAD = "*4\r\n$5\r\nsetex\r\n"
+_DECODED_SCHEMA = "file string, record_no bigint, pieces array<binary>, bytes bigint, fault string"
 _RECORDS_PER_BATCH = 10_000
 _LONGEST_LENGTH_DIGITS = 9
 
@@ -29,27 +36,97 @@ class _BrokenFrame(Exception):
     """A record that does not follow the wire format; the argument names the fault."""
 
 
-def shard_files(*exports: Folder) -> DataFrame:
-    """``file``, ``partition_id`` and compressed ``content`` of the exports' shard files."""
-    reader = exports[0].spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    shard = F.regexp_extract("path", "/partition_id=([0-9]+)/[^/]+$", 1).try_cast("int")
-    return reader.load([export.path for export in exports]).select(
-        F.col("path").alias("file"), shard.alias("partition_id"), "content"
-    )
+def shard_files(*folders: Folder) -> DataFrame:
+    """``file`` and compressed ``content`` of the shard files below some folders."""
+    reader = folders[0].spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([folder.path for folder in folders])
+    return files.selectExpr("_metadata.file_path AS file", "content")
 
 
 def read_shards(*exports: Folder) -> DataFrame:
     """One row per record in the exports' shard files.
 
-    Columns: ``file``, ``partition_id``, ``record_no`` within the file, the command's ``pieces``,
-    its uncompressed ``bytes`` and a framing ``fault``. A faulty record has no pieces, and reading
-    goes on at the next line that starts a record.
+    Columns: ``file``, ``partition_id``, the command's ``pieces`` and a framing ``fault``. A faulty
+    record has no pieces but its ``record_no`` within the file, and reading goes on at the next line
+    that starts a record.
+    """
+    irregular = _irregular(_summaries(exports))
+    records = irregular.join(_cut_records(exports), "left_anti", stored=True).where("bytes > 0")
+    records = records.selectExpr("file", "bigint(NULL) record_no", "pieces", "string(NULL) fault")
+    if irregular.figures["rows"]:
+        records = records.unionByName(_decoded(exports, irregular).drop("bytes"))
+    return records.withColumn("partition_id", _shard_of_file())
+
+
+def describe_files(*exports: Folder) -> DataFrame:
+    """Per ``file``: ``partition_id``, sound ``records``, their ``bytes``, and framing ``faults``.
+
+    ``checksum`` sums the CRC-32 of each record, without its last line feed, modulo 2^32.
     """
-    schema = (
-        "file string, partition_id int, record_no bigint,"
-        " pieces array<binary>, bytes bigint, fault string"
+    summaries = materialize(_summaries(exports))
+    described, irregular = summaries.where("is_regular").drop("is_regular"), _irregular(summaries)
+    if irregular.figures["rows"]:
+        framed = r"transform(pieces, piece -> '\r\n$' || octet_length(piece) || '\r\n' || piece)"
+        kv = F.expr(rf"'*' || size(pieces) || array_join({framed}, '') || '\r'")
+        decoded = _decoded(exports, irregular).withColumn("kv", kv)
+        described = described.unionByName(decoded.groupBy("file").agg(*_file_totals()))
+    return described.withColumn("partition_id", _shard_of_file())
+
+
+def _shard_of_file() -> Column:
+    return F.regexp_extract("file", "/partition_id=([0-9]+)/[^/]+$", 1).try_cast("int")
+
+
+def _cut_records(exports: Sequence[Folder]) -> DataFrame:
+    """What lies between the heads of a file. Only a sound record has ``pieces``."""
+    reader = exports[0].spark.read.option("ignoreCorruptFiles", True)
+    paths = [export.path for export in exports]
+    tails = reader.text(paths, lineSep=_SETEX_HEAD, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.concat(F.lit(_SETEX_HEAD), F.nullif("value", F.lit(""))).alias("record"),
+        evaluated_once(F.split("value", "\r\n")).alias("lines"),
+    )
+    arguments = [F.get("lines", line) for line in (1, 3, 5)]
+    is_sound = F.col("record") == F.concat("kv", F.lit("\n"))
+    return tails.withColumn("kv", set_command(*arguments)).select(
+        "file",
+        "kv",
+        F.when(is_sound, F.array(F.lit("setex"), *arguments)).alias("pieces"),
+        F.expr("coalesce(octet_length(record), 0L) AS bytes"),
     )
-    records = shard_files(*exports).mapInArrow(_decode_files, schema)
+
+
+def _file_totals() -> list[Column]:
+    return [
+        F.count("pieces").alias("records"),
+        F.expr("coalesce(sum(bytes), 0) AS bytes"),
+        F.expr(f"bigint(coalesce(sum(decimal(crc32(kv))), 0) % {2**32}) AS checksum"),
+        F.expr("count_if(pieces IS NULL AND NOT bytes <=> 0) AS faults"),
+    ]
+
+
+def _summaries(exports: Sequence[Folder]) -> DataFrame:
+    """Each file's totals, and whether it ``is_regular``: sound records are all that it holds.
+
+    The text reader gives up silently on a damaged file, which shows against the uncompressed size
+    that gzip keeps in its last four bytes, the lowest first.
+    """
+    digits = " || ".join(f"hex(substring(content, {-place}, 1))" for place in range(1, 5))
+    stated = shard_files(*exports).selectExpr("file", f"try_cast(conv({digits}, 16, 10) AS long) n")
+    begins_with_head = F.expr("count_if(bytes = 0) = 1 AS has_head")
+    totals = _cut_records(exports).groupBy("file").agg(*_file_totals(), begins_with_head)
+    is_regular = F.expr(f"(has_head AND faults = 0 AND bytes % {2**32} = n) IS TRUE")
+    joined = stated.join(totals, "file", "left")
+    return joined.withColumn("is_regular", is_regular).drop("n", "has_head")
+
+
+def _irregular(summaries: DataFrame) -> Lookup:
+    return Lookup(summaries.where("NOT is_regular").select("file"), ["file"])
+
+
+def _decoded(exports: Sequence[Folder], files: Lookup) -> DataFrame:
+    chosen = files.join(shard_files(*exports), "left_semi", stored=True)
+    records = chosen.mapInArrow(_decode_files, _DECODED_SCHEMA)
     return records.withColumn("pieces", F.col("pieces").cast("array<string>"))
 
 
@@ -73,14 +150,13 @@ def decode_file(content: bytes) -> Iterator[tuple[list[bytes] | None, int | None
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file, shard, content in zip(*batch.columns):
+        for file, content in zip(*batch.columns):
             records, done = decode_file(content.as_py()), 0
             while chunk := list(islice(records, _RECORDS_PER_BATCH)):
                 pieces, sizes, faults = zip(*chunk)
                 yield pa.record_batch(
                     {
                         "file": pa.repeat(file, len(chunk)),
-                        "partition_id": pa.repeat(shard, len(chunk)),
                         "record_no": pa.array(range(done + 1, done + len(chunk) + 1), pa.int64()),
                         "pieces": pa.array(pieces, pa.list_(pa.binary())),
                         "bytes": pa.array(sizes, pa.int64()),

@@ -3,8 +3,8 @@
 import gzip
 import io
 import json
+import time
 import zlib
-from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 
@@ -14,12 +14,24 @@ from tagloom import jobs
 from tagloom.folders import Folder
 from tagloom.operators.records import ServingPolicy
 from tagloom.plans.audiences.selection import Segment
-from tagloom.plans.serving import run
+from tagloom.plans.serving import loading, run
 from tagloom.plans.serving.checks import verified_records
-from tagloom.plans.serving.loading import load_exports
-from tagloom.sinks.stores import ShardFile, StoreSite
-from tagloom.sources.shards import decode_file
-from tests.builders import action, profile, report, setex, subfolders, written_lines, written_text
+from tagloom.plans.serving.loading import Delivery, DeliveryError
+from tagloom.plans.serving.sites import store_sites
+from tagloom.plans.warehouse import Warehouse
+from tagloom.sinks import text
+from tagloom.sinks.stores import InboxSite, ShardFile, StoreSite, TransferPolicy
+from tagloom.sources.shards import decode_file, read_shards
+from tests.builders import (
+    action,
+    profile,
+    quarantine,
+    report,
+    setex,
+    subfolders,
+    written_lines,
+    written_text,
+)
 from tests.comparison import assert_as_stated, in_order, rows_of, stated
 
 DAY = "2024-03-10"
@@ -59,10 +71,10 @@ def test_a_run_stops_at_a_failure_and_a_restart_doubles_nothing(
 ):
     write_shards = run.write_shards
 
-    def fail_on_browsers(records, folder):
+    def fail_on_browsers(records, folder, writers):
         if folder.name == "pc":
             raise RuntimeError("stopped")
-        write_shards(records, folder)
+        write_shards(records, folder, writers)
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(run, "write_shards", fail_on_browsers)
@@ -111,7 +123,8 @@ def test_a_full_shard_is_flagged_but_not_cut(spark, datasets):
 
 
 def test_a_capped_export_reports_what_it_lost(spark, awkward_data, out):
-    devices = jobs.export_app_capped(spark, awkward_data, cap=70_000_000).count()
+    devices = jobs.export_app_capped(spark, awkward_data, str(out)).count()
+    assert report(out)["cap"] == 70_000_000 and not any(report(out)["lost_devices"].values())
     kept = jobs.export_app_capped(spark, awkward_data, str(out), cap=1).collect()
     assert sum(report(out)["lost_devices"].values()) == devices - len(kept) > 0
     assert all(written_text(shard_folder(out, row.zuid)) == row.kv + "\n" for row in kept)
@@ -148,12 +161,30 @@ def test_faulty_records_are_reported_and_reading_goes_on(spark, out):
     assert [row.tag_ids for row in found if not row.fault] == [[10]] * 2 * len(damaged)
 
 
+def test_sound_files_are_read_back_without_python(spark, datasets, out, capsys):
+    jobs.export_pc_incr(spark, datasets(pc_tags_incr=[("*é $", "1,62", DAY)]), str(out))
+    records = read_shards(Folder(spark, out))
+    records.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert rows_of(records, "pieces", "fault") == [(["setex", "*é $", "2592000", "1,10"], None)]
+
+
+@pytest.mark.parametrize(("writers", "files"), [(1, 1), (3, 3), (100, 5)])
+def test_a_shard_has_as_many_files_as_its_size_and_writers_allow(
+    spark, datasets, out, monkeypatch, writers, files
+):
+    monkeypatch.setattr(text, "RECORDS_PER_SHARD_FILE", 20)
+    data = datasets(pc_tags_incr=[(f"user{number}", "1", DAY) for number in range(200)])
+    jobs.export_pc_incr(spark, data, str(out), policy=ServingPolicy(shards=2, incr_writers=writers))
+    assert [len(list((out / shard).glob("*.gz"))) for shard in subfolders(out)] == [files] * 2
+
+
 class RecordingStream(io.BytesIO):
     """Stands in for the connection to a store: keeps what is sent and gives a fixed reply."""
 
     reply = b"+OK\r\n"
 
-    def readline(self):
+    def read1(self, size):
         return self.reply
 
     def close(self):
@@ -169,45 +200,123 @@ def store(monkeypatch):
 
 def test_a_store_receives_every_command_of_its_shard(store):
     commands = "".join(setex(f"é\r\n{number}", 60, "a") + "\n" for number in range(2500)).encode()
-    site = StoreSite("north", {"pc": [("zero", 0), ("one", 1)]})
-    shard_file = ShardFile("a.gz", "incr", "pc", 1, gzip.compress(commands))
-    assert site.load(shard_file) == 2500
+    site = StoreSite("north", {"pc": {0: ("zero", 0), 1: ("one", 1)}})
+    shard_file = ShardFile("a.gz", "incr", "pc", 1, 2500, gzip.compress(commands))
+    started = time.monotonic()
+    site.load(shard_file, 4 * len(commands))
+    assert time.monotonic() - started >= 0.25
     assert store.getvalue() == commands
     for store.reply in (b"-OOM\r\n", b""):
         with pytest.raises(ConnectionError):
-            site.load(shard_file)
+            site.load(shard_file, 1e12)
 
 
-def test_sites_are_retried_and_only_complete_ones_are_marked(spark, datasets, out):
-    @dataclass
-    class FlakySite:
-        name: str
-        failures: int
+@pytest.fixture
+def one_record(spark, datasets, out) -> list[Folder]:
+    jobs.export_pc_incr(spark, datasets(pc_tags_incr=[("ann", "1", DAY)]), str(out / "incr" / "pc"))
+    return [Folder(spark, out / "incr" / "pc")]
 
-        def load(self, shard_file):
-            self.failures -= 1
-            if self.failures >= 0:
+
+def test_sites_are_retried_and_a_dead_one_holds_up_no_other(spark, one_record, out):
+    receipts = out / "receipts"
+
+    class FlakySite(StoreSite):
+        """Fails as often as its name says, and each time only after the healthy site is done."""
+
+        def load(self, shard_file, bytes_per_second):
+            tried = len(list(out.glob(f"{self.name}-try*")))
+            if tried < int(self.name):
+                deadline = time.monotonic() + 60
+                while not list(receipts.glob("0/*/_SUCCESS")):
+                    assert time.monotonic() < deadline
+                    time.sleep(0.05)
+                (out / f"{self.name}-try{tried}").touch()
                 raise ConnectionError("unreachable")
-            return len(list(shard_file.commands()))
-
-    export = out / "incr" / "pc"
-    jobs.export_pc_incr(spark, datasets(pc_tags_incr=[("ann", "1", DAY)]), str(export))
-    sites = [FlakySite("down", 3), FlakySite("slow", 2)]
-    with pytest.raises(RuntimeError, match="down"):
-        load_exports([Folder(spark, export)], sites, Folder(spark, out / "done"), pause_seconds=0)
-    assert list(out.glob("done/*/_SUCCESS")) == [out / "done" / "slow" / "_SUCCESS"]
-
-
-def test_every_inbox_receives_every_shard_unchanged(spark, awkward_data, out):
-    loaded = jobs.store_bulk_load(spark, awkward_data, str(out))
-    exported = stated("export_run", awkward_data).filter("records > 0").fetchall()
-    expected = [(site, *row[:4], 1) for site in ("north", "east", "south") for row in exported]
-    assert rows_of(loaded) == in_order(expected)
-    markers = list(out.glob("deliveries/*/*/_SUCCESS"))
-    assert len(markers) == 3
-    for original in out.glob("*/*/partition_id=*/*.gz"):
-        copies = {(marker.parent / original.relative_to(out)).read_bytes() for marker in markers}
-        assert copies == {original.read_bytes()}
+
+    sites = [FlakySite(name, {"pc": dict.fromkeys(range(10))}) for name in "920"]
+    delivery = Delivery(one_record, DAY, TransferPolicy(pause_seconds=0))
+    with pytest.raises(DeliveryError) as failure:
+        delivery.to_all(sites, Folder(spark, receipts))
+    assert list(failure.value.failures) == ["9"] and len(list(out.glob("9-try*"))) == 3
+    assert sorted(path.parts[-3] for path in receipts.glob("*/*/_SUCCESS")) == ["0", "2"]
+
+
+def test_a_copy_that_differs_is_not_published(spark, one_record, out, monkeypatch):
+    # Deliberately corrupted for this test: well framed, but with another value.
+    altered, copier_to = gzip.compress(f"{setex('ann', 2592000, '2')}\n".encode()), loading.copier_to
+
+    def altering(folders):
+        copy = copier_to(folders)
+        return lambda shard_file, rate: copy(shard_file._replace(content=altered), rate)
+
+    delivery, sites = Delivery(one_record, DAY), [InboxSite("west", str(out / "in box"))]
+    delivery.to_all(sites, Folder(spark, out))
+    monkeypatch.setattr(loading, "copier_to", altering)
+    with pytest.raises(DeliveryError, match="differ"):
+        delivery.to_all(sites, Folder(spark, out))
+    copy = out / "in box" / "pc" / "incr" / f"day_id={DAY}"
+    assert written_text(shard_folder(copy, "ann")) == setex("ann", 2592000, "1") + "\n"
+    assert len(list(out.glob("in box/_receipts/*/_SUCCESS"))) == 1
+
+
+def test_each_inbox_holds_its_own_shards_unchanged_and_once(spark, datasets, out):
+    homes = {uid: zlib.crc32(uid.encode()) % 10 for uid in ("ann", "bob")}
+    taken = [("east", "ann"), ("west", "ann"), ("west", "bob")]
+    data = datasets(
+        pc_tags_incr=[(uid, "1", DAY) for uid in homes],
+        serving_sites=[(site, "pc", homes[uid], None) for site, uid in taken * 2],
+    )
+    for _ in range(2):
+        loaded = jobs.store_bulk_load(spark, data, str(out), modes="incr")
+    assert rows_of(loaded) == in_order((site, "incr", "pc", homes[uid], 1, 1) for site, uid in taken)
+    assert len(list(out.glob("sites/*/pc/incr/day_id=*/*/*.gz"))) == len(taken)
+    for site, uid in taken:
+        copy = out / "sites" / site / "pc" / "incr" / f"day_id={DAY}"
+        (original,) = shard_folder(out / "incr" / "pc", uid).glob("*.gz")
+        assert (shard_folder(copy, uid) / original.name).read_bytes() == original.read_bytes()
+        assert (copy / "_SUCCESS").exists()
+
+
+def test_stores_are_reached_at_their_last_listed_address(spark, datasets):
+    # The addresses are made up for this test.
+    listed = [("west", "pc", 3, address) for address in ("old.example:1", "new.example:2", None)]
+    (site,) = store_sites(Warehouse(spark, datasets(serving_sites=listed)))
+    assert site == StoreSite("west", {"pc": {3: ("new.example", 2)}})
+    with pytest.raises(ValueError, match="no usable address"):
+        store_sites(Warehouse(spark, datasets(serving_sites=listed[2:])))
+
+
+def test_drift_is_found_reported_and_repaired(spark, datasets, out):
+    due = 29 * 86_400
+    seen = {
+        "fine": ("2,1,2", due - 86_399),
+        "value": ("1,2,", due),
+        "ttl": ("1,2", due + 86_400),
+        "left": ("1,2", due),
+    }
+    dump = [("west", 0, "fine", None, None), *[("west", 0, key, *sight) for key, sight in seen.items()]]
+    tables = {
+        "pc_tags_incr": [(uid, "1,2", "2024-03-14") for uid in [*seen, "gone"]],
+        "action_log": [(DAY, action("left", type=9))],
+        "serving_sites": [("west", "pc", 0, None), ("west", "app", 1, None)],
+    }
+    data = datasets(**tables, store_dump=[*dump, ("west", 1, "x", "1", 1), ("west", 0, None, "1", 1)])
+    drift = jobs.store_drift(spark, data, str(out), policy=ServingPolicy(shards=1))
+    assert rows_of(drift, "store_key", "finding", "kv") == [
+        ("gone", "missing", setex("gone", due, "1,2")),
+        ("left", "surplus", "*2\r\n$3\r\ndel\r\n$4\r\nleft\r"),
+        ("ttl", "wrong_ttl", setex("ttl", due, "1,2")),
+        ("value", "wrong_value", setex("value", due, "1,2")),
+    ]
+    repairs = written_text(out / "serving_site=west" / "partition_id=0")
+    assert sorted(repairs.split("*")[1:]) == sorted(row.kv[1:] + "\n" for row in drift.collect())
+    assert [list(store.values()) for store in report(out)["stores"]] == [["west", 0, 4, 4, 1, 1, 1, 1]]
+    assert rows_of(quarantine(spark, out), "reason") == [("no_key",), ("unlisted_store",)]
+
+    repaired = [("west", 0, uid, "1,2", due) for uid in ("fine", "value", "ttl", "gone")]
+    data = datasets(**tables, store_dump=repaired)
+    assert jobs.store_drift(spark, data, str(out), policy=ServingPolicy(shards=1)).isEmpty()
+    assert subfolders(out) == []
 
 
 @pytest.mark.parametrize("name", ["pc_tags_upsert", "app_tags_upsert"])
