@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tagloom import jobs
+from tagloom.folders import Folder
+from tagloom.operators.records import DEFAULT_POLICY, ServingPolicy
 from tagloom.plans.profiles.daily import run_daily
 from tagloom.plans.profiles.increment import run_increment
 from tagloom.plans.profiles.whole import run_whole
@@ -18,9 +20,11 @@ from tagloom.plans.serving.exports import MODES
 from tagloom.plans.warehouse import Warehouse
 from tagloom.session import build_session
 from tagloom.settings import parse_day
-from tagloom.sinks.stores import InboxSite, Site, StoreSite
+from tagloom.sinks.retention import expired_paths
+from tagloom.sinks.stores import DEFAULT_TRANSFER, InboxSite, Site, StoreSite, TransferPolicy
 from tagloom.sinks.tables import write_table
 from tagloom.sources.days import ALL_DAYS, Days
+from tagloom.streaming.feeds import BATCH_BYTES
 from tagloom.streaming.following import FOLLOWERS, follow
 
 
@@ -71,6 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("day", type=_day)
     export.add_argument("mode", type=str.lower, choices=MODES)
     export.add_argument("--sites", type=_sites, help="JSON file of the sites to load")
+    export.add_argument("--writers", type=_positive, help="the most files per shard")
+    export.add_argument(
+        "--rate", type=_positive, default=DEFAULT_TRANSFER.kib_per_second, help="KiB/s per site"
+    )
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("days", type=Days.only, metavar="day")
@@ -81,7 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     following = command("follow", _follow)
     following.add_argument("table", choices=sorted(FOLLOWERS))
     following.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
-    following.add_argument("--files-per-batch", type=int)
+    following.add_argument("--batch-bytes", type=_positive, default=BATCH_BYTES)
+
+    expired = command("expired", _expired)
+    expired.add_argument("folder", help="searched recursively for outputs")
+    expired.add_argument("--keep", type=int, default=1, help="earlier versions to keep of each")
 
     commands.add_parser("list", help="Say what each job does.")
 
@@ -114,10 +126,14 @@ def _increment(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export a day's app and browser tags as shards, and optionally load them."""
     arguments = (spark, options.data, options.out, options.day, [options.mode])
+    policy = DEFAULT_POLICY
+    if options.writers:
+        policy = ServingPolicy(incr_writers=options.writers, whole_writers=options.writers)
     if options.sites:
-        account = jobs.store_bulk_load(*arguments, options.sites)
+        transfer = TransferPolicy(kib_per_second=options.rate)
+        account = jobs.store_bulk_load(*arguments, options.sites, policy, transfer)
     else:
-        account = jobs.export_run(*arguments)
+        account = jobs.export_run(*arguments, policy)
     account.orderBy(*account.columns).show(1000, truncate=False)
 
 
@@ -134,11 +150,17 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in the data folder."""
     query = follow(
-        spark, options.table, options.data, options.out, options.every, options.files_per_batch
+        spark, options.table, options.data, options.out, options.every, options.batch_bytes
     )
     query.awaitTermination()
 
 
+def _expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the paths that earlier runs left behind and that can be deleted."""
+    for path in expired_paths(Folder(spark, options.folder), options.keep):
+        print(path.uri)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job; its files go to OUT/output and its result to the Parquet table OUT/result."""
     out = Warehouse(spark, options.data).output(options.out, options.job)
@@ -166,6 +188,12 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("expected a positive number")
+    return int(text)
+
+
 def _day(text: str) -> str:
     try:
         return parse_day(text).isoformat()
@@ -175,7 +203,11 @@ def _day(text: str) -> str:
 
 def _sites(path: str) -> list[Site]:
     """Sites by name: an inbox URI, or for each channel the ``[host, port]`` of every shard."""
-    return [
-        InboxSite(name, target) if isinstance(target, str) else StoreSite(name, target)
-        for name, target in json.loads(Path(path).read_text(encoding="utf-8")).items()
-    ]
+    listed = json.loads(Path(path).read_text(encoding="utf-8"))
+    return [_site(name, target) for name, target in listed.items()]
+
+
+def _site(name: str, target: str | dict) -> Site:
+    if isinstance(target, str):
+        return InboxSite(name, target)
+    return StoreSite(name, {channel: dict(enumerate(stores)) for channel, stores in target.items()})

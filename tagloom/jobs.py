@@ -2,6 +2,7 @@
 
 from tagloom.plans.audiences.affinity import advertiser_audiences, audience_overlap, tag_itemsets
 from tagloom.plans.audiences.expansion import audience_expansion, similar_users
+from tagloom.plans.audiences.reach_plan import audience_reach_plan
 from tagloom.plans.audiences.selection import audience_top_users, segment_members, user_top_tags
 from tagloom.plans.audiences.sizes import (
     audience_churn,
@@ -27,16 +28,19 @@ from tagloom.plans.profiles.reconciliation import merge_reconciliation
 from tagloom.plans.profiles.tables import profile_to_user_tags, whole_profile_upsert
 from tagloom.plans.profiles.whole import tag_list_combine, whole_profile
 from tagloom.plans.serving.checks import export_rejects, serving_key_conflicts, serving_readback
+from tagloom.plans.serving.drift import store_drift
 from tagloom.plans.serving.exports import (
     export_app_capped,
     export_app_incr,
+    export_app_trial_cap,
     export_app_whole,
     export_pc_incr,
     export_pc_whole,
     export_pc_whole_latest,
     serving_delta,
 )
-from tagloom.plans.serving.loading import store_bulk_load
+from tagloom.plans.serving.hit_rate import serving_hit_rate
+from tagloom.plans.serving.loading import site_delivery, store_bulk_load
 from tagloom.plans.serving.planning import expiry_forecast, reshard_plan, store_expected_state
 from tagloom.plans.serving.run import export_run
 from tagloom.plans.serving.snapshots import app_tags_upsert, pc_tags_upsert
@@ -93,6 +97,7 @@ __all__ = [
     "audience_churn",
     "audience_expansion",
     "audience_overlap",
+    "audience_reach_plan",
     "audience_sizes",
     "audience_top_users",
     "audience_trend",
@@ -106,6 +111,7 @@ __all__ = [
     "expiry_forecast",
     "export_app_capped",
     "export_app_incr",
+    "export_app_trial_cap",
     "export_app_whole",
     "export_opt_outs",
     "export_pc_incr",
@@ -142,11 +148,14 @@ __all__ = [
     "rule_coverage",
     "segment_members",
     "serving_delta",
+    "serving_hit_rate",
     "serving_key_conflicts",
     "serving_readback",
     "similar_users",
+    "site_delivery",
     "site_traffic",
     "store_bulk_load",
+    "store_drift",
     "store_expected_state",
     "stream_audience_activity",
     "stream_cart_followup",

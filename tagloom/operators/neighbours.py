@@ -1,8 +1,9 @@
 """Finding a few similar users for each user, by the Jaccard similarity of their id sets.
 
-Users are filed under keys that similar sets share. Each user then looks through the others under
-its keys, a widening part at a time, and stops as soon as it has enough neighbours. A crowd of
-copies is done after the first small look, and nobody's search is cut short.
+Users with equal sets are each other's neighbours, so only distinct sets are searched. These are
+filed under keys of which any two similar sets share one. Each set then looks through the others
+under its keys, a widening part at a time, and stops as soon as it has enough neighbours. Nobody's
+search is cut short, so the number of rows is exact at every size.
 """
 
 from collections.abc import Iterator
@@ -11,75 +12,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import evaluated_once
-from tagloom.functions.minhash import band_keys, band_shape
 from tagloom.operators.lookup import Lookup, shuffle_width
 from tagloom.operators.ranking import top_places
 from tagloom.workspace import materialize
 
-EXACT_USER_LIMIT = 20_000
+_BLOCK, _WIDENING = 32, 32
+# Keeps a product that is whole from being rounded up any further.
+_LEEWAY = 1e-9
 
-_GLANCE_BLOCK, _BLOCK, _WIDENING = 16, 512, 16
-_COMPARISONS_WORTH_A_GLANCE = 1_000
 
+def similar_sets(baskets: DataFrame, min_jaccard: float, wanted: int) -> DataFrame:
+    """``wanted`` rows of ``uid``, ``neighbour_uid`` and exact ``jaccard`` for each user.
 
-def similar_sets(
-    baskets: DataFrame, min_jaccard: float, wanted: int, exact_limit: int = EXACT_USER_LIMIT
-) -> DataFrame:
-    """Up to ``wanted`` rows of ``uid``, ``neighbour_uid`` and exact ``jaccard`` for each user.
-
-    ``baskets`` has one row per ``uid`` with its distinct ``ids``. Up to ``exact_limit`` users the
-    keys are each set's rarest ids, which miss no neighbour. Beyond it even rare ids are held by
-    too many users, and the keys are MinHash bands, which miss about 3% right at the threshold.
+    ``baskets`` has one row per ``uid`` with its distinct ``ids``. A user gets fewer rows only if
+    fewer others reach ``min_jaccard``.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    sets = Lookup(baskets.where("size(ids) > 0"), ["uid"])
-    users = sets.figures["rows"]
-    if users <= exact_limit:
-        keyed = _rare_id_keys(sets.table, min_jaccard)
-    else:
-        keyed = sets.table.withColumn("keys", band_keys("ids", *band_shape(users, min_jaccard)))
-    postings, crowds = _shared_postings(keyed)
-
-    def best(candidates: DataFrame, found: DataFrame | None) -> DataFrame:
-        pairs = _with_jaccard(candidates, sets).where(F.col("jaccard") >= min_jaccard)
+    users = materialize(baskets.where("size(ids) > 0").withColumn("ids", F.sort_array("ids")))
+    # A set goes by the uid of its first holder, and nobody needs more of its holders than these.
+    firsts = top_places(users, ["ids"], ["uid"], wanted + 1).groupBy("ids")
+    holders = F.sort_array(F.collect_list("uid")).alias("holders")
+    sets = Lookup(firsts.agg(F.min("uid").alias("uid"), holders), ["uid"])
+    links = _search(sets, min_jaccard, wanted).unionByName(
+        sets.table.where("size(holders) > 1").selectExpr("uid", "uid neighbour_uid", "1D jaccard")
+    )
+    offered = Lookup(_offers(links, sets, wanted + 1), ["ids"]).join(users, stored=True)
+    others = f"slice(filter(offers, offer -> offer.neighbour_uid <> uid), 1, {wanted})"
+    chosen = offered.selectExpr("uid", f"inline({others})")
+    return chosen.select("uid", "neighbour_uid", "jaccard")
+
+
+def _offers(links: DataFrame, sets: Lookup, most: int) -> DataFrame:
+    """For each set's ``ids``, the nearest holders of the sets that it is linked to."""
+    theirs = sets.join(links.selectExpr("uid AS seeker", "neighbour_uid AS uid", "jaccard"))
+    nearest = F.sort_array(F.collect_list(F.struct("jaccard", "neighbour_uid")), asc=False)
+    offers = (
+        theirs.selectExpr("seeker AS uid", "explode(holders) AS neighbour_uid", "jaccard")
+        .groupBy("uid")
+        .agg(F.slice(nearest, 1, most).alias("offers"))
+    )
+    return sets.join(offers).select("ids", "offers")
+
+
+def _search(sets: Lookup, min_jaccard: float, wanted: int) -> DataFrame:
+    postings = materialize(_postings(sets.table, min_jaccard))
+    crowds = Lookup(
+        postings.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"),
+        ["key"],
+        largest=F.expr("coalesce(max(crowd), 0)"),
+    )
+    seekers = postings = materialize(crowds.join(postings, stored=True))
+    found = None
+    for offsets in _widening_offsets(crowds.figures["largest"]):
+        pairs = _with_jaccard(_candidates(seekers, postings, offsets, min_jaccard), sets)
+        pairs = pairs.where(F.col("jaccard") >= min_jaccard)
         if found is not None:
             pairs = pairs.unionByName(found.drop("place")).distinct()
-        return materialize(top_places(pairs, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted))
-
-    found, seekers = None, postings
-    if crowds["comparisons"] > users * _COMPARISONS_WORTH_A_GLANCE:
-        crowded = postings.where(F.col("crowd") > wanted)
-        likeliest = _in_extreme_crowds(crowded)
-        found = best(_candidates(likeliest, crowded, _GLANCE_BLOCK, range(1), min_jaccard), found)
-    for offsets in _widening_offsets(crowds["largest"]):
-        if found is not None:
-            seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
-        found = best(_candidates(seekers, postings, _BLOCK, offsets, min_jaccard), found)
+        found = materialize(top_places(pairs, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted))
+        seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
     return found.drop("place")
 
 
-def _rare_id_keys(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """Prefix filtering: similar sets must share one of the rarest ids of each."""
+def _postings(sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """A row per set and ``key``: a band of sizes and two of the set's rarer ids.
+
+    A pair meets in the band of its smaller set, which starts at the size ``floor``. There the ids
+    are hashed into so few ``classes`` that two of the rarest ids common to the pair share a class.
+    Sets so small that one common id can make them similar are filed under single ids.
+    """
     held = sets.select("uid", F.explode("ids").alias("id"))
     holders = Lookup(held.groupBy("id").count(), ["id"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "id")))["id"].alias("ids")
-    prefix_length = F.size("ids") - F.ceil(F.size("ids") * min_jaccard - 1e-9).cast("int") + 1
-    ordered = holders.join(held, stored=True).groupBy("uid").agg(by_rarity)
-    return ordered.withColumn("keys", F.slice("ids", 1, prefix_length))
-
-
-def _shared_postings(keyed: DataFrame) -> tuple[DataFrame, dict]:
-    """A row per user and key that others have too, with that ``crowd``; and the crowds' figures."""
-    keyed = materialize(keyed.select("uid", "keys", *_outline()))
-    postings = keyed.withColumn("key", F.explode("keys")).drop("keys")
-    crowds = Lookup(
-        postings.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"),
-        ["key"],
-        largest=F.expr("coalesce(max(crowd), 0)"),
-        comparisons=F.expr("coalesce(sum(double(crowd) * crowd), 0)"),
+    least_common = f"int(ceil({{}} * {min_jaccard}D - {_LEEWAY}D))".format
+    bands = "sequence(length(bin(common)) - 1, length(bin(size)) - 1)"
+    carried = ("uid", "size", "mask0", "mask1")
+    return (
+        holders.join(held, stored=True)
+        .groupBy("uid")
+        .agg(by_rarity)
+        .select("uid", "ids", *_outline())
+        .withColumn("common", F.expr(least_common("size")))
+        .withColumn("floor", F.expr(f"explode(transform({bands}, band -> shiftleft(1, band)))"))
+        .withColumn("classes", F.expr(f"int({least_common('floor')} div 2)"))
+        .withColumn("rare", F.expr("slice(ids, 1, size - common + classes + 1)"))
+        .withColumn("class", F.expr("explode(sequence(0, greatest(classes, 1) - 1))"))
+        .withColumn("kin", F.expr("filter(rare, id -> pmod(hash(id), greatest(classes, 1)) = class)"))
+        .selectExpr(*carried, "floor", "classes", "kin", "posexplode(kin) AS (place, id)")
+        .withColumn("mate", F.expr("explode(if(classes = 0, array(id), slice(kin, 1, place)))"))
+        .selectExpr(*carried, "xxhash64(floor, id, mate) AS key")
     )
-    return materialize(crowds.join(postings, stored=True)), crowds.figures
 
 
 def _outline() -> list[Column]:
@@ -94,17 +116,9 @@ def _outline() -> list[Column]:
     return [F.size("ids").alias("size"), *masks]
 
 
-def _in_extreme_crowds(postings: DataFrame) -> DataFrame:
-    """Each user's smallest crowd, where a few copies meet, and largest, where a mass of them do."""
-    crowd = F.struct("crowd", "key")
-    user = [name for name in postings.columns if name not in ("crowd", "key")]
-    extremes = F.array_distinct(F.array(F.min(crowd), F.max(crowd))).alias("extremes")
-    return postings.groupBy(*user).agg(extremes).select(*user, F.inline("extremes"))
-
-
 def _widening_offsets(largest_crowd: int) -> Iterator[range]:
     """The blocks of a crowd that each look covers, counted from the seeker's own."""
-    offsets = range(_WIDENING)
+    offsets = range(1)
     yield offsets
     while offsets.stop * _BLOCK < largest_crowd:
         offsets = range(offsets.stop, offsets.stop * _WIDENING)
@@ -112,9 +126,9 @@ def _widening_offsets(largest_crowd: int) -> Iterator[range]:
 
 
 def _candidates(
-    seekers: DataFrame, postings: DataFrame, block_size: int, offsets: range, min_jaccard: float
+    seekers: DataFrame, postings: DataFrame, offsets: range, min_jaccard: float
 ) -> DataFrame:
-    blocks = F.ceil(F.col("crowd") / block_size)
+    blocks = F.ceil(F.col("crowd") / _BLOCK)
     own_block = F.pmod(F.xxhash64("key", "uid"), blocks)
     offset = F.explode(F.sequence(F.lit(offsets.start), F.least(blocks, F.lit(offsets.stop)) - 1))
     probes = seekers.where(blocks > offsets.start).withColumn("offset", offset)

@@ -13,15 +13,19 @@ from tagloom.sources.days import Days
 from tagloom.workspace import materialize_with
 
 _LOWEST, _HIGHEST = 0.0, 100.0
-_TAG_FEATURES = 2**15
 
 
 def credit_estimate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: str = SNAPSHOT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: str = SNAPSHOT_DAY,
+    features: int = 2**15,
 ) -> DataFrame:
     """Estimate every app device's credit from its tags, by ridge regression.
 
-    The held-out error is reported beside that of always answering the training mean.
+    The tags are hashed into so many ``features``. The held-out error is reported beside that of
+    always answering the training mean.
     """
     data = Warehouse(spark, data_dir)
     training_credit = F.expr("if(held_out, NULL, credit)")
@@ -35,7 +39,7 @@ def credit_estimate(
         mean=F.coalesce(F.avg(training_credit), F.lit((_LOWEST + _HIGHEST) / 2)),
         varies=F.min(training_credit) < F.max(training_credit),
     )
-    examples = with_token_features(devices, "tags", _TAG_FEATURES)
+    examples = with_token_features(devices, "tags", features)
     training = examples.where("credit IS NOT NULL AND NOT held_out")
     mean = F.lit(known["mean"])
     if known["varies"]:

@@ -13,17 +13,19 @@ from tagloom.workspace import materialize, side_by_side
 
 LAST_HISTORY_DAY = "2024-03-07"
 
-_PROFILE_FEATURES = 2**15
-
 
 def lookalike_audience(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, advertiser: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    advertiser: str | None = None,
+    features: int = 2**15,
 ) -> DataFrame:
     """Learn from stored profiles what an advertiser's later visitors look like; score every user.
 
     The advertiser defaults to the one with the most users. The log supplies only the label; the
-    evidence is the ids in a user's profile and the sites on which they were earned. The held-out
-    quality is reported.
+    evidence is the ids in a user's profile and the sites on which they were earned, hashed into so
+    many ``features``. The held-out quality is reported.
     """
     data = Warehouse(spark, data_dir)
     tokens = F.expr(
@@ -46,7 +48,7 @@ def lookalike_audience(
     visitors = visits.where(F.col("sid") == advertiser).selectExpr("uid", "true AS is_visitor")
     users = evidence.join(visitors, "uid", "left").fillna({"is_visitor": False})
     classifier = LogisticRegression(regParam=0.003, standardization=False, maxIter=20, tol=1e-4)
-    examples = with_token_features(users, "tokens", _PROFILE_FEATURES)
+    examples = with_token_features(users, "tokens", features)
     return score_users(examples, "is_visitor", classifier, data.output(out_dir, "lookalike"))
 
 

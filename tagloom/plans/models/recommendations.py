@@ -14,28 +14,32 @@ from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.tables import write_report
 from tagloom.workspace import materialize, materialize_with
 
-# An id suggests another if enough of its holders have both. The imagined extra holders keep
-# rare ids from making confident suggestions.
-_MIN_SHARED_USERS = 3
-_MIN_CONFIDENCE = 0.1
+# Imagined extra holders keep rare ids from making confident suggestions.
 _IMAGINED_HOLDERS = 20
 
 
 def tag_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    places: int = 10,
+    min_shared_users: int = 3,
+    min_confidence: float = 0.1,
 ) -> DataFrame:
     """Predict the ids that each user of the whole profile lacks and is likeliest to earn.
 
     An id scores its share of all users plus the confidence of every association rule that leads
     to it from one of the user's ids. The daily profiles only test the prediction: the hit rate is
-    reported beside that of recommending the most widely held ids.
+    reported beside that of recommending the most widely held ids. A rule needs
+    ``min_shared_users`` who hold both its ids, and ``min_confidence``.
     """
     data = Warehouse(spark, data_dir)
     is_held = F.expr("bool_or(origin = 'whole') AS is_held")
     earned = materialize(data.held_ids().groupBy("uid", "rule_id").agg(is_held))
     chart = _chart(earned.where("is_held"))
     users, figures = materialize_with(_ranks_per_user(earned, chart), everyone=F.count("*"))
-    scored = _scored(users, Lookup(_suggestions(users, chart.table), ["cue"]), places)
+    suggestions = _suggestions(users, chart.table, min_shared_users, min_confidence)
+    scored = _scored(users, Lookup(suggestions, ["cue"]), places)
     score = F.expr(f"holders / {figures['everyone']} + confidence")
     best = top_places(scored.withColumn("score", score), ["uid"], [F.desc("score"), "rank"], places)
     best = materialize(best.select("uid", "place", "rank", "score"))
@@ -59,20 +63,22 @@ def _ranks_per_user(earned: DataFrame, chart: Lookup) -> DataFrame:
     ).where("size(held) > 0")
 
 
-def _suggestions(users: DataFrame, chart: DataFrame) -> DataFrame:
+def _suggestions(
+    users: DataFrame, chart: DataFrame, min_shared_users: int, min_confidence: float
+) -> DataFrame:
     """What each ``cue`` says about a ``rank``.
 
     A held rank suggests others by its rules, and marks itself as held. The cue ``-n`` offers the
     id at rank n on its popularity alone.
     """
-    both_ways = count_together(users, "held", "held", _MIN_SHARED_USERS).selectExpr(
+    both_ways = count_together(users, "held", "held", min_shared_users).selectExpr(
         "shared_users",
         "stack(2, item_a, users_a, item_b, users_b, item_b, users_b, item_a, users_a)"
         " AS (cue, cue_holders, rank, holders)",
     )
     # Decimals add up to the same score in any order, which keeps the places reproducible.
     confidence = f"shared_users / (cue_holders + {_IMAGINED_HOLDERS})"
-    rules = both_ways.where(f"{confidence} >= {_MIN_CONFIDENCE}").selectExpr(
+    rules = both_ways.where(f"{confidence} >= {min_confidence}").selectExpr(
         "cue", "rank", "holders", f"cast({confidence} AS decimal(7,6)) AS confidence"
     )
     own = chart.selectExpr("explode(array(rank, -rank))", "rank", "holders", "0.0")

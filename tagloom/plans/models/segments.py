@@ -11,19 +11,22 @@ from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.tables import write_table
 from tagloom.workspace import materialize
 
-_ID_FEATURES = 2**13
-
 
 def user_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clusters: int = 20,
+    features: int = 2**13,
 ) -> DataFrame:
     """Group users into interest segments by k-means over their ids, as vectors of length 1.
 
-    K-means runs on hashed ids, which bounds the size of its centres. Each cluster's mean vector,
-    which is written, and each user's ``distance`` from it are then worked out over the real ids.
+    K-means runs on ids hashed into so many ``features``, which bounds the size of its centres. Each
+    cluster's mean vector, which is written, and each user's ``distance`` from it are then worked
+    out over the real ids.
     """
     data = Warehouse(spark, data_dir)
-    members = materialize(_assigned(materialize(data.id_sets()), clusters))
+    members = materialize(_assigned(materialize(data.id_sets()), clusters, features))
     coordinates = members.selectExpr(
         "uid", "cluster_id", "1 / sqrt(size(ids)) AS coordinate", "explode(ids) AS rule_id"
     )
@@ -44,11 +47,11 @@ def user_clusters(
     return Lookup(lengths, ["cluster_id"]).join(products).selectExpr("uid", "cluster_id", distance)
 
 
-def _assigned(baskets: DataFrame, clusters: int) -> DataFrame:
+def _assigned(baskets: DataFrame, clusters: int, features: int) -> DataFrame:
     if baskets.isEmpty():
         return baskets.withColumn("cluster_id", F.lit(0))
     unit_length = Normalizer(inputCol="features", outputCol="vector")
-    vectors = unit_length.transform(with_token_features(baskets, "ids", _ID_FEATURES))
+    vectors = unit_length.transform(with_token_features(baskets, "ids", features))
     k_means = KMeans(
         k=clusters, featuresCol="vector", predictionCol="cluster_id", maxIter=10, seed=1
     )

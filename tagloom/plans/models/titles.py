@@ -11,18 +11,16 @@ from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.tables import write_report
 from tagloom.workspace import materialize, side_by_side
 
-# A word says nothing about a group that fewer than this share of its keys have.
-_MIN_SHARE = 0.05
-
 
 def title_group_suggestions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_share: float = 0.05
 ) -> DataFrame:
     """Suggest an interest group for each visited title that is no dictionary key.
 
     Every word of a title is evidence for the groups of the keys that contain it, and ``score`` is
     the combined confidence. A title without a known word gets the most common group at score 0.
     A fifth of the keys is held out and treated as unknown, and the accuracy on them is reported.
+    A word says nothing about a group that fewer than ``min_share`` of its keys have.
     """
     data = Warehouse(spark, data_dir)
     pairs = dictionary_pairs(data.dictionary_lines()).withColumnRenamed("match_key", "title")
@@ -39,7 +37,9 @@ def title_group_suggestions(
         .withColumn("text_id", fingerprint("title"))
     )
     titles, evidence = side_by_side(
-        spark, lambda: materialize(titles), lambda: Lookup(_word_evidence(training), ["word"])
+        spark,
+        lambda: materialize(titles),
+        lambda: Lookup(_word_evidence(training, min_share), ["word"]),
     )
     best = (
         evidence.join(titles.select("text_id", _each_word()), stored=True)
@@ -68,12 +68,12 @@ def _each_word() -> Column:
     return F.explode(F.array_distinct(words("title"))).alias("word")
 
 
-def _word_evidence(training: DataFrame) -> DataFrame:
+def _word_evidence(training: DataFrame, min_share: float) -> DataFrame:
     """Per word and group, the log of the doubt that the word leaves. Doubts multiply (noisy OR)."""
     keys = training.select("title").distinct().select(_each_word())
     keys_per_word = Lookup(keys.groupBy("word").agg(F.count("*").alias("keys")), ["word"])
     counts = training.select("group_id", _each_word()).groupBy("word", "group_id").count()
     shares = keys_per_word.join(counts).withColumn("share", F.expr("count / (keys + 1)"))
-    return shares.where(F.col("share") >= _MIN_SHARE).selectExpr(
+    return shares.where(F.col("share") >= min_share).selectExpr(
         "word", "group_id", "cast(ln(1 - share * share) AS decimal(8,6)) AS log_doubt"
     )

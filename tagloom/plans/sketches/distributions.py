@@ -14,6 +14,7 @@ _QUANTILE_ACCURACY = 1_000
 _HOT_FIELDS = ("uid", "ip", "sid", "page")
 # With this many counters a count is off by less than 0.03% of all actions.
 _TRACKED_VALUES = 10_000
+_MERGE_BRANCHES = 512
 # Values are reported from a little below the wanted share, so that this error hides none.
 _REPORTING_MARGIN = 0.9
 
@@ -34,18 +35,26 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """Find the cookies, addresses, advertisers and pages with ``min_share`` of all actions.
 
-    Each task keeps a fixed number of counters per field, and only these are shuffled.
+    Each task keeps a fixed number of counters per field, and only these are shuffled. They are
+    merged in two levels, so that no task receives the counters of all the others.
     """
     reported_share = min_share * _REPORTING_MARGIN
     most_values = math.ceil(1 / reported_share)
     actions = Warehouse(spark, data_dir).actions(*_HOT_FIELDS)
     summaries = (
         actions.unpivot([], list(_HOT_FIELDS), "field", "field_value")
-        .groupBy("field")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("field", "branch")
         .agg(
             F.count("*").alias("total"),
-            F.expr(f"approx_top_k(field_value, {most_values}, {_TRACKED_VALUES}) AS hot"),
+            F.expr(f"approx_top_k_accumulate(field_value, {_TRACKED_VALUES}) AS counters"),
+        )
+        .groupBy("field")
+        .agg(
+            F.sum("total").alias("total"),
+            F.expr(f"approx_top_k_combine(counters, {_TRACKED_VALUES}) AS counters"),
         )
+        .withColumn("hot", F.expr(f"approx_top_k_estimate(counters, {most_values})"))
     )
     return (
         summaries.select("field", "total", F.inline("hot").alias("field_value", "actions"))

@@ -27,6 +27,7 @@ def tagloom(spark, monkeypatch):
         "increment whole daily",
         "export 2024-03-10xyz incr --data d --out o",
         "export 2024-03-10 all --data d --out o",
+        "export 2024-03-10 incr --data d --out o --writers 0",
         "nightly --data d --out o",
         "run no_such_job --data d --out o",
         "run site_traffic --day 2024-03-10 --data d --out o",
@@ -65,11 +66,12 @@ def test_export_takes_the_mode_in_any_case_and_delivers_it(tagloom, awkward_data
     sites = write_text(tmp_path / "sites.json", [json.dumps({"west": str(tmp_path / "inbox")})])
     tagloom("export", "2024-03-10", "INCR", "--data", awkward_data, "--out", out, "--sites", sites)
     exported, delivered = (
-        sorted(path.relative_to(folder) for path in folder.glob("*/*/partition_id=*/*.gz"))
+        {path.relative_to(folder).parts for path in folder.rglob("*.gz")}
         for folder in (out, tmp_path / "inbox")
     )
-    assert {path.parts[:2] for path in exported} == {("incr", "app"), ("incr", "pc")}
-    assert delivered == exported
+    assert {parts[:2] for parts in exported} == {("incr", "app"), ("incr", "pc")}
+    day = "day_id=2024-03-10"
+    assert delivered == {(channel, mode, day, *rest) for mode, channel, *rest in exported}
 
 
 def test_any_job_stores_its_result(tagloom, spark, awkward_data, out):

@@ -7,7 +7,6 @@ from itertools import combinations
 import pytest
 
 from tagloom import jobs
-from tagloom.operators.neighbours import similar_sets
 from tagloom.plans.sketches.reach import reach_between
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sources.days import Days
@@ -141,9 +140,3 @@ def test_similar_users(spark, data):
     assert all(similar[uid, other] == jaccard for uid, other, jaccard in found)
     possible = Counter(uid for uid, _ in similar)
     assert Counter(row[0] for row in found) == {uid: min(n, 5) for uid, n in possible.items()}
-
-
-def test_minhash_finds_nearly_all_neighbours_of_the_exact_search(spark, sample_data):
-    baskets = Warehouse(spark, str(sample_data / "sf0.1")).id_sets().where("size(ids) >= 5")
-    exact, banded = (similar_sets(baskets, 0.5, 5, limit).count() for limit in (10**6, 0))
-    assert 1000 < 0.95 * exact <= banded <= exact

@@ -7,7 +7,6 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.functions.minhash import band_keys, band_shape
 from tagloom.operators.components import connected_components
 from tagloom.operators.cooccurrence import count_together
 from tagloom.operators.increments import lines_per_match
@@ -175,37 +174,28 @@ def test_a_long_span_holds_its_session_open(spark):
     assert [row[3] for row in rows_of(with_session_start(frame, ["key"], 10))] == [0, 0, 0, 121, 7]
 
 
-@pytest.mark.parametrize(("exact_limit", "recall"), [(10_000, 1.0), (0, 0.9)])
-def test_similar_sets(spark, exact_limit, recall):
-    baskets = random_baskets(500, 30, (5, 12))
-    baskets |= {f"copy{n}": {"a", "b", "c", "d", "e", f"own{n % 400}"} for n in range(700)}
+@pytest.mark.parametrize(("threshold", "wanted"), [(0.5, 5), (0.3, 900)])
+def test_similar_sets(spark, threshold, wanted):
+    baskets = random_baskets(400, 40, (1, 20))
+    baskets |= {f"copy{n}": {"a", "b", "c", "d", "e", f"own{n % 90}"} for n in range(150)}
     similarity = {
         (uid, other): len(ids & baskets[other]) / len(ids | baskets[other])
         for (uid, ids), other in product(baskets.items(), baskets)
         if uid != other
     }
-    neighbours = Counter(uid for (uid, _), jaccard in similarity.items() if jaccard >= 0.5)
-    found = rows_of(similar_sets(baskets_frame(spark, baskets), 0.5, 5, exact_limit))
-    assert all(jaccard == similarity[uid, other] >= 0.5 for uid, other, jaccard in found)
-    assert max(Counter(row[0] for row in found).values()) == 5
-    assert len(set(found)) == len(found) >= recall * sum(min(n, 5) for n in neighbours.values())
+    neighbours = Counter(uid for (uid, _), jaccard in similarity.items() if jaccard >= threshold)
+    found = rows_of(similar_sets(baskets_frame(spark, baskets), threshold, wanted))
+    assert all(jaccard == similarity[uid, other] >= threshold for uid, other, jaccard in found)
+    assert len(set(found)) == len(found)
+    assert Counter(row[0] for row in found) == {uid: min(n, wanted) for uid, n in neighbours.items()}
 
 
-@pytest.mark.parametrize("min_jaccard", [0.2, 0.5, 0.8, 1])
-@pytest.mark.parametrize("sets", [0, 10**6, 10**10])
-def test_bands_keep_their_recall_at_any_threshold_and_size(sets, min_jaccard):
-    bands, hashes = band_shape(sets, min_jaccard)
-    assert 1 - (1 - min_jaccard**hashes) ** bands >= 0.97
-    assert bands < 500
-
-
-def test_sets_right_at_the_threshold_share_a_band(spark):
-    pairs = spark.range(2000).selectExpr(
-        "sequence(id * 20, id * 20 + 8) AS a", "sequence(id * 20 + 3, id * 20 + 11) AS b"
+def test_no_pair_right_at_the_threshold_is_missed(spark):
+    sets = spark.range(1, 150).selectExpr(
+        "stack(2, id || 'a', sequence(id * 999, id * 1000 - 1),"
+        " id || 'b', sequence(id * 999, id * 1001 - 1)) AS (uid, ids)"
     )
-    a, b = (band_keys(side, *band_shape(2000, 0.5)) for side in "ab")
-    share = pairs.select(F.avg(F.arrays_overlap(a, b).cast("double"))).first()[0]
-    assert 0.955 < share < 0.99
+    assert similar_sets(sets, 0.5, 5).count() == 2 * 149
 
 
 def test_a_crowd_of_copies_is_not_compared_pair_by_pair(spark):
