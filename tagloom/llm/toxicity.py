@@ -1,9 +1,9 @@
 """Score toxicity with a linear model on naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its lower-cased character 3- to 5-grams, hashed into buckets. The value of a
-feature is its log-count ratio: the logarithm of how much likelier it is in a toxic text than in a
-clean one. A logistic regression on these values is cheapest to fit where naive Bayes already sees
-evidence, and corrects it where n-grams overlap.
+A text is the set of the character 3- to 8-grams of its lower-cased words, word ends included,
+hashed into buckets. The value of a feature is its log-count ratio: the logarithm of how much
+likelier it is in a toxic text than in a clean one. A logistic regression on these values is
+cheapest to fit where naive Bayes already sees evidence, and corrects it where n-grams overlap.
 """
 
 import math
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,13 +23,17 @@ from tagloom.workspace import materialize, materialize_with
 
 THRESHOLD = 0.3
 MAX_FEATURES = 1 << 15
-MIN_CHI_SQUARE = 15.0
-REGULARISATION = 0.01
+MIN_EVIDENCE = 15.0
+REGULARISATION = 0.005
 ITERATIONS = 25
 
-_SHORTEST, _LONGEST = 3, 5
-_BUCKET_BITS = 20
+_LONGEST = 8
+_BUCKET_BITS = 22
+_TALLY_SLICES = 1024
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_TALLY_SCHEMA = (
+    "slice int, n_clean long, n_toxic long, bucket array<long>, clean array<long>, toxic array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -45,16 +49,16 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_features: int = MAX_FEATURES,
-    min_chi_square: float = MIN_CHI_SQUARE,
+    min_evidence: float = MIN_EVIDENCE,
     regularisation: float = REGULARISATION,
     iterations: int = ITERATIONS,
 ) -> ToxicityModel:
     """Fit a model to all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    The model uses the ``max_features`` buckets that depend most on the label, as far as they reach
-    ``min_chi_square``. Labels with a null in either column are ignored, and a document with
-    several labels is toxic if one says so. Without such buckets, as when a class is missing,
-    every text gets the smoothed share of toxic labels, which is 0.05 for no labels at all.
+    The model uses the ``max_features`` buckets that depend most on the label, as far as their
+    G statistic reaches ``min_evidence``. Without such buckets, as when a class is missing, every
+    text gets the smoothed share of toxic labels, which is 0.05 for no labels at all. Labels with a
+    null in either column are ignored, and a document with several is toxic if one says so.
     """
     verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -64,16 +68,13 @@ def train_toxicity(
     examples = with_findings(docs.select("doc_id", "text"), verdicts, "inner", ["doc_id"]).select(
         "found.toxic", unicode_text("doc.text")
     )
+    by_slice = map_partitions(examples, _tally, _TALLY_SCHEMA).repartition("slice")
     tallies, totals = materialize_with(
-        map_partitions(
-            examples,
-            _tally,
-            "n_clean long, n_toxic long, bucket array<int>, clean array<int>, toxic array<int>",
-        ),
+        map_partitions(by_slice, _add_tallies, _TALLY_SCHEMA),
         clean=F.expr("coalesce(sum(n_clean), 0)"),
         toxic=F.expr("coalesce(sum(n_toxic), 0)"),
     )
-    ratios = _log_count_ratios(tallies, **totals, limit=max_features, floor=min_chi_square)
+    ratios = _log_count_ratios(tallies, **totals, limit=max_features, floor=min_evidence)
     if not ratios:
         return ToxicityModel([], [], math.log((totals["toxic"] + 0.05) / (totals["clean"] + 0.95)))
     buckets, scales = list(ratios), np.array(list(ratios.values()))
@@ -119,25 +120,24 @@ def _log_count_ratios(
     if not (clean and toxic):
         return {}
     total = clean + toxic
-    counts = (
-        tallies.selectExpr("inline(arrays_zip(bucket, clean, toxic))")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
     in_clean, in_toxic = F.col("clean") / clean, F.col("toxic") / toxic
     overall = (F.col("clean") + F.col("toxic")) / total
-    variance = overall * (1 - overall) * (1 / clean + 1 / toxic)
+    gain = total * _entropy(overall) - clean * _entropy(in_clean) - toxic * _entropy(in_toxic)
     # Both shares get the same prior, or every rare n-gram would point to the smaller class.
     prior = 2 / total
-    telling = counts.select(
+    judged = tallies.selectExpr("inline(arrays_zip(bucket, clean, toxic))").select(
         "bucket",
         F.log((in_toxic + prior) / (in_clean + prior)).alias("ratio"),
-        F.try_divide((in_toxic - in_clean) ** 2, variance).alias("chi_square"),
-    ).where(F.col("chi_square") >= floor)
-    best = telling.orderBy(F.desc("chi_square"), "bucket").take(limit)
+        (2 * gain).alias("evidence"),
+    )
+    best = judged.where(F.col("evidence") >= floor).orderBy(F.desc("evidence"), "bucket").take(limit)
     return {row.bucket: row.ratio for row in best}
 
 
+def _entropy(share: Column) -> Column:
+    return F.coalesce(-share * F.log(share) - (1 - share) * F.log1p(-share), F.lit(0.0))
+
+
 def _scaled_features(examples: DataFrame, buckets: list[int], scales: np.ndarray) -> DataFrame:
     def scaled(rows: Rows) -> Rows:
         numbers = _feature_numbers(buckets)
@@ -147,32 +147,52 @@ def _scaled_features(examples: DataFrame, buckets: list[int], scales: np.ndarray
 
     sparse = map_partitions(examples, scaled, "label int, indices array<int>, values array<double>")
     # JSON is the only way in which built-in functions can make a sparse vector.
-    fields = f"named_struct('type', 0, 'size', {len(buckets)}, 'indices', indices, 'values', values)"
+    fields = f"struct(0 AS type, {len(buckets)} AS size, indices, values)"
     parsed = F.from_json(
         F.expr(f"to_json(named_struct('features', {fields}))"),
         StructType([StructField("features", VectorUDT())]),
     )
-    return materialize(sparse.select("label", parsed["features"].alias("features")).hint("rebalance"))
+    vectors = sparse.select("label", parsed["features"].alias("features"))
+    return materialize(vectors.hint("rebalance"))
 
 
 def _tally(rows: Rows) -> Rows:
     """How many clean and toxic texts of a partition there are, and how many have each bucket."""
-    texts, holders = [0, 0], np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    texts, holders = np.zeros(2, int), np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for toxic, text in rows:
         texts[toxic] += 1
         # An index that is repeated in one assignment still adds only one.
         holders[toxic][_buckets(text)] += 1
-    (used,) = holders.any(axis=0).nonzero()
-    yield *texts, used.astype(np.int32), holders[0, used], holders[1, used]
+    return _in_slices(texts, holders)
+
+
+def _add_tallies(slices: Rows) -> Rows:
+    texts, holders = np.zeros(2, int), np.zeros((2, 1 << _BUCKET_BITS), int)
+    for _, n_clean, n_toxic, buckets, clean, toxic in slices:
+        texts += n_clean, n_toxic
+        holders[:, buckets] += clean, toxic
+    return _in_slices(texts, holders)
+
+
+def _in_slices(texts: np.ndarray, holders: np.ndarray) -> Rows:
+    """A tally cut by ranges of buckets, so that many tasks can add it up. Slice 0 has the texts."""
+    (used,) = (holders[0] | holders[1]).nonzero()
+    cuts = used.searchsorted(np.arange(1, _TALLY_SLICES) * (holders.shape[1] // _TALLY_SLICES))
+    for number, buckets in enumerate(np.split(used, cuts)):
+        if len(buckets) or not number:
+            yield number, *(texts * (number == 0)), buckets, *holders[:, buckets].astype(int, "C")
 
 
 def _buckets(text: str) -> np.ndarray:
-    points = np.maximum(code_points(f" {text.lower()} "), ord(" "))
-    hashes, found = points * _MULTIPLIER, []
-    for length in range(2, _LONGEST + 1):
+    points = code_points(f" {text.lower()} ")
+    in_word = np.strings.isalnum(points.view("<U1"))
+    points = np.where(in_word, points, ord(" "))
+    hashes = (points[:-1] * _MULTIPLIER + points[1:]) * _MULTIPLIER
+    unbroken, found = np.ones(len(hashes), bool), []
+    for length in range(3, _LONGEST + 1):
         hashes = (hashes[:-1] + points[length - 1 :]) * _MULTIPLIER
-        if length >= _SHORTEST:
-            found.append(hashes)
+        unbroken = unbroken[:-1] & in_word[length - 2 : -1]
+        found.append(hashes.compress(unbroken))
     return np.concatenate(found, dtype=np.int64) >> 32 - _BUCKET_BITS
 
 
