@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.batches import Rows, flat_map, tuples_of
 from tagloom.llm.corpus import KEY, KEY_SCHEMA, keyed, utf8, with_findings
 from tagloom.llm.hashing import run_hashes, run_starts
-from tagloom.operators.lookup import Lookup
+from tagloom.operators.lookup import salted_join
 from tagloom.workspace import materialize
 
 MIN_WORDS = 50
@@ -67,7 +67,7 @@ def find_repeats(
         .where("source_id < last_id")
         .drop("last_id")
     )
-    traced = Lookup(copied, alike).join(seeds, "left", stored=True)
+    traced = materialize(salted_join(seeds, copied, alike, "left"))
     whole = traced.where("source_id < id_key").select(*_MATCH)
     unsettled = traced.where("varied AND coalesce(source_id, id_key) = id_key")
     excerpts = _excerpts(docs, unsettled, min_words)
@@ -122,7 +122,7 @@ def _shared_seeds(docs: DataFrame, min_words: int, anchor_words: int, crowd: int
         .where("shared")
         .drop("shared")
     )
-    return materialize(Lookup(shared, ["anchor"]).join(seeds, stored=True))
+    return materialize(salted_join(seeds, shared, ["anchor"], "inner"))
 
 
 def _winnow(id_key: int, text_key: int, text: bytes, min_words: int, anchor_words: int) -> Rows:
@@ -159,12 +159,12 @@ def _excerpts(docs: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
                 content = b" ".join(words[start:end]), None
             yield id_key, text_key, anchor, start, position, bool(crowded), *content
 
-    texts = with_findings(docs.select("doc_id", "text"), wanted, "inner")
+    texts = keyed(docs).join(materialize(wanted).hint("shuffle_hash"), KEY)
     schema = (
         f"{KEY_SCHEMA}, anchor long, start int, position int, crowded boolean, "
         "words binary, windows array<long>"
     )
-    return materialize(flat_map(texts.select("found.*", utf8("doc.text")), excerpt, schema))
+    return materialize(flat_map(texts.select(*KEY, "seeds", utf8()), excerpt, schema))
 
 
 def _extended(excerpts: DataFrame, min_words: int) -> DataFrame:
@@ -207,7 +207,7 @@ def _repeated_windows(excerpts: DataFrame, min_words: int) -> DataFrame:
         .where("source_id < last_id")
         .drop("last_id")
     )
-    later = Lookup(repeated, alike).join(windows, stored=True).where("source_id < id_key")
+    later = salted_join(windows, repeated, alike, "inner").where("source_id < id_key")
     return later.selectExpr(*KEY, "start + step", f"start + step + {min_words}", "source_id")
 
 
