@@ -111,7 +111,8 @@ def _locate_turns(
         if not (added.startswith(opening) and added[len(opening) :].endswith(closing)):
             raise TemplateFault(UNSTABLE_FRAMING)
         start, end = len(before) - len(lead), len(after) - len(lead)
-        spans.append((role, start, end, start + len(opening), end - len(closing), role in loss_roles))
+        text_span = start + len(opening), end - len(closing)
+        spans.append((role, start, end, *text_span, role in loss_roles))
         before = after
     return spans
 

@@ -96,7 +96,7 @@ def scan_licenses(
     return (
         Lookup(found, KEY)
         .join(keyed(docs).drop("text"), "left")
-        .selectExpr("doc_id", "coalesce(licenses, array()) AS licenses", "license", "dice", "passage")
+        .selectExpr("doc_id", "nvl(licenses, array()) AS licenses", "license", "dice", "passage")
     )
 
 

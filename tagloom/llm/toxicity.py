@@ -32,7 +32,8 @@ _BUCKET_BITS = 22
 _TALLY_SLICES = 1024
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TALLY_SCHEMA = (
-    "slice int, n_clean long, n_toxic long, bucket array<long>, clean array<long>, toxic array<long>"
+    "slice int, n_clean long, n_toxic long,"
+    " bucket array<long>, clean array<long>, toxic array<long>"
 )
 
 
@@ -130,8 +131,8 @@ def _log_count_ratios(
         F.log((in_toxic + prior) / (in_clean + prior)).alias("ratio"),
         (2 * gain).alias("evidence"),
     )
-    best = judged.where(F.col("evidence") >= floor).orderBy(F.desc("evidence"), "bucket").take(limit)
-    return {row.bucket: row.ratio for row in best}
+    best = judged.where(F.col("evidence") >= floor).orderBy(F.desc("evidence"), "bucket")
+    return {row.bucket: row.ratio for row in best.take(limit)}
 
 
 def _entropy(share: Column) -> Column:

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from tagloom.llm import bpe
 from tests.llm.corpora import bag, corpus, odd_rows
 
-SCRAPS = [*" \n\t\r\x1c\x85\xa0'.,-07²aéß漢😀", "  ", "'s", "'LL", "the", "aaa", "<|endoftext|>", "<|"]
+SCRAPS = [*" \n\t\r\x1c\x85\xa0'.,-07²aéß漢😀", "  ", "'s", "'LL", "the", "aaa"]
+SCRAPS += ["<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")

@@ -36,7 +36,7 @@ def brute_force(rows, items, length):
 def assert_as_brute_force(spark, rows, items, length=13):
     index = PositionalIndex.build(corpus(spark, rows))
     report = contamination(index, spark.createDataFrame(items, ITEMS), length).collect()
-    found = [(row.doc_id, row.n_words, row.n_hit, row.contaminated, *row["items"]) for row in report]
+    found = [(r.doc_id, r.n_words, r.n_hit, r.contaminated, *r["items"]) for r in report]
     assert Counter(found) == Counter(brute_force(rows, items, length))
 
 
@@ -60,7 +60,7 @@ def test_empty_tables(spark, rows, items):
 
 
 def test_a_stored_index_answers_exact_and_proximity_searches(spark, out):
-    texts = ["the old red fox", "the old and red fox", "the old and very red fox", "the red the old"]
+    texts = [f"the old {gap} red fox" for gap in ("", "and", "and very")] + ["the red the old"]
     PositionalIndex.build(corpus(spark, list(enumerate(texts))), str(out))
     index = PositionalIndex.load(spark, str(out))
     phrases = spark.sql("SELECT 1 AS phrase_id, array('old', 'red', 'fox') AS terms")
