@@ -67,7 +67,7 @@ def _types_of(rows: DataFrame, columns: list[str]) -> list[str]:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """The shuffled join of ``Lookup``, for stored ``rows`` and a table that is known to be large."""
+    """The shuffled join of ``Lookup``, for stored ``rows`` and a table known to be large."""
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_KEY_BUCKETS})"
     hot = _salts_by_bucket(rows, bucket)
     if not hot:

@@ -69,7 +69,8 @@ def _search(sets: Lookup, min_jaccard: float, wanted: int) -> DataFrame:
         pairs = pairs.where(F.col("jaccard") >= min_jaccard)
         if found is not None:
             pairs = pairs.unionByName(found.drop("place")).distinct()
-        found = materialize(top_places(pairs, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted))
+        best = top_places(pairs, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted)
+        found = materialize(best)
         seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
     return found.drop("place")
 
@@ -86,6 +87,7 @@ def _postings(sets: DataFrame, min_jaccard: float) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "id")))["id"].alias("ids")
     least_common = f"int(ceil({{}} * {min_jaccard}D - {_LEEWAY}D))".format
     bands = "sequence(length(bin(common)) - 1, length(bin(size)) - 1)"
+    in_class = "filter(rare, id -> pmod(hash(id), greatest(classes, 1)) = class)"
     carried = ("uid", "size", "mask0", "mask1")
     return (
         holders.join(held, stored=True)
@@ -97,7 +99,7 @@ def _postings(sets: DataFrame, min_jaccard: float) -> DataFrame:
         .withColumn("classes", F.expr(f"int({least_common('floor')} div 2)"))
         .withColumn("rare", F.expr("slice(ids, 1, size - common + classes + 1)"))
         .withColumn("class", F.expr("explode(sequence(0, greatest(classes, 1) - 1))"))
-        .withColumn("kin", F.expr("filter(rare, id -> pmod(hash(id), greatest(classes, 1)) = class)"))
+        .withColumn("kin", F.expr(in_class))
         .selectExpr(*carried, "floor", "classes", "kin", "posexplode(kin) AS (place, id)")
         .withColumn("mate", F.expr("explode(if(classes = 0, array(id), slice(kin, 1, place)))"))
         .selectExpr(*carried, "xxhash64(floor, id, mate) AS key")

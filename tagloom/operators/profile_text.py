@@ -187,13 +187,14 @@ def _tax_as(schema: str) -> Column:
 
 def _checked_entry(types: Column, texts: Column) -> Column:
     """An entry from its values' exact texts, if their separately read JSON types are right."""
-    as_integer = F.when(texts["id"].rlike(r"^-?[0-9]++\z"), F.regexp_replace(texts["id"], "-0", "0"))
+    is_integer = texts["id"].rlike(r"^-?[0-9]++\z")
+    as_integer = F.when(is_integer, F.regexp_replace(texts["id"], "-0", "0"))
     rule_id = F.when(json_values.is_string(types["id"]), texts["id"]).otherwise(as_integer)
-    has_texts = F.isnotnull(rule_id) & F.forall(types["advs"].try_cast("array<binary>"), F.isnotnull)
+    advs_are_strings = F.forall(types["advs"].try_cast("array<binary>"), F.isnotnull)
     return using(
         whole_part(texts["w"]),
         lambda weight: F.when(
-            (F.abs(weight) < WEIGHT_LIMIT) & has_texts,
+            (F.abs(weight) < WEIGHT_LIMIT) & F.isnotnull(rule_id) & advs_are_strings,
             F.struct(weight.alias("w"), rule_id.alias("id"), texts["advs"].alias("advs")),
         ),
     )

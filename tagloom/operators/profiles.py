@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROFILE_SCHEMA = (
-    "uid string, ids array<string>, entries array<struct<w: bigint, id: string, advs: array<string>>>"
+    "uid string, ids array<string>,"
+    " entries array<struct<w: bigint, id: string, advs: array<string>>>"
 )
 
 _UNITED_ENTRIES = """sort_array(map_entries(map_zip_with(

@@ -147,7 +147,7 @@ def export_app_trial_cap(
     one_in: int = 12,
     policy: ServingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Rehearse ``export_app_capped`` with stores that each hold one in ``one_in`` of all devices."""
+    """Rehearse ``export_app_capped`` with stores that each hold one in so many devices."""
     data = Warehouse(spark, data_dir)
     return _export_capped(data, out_dir, day, lambda devices: -(-devices // one_in), policy)
 

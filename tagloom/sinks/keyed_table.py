@@ -175,8 +175,8 @@ class KeyedTable:
 
     def _matching(self, among: DataFrame, partitions: dict, narrowed: bool) -> DataFrame:
         partition = "string(NULL)" if narrowed else self._partition()
-        places = among.selectExpr(f"stack(2, {partition}, NULL, NULL, {self._cell}) AS (value, cell)")
-        values, cells = places.distinct().agg(*map(F.collect_list, ["value", "cell"])).first()
+        places = among.selectExpr(f"stack(2, {partition}, NULL, NULL, {self._cell})")
+        values, cells = places.distinct().agg(*map(F.collect_list, places.columns)).first()
         touched = partitions if narrowed else partitions.keys() & values
         rows = self._scan(part for value in touched for part in partitions[value])
         if len(cells) <= _MOST_CELLS_SOUGHT:

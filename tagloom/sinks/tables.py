@@ -67,4 +67,5 @@ def write_report(figures: Mapping, out: Folder) -> None:
 
 
 def _stored(rows: DataFrame, out: Folder) -> DataFrame:
-    return out.spark.read.schema(rows.schema).parquet(out.path).select(*rows.columns)
+    quoted = ["`{}`".format(name.replace("`", "``")) for name in rows.columns]
+    return out.spark.read.schema(rows.schema).parquet(out.path).select(*quoted)

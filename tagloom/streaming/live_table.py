@@ -61,8 +61,8 @@ class LiveTable(ABC):
                 return
             if self.needs_line_numbers and "file" in arrival.columns:
                 arrival = with_line_numbers(arrival)
-            rows = arrival.drop("file", "split")
-            for batch, batch_id in batches_of(rows, arrival_id, batch_bytes, checkpoint / "batches"):
+            rows, ledger = arrival.drop("file", "split"), checkpoint / "batches"
+            for batch, batch_id in batches_of(rows, arrival_id, batch_bytes, ledger):
                 self.apply(batch, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

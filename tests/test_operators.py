@@ -187,7 +187,8 @@ def test_similar_sets(spark, threshold, wanted):
     found = rows_of(similar_sets(baskets_frame(spark, baskets), threshold, wanted))
     assert all(jaccard == similarity[uid, other] >= threshold for uid, other, jaccard in found)
     assert len(set(found)) == len(found)
-    assert Counter(row[0] for row in found) == {uid: min(n, wanted) for uid, n in neighbours.items()}
+    due = {uid: min(count, wanted) for uid, count in neighbours.items()}
+    assert Counter(row[0] for row in found) == due
 
 
 def test_no_pair_right_at_the_threshold_is_missed(spark):

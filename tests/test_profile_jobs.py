@@ -353,9 +353,9 @@ def test_nights_carry_on_what_no_line_can_hold(spark, datasets, out):
     jobs.nightly_run(spark, data, str(out), FIRST)
     second = jobs.nightly_run(spark, data, str(out), SECOND)
     earned = [(2, "5", ["shop"]), (2, "7\x018", ["shop"])]
+    merged = dict.fromkeys(uids, tax(*earned)) | {"ann": tax((2 * large, "1", []), *earned)}
     assert rows_of(second, "uid", "tax", "in_increment", "kv") == [
-        (uid, tax(*[(2 * large, "1", [])] * (uid == "ann"), *earned), True, setex(uid, 2592000, "5"))
-        for uid in uids
+        (uid, merged[uid], True, setex(uid, 2592000, "5")) for uid in uids
     ]
     written = read_profile_sets(spark, [str(out / "whole" / f"day_id={SECOND}")])
     assert rows_of(written, "uid", "ids", "tax") == rows_of(second, "uid", "ids", "tax")
@@ -368,7 +368,7 @@ def test_a_night_scans_the_old_entries_once_and_does_not_shuffle_them(
     with pytest.raises(RuntimeError):
         jobs.nightly_run(spark, str(text_data), str(out))
     plan = capsys.readouterr().out
-    assert (plan.count("Bucketed: true"), plan.count("FileScan"), plan.count("Exchange")) == (1, 2, 1)
+    assert [plan.count(node) for node in ("Bucketed: true", "FileScan", "Exchange")] == [1, 2, 1]
 
 
 def test_a_night_refuses_an_invalid_day(spark, text_data, out):

@@ -32,7 +32,7 @@ from tests.builders import (
     written_lines,
     written_text,
 )
-from tests.comparison import assert_as_stated, in_order, rows_of, stated
+from tests.comparison import assert_as_stated, in_order, rows_of
 
 DAY = "2024-03-10"
 
@@ -243,7 +243,8 @@ def test_sites_are_retried_and_a_dead_one_holds_up_no_other(spark, one_record, o
 
 def test_a_copy_that_differs_is_not_published(spark, one_record, out, monkeypatch):
     # Deliberately corrupted for this test: well framed, but with another value.
-    altered, copier_to = gzip.compress(f"{setex('ann', 2592000, '2')}\n".encode()), loading.copier_to
+    altered = gzip.compress(f"{setex('ann', 2592000, '2')}\n".encode())
+    copier_to = loading.copier_to
 
     def altering(folders):
         copy = copier_to(folders)
@@ -268,7 +269,8 @@ def test_each_inbox_holds_its_own_shards_unchanged_and_once(spark, datasets, out
     )
     for _ in range(2):
         loaded = jobs.store_bulk_load(spark, data, str(out), modes="incr")
-    assert rows_of(loaded) == in_order((site, "incr", "pc", homes[uid], 1, 1) for site, uid in taken)
+    expected = [(site, "incr", "pc", homes[uid], 1, 1) for site, uid in taken]
+    assert rows_of(loaded) == in_order(expected)
     assert len(list(out.glob("sites/*/pc/incr/day_id=*/*/*.gz"))) == len(taken)
     for site, uid in taken:
         copy = out / "sites" / site / "pc" / "incr" / f"day_id={DAY}"
@@ -294,13 +296,14 @@ def test_drift_is_found_reported_and_repaired(spark, datasets, out):
         "ttl": ("1,2", due + 86_400),
         "left": ("1,2", due),
     }
-    dump = [("west", 0, "fine", None, None), *[("west", 0, key, *sight) for key, sight in seen.items()]]
+    dump = [("west", 0, "fine", None, None), ("west", 1, "x", "1", 1), ("west", 0, None, "1", 1)]
+    dump += [("west", 0, key, *sight) for key, sight in seen.items()]
     tables = {
         "pc_tags_incr": [(uid, "1,2", "2024-03-14") for uid in [*seen, "gone"]],
         "action_log": [(DAY, action("left", type=9))],
         "serving_sites": [("west", "pc", 0, None), ("west", "app", 1, None)],
     }
-    data = datasets(**tables, store_dump=[*dump, ("west", 1, "x", "1", 1), ("west", 0, None, "1", 1)])
+    data = datasets(**tables, store_dump=dump)
     drift = jobs.store_drift(spark, data, str(out), policy=ServingPolicy(shards=1))
     assert rows_of(drift, "store_key", "finding", "kv") == [
         ("gone", "missing", setex("gone", due, "1,2")),
@@ -310,7 +313,8 @@ def test_drift_is_found_reported_and_repaired(spark, datasets, out):
     ]
     repairs = written_text(out / "serving_site=west" / "partition_id=0")
     assert sorted(repairs.split("*")[1:]) == sorted(row.kv[1:] + "\n" for row in drift.collect())
-    assert [list(store.values()) for store in report(out)["stores"]] == [["west", 0, 4, 4, 1, 1, 1, 1]]
+    (counts,) = report(out)["stores"]
+    assert list(counts.values()) == ["west", 0, 4, 4, 1, 1, 1, 1]
     assert rows_of(quarantine(spark, out), "reason") == [("no_key",), ("unlisted_store",)]
 
     repaired = [("west", 0, uid, "1,2", due) for uid in ("fine", "value", "ttl", "gone")]

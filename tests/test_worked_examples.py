@@ -92,7 +92,8 @@ def test_store_expected_state(result):
 
 
 def test_expiry_forecast(result):
-    rows = [("ann", "7,7", FRESH), ("bob", "7", march(10)), ("bob", "8", FRESH), ("cy", "7", march(11))]
+    rows = [("ann", "7,7", FRESH), ("bob", "7", march(10)), ("bob", "8", FRESH)]
+    rows.append(("cy", "7", march(11)))
     forecast = result(jobs.expiry_forecast, pc_tags_whole=[(*row, SNAPSHOT) for row in rows])
     assert forecast == [(7, 1, 1, 2), *[(7, ahead, 0, 2) for ahead in range(2, 30)], (7, 30, 1, 1)]
 
@@ -144,7 +145,8 @@ def test_log_field_census(result):
 
 
 def test_profile_audit(result):
-    whole = ["", "a\x01\x01{}", holder("a", "1", 10**12), profile("b"), holder("a", "1", 10**12 - 1)]
+    whole = ["", "a\x01\x01{}", holder("a", "1", 10**12), profile("b")]
+    whole.append(holder("a", "1", 10**12 - 1))
     whole += ["c\x012\x01" + tax((1, "1", ["s", "s"]), (1, "1", []))]
     daily = [(day, holder("a", "1")) for day in ("2024-02-16", "2024-02-16", "2024-02-17")]
     assert result(jobs.profile_audit, whole_profiles=whole, daily_profiles=daily) == [
@@ -176,7 +178,8 @@ def test_profile_decay(result):
 def test_rule_change_impact(result):
     visits = [("ann", "p"), ("bob", "p"), ("bob", "q?x"), ("", "p")]
     log = [action(uid, url=url) for uid, url in visits]
-    impact = result(jobs.rule_change_impact, log, private_rules=["p\t1", "p\t9", "q\t1", "p\t2", "p\t"])
+    rules = ["p\t1", "p\t9", "q\t1", "p\t2", "p\t"]
+    impact = result(jobs.rule_change_impact, log, private_rules=rules)
     assert impact == [("1", 2, 1, 0, 1), ("2", 0, 2, 2, 0)]
 
 
@@ -202,7 +205,8 @@ def test_untagged_pages(result):
 
 def test_tag_by_url_prefix(result):
     log = [action(url=url) for url in ("a/b?x", "a/bc", "a/", "a", "A/b", "axb")]
-    tagged = result(jobs.tag_by_url_prefix, log, private_rules=["a/\t1", "a/b\t2", "a%\t3", "a/b?\t4"])
+    rules = ["a/\t1", "a/b\t2", "a%\t3", "a/b?\t4"]
+    tagged = result(jobs.tag_by_url_prefix, log, private_rules=rules)
     assert tagged == [("ann", "1", 1, 1), ("ann", "2", 2, 1)]
 
 
@@ -258,7 +262,8 @@ def test_audience_churn(result):
     earlier = [("ann", "1", FRESH), ("bob", "1", date(2024, 2, 3)), ("cy", "2", date(2024, 2, 2))]
     later = [("ann", "1,01", FRESH), ("bob", "1", STALE), ("cy", "2", FRESH), ("di", "3", None)]
     rows = [(*row, EARLIER) for row in earlier] + [(*row, SNAPSHOT) for row in later]
-    assert result(jobs.audience_churn, pc_tags_whole=rows) == [(1, 1, 0, 1, 0.5), (2, 0, 1, 0, None)]
+    churn = result(jobs.audience_churn, pc_tags_whole=rows)
+    assert churn == [(1, 1, 0, 1, 0.5), (2, 0, 1, 0, None)]
 
 
 def test_audience_expansion(result):
@@ -294,7 +299,8 @@ def test_channel_tag_reach(result):
 @pytest.mark.parametrize("everyone", [1000, 1001])
 def test_tag_itemsets(result, everyone):
     held = ["123"] * 5 + ["12"] + ["45"] * 4 + ["6"] * (everyone - 10)
-    found = result(jobs.tag_itemsets, whole_profiles=[holder(f"u{n}", h) for n, h in enumerate(held)])
+    lines = [holder(f"u{number}", ids) for number, ids in enumerate(held)]
+    found = result(jobs.tag_itemsets, whole_profiles=lines)
     frequent = {"12": 6, "123": 5, "13": 5, "23": 5} if everyone == 1000 else {"12": 6}
     assert found == [("\x03".join(ids), len(ids), n, n / everyone) for ids, n in frequent.items()]
 
@@ -326,13 +332,15 @@ def test_cohort_retention(result):
     ann = [(0, 0), (DAY, 1), (3 * DAY, 1), (4 * DAY - 1, 0)]
     log = [action(second=at, is_new=is_new) for at, is_new in ann]
     log += [action("bob", second=2 * DAY - 1, is_new=1), action("cy", second=DAY)]
-    assert result(jobs.cohort_retention, log) == [(march(2), 0, 2, 2, 1.0), (march(2), 2, 1, 2, 0.5)]
+    cohorts = result(jobs.cohort_retention, log)
+    assert cohorts == [(march(2), 0, 2, 2, 1.0), (march(2), 2, 1, 2, 0.5)]
 
 
 def test_browser_features(result):
     log = [action(bfs="a=1\x00a=1\x00a=2=3\x00=x\x00flag\x00B="), action("", bfs="a=1")]
     features = result(jobs.browser_features, log)
-    assert features == [("shop", "B", "", 1, 1), ("shop", "a", "1", 2, 1), ("shop", "a", "2=3", 1, 1)]
+    expected = [("B", "", 1, 1), ("a", "1", 2, 1), ("a", "2=3", 1, 1)]
+    assert features == [("shop", *row) for row in expected]
 
 
 def test_suspect_users(result):
@@ -354,9 +362,10 @@ def test_identity_clusters(result):
 
 
 def test_identity_profiles(result):
+    device = {"ip": "1", "bfs": "x=1"}
     assert result(
         jobs.identity_profiles,
-        [action("a", ip="1", bfs="x=1"), action("b", ip="1", bfs="x=1", url="p"), action("", url="p")],
+        [action("a", **device), action("b", url="p", **device), action("", url="p")],
         private_rules=["p\t1"],
         whole_profiles=[holder("a", "1", -3, ["old"]), holder("b", "12"), holder("c", "1")],
     ) == [("a", "1", -1, ["old", "shop"], 2), ("a", "2", 1, [], 1), ("c", "1", 1, [], 1)]
