@@ -5,6 +5,8 @@ The operators' docstrings say what happens to null, empty and repeated rows; no
 for being one of those, except that repeated rows with words are duplicates.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tagloom.llm.jaccard_join import drop_near_duplicates
 from tagloom.llm.queries import read_table, toxicity_model
 from tagloom.llm.repeats import remove_repeats
 from tagloom.llm.toxicity import drop_toxic
+from tagloom.session import build_session
 from tagloom.sinks.tables import write_table
 from tagloom.workspace import output_folder
 
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), out / name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("out", help="folder that gets one Parquet table per stage")
+    options = parser.parse_args()
+    run(build_session("tagloom corpus pipeline"), options.data, options.out)
+
+
+if __name__ == "__main__":
+    main()
