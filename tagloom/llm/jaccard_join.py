@@ -22,6 +22,7 @@ from tagloom.llm.partenum import PartEnum
 from tagloom.llm.shingle_sets import shingle_sets
 from tagloom.operators.components import connected_components
 from tagloom.operators.lookup import Lookup
+from tagloom.operators.ranking import all_places
 from tagloom.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -171,13 +172,9 @@ def _in_blocks(signed: DataFrame, clans: DataFrame) -> DataFrame:
     rank = f"shiftleft(bigint(log2(count(*))), {_SET_ID_BITS}) + clan AS rank"
     ranked = Lookup(clans.groupBy("clan").agg(F.expr(rank)), ["clan"]).join(clans, stored=True)
     capacity = f"greatest(shiftright({_BLOCK_SHINGLES}L, band), 1)"
-    return materialize(
-        signed.join(ranked.drop("digest"), "set_id")
-        .withColumn("band", F.expr("length(bin(size))"))
-        .orderBy("band", F.expr("pivots[1]"), "clan", "set_id")
-        .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("block", F.expr(f"(row div {capacity}) * 64 + band"))
-    )
+    banded = signed.join(ranked.drop("digest"), "set_id").selectExpr("*", "length(bin(size)) band")
+    placed = all_places(banded, ["band"], [F.expr("pivots[1]"), "clan", "set_id"])
+    return placed.withColumn("block", F.expr(f"((place - 1) div {capacity}) * 64 + band"))
 
 
 def _visits(placed: DataFrame, percent: int) -> DataFrame:
