@@ -1,5 +1,7 @@
 """The distinct shingle sets of a corpus, and those of them that can resemble another."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +13,7 @@ from tagloom.llm.batches import Rows, flat_map
 from tagloom.llm.corpus import KEY, KEY_SCHEMA, keyed, utf8, with_findings
 from tagloom.llm.hashing import run_hashes, sorted_distinct
 from tagloom.operators.lookup import Lookup
-from tagloom.workspace import materialize
+from tagloom.workspace import materialize, materialized
 
 # The first count covers this much more of the hash domain than a set may have to itself.
 _MARGIN = 4 / 3
@@ -55,44 +57,42 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> ShingleSets:
         shingles = shingles_of(text, width)
         yield digest, len(shingles), shingles
 
-    described = materialize(
-        flat_map(
-            keyed(docs).select(*KEY, "doc_id", utf8()),
-            describe,
-            f"{KEY_SCHEMA}, doc_id long, size long, digest binary, shingles array<long>",
-        )
+    sliced = flat_map(
+        keyed(docs).select(*KEY, "doc_id", utf8()),
+        describe,
+        f"{KEY_SCHEMA}, doc_id long, size long, digest binary, shingles array<long>",
     )
-    suspects = _sharing(described.where("size > 0"), percent).select(*KEY, "digest")
-    texts = with_findings(docs.select("doc_id", "text"), suspects, "inner")
+    with materialized(sliced) as described, _sharing(described, percent) as suspects:
+        members = materialize(described.drop("shingles"))
+        texts = with_findings(docs, suspects.select(*KEY, "digest"), "inner")
     whole = flat_map(
         texts.select("found.digest", utf8("doc.text")),
         in_full,
         "digest binary, size long, shingles array<long>",
     )
-    originals_first = _sharing(whole, percent).orderBy(
-        F.expr("-shareable / size"), F.desc("size"), "digest"
-    )
-    linkable = materialize(originals_first.withColumn("set_id", F.monotonically_increasing_id()))
-    return ShingleSets(materialize(described.drop("shingles")), linkable)
+    with _sharing(whole, percent) as sets:
+        by_priority = sets.orderBy(F.expr("-shareable / size"), F.desc("size"), "digest")
+        linkable = materialize(by_priority.withColumn("set_id", F.monotonically_increasing_id()))
+    return ShingleSets(members, linkable)
 
 
-def _sharing(sets: DataFrame, percent: int) -> DataFrame:
+@contextmanager
+def _sharing(sets: DataFrame, percent: int) -> Iterator[DataFrame]:
     """One row of each set, unless too many of its ``shingles`` occur in no other set."""
-    distinct = materialize(
-        sets.dropDuplicates(["digest"]).withColumn("set_id", F.monotonically_increasing_id())
-    )
-    own = (
-        distinct.selectExpr("set_id", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("set_id")
-        .agg(F.count("*").alias("own"))
-    )
-    return (
-        Lookup(own, ["set_id"])
-        .join(distinct, "left", stored=True)
-        .withColumn("shareable", F.expr("size - coalesce(own, 0)"))
-        .where(f"100 * shareable >= {percent} * size")
-        .drop("own", "set_id")
-    )
+    unique = sets.where("size > 0").dropDuplicates(["digest"])
+    with materialized(unique.withColumn("set_id", F.monotonically_increasing_id())) as distinct:
+        own = (
+            distinct.selectExpr("set_id", "explode(shingles) AS shingle")
+            .groupBy("shingle")
+            .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("set_id")
+            .agg(F.count("*").alias("own"))
+        )
+        yield (
+            Lookup(own, ["set_id"])
+            .join(distinct, "left", stored=True)
+            .withColumn("shareable", F.expr("size - coalesce(own, 0)"))
+            .where(f"100 * shareable >= {percent} * size")
+            .drop("own", "set_id")
+        )
