@@ -148,7 +148,9 @@ def _links_between_clans(
         visits.groupBy("block").agg(F.expr(f"ceil(sum(size) / {_TILE_SHINGLES}) AS tiles")),
         ["block"],
     )
-    visitors = tiles.join(visits, stored=True).withColumn("tile", F.expr("pmod(hash(set_id), tiles)"))
+    visitors = tiles.join(visits, stored=True).withColumn(
+        "tile", F.expr("pmod(hash(set_id), tiles)")
+    )
     residents = tiles.join(placed.select("block", "set_id", "clan"), stored=True).withColumn(
         "tile", F.expr("explode(sequence(0, tiles - 1))")
     )
@@ -189,7 +191,8 @@ def _visits(placed: DataFrame, percent: int) -> DataFrame:
     )
     return (
         probes.join(holders, "signature")
-        .where(f"top_rank > rank AND {100 + percent} * shareable >= {percent} * (size + least_size)")
+        .where("top_rank > rank")
+        .where(f"{100 + percent} * shareable >= {percent} * (size + least_size)")
         .select("block", "set_id", "clan", "size")
         .distinct()
     )
