@@ -5,8 +5,6 @@ members of the nodes that have just entered a beam, and the search ends when no
 graph stays distributed: a task holds only what one block of queries asked for.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +13,8 @@ from pyspark.sql import functions as F
 from tagloom.llm.batches import arrow_schema, matrix_of, table_of, tuples_of
 from tagloom.llm.hashing import sorted_distinct
 from tagloom.llm.neighbour_graph import (
-    TASK_COMPONENTS,
     NeighbourGraph,
+    block_count,
     squared_distances,
     usable_vectors,
 )
@@ -27,7 +25,6 @@ NEIGHBOURS = 5
 BEAM_WIDTH = 192
 
 _ENTRY_POINTS = 64
-_QUERIES_PER_BLOCK = 192
 # So many times the wanted neighbours are scored exactly, as the beam is in single precision.
 _SHORTLIST = 4
 _STATE = (
@@ -56,28 +53,19 @@ def search_graph(
         queries=F.count("*"),
     )
     width = max(beam_width, neighbours + 1)
-    blocks = -(-figures["queries"] // _block_size(graph, width))
-    state, moving = _at_entry_points(graph, asked, max(blocks, 1)), figures["queries"]
-    hop = partial(_hop, width=width, layout=arrow_schema(_STATE))
+    moving, circle = figures["queries"], 2 * graph.degree
+    blocks = block_count(asked, moving, circle * width, graph.size, graph.dimensions + 2 * circle)
+    state, layout = _at_entry_points(graph, asked, blocks), arrow_schema(_STATE)
     while moving:
         wanted = state.selectExpr("block AS asker", "explode(pending) AS node").distinct()
         fetched = wanted.join(graph.nodes, "node").groupBy("asker")
-        stepped = state.groupBy("block").cogroup(fetched).applyInArrow(
-            lambda beams, nodes: hop(beams, nodes), _STATE
-        )
+        both = state.groupBy("block").cogroup(fetched)
+        stepped = both.applyInArrow(lambda beams, nodes: _hop(beams, nodes, width, layout), _STATE)
         state, figures = materialize_with(stepped, moving=F.count_if(F.size("pending") > 0))
         moving = figures["moving"]
     return _ranked(graph, asked, state, neighbours)
 
 
-def _block_size(graph: NeighbourGraph, width: int) -> int:
-    """As many queries as a task can serve even if they all ask for different nodes."""
-    room = TASK_COMPONENTS // (graph.dimensions + 4 * graph.degree)
-    if graph.size <= room:
-        return _QUERIES_PER_BLOCK
-    return max(1, room // (2 * graph.degree * width))
-
-
 def _at_entry_points(graph: NeighbourGraph, asked: DataFrame, blocks: int) -> DataFrame:
     own = graph.rows.selectExpr("vec_id AS query_id", "node")
     drawn = f"draw -> pmod(xxhash64(query_id, draw), {max(graph.size, 1)})"
@@ -111,7 +99,9 @@ def _hop(beams: pa.Table, fetched: pa.Table, width: int, layout: pa.Schema) -> p
     return table_of(moved, layout)
 
 
-def _ranked(graph: NeighbourGraph, asked: DataFrame, state: DataFrame, neighbours: int) -> DataFrame:
+def _ranked(
+    graph: NeighbourGraph, asked: DataFrame, state: DataFrame, neighbours: int
+) -> DataFrame:
     shortlist = state.selectExpr(
         "query_id", f"explode(slice(beam, 1, {_SHORTLIST * (neighbours + 1)})) AS node"
     )

@@ -1,6 +1,6 @@
 """Build a nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011).
 
-Every node starts with a random *circle* of other nodes. In each round the vectors of a circle are
+Every node starts with a random *circle* of other nodes. In each pass the vectors of a circle are
 joined together, and its members, being neighbours of one neighbour, are introduced to each other.
 A node keeps the nearest of those it has met. Its next circle is these and the nearest of the nodes
 that keep it, so no circle outgrows twice the degree, however popular its node is.
@@ -19,11 +19,12 @@ from tagloom.operators.ranking import all_places, top_places
 from tagloom.workspace import materialize, materialize_with
 
 DEGREE = 32
-MAX_ROUNDS = 12
+MAX_PASSES = 12
 MIN_GAIN = 0.03
 
-# The vector components that one task holds at most.
-TASK_COMPONENTS = 1 << 24
+# The most numbers of fetched nodes, and the most requests for nodes, that one task holds.
+_TASK_COMPONENTS = 1 << 24
+_TASK_REQUESTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -61,12 +62,12 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def build_graph(
     embeddings: DataFrame,
     degree: int = DEGREE,
-    max_rounds: int = MAX_ROUNDS,
+    max_passes: int = MAX_PASSES,
     min_gain: float = MIN_GAIN,
 ) -> NeighbourGraph:
     """Link every usable row of ``embeddings`` (``vec_id``, ``embedding``) to near ones by cosine.
 
-    The rounds end when one shortens the mean link by less than the share ``min_gain``. Vectors of
+    The passes end when one shortens the mean link by less than the share ``min_gain``. Vectors of
     another length than the most common one cannot be compared and are left out.
     """
     vectors, figures = materialize_with(usable_vectors(embeddings), rows=F.count("*"))
@@ -85,10 +86,10 @@ def build_graph(
     stranger = f"(node + 1 + pmod(xxhash64(node, draw), {max(size - 1, 1)})) % {max(size, 1)}"
     strangers = f"array_distinct(transform(sequence(1, {2 * degree}), draw -> {stranger}))"
     circles, mean_link = units.selectExpr("node", f"{strangers} AS circle"), np.inf
-    block_size = max(1, TASK_COMPONENTS // (2 * degree * dimensions))
-    for _ in range(max_rounds if size > 1 else 0):
+    blocks = block_count(units, size, 2 * degree, size, dimensions)
+    for _ in range(max_passes if size > 1 else 0):
         links, figures = materialize_with(
-            _nearest(_introductions(circles, units, block_size), degree), mean=F.avg("distance")
+            _nearest(_introductions(circles, units, blocks), degree), mean=F.avg("distance")
         )
         circles = materialize(_circles(links, degree))
         if figures["mean"] >= (1 - min_gain) * mean_link:
@@ -99,17 +100,26 @@ def build_graph(
     return NeighbourGraph(materialize(units.join(circles, "node")), rows, size, dimensions, degree)
 
 
+def block_count(rows: DataFrame, askers: int, requests: int, nodes: int, components: int) -> int:
+    """Into how many blocks to group askers that each fetch ``requests`` of the graph's ``nodes``.
+
+    A node travels once to every block that wants it, so there is just one block per core unless a
+    task could not hold that much.
+    """
+    room = _TASK_COMPONENTS // components
+    per_block = max(1, (_TASK_REQUESTS if nodes <= room else room) // requests)
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-askers // per_block))
+
+
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Row by row. Unlike dot products, differences still tell very close unit vectors apart."""
     offsets = vectors - others
     return np.einsum("ij,ij->i", offsets, offsets)
 
 
-def _introductions(circles: DataFrame, units: DataFrame, block_size: int) -> DataFrame:
+def _introductions(circles: DataFrame, units: DataFrame, count: int) -> DataFrame:
     """``node``, ``other`` and their ``distance`` for the pairs that the circles bring together."""
-    blocks = circles.selectExpr(
-        f"node div {block_size} AS block", "array_prepend(circle, node) AS members"
-    )
+    blocks = circles.selectExpr(f"node % {count} AS block", "array_prepend(circle, node) members")
     # A vector travels to a block once, however many of its circles hold it.
     wanted = blocks.selectExpr("block AS asker", "explode(members) AS node").distinct()
     gathered = blocks.groupBy("block").cogroup(wanted.join(units, "node").groupBy("asker"))

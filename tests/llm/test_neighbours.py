@@ -3,19 +3,18 @@
 import numpy as np
 import pytest
 
-from tagloom.llm import graph_search, neighbour_graph
+from tagloom.llm import neighbour_graph
 from tagloom.llm.graph_search import search_graph
 from tagloom.llm.neighbour_graph import build_graph
 
 
 def embeddings(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(3)
-    return table.selectExpr("*", "'extra' AS node", "'extra' AS norm", "'extra' AS vector").checkpoint()
+    return table.selectExpr("*", "'x' AS node", "'x' AS norm", "'x' AS vector").checkpoint()
 
 
 def test_descent_and_search_find_nearly_all_true_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_graph, "TASK_COMPONENTS", 100_000)
-    monkeypatch.setattr(graph_search, "TASK_COMPONENTS", 100_000)
+    monkeypatch.setattr(neighbour_graph, "_TASK_COMPONENTS", 40_000)
     draw = np.random.default_rng(1)
     huddle = draw.normal(size=16) + draw.normal(size=(1000, 16)) / 300
     vectors = np.vstack([draw.normal(size=(2000, 16)), huddle]).astype("f4").astype("f8")
