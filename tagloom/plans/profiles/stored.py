@@ -16,6 +16,7 @@ from tagloom.operators import profile_text
 from tagloom.sinks.text import write_lines
 from tagloom.sources.days import partition_values
 from tagloom.sources.lines import is_archive, located_lines, read_lines
+from tagloom.workspace import side_by_side
 
 APART = "_apart"
 SUMMED = "_summed"
@@ -29,9 +30,12 @@ def write_profiles(
 ) -> None:
     """Write stored ``uid``, ``ids`` and ``tax`` as a new profile folder, or as one for each day."""
     days = [day_column] if day_column else []
-    write_lines(profile_text.to_lines(fields), folder, max_files, days, stored=True)
+    lines = profile_text.to_lines(fields)
     apart = fields.where(profile_text.breaks_line()).select(*days, *FIELDS)
-    if apart.isEmpty():
+    _, profiles_apart = side_by_side(
+        folder.spark, lambda: write_lines(lines, folder, max_files, days, stored=True), apart.count
+    )
+    if not profiles_apart:
         return
     apart.hint("rebalance").write.partitionBy(*days).parquet((folder / APART).path)
     if day_column:
