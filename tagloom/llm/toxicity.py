@@ -24,6 +24,7 @@ from tagloom.workspace import materialize, materialize_with
 THRESHOLD = 0.3
 MAX_FEATURES = 1 << 15
 MIN_EVIDENCE = 15.0
+MIN_LOG_RATIO = 1.0
 REGULARISATION = 0.005
 ITERATIONS = 25
 
@@ -51,15 +52,19 @@ def train_toxicity(
     labels: DataFrame,
     max_features: int = MAX_FEATURES,
     min_evidence: float = MIN_EVIDENCE,
+    min_log_ratio: float = MIN_LOG_RATIO,
     regularisation: float = REGULARISATION,
     iterations: int = ITERATIONS,
 ) -> ToxicityModel:
     """Fit a model to all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     The model uses the ``max_features`` buckets that depend most on the label, as far as their
-    G statistic reaches ``min_evidence``. Without such buckets, as when a class is missing, every
-    text gets the smoothed share of toxic labels, which is 0.05 for no labels at all. Labels with a
-    null in either column are ignored, and a document with several is toxic if one says so.
+    G statistic reaches ``min_evidence`` and their log-count ratio ``min_log_ratio`` either way.
+    Among many labels even everyday n-grams pass the first test, and would make the features dense.
+
+    Without such buckets, as when a class is missing, every text gets the smoothed share of toxic
+    labels, which is 0.05 for no labels at all. Labels with a null in either column are ignored, and
+    a document with several is toxic if one says so.
     """
     verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -75,7 +80,13 @@ def train_toxicity(
         clean=F.expr("coalesce(sum(n_clean), 0)"),
         toxic=F.expr("coalesce(sum(n_toxic), 0)"),
     )
-    ratios = _log_count_ratios(tallies, **totals, limit=max_features, floor=min_evidence)
+    ratios = {}
+    if all(totals.values()):
+        telling = _log_count_ratios(tallies, **totals).where(
+            (F.col("evidence") >= min_evidence) & (F.abs("ratio") >= min_log_ratio)
+        )
+        best = telling.orderBy(F.desc("evidence"), "bucket").take(max_features)
+        ratios = {row.bucket: row.ratio for row in best}
     if not ratios:
         return ToxicityModel([], [], math.log((totals["toxic"] + 0.05) / (totals["clean"] + 0.95)))
     buckets, scales = list(ratios), np.array(list(ratios.values()))
@@ -115,24 +126,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return with_findings(docs, rejected.distinct(), "left_anti")
 
 
-def _log_count_ratios(
-    tallies: DataFrame, clean: int, toxic: int, limit: int, floor: float
-) -> dict[int, float]:
-    if not (clean and toxic):
-        return {}
+def _log_count_ratios(tallies: DataFrame, clean: int, toxic: int) -> DataFrame:
     total = clean + toxic
     in_clean, in_toxic = F.col("clean") / clean, F.col("toxic") / toxic
     overall = (F.col("clean") + F.col("toxic")) / total
     gain = total * _entropy(overall) - clean * _entropy(in_clean) - toxic * _entropy(in_toxic)
     # Both shares get the same prior, or every rare n-gram would point to the smaller class.
     prior = 2 / total
-    judged = tallies.selectExpr("inline(arrays_zip(bucket, clean, toxic))").select(
+    return tallies.selectExpr("inline(arrays_zip(bucket, clean, toxic))").select(
         "bucket",
         F.log((in_toxic + prior) / (in_clean + prior)).alias("ratio"),
         (2 * gain).alias("evidence"),
     )
-    best = judged.where(F.col("evidence") >= floor).orderBy(F.desc("evidence"), "bucket")
-    return {row.bucket: row.ratio for row in best.take(limit)}
 
 
 def _entropy(share: Column) -> Column:
