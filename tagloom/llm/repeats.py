@@ -87,7 +87,9 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame | None = None) -> DataFra
     bounds = repeats.groupBy(*KEY).agg(
         F.sort_array(F.flatten(F.collect_list(F.array("start", "end")))).alias("bounds")
     )
-    cut = F.arrow_udf(_cut_texts, _CUT_SCHEMA)(utf8("doc.text"), "found.bounds")
+    # Otherwise a filter on the result would run the function again, in a second Python worker.
+    cut_once = F.arrow_udf(_cut_texts, _CUT_SCHEMA).asNondeterministic()
+    cut = cut_once(utf8("doc.text"), "found.bounds")
     return (
         with_findings(docs, bounds)
         .select(F.struct("doc.*").alias("doc"), cut.alias("cut"))

@@ -50,5 +50,11 @@ def test_spans_are_maximal_and_white_space_survives(spark):
     assert (2, "head\nfirst  second") in bag(remove_repeats(docs, repeats), "doc.doc_id", "text")
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    spans = spark.createDataFrame([], "id_key long, text_key long, start int, end int")
+    remove_repeats(corpus(spark, [(1, "a")]), spans).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_corpus(spark):
     assert_as_brute_force(spark, [])
