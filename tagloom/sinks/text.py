@@ -33,7 +33,11 @@ def write_lines(
         raise ValueError("max_files must be at least 1")
     row_hash = F.xxhash64(*lines.columns)
     if partition_by:
-        bundled = lines.repartition(*partition_by, F.pmod(row_hash, F.lit(max_files)))
+        # A partition's files go to consecutive tasks; hashing them would put several into one.
+        tasks = shuffle_width(lines)
+        first_task = F.pmod(F.xxhash64(*partition_by), F.lit(tasks))
+        task = (first_task + F.pmod(row_hash, F.lit(min(max_files, tasks)))) % tasks
+        bundled = lines.repartitionById(tasks, task.cast("int"))
     elif shuffle_width(lines) > max_files and not stored:
         bundled = lines.repartition(row_hash).coalesce(max_files)
     else:

@@ -79,6 +79,14 @@ def test_lines_keep_to_the_file_limit(spark, out, partition_by):
     assert written_lines(folder) == sorted(map(str, range(500)))
 
 
+@pytest.mark.parametrize(("max_files", "files"), [(6, 6), (11, 8)])
+def test_the_files_of_each_day_are_even(spark, out, max_files, files):
+    lines = spark.range(24_000).selectExpr("id % 3 AS day_id", "string(id) AS line")
+    write_lines(lines, Folder(spark, out), max_files, ["day_id"])
+    per_file = spark.read.text(str(out)).groupBy("_metadata.file_path").count().collect()
+    assert [row["count"] for row in per_file] == pytest.approx([8000 / files] * 3 * files, rel=0.15)
+
+
 def test_a_replaced_folder_is_kept_and_a_failure_replaces_nothing(spark, out):
     for text in ("first", "second"):
         with replacing(Folder(spark, out)) as staging:
