@@ -4,18 +4,20 @@ Token ids travel as one binary value of little-endian unsigned 32-bit integers p
 form that training loaders map into memory.
 """
 
-import heapq
 import json
 import os
 import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from heapq import heapify, heappop, heappush
+from itertools import islice, pairwise
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -27,9 +29,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The pieces within which byte-level tokenizers merge.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Unicode white space. No piece runs from anything else into it, so texts can be cut there.
+# Unicode white space.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(rf"[{_BLANK}]*+[^{_BLANK}]++|[{_BLANK}]+")
+# Quick cuts that no piece runs across: at white space, and where letters or digits meet other
+# ASCII characters. Most words come out as one piece.
+_WORD = re.compile(
+    rf" ?[^\W_]++(?![^\x00-\x7f])| ?[^{_BLANK}]++|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]"
+)
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 64
 _ID_BYTES = 4
@@ -78,7 +84,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     passed on, so it may be null or repeated.
     """
     texts = keyed(docs).select("doc_id", unicode_text())
-    return map_partitions(texts, lambda rows: _encoded(rows, vocabulary), _TOKENS_SCHEMA)
+    return map_partitions(texts, _encoder(docs.sparkSession, vocabulary), _TOKENS_SCHEMA)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -95,38 +101,55 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode`` with the text ``decoded`` from the ids again, in one pass."""
+    encoded = _encoder(docs.sparkSession, vocabulary)
     return map_partitions(
         keyed(docs).select("doc_id", unicode_text()),
-        lambda rows: ((*row, _text_of(row[-1], vocabulary)) for row in _encoded(rows, vocabulary)),
+        lambda rows: ((*row, _text_of(row[-1], vocabulary)) for row in encoded(rows)),
         f"{_TOKENS_SCHEMA}, decoded string",
     )
 
 
-def merge_symbols(symbols: list[int], rules: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``rules``, which map a pair to its rank and result, lowest rank and leftmost first.
-
-    The symbols form a doubly linked list, and a priority queue holds the pairs that could merge.
-    An entry is not removed when a neighbouring merge spoils it, but skipped when it comes up.
-    """
-    end = len(symbols)
-    symbols = [*symbols, None]
-    before, after = list(range(-1, end)), list(range(1, end + 2))
-    found = map(rules.get, zip(symbols, symbols[1:], strict=False))
-    queue = [(rule, at) for at, rule in enumerate(found) if rule]
-    heapq.heapify(queue)
-    while queue:
-        rule, at = heapq.heappop(queue)
-        absorbed = after[at]
-        if rules.get((symbols[at], symbols[absorbed])) is not rule:
-            continue
-        joined, left, right = rule[1], before[at], after[absorbed]
-        symbols[at], symbols[absorbed] = joined, None
-        after[at], before[right] = right, at
-        if rule := rules.get((symbols[left], joined)):
-            heapq.heappush(queue, (rule, left))
-        if rule := rules.get((joined, symbols[right])):
-            heapq.heappush(queue, (rule, at))
-    return [symbol for symbol in symbols if symbol is not None]
+class MergeRules:
+    """Merges (left, right, joined), given in the order in which they apply."""
+
+    def __init__(self, merges: Iterable[Sequence[int]]):
+        self.ranks, self.results = defaultdict(dict), [None]
+        for rank, (left, right, joined) in enumerate(merges, 1):
+            self.ranks[left][right] = rank
+            self.results.append(joined)
+
+    def apply(self, symbols: Iterable[int]) -> list[int]:
+        """Merge neighbouring symbols as long as a rule fits, lowest rank and leftmost first.
+
+        The symbols form a doubly linked list, and a priority queue holds the pairs that could
+        merge, with rank and position in one number. An entry is not removed when a neighbouring
+        merge spoils it, but skipped when it comes up and its rank is no longer ``due`` there.
+        """
+        ranks, results = self.ranks, self.results
+        symbols = [*symbols, None]
+        size = len(symbols)
+        before, after = list(range(-1, size)), list(range(1, size))
+        due = [ranks[left].get(right) for left, right in pairwise(symbols)]
+        queue = [rank * size + at for at, rank in enumerate(due) if rank]
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            rank, at = entry // size, entry % size
+            if due[at] != rank:
+                continue
+            left, absorbed = before[at], after[at]
+            right = after[at] = after[absorbed]
+            before[right] = at
+            joined = symbols[at] = results[rank]
+            symbols[absorbed] = due[absorbed] = None
+            if at:
+                rank = due[left] = ranks[symbols[left]].get(joined)
+                if rank:
+                    heappush(queue, rank * size + left)
+            rank = due[at] = ranks[joined].get(symbols[right])
+            if rank:
+                heappush(queue, rank * size + at)
+        return [symbol for symbol in symbols if symbol is not None]
 
 
 class _WordIds(dict):
@@ -134,15 +157,14 @@ class _WordIds(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.byte_ids = vocabulary.byte_ids
-        merges = enumerate(vocabulary.merges.tolist())
-        self.rules = {(left, right): (rank, joined) for rank, (left, right, joined) in merges}
+        self.id_of_byte = vocabulary.byte_ids.__getitem__
+        self.merged = MergeRules(vocabulary.merges.tolist()).apply
         # This engine decides what a letter is by the same Unicode tables as the vocabulary's users.
         self.split = Split(Regex(_PIECE), "isolated").pre_tokenize_str
 
     def __missing__(self, word: str) -> bytes:
         if word.removeprefix(" ").isalpha() or len(pieces := self.split(word)) == 1:
-            ids = merge_symbols([self.byte_ids[byte] for byte in word.encode()], self.rules)
+            ids = self.merged(map(self.id_of_byte, word.encode()))
             packed = pack(f"<{len(ids)}I", *ids)
         else:
             packed = b"".join([self[piece] for piece, _ in pieces])
@@ -155,17 +177,25 @@ class _WordIds(dict):
         return packed
 
 
-def _encoded(rows: Rows, vocabulary: Vocabulary) -> Rows:
-    ids_of = _WordIds(vocabulary).__getitem__
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Rows], Rows]:
     specials = {token: pack("<I", number) for token, number in vocabulary.special_ids.items()}
     longest_first = sorted(specials, key=len, reverse=True)
     around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-    for doc_id, text in rows:
-        ids = b"".join(
-            specials.get(part) or b"".join(map(ids_of, _WORD.findall(part)))
-            for part in around_specials.split(text)
-        )
-        yield doc_id, len(ids) // _ID_BYTES, ids
+    # A Python worker keeps its copy of a broadcast between tasks, so only its first starts cold.
+    per_worker = spark.sparkContext.broadcast({})
+
+    def encoded(rows: Rows) -> Rows:
+        if not per_worker.value:
+            per_worker.value["words"] = _WordIds(vocabulary)
+        ids_of = per_worker.value["words"].__getitem__
+        for doc_id, text in rows:
+            ids = b"".join(
+                specials.get(part) or b"".join(map(ids_of, _WORD.findall(part)))
+                for part in around_specials.split(text)
+            )
+            yield doc_id, len(ids) // _ID_BYTES, ids
+
+    return encoded
 
 
 def _text_of(token_ids: bytes, vocabulary: Vocabulary) -> str:

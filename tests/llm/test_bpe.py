@@ -4,6 +4,7 @@ import os
 import random
 import struct
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from tagloom.llm import bpe
 from tests.llm.corpora import bag, corpus, odd_rows
 
 SCRAPS = [*" \n\t\r\x1c\x85\xa0'.,-07²aéß漢😀", "  ", "'s", "'LL", "the", "aaa"]
-SCRAPS += ["<|endoftext|>", "<|"]
+SCRAPS += ["<|endoftext|>", "<|", "_", "\u0301", "\u3000", "\u2167"]
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +56,18 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
 
 
 def test_spoilt_pairs_are_skipped_and_ties_go_left():
-    rules = {(2, 3): (0, 23), (1, 2): (1, 12), (1, 1): (2, 11), (11, 23): (3, 99)}
-    assert bpe.merge_symbols([1, 2, 3], rules) == [1, 23]
-    assert bpe.merge_symbols([1, 1, 1], rules) == [11, 1]
-    assert bpe.merge_symbols([1, 1, 2, 3], rules) == [99]
-    assert bpe.merge_symbols([], rules) == []
+    rules = bpe.MergeRules([(2, 3, 23), (1, 2, 12), (1, 1, 11), (11, 23, 99)])
+    assert rules.apply([1, 2, 3]) == [1, 23]
+    assert rules.apply([1, 1, 1]) == [11, 1]
+    assert rules.apply([1, 1, 2, 3]) == [99]
+    assert rules.apply([]) == []
+
+
+def test_remembered_words_stay_with_their_vocabulary(spark, vocabulary):
+    docs = corpus(spark, [(n, "the other") for n in range(16)])
+    unmerged = replace(vocabulary, merges=vocabulary.merges[:0])
+    for used, n_tokens in [(vocabulary, 2), (unmerged, 9)]:
+        assert bag(bpe.encode(docs, used), "n_tokens") == {(n_tokens,): 16}
 
 
 def test_other_kinds_of_tokenizer_are_refused():
