@@ -7,6 +7,7 @@ cheapest to fit where naive Bayes already sees evidence, and corrects it where n
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from tagloom.llm.batches import Rows, map_partitions
 from tagloom.llm.corpus import KEY, KEY_SCHEMA, keyed, unicode_text, with_findings
 from tagloom.llm.hashing import code_points, sorted_distinct
-from tagloom.workspace import materialize, materialize_with
+from tagloom.workspace import materialize_with
 
 THRESHOLD = 0.3
 MAX_FEATURES = 1 << 15
@@ -31,6 +32,8 @@ ITERATIONS = 25
 _LONGEST = 8
 _BUCKET_BITS = 22
 _TALLY_SLICES = 1024
+_SLICE_BUCKETS = (1 << _BUCKET_BITS) // _TALLY_SLICES
+_VALUES_PER_TASK = 1 << 21
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TALLY_SCHEMA = (
     "slice int, n_clean long, n_toxic long,"
@@ -158,8 +161,13 @@ def _scaled_features(examples: DataFrame, buckets: list[int], scales: np.ndarray
         F.expr(f"to_json(named_struct('features', {fields}))"),
         StructType([StructField("features", VectorUDT())]),
     )
-    vectors = sparse.select("label", parsed["features"].alias("features"))
-    return materialize(vectors.hint("rebalance"))
+    vectors, measured = materialize_with(
+        sparse.select("label", parsed["features"].alias("features"), F.size("indices").alias("n")),
+        values=F.expr("sum(n + 1)"),
+    )
+    # Every iteration visits every partition, and a scan leaves few labelled rows in each.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return vectors.drop("n").coalesce(max(cores, measured["values"] // _VALUES_PER_TASK))
 
 
 def _tally(rows: Rows) -> Rows:
@@ -173,17 +181,20 @@ def _tally(rows: Rows) -> Rows:
 
 
 def _add_tallies(slices: Rows) -> Rows:
-    texts, holders = np.zeros(2, int), np.zeros((2, 1 << _BUCKET_BITS), int)
-    for _, n_clean, n_toxic, buckets, clean, toxic in slices:
+    sums = defaultdict(lambda: (np.zeros(2, int), np.zeros((2, _SLICE_BUCKETS), int)))
+    for number, n_clean, n_toxic, buckets, clean, toxic in slices:
+        texts, holders = sums[number]
         texts += n_clean, n_toxic
-        holders[:, buckets] += clean, toxic
-    return _in_slices(texts, holders)
+        holders[:, buckets - number * _SLICE_BUCKETS] += clean, toxic
+    for number, (texts, holders) in sums.items():
+        (used,) = holders.any(axis=0).nonzero()
+        yield number, *texts, used + number * _SLICE_BUCKETS, *holders.take(used, axis=1)
 
 
 def _in_slices(texts: np.ndarray, holders: np.ndarray) -> Rows:
     """A tally cut by ranges of buckets, so that many tasks can add it up. Slice 0 has the texts."""
     (used,) = (holders[0] | holders[1]).nonzero()
-    cuts = used.searchsorted(np.arange(1, _TALLY_SLICES) * (holders.shape[1] // _TALLY_SLICES))
+    cuts = used.searchsorted(np.arange(1, _TALLY_SLICES) * _SLICE_BUCKETS)
     for number, buckets in enumerate(np.split(used, cuts)):
         if len(buckets) or not number:
             yield number, *(texts * (number == 0)), buckets, *holders[:, buckets].astype(int, "C")
