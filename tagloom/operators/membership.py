@@ -4,6 +4,8 @@ All bits of a key lie in one 64-bit word. Building is then a group-by on the wor
 asking is a single join.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from tagloom.operators.lookup import Lookup
 # 16 bits per key, of which each key sets six, give about 0.4% false alarms.
 _KEYS_PER_WORD = 4
 _BITS_SET = 6
+# A sieve is broadcast in pages of about 320 bytes each, and so never exceeds 64 MiB.
+_PAGE_WORDS = 32
+_MAX_PAGES = 200_000
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -32,10 +37,39 @@ def with_membership(rows: DataFrame, key: str, stored_filter: DataFrame, name: s
     return found.select(*rows.columns, has_all_bits.alias(name))
 
 
-def _word_no(key: str, words: int) -> Column:
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame, count: int) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the ``count`` values of ``wanted``, and some others.
+
+    The rows stay where they are, so this spares a following exact join most of its shuffle. The
+    filter has a fixed greatest size: beyond 25 million values ever more other rows get through,
+    but a wanted one is never lost. ``wanted`` has one column, of the key's type.
+    """
+    if [kind for _, kind in wanted.dtypes] != [kind for _, kind in rows.select(key).dtypes]:
+        raise TypeError("the wanted values must be one column of the key's type")
+    size = min(count // (_KEYS_PER_WORD * _PAGE_WORDS) + 1, _MAX_PAGES)
+    words = ", ".join(f"bit_or(if(slot = {slot}, bits, 0L))" for slot in range(_PAGE_WORDS))
+    pages = (
+        wanted.toDF("value")
+        .select(*_place_in_pages(F.col("value"), size))
+        .toDF("page", "slot", "bits")
+        .groupBy("page")
+        .agg(F.expr(f"array({words}) AS words"))
+    )
+    page, slot, bits = _place_in_pages(key, size)
+    has_all_bits = F.get(pages["words"], slot).bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(pages), (pages["page"] == page) & has_all_bits, "left_semi")
+
+
+def _place_in_pages(key: Column, pages: int) -> tuple[Column, Column, Column]:
+    slot = F.pmod(F.hash(key), _PAGE_WORDS)
+    return _word_no(key, pages), slot, _bits(key)
+
+
+def _word_no(key: Column | str, words: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(words))
 
 
-def _bits(key: str) -> Column:
-    places = [f"int(pmod(xxhash64({seed}, `{key}`), 64))" for seed in range(_BITS_SET)]
-    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+def _bits(key: Column | str) -> Column:
+    places = [F.pmod(F.xxhash64(F.lit(seed), key), 64).cast("int") for seed in range(_BITS_SET)]
+    one = F.expr("1L")
+    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
