@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.corpus import KEY, keyed
 from tagloom.operators.lookup import Lookup
+from tagloom.operators.membership import sieve
 from tagloom.sinks.tables import write_table
-from tagloom.workspace import materialize, output_folder
+from tagloom.workspace import materialize, materialize_with, output_folder
 
 _TERM = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 _POSTINGS_SCHEMA = "doc_id long, text_key long, position int, term string"
@@ -70,15 +71,17 @@ class PositionalIndex:
         places = shifted.selectExpr(
             "phrase_id", "term", "rarity", "length", "offset + shift AS distance"
         )
-        candidates = self._lined_up(places.where(F.col("rarity") <= _LEADING_TERMS))
+        candidates, figures = materialize_with(
+            self._lined_up(places.where(F.col("rarity") <= _LEADING_TERMS)), rows=F.count("*")
+        )
         wanted = (
             Lookup(places, ["phrase_id"])
             .join(candidates, stored=True)
             .withColumn("position", F.expr("origin + distance"))
         )
-        nearby = Lookup(candidates.select(*KEY).distinct(), KEY).join(
-            self.postings.drop("doc_id"), "left_semi", stored=True
-        )
+        # Hardly any postings but those of the texts with candidates are shuffled.
+        texts = candidates.select("text_key")
+        nearby = sieve(self.postings.drop("doc_id"), F.col("text_key"), texts, figures["rows"])
         return (
             wanted.join(nearby.hint("merge"), [*KEY, "position", "term"], "left_semi")
             .groupBy(*_PLACEMENT)
@@ -112,7 +115,7 @@ class PositionalIndex:
         """The origins on which the offset-adjusted lists of a phrase's leading terms agree."""
         hits = Lookup(leading, ["term"]).join(self.postings.drop("doc_id"), stored=True)
         all_seen = f"bit_count(bit_or(shiftleft(1, rarity))) = least(max(length), {_LEADING_TERMS})"
-        return materialize(
+        return (
             hits.withColumn("origin", F.expr("position - distance"))
             .groupBy(*_PLACEMENT)
             .agg(F.expr(all_seen).alias("agreed"))
