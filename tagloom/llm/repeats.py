@@ -29,7 +29,8 @@ from tagloom.llm.batches import Rows, flat_map, tuples_of
 from tagloom.llm.corpus import KEY, KEY_SCHEMA, keyed, utf8, with_findings
 from tagloom.llm.hashing import run_hashes, run_starts
 from tagloom.operators.lookup import salted_join
-from tagloom.workspace import materialize
+from tagloom.operators.membership import sieve
+from tagloom.workspace import materialize, materialize_with
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 20
@@ -150,7 +151,9 @@ def _winnow(id_key: int, text_key: int, text: bytes, min_words: int, anchor_word
 def _excerpts(docs: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
     """Each seed's stretch: as ``words``, or as hashed ``windows`` if the anchor is crowded."""
     seed = F.array("anchor", "start", "position", "end", F.col("crowded").cast("int"))
-    wanted = seeds.groupBy(*KEY).agg(F.flatten(F.collect_set(seed)).alias("seeds"))
+    wanted, figures = materialize_with(
+        seeds.groupBy(*KEY).agg(F.flatten(F.collect_set(seed)).alias("seeds")), rows=F.count("*")
+    )
 
     def excerpt(id_key: int, text_key: int, wanted_seeds: np.ndarray, text: bytes) -> Rows:
         words = text.split()
@@ -161,7 +164,8 @@ def _excerpts(docs: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
                 content = b" ".join(words[start:end]), None
             yield id_key, text_key, anchor, start, position, bool(crowded), *content
 
-    texts = keyed(docs).join(materialize(wanted).hint("shuffle_hash"), KEY)
+    likely = sieve(keyed(docs), F.col("id_key"), wanted.select("id_key"), figures["rows"])
+    texts = likely.join(wanted.hint("shuffle_hash"), KEY)
     schema = (
         f"{KEY_SCHEMA}, anchor long, start int, position int, crowded boolean, "
         "words binary, windows array<long>"
