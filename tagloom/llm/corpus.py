@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.lookup import Lookup
+from tagloom.operators.membership import sieve
 
 KEY = ["id_key", "text_key"]
 KEY_SCHEMA = "id_key long, text_key long"
@@ -34,12 +35,16 @@ def with_findings(
     """``docs`` under the alias ``doc``, joined to one row per key under the alias ``found``.
 
     Findings that are measured to be small are broadcast, so that the texts stay where they are.
-    Otherwise both sides are shuffled, and Spark splits the partition of an oft-repeated row.
+    Otherwise both sides are shuffled, and Spark splits the partition of an oft-repeated row. For an
+    inner join, most texts without findings are sieved out before that.
     """
-    measured = Lookup(findings, on)
+    docs, measured = docs.alias("doc"), Lookup(findings, on)
+    if how == "inner" and not measured.fits_broadcast:
+        ids = measured.table.select(on[0])
+        docs = sieve(docs, F.expr(_DERIVED[on[0]]), ids, measured.figures["rows"])
     side = measured.table.hint("broadcast" if measured.fits_broadcast else "merge")
     same = F.expr(" AND ".join(f"{_DERIVED[name]} = found.{name}" for name in on))
-    return docs.alias("doc").join(side.alias("found"), same, how)
+    return docs.join(side.alias("found"), same, how)
 
 
 def utf8(text: str = "text") -> Column:
