@@ -8,17 +8,19 @@ cheapest to fit where naive Bayes already sees evidence, and corrects it where n
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tagloom.llm.batches import Rows, map_partitions
-from tagloom.llm.corpus import KEY, KEY_SCHEMA, keyed, unicode_text, with_findings
+from tagloom.llm.batches import Rows, map_partitions, tuples_of
+from tagloom.llm.corpus import KEY, keyed, unicode_text, with_findings
 from tagloom.llm.hashing import code_points, sorted_distinct
 from tagloom.workspace import materialize_with
 
@@ -107,26 +109,28 @@ def score_toxicity(
 
     Only the text decides. A null or empty one gets the score of a text without any evidence.
     """
+    scored = keyed(docs).select(*KEY, "doc_id", _score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, unchanged. One pass, no shuffle."""
+    return docs.where(_score(model) < threshold)
+
+
+def _score(model: ToxicityModel) -> Column:
+    """The probability that the row's ``text`` is toxic."""
     buckets, weights = np.array(model.buckets, int), np.array(model.weights)
-    intercept = model.intercept
 
-    def log_odds(rows: Rows) -> Rows:
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numbers = _feature_numbers(buckets)
-        for *identity, text in rows:
-            yield *identity, intercept + weights[_features(text, numbers)].sum()
-
-    texts = keyed(docs).select(*KEY, "doc_id", unicode_text())
-    return (
-        map_partitions(texts, log_odds, f"{KEY_SCHEMA}, doc_id long, log_odds double")
-        .selectExpr(*KEY, "doc_id", "1 / (1 + exp(-log_odds)) AS score")
-        .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-    )
+        for batch in batches:
+            rows = tuples_of(pa.table({"text": batch}))
+            yield pa.array([weights[_features(text, numbers)].sum() for (text,) in rows], "double")
 
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, unchanged."""
-    rejected = score_toxicity(docs, model, threshold).where("predicted = 1").select(*KEY)
-    return with_findings(docs, rejected.distinct(), "left_anti")
+    # Otherwise a filter on the score would run the function again, in a second Python worker.
+    weigh_once = F.arrow_udf(evidence, "double").asNondeterministic()
+    return 1 / (1 + F.exp(-(model.intercept + weigh_once(unicode_text("string(text)")))))
 
 
 def _log_count_ratios(tallies: DataFrame, clean: int, toxic: int) -> DataFrame:

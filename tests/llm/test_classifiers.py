@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tagloom.llm.language import identify_languages, learn_profiles
-from tagloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tagloom.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import bag, corpus, odd_rows
 
 SYLLABLES = {"north": "th er an ing sh", "south": "ción ar os ll ña", "east": "ко на ст ов ий"}
@@ -81,6 +81,12 @@ def test_toxic_texts_are_told_from_clean_ones_of_any_length(spark):
     assert bag(kept, "doc_id", "text") == Counter(r for r in rows if r[0] not in range(0, 400, 5))
 
 
+def test_toxic_texts_are_dropped_in_one_pass(spark, without_broadcasts, capsys):
+    drop_toxic(corpus(spark, [(1, "fine")]), ToxicityModel([1], [1.0], -3.0)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0, None)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = corpus(spark, [(1, "fine"), (2, None)])
