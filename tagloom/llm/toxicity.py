@@ -30,6 +30,7 @@ MIN_EVIDENCE = 15.0
 MIN_LOG_RATIO = 1.0
 REGULARISATION = 0.005
 ITERATIONS = 25
+MAX_LABELS = 1_000_000
 
 _LONGEST = 8
 _BUCKET_BITS = 22
@@ -60,8 +61,12 @@ def train_toxicity(
     min_log_ratio: float = MIN_LOG_RATIO,
     regularisation: float = REGULARISATION,
     iterations: int = ITERATIONS,
+    max_labels: int = MAX_LABELS,
 ) -> ToxicityModel:
-    """Fit a model to all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+    """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+
+    Of more than ``max_labels`` labels, about that many are drawn by a hash of the id. The default
+    is few enough to broadcast, so that training moves no text however large the corpus is.
 
     The model uses the ``max_features`` buckets that depend most on the label, as far as their
     G statistic reaches ``min_evidence`` and their log-count ratio ``min_log_ratio`` either way.
@@ -71,8 +76,9 @@ def train_toxicity(
     labels, which is 0.05 for no labels at all. Labels with a null in either column are ignored, and
     a document with several is toxic if one says so.
     """
+    usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+        usable.where(f"pmod(xxhash64(bigint(doc_id)), {max(usable.count(), 1)}) < {max_labels}")
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.expr("max(int(boolean(toxic))) AS toxic"))
     )

@@ -1,5 +1,6 @@
 """Language and toxicity models on held-out texts. All words, the rude ones too, are made up."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -87,6 +88,14 @@ def test_toxic_texts_are_dropped_in_one_pass(spark, without_broadcasts, capsys):
     assert plan.count("Scan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(("bound", "fewest", "most"), [(100, 75, 125), (1000, 1000, 1000)])
+def test_labels_are_sampled_only_beyond_their_bound(spark, bound, fewest, most):
+    clean = spark.range(1000, numPartitions=2).selectExpr("id AS doc_id", "'a' text", "0 toxic")
+    # A model without toxic examples holds only the smoothed odds, which tell how many it saw.
+    odds = math.exp(train_toxicity(clean, clean, max_labels=bound).intercept)
+    assert fewest <= round(0.05 / odds - 0.95) <= most
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0, None)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = corpus(spark, [(1, "fine"), (2, None)])
