@@ -54,6 +54,27 @@ _ISC = """Permission to use, copy, modify, and/or distribute this software for a
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_BSD_2_CLAUSES = """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+
+_BSD_3_CLAUSES = f"""{_BSD_2_CLAUSES} 3. Neither the name of the copyright holder nor the names of
+its contributors may be used to endorse or promote products derived from this software without
+specific prior written permission."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -68,6 +89,10 @@ License, or (at your option) any later version."""
 COMMON_TEMPLATES = (
     ("AGPL-3.0", _GNU.format("Affero General", 3)),
     ("Apache-2.0", _APACHE),
+    ("BSD-2-Clause", _BSD_2_CLAUSES),
+    ("BSD-2-Clause", f"{_BSD_2_CLAUSES} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", _BSD_3_CLAUSES),
+    ("BSD-3-Clause", f"{_BSD_3_CLAUSES} {_BSD_DISCLAIMER}"),
     ("GPL-2.0", _GNU.format("General", 2)),
     ("GPL-3.0", _GNU.format("General", 3)),
     ("ISC", _ISC),

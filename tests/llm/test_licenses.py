@@ -32,6 +32,15 @@ def test_notices_headers_and_licence_files(spark):
     assert 0.95 < best[3][1] < 1 and best[4] == (None, None, None)
 
 
+def test_licences_that_differ_by_one_clause_are_told_apart(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    # The copyright holder is made up for this test.
+    texts = [longest_wording(name).replace("the copyright holder", "Nobody") for name in names]
+    files = [f"Copyright 2020 Nobody. {text}".replace(". ", ".\n\n") for text in texts]
+    found = scan_licenses(corpus(spark, list(enumerate(files)))).collect()
+    assert [row.licenses for row in sorted(found)] == [[name] for name in names]
+
+
 def test_scores_equal_comparing_every_text_with_every_template(spark, without_broadcasts):
     def dice(*texts: str) -> float:
         one, other = (set(zip(text.split(), text.split()[1:], strict=False)) for text in texts)
