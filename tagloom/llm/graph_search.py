@@ -43,7 +43,8 @@ def search_graph(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``; ties go to the
     smaller id. The row with the query's own id is a starting point but never a result. A wider
-    beam finds more of the true neighbours. Queries that ``usable_vectors`` leaves out, or of
+    beam finds more of the true neighbours, and one that can hold the whole graph finds them all;
+    ``recall.search_to_recall`` chooses the width. Queries that ``usable_vectors`` leaves out, or of
     another length than the graph's vectors, get no rows.
     """
     asked, figures = materialize_with(
@@ -53,9 +54,10 @@ def search_graph(
         queries=F.count("*"),
     )
     width = max(beam_width, neighbours + 1)
+    exhaustive = width >= graph.size
     moving, circle = figures["queries"], 2 * graph.degree
     blocks = block_count(asked, moving, circle * width, graph.size, graph.dimensions + 2 * circle)
-    state, layout = _at_entry_points(graph, asked, blocks), arrow_schema(_STATE)
+    state, layout = _at_entry_points(graph, asked, blocks, exhaustive), arrow_schema(_STATE)
     while moving:
         wanted = state.selectExpr("block AS asker", "explode(pending) AS node").distinct()
         fetched = wanted.join(graph.nodes, "node").groupBy("asker")
@@ -63,13 +65,19 @@ def search_graph(
         stepped = both.applyInArrow(lambda beams, nodes: _hop(beams, nodes, width, layout), _STATE)
         state, figures = materialize_with(stepped, moving=F.count_if(F.size("pending") > 0))
         moving = figures["moving"]
-    return _ranked(graph, asked, state, neighbours)
+    rescored = width if exhaustive else _SHORTLIST * (neighbours + 1)
+    return _ranked(graph, asked, state, neighbours, rescored)
 
 
-def _at_entry_points(graph: NeighbourGraph, asked: DataFrame, blocks: int) -> DataFrame:
+def _at_entry_points(
+    graph: NeighbourGraph, asked: DataFrame, blocks: int, exhaustive: bool
+) -> DataFrame:
     own = graph.rows.selectExpr("vec_id AS query_id", "node")
     drawn = f"draw -> pmod(xxhash64(query_id, draw), {max(graph.size, 1)})"
     entries = f"array_append(transform(sequence(1, {_ENTRY_POINTS}), {drawn}), node)"
+    if exhaustive:
+        # Hops never reach a node that no circle leads to.
+        entries = f"sequence(0L, {graph.size - 1}L)"
     return asked.join(own, "query_id", "left").selectExpr(
         f"pmod(xxhash64(query_id), {blocks}) AS block",
         "query_id",
@@ -100,11 +108,9 @@ def _hop(beams: pa.Table, fetched: pa.Table, width: int, layout: pa.Schema) -> p
 
 
 def _ranked(
-    graph: NeighbourGraph, asked: DataFrame, state: DataFrame, neighbours: int
+    graph: NeighbourGraph, asked: DataFrame, state: DataFrame, neighbours: int, rescored: int
 ) -> DataFrame:
-    shortlist = state.selectExpr(
-        "query_id", f"explode(slice(beam, 1, {_SHORTLIST * (neighbours + 1)})) AS node"
-    )
+    shortlist = state.selectExpr("query_id", f"explode(slice(beam, 1, {rescored})) AS node")
     # Of many equal vectors only the first can win, and one of them may be the query itself.
     contenders = top_places(graph.rows, ["node"], ["vec_id"], neighbours + 1).drop("place")
     product = "aggregate(zip_with(query, vector, (x, y) -> x * y), 0D, (total, x) -> total + x)"

@@ -14,12 +14,12 @@ from tagloom.llm import bpe, chat_template, sharding
 from tagloom.llm.batches import Rows, map_partitions
 from tagloom.llm.chat import format_chats
 from tagloom.llm.decontamination import contamination
-from tagloom.llm.graph_search import search_graph
 from tagloom.llm.jaccard_join import similarity_groups
 from tagloom.llm.language import identify_languages, learn_profiles
 from tagloom.llm.licenses import scan_licenses
 from tagloom.llm.neighbour_graph import build_graph
 from tagloom.llm.positional_index import PositionalIndex
+from tagloom.llm.recall import search_to_recall
 from tagloom.llm.repeats import remove_repeats
 from tagloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tagloom.workspace import output_folder
@@ -98,10 +98,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(
     spark: SparkSession, data_dir: str, query_stride: int = QUERY_STRIDE
 ) -> DataFrame:
-    """The five nearest embeddings of each one whose id is divisible by ``query_stride``."""
+    """The five nearest embeddings of each one whose id is divisible by ``query_stride``.
+
+    The search is approximate, with a beam that is widened until its recall is safely above 0.9.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_stride == 0)
-    return search_graph(build_graph(embeddings), queries)
+    return search_to_recall(build_graph(embeddings), queries).found
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

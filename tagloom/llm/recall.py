@@ -4,16 +4,23 @@ The queries are compared with every row, a block of queries with a tile of rows
 costs queries times rows, so on a large table measure with some thousand queries.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.batches import matrix_of, table_of
-from tagloom.llm.graph_search import NEIGHBOURS
+from tagloom.llm.graph_search import BEAM_WIDTH, NEIGHBOURS, search_graph
 from tagloom.llm.neighbour_graph import NeighbourGraph, usable_vectors
 from tagloom.operators.ranking import top_places
-from tagloom.workspace import materialize_with
+from tagloom.workspace import materialize, materialize_with
+
+# A recall of 0.9 has a standard error of at most 0.015 on so many queries, so the target lies more
+# than three standard errors above it.
+SAMPLE_QUERIES = 400
+TARGET_RECALL = 0.95
 
 _BLOCK_QUERIES = 1 << 10
 _TILE_ROWS = 1 << 12
@@ -22,6 +29,51 @@ _ROUNDING = 1e-12
 _COSINES_SCHEMA = "query_id long, cosines array<double>"
 
 
+class MeasuredSearch(NamedTuple):
+    """The rows ``found`` for all queries, and the sample's ``recall`` at their ``beam_width``."""
+
+    found: DataFrame
+    beam_width: int
+    recall: float
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    neighbours: int = NEIGHBOURS,
+    target_recall: float = TARGET_RECALL,
+    sample_queries: int = SAMPLE_QUERIES,
+    first_width: int = BEAM_WIDTH,
+) -> MeasuredSearch:
+    """``search_graph`` for all ``queries``, with a beam that is measured to be wide enough.
+
+    The beam doubles until the ``sample_queries`` usable queries whose ids hash lowest reach
+    ``target_recall`` against all rows. Its only bound is the graph's size, where the search is
+    exact. The sample only chooses the width: every query is answered.
+    """
+    if not 0 < target_recall <= 1 or sample_queries < 1:
+        raise ValueError("target_recall must be above 0 and at most 1, and sample_queries positive")
+    usable = (
+        usable_vectors(queries)
+        .where(F.size("vector") == graph.dimensions)
+        .selectExpr("vec_id", "vector AS embedding")
+    )
+    sample, figures = materialize_with(
+        usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries), rows=F.count("*")
+    )
+    width = max(first_width, neighbours + 1)
+    while True:
+        found = materialize(search_graph(graph, sample, neighbours, width))
+        recall = measure_recall(graph, sample, found, neighbours)
+        if recall >= target_recall or width >= graph.size:
+            break
+        width *= 2
+    if figures["rows"] == sample_queries:
+        others = usable.join(F.broadcast(sample.select("vec_id")), "vec_id", "left_anti")
+        found = found.unionByName(search_graph(graph, others, neighbours, width))
+    return MeasuredSearch(found, width, recall)
+
+
 def measure_recall(
     graph: NeighbourGraph, queries: DataFrame, found: DataFrame, neighbours: int = NEIGHBOURS
 ) -> float:

@@ -1,4 +1,6 @@
-"""The measured recall of a search equals that against all cosines."""
+"""The measured recall of a search equals that against all cosines, and decides its beam."""
+
+from functools import partial
 
 import numpy as np
 import pytest
@@ -6,11 +8,20 @@ import pytest
 from tagloom.llm import recall
 from tagloom.llm.graph_search import search_graph
 from tagloom.llm.neighbour_graph import build_graph
-from tagloom.llm.recall import measure_recall
+from tagloom.llm.queries import nearest_neighbours
+from tagloom.llm.recall import measure_recall, search_to_recall
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
 
+def scattered(spark, count: int, dimensions: int):
+    """A table of random embeddings, and the five true neighbours of each."""
+    vectors = np.random.default_rng(3).normal(size=(count, dimensions))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(9 * np.eye(count) - units @ units.T, axis=1)[:, :5]
+    return spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS), nearest
+
+
 def test_a_poor_search_across_many_blocks_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(recall, "_BLOCK_QUERIES", 8)
     monkeypatch.setattr(recall, "_TILE_ROWS", 50)
@@ -30,3 +41,22 @@ def test_ties_unanswered_queries_and_few_rows(spark, copies, expected):
     table = spark.range(copies).selectExpr("id AS vec_id", "array(3D, 4D) AS embedding")
     found = spark.sql("SELECT 0L AS query_id, 1D AS score")
     assert measure_recall(build_graph(table), table, found) == pytest.approx(expected)
+
+
+def test_the_job_widens_a_beam_that_misses_neighbours(spark, tmp_path, monkeypatch):
+    # Random links make a small table as hard to search as a large one.
+    unrefined = partial(build_graph, degree=2, max_passes=0)
+    monkeypatch.setattr("tagloom.llm.queries.build_graph", unrefined)
+    table, nearest = scattered(spark, 1500, 64)
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = nearest_neighbours(spark, str(tmp_path)).collect()
+    assert len(found) == 30 * 5
+    assert np.mean([row.vec_id in nearest[row.query_id] for row in found]) >= 0.95
+
+
+def test_queries_beyond_the_sample_get_the_beam_that_ends_in_an_exact_search(spark):
+    table, nearest = scattered(spark, 150, 8)
+    graph = build_graph(table, degree=1, max_passes=0)
+    search = search_to_recall(graph, table, target_recall=1, sample_queries=20, first_width=80)
+    assert (search.beam_width, search.recall) == (160, 1)
+    assert [row.vec_id for row in sorted(search.found.collect())] == nearest.ravel().tolist()
