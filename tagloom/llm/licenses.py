@@ -1,7 +1,8 @@
 """Find licences in texts by the Dice coefficient of word bigrams, with built-in functions only.
 
-A notice is a line, a header is a paragraph and a licence file is a whole text, so all three kinds
-of *passage* are compared with the templates. Both are normalised first: lower case, no punctuation
+A notice is a sentence or a line, a header is a paragraph and a licence file is a whole text, so all
+four kinds of *passage* are compared with the templates. A wording that is only a small part of its
+sentence does not match. Passages and templates are normalised first: lower case, no punctuation
 or comment marks, and one spelling of "license". For the sets of bigrams A and B the coefficient is
 ``2 |A & B| / (|A| + |B|)``. To reach a threshold t, the overlap and so each size must be at least
 ``t / (2 - t)`` of the other size, which rules out most passages and templates unseen.
@@ -25,6 +26,9 @@ _WORD = r"[\p{L}\p{N}]+"
 _LINE_BREAK = "\n"
 # A line with nothing but white space and comment marks ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
+# White space after sentence punctuation, which a quote or bracket may close. The stop of "v. 3" is
+# none, since a notice cut off from its version would match other versions too.
+_SENTENCE_BREAK = r"""\s(?<=[.!?]["'’”)\]]?\s)(?<!\b(?i:v|ver)\.\s)\s*"""
 # Keeps a passage that lies exactly on a bound from being lost to rounding.
 _LEEWAY = 1e-9
 
@@ -102,7 +106,10 @@ def scan_licenses(
 
 def _passages(docs: DataFrame) -> DataFrame:
     text = F.col("text")
-    parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, _LINE_BREAK))
+    breaks = [_PARAGRAPH_BREAK, _LINE_BREAK]
+    # A sentence may be wrapped over several lines, or end with its line and no punctuation.
+    breaks += [f"{outer}|{_SENTENCE_BREAK}" for outer in breaks]
+    parts = F.concat(F.array(text), *[F.split(text, pattern) for pattern in breaks])
     return keyed(docs).select(*KEY, F.explode(F.array_distinct(parts)).alias("passage"))
 
 

@@ -32,6 +32,29 @@ def test_notices_headers_and_licence_files(spark):
     assert 0.95 < best[3][1] < 1 and best[4] == (None, None, None)
 
 
+def test_notices_that_share_their_line_with_other_sentences(spark):
+    filler, notice = " ".join(prose(1, 40)), "Released under the MIT License."
+    wrapped = notice.replace(" MIT", "\nMIT")
+    # The copyright holder is made up for this test.
+    rows = [
+        (1, "Copyright (c) 2020 Acme Inc. All rights reserved."),
+        (2, f"{filler}. {notice}"),
+        (3, f'"{filler}?"  {notice} {filler}'),
+        (4, f"{filler}\n{notice} {filler}"),
+        (5, f"{filler}! {wrapped} {filler}"),
+        (6, f"{filler}. Licensed under CC BY 4.0. {filler}"),
+        (7, f"{filler}. Licensed under the GNU General Public License, v. 1. {filler}"),
+    ]
+    found = sorted(scan_licenses(corpus(spark, rows)).collect())
+    assert [(row.licenses, row.dice, row.passage) for row in found] == [
+        (["LicenseRef-All-Rights-Reserved"], 1, "All rights reserved."),
+        *[(["MIT"], 1, notice)] * 3,
+        (["MIT"], 1, wrapped),
+        (["CC-BY-4.0"], 1, "Licensed under CC BY 4.0."),
+        ([], None, None),
+    ]
+
+
 def test_licences_that_differ_by_one_clause_are_told_apart(spark):
     names = ["BSD-2-Clause", "BSD-3-Clause"]
     # The copyright holder is made up for this test.
