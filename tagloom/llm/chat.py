@@ -40,23 +40,36 @@ def format_chats(
     template: Template = chat_template.render,
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = PART_TURNS,
-    context_turns: int = CONTEXT_TURNS,
+    context_turns: int | None = None,
 ) -> DataFrame:
     """Render the rows ``conv_id``, ``turn``, ``role``, ``text`` as training texts.
 
     Returns ``conv_id``, ``part`` from 0, ``text``, ``turns`` and ``fault``. Each turn has its
     ``role``, its span and that of its own text in code points, and whether that text is under the
     ``loss`` mask. A conversation is the concatenation of its parts, which hold ``part_turns`` turns
-    each so that no task needs all of a very long one. A later part is rendered after the
-    ``context_turns`` turns before it; keep both numbers even for templates that alternate roles.
+    each.
+
+    By default the template sees every turn after all earlier ones. One task then holds the whole
+    conversation, and its time grows with the square of the number of turns. Giving
+    ``context_turns`` promises that the template never rewrites earlier turns and looks back no
+    further, as is known of the built-in one. Each part is then rendered apart, after just so many
+    turns; keep both numbers even for templates that alternate roles. A broken promise is detected
+    only if it shows within one part and its context.
 
     A part with a ``fault`` has no ``turns``. The template then changed earlier output
     (``rewrites_history``), framed a turn according to its text (``unstable_framing``), or would
-    need more than the context for the next part (``needs_full_history``).
+    need more than the promised context for the next part (``needs_full_history``). Without a
+    promise, a conversation with a fault is a single part with the template's output for all of it.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Repeated rows are
     repeated turns. A null role or text is empty. Rows with a null id form one conversation.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    if context_turns is None and template is chat_template.render:
+        context_turns = min(CONTEXT_TURNS, part_turns)
+    if context_turns is None:
+        return _format_whole(turns, template, loss_roles, part_turns)
     if not 0 < context_turns <= part_turns:
         raise ValueError("context_turns must be between 1 and part_turns")
 
@@ -75,7 +88,34 @@ def format_chats(
     return flat_map(_parts(turns, part_turns, context_turns), render_part, _PARTS_SCHEMA)
 
 
-def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
+def _format_whole(
+    turns: DataFrame, template: Template, loss_roles: Collection[str], part_turns: int
+) -> DataFrame:
+    """Render each conversation with all its history, and only then cut it into parts."""
+
+    def render_conversation(conv_id: int | None, rows: list[dict]) -> Rows:
+        said = [(row["role"], row["text"]) for row in rows]
+        text = template(said)
+        try:
+            spans = _locate_turns(template, said, 0, "", loss_roles)
+        except TemplateFault as error:
+            yield conv_id, 0, text, None, str(error)
+            return
+        for part, first in enumerate(range(0, len(spans), part_turns)):
+            own = spans[first : first + part_turns]
+            start, end = own[0][1], own[-1][2]
+            moved = [(role, *(at - start for at in bounds), loss) for role, *bounds, loss in own]
+            yield conv_id, part, text[start:end], moved, None
+
+    conversations = (
+        _placed(turns)
+        .groupBy("conversation.id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))))
+    )
+    return flat_map(conversations, render_conversation, _PARTS_SCHEMA)
+
+
+def _placed(turns: DataFrame) -> DataFrame:
     # Inside a struct, a null id equals itself.
     cleaned = turns.select(
         F.expr("struct(bigint(conv_id) AS id) AS conversation"),
@@ -83,7 +123,11 @@ def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
         unicode_text("role").alias("role"),
         unicode_text().alias("text"),
     )
-    placed = all_places(cleaned, ["conversation"], [F.asc_nulls_last("turn"), "role", "text"])
+    return all_places(cleaned, ["conversation"], [F.asc_nulls_last("turn"), "role", "text"])
+
+
+def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
+    placed = _placed(turns)
     own, following = f"(place - 1) div {part_turns}", f"place + {context_turns}"
     served = f"sequence({own}, (least({following}, group_size) - 1) div {part_turns})"
     return (

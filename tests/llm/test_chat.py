@@ -60,6 +60,28 @@ def test_templates_without_stable_spans_are_detected(spark, fault, template):
     assert (first.fault, first.turns) == (fault, None)
 
 
+def test_a_template_that_drops_turns_of_earlier_parts_is_detected(spark):
+    def template(turns):
+        return chat_template.render(turns[-100:])
+
+    rows = dialogue(200)
+    parts = format_chats(turn_rows(spark, rows), template).collect()
+    assert [(part.fault, part.turns) for part in parts] == [(chat.REWRITES_HISTORY, None)]
+    assert parts[0].text == template([row[2:] for row in rows])
+
+
+def test_a_template_that_changes_late_is_rendered_with_all_history(spark):
+    def template(turns):
+        return "".join(f"<{n // 100} {role}>{text}</>" for n, (role, text) in enumerate(turns))
+
+    rows = dialogue(200)
+    parts = sorted(format_chats(turn_rows(spark, rows[::-1]), template).collect())
+    assert "".join(part.text for part in parts) == template([row[2:] for row in rows])
+    assert [len(part.turns) for part in parts] == [64, 64, 64, 8]
+    masked = [part.text[t.text_start : t.text_end] for part in parts for t in part.turns if t.loss]
+    assert masked == [row[3] for row in rows[1::2]]
+
+
 def test_digests_read_back_odd_and_very_long_conversations(spark):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
