@@ -1,24 +1,28 @@
 """Finding a few similar users for each user, by the Jaccard similarity of their id sets.
 
-Users with equal sets are each other's neighbours, so only distinct sets are searched. These are
-filed under keys of which any two similar sets share one. Each set then looks through the others
-under its keys, a widening part at a time, and stops as soon as it has enough neighbours. Nobody's
-search is cut short, so the number of rows is exact at every size.
+Users with equal sets are each other's neighbours, so only distinct sets are searched. Each is sent
+to the buckets of its rarer ids, and two similar sets meet in that of the rarest id they share. They
+are compared right there, so only sets and a few links for each are shuffled, never candidate pairs.
+A crowded bucket is split into blocks. A set looks through them, a widening part at a time, and
+stops as soon as it has enough neighbours. Nobody's search is cut short, so the number of rows is
+exact at every size.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.columns import evaluated_once
 from tagloom.operators.lookup import Lookup, shuffle_width
-from tagloom.operators.ranking import top_places
-from tagloom.workspace import materialize
+from tagloom.operators.ranking import all_places, top_places
+from tagloom.operators.set_blocks import LEEWAY, links_in_block
+from tagloom.workspace import materialize, materialized
 
-_BLOCK, _WIDENING = 32, 32
-# Keeps a product that is whole from being rounded up any further.
-_LEEWAY = 1e-9
+# The sets of one block hold about so many ids at most, and those of an average bucket a quarter.
+_BLOCK_IDS = 1 << 22
+_MIN_BUCKETS = 256
+# The most blocks that a set is sent to in one look, which bounds the shuffle files.
+_WIDEST_LOOK = 8
 
 
 def similar_sets(baskets: DataFrame, min_jaccard: float, wanted: int) -> DataFrame:
@@ -56,109 +60,66 @@ def _offers(links: DataFrame, sets: Lookup, most: int) -> DataFrame:
 
 
 def _search(sets: Lookup, min_jaccard: float, wanted: int) -> DataFrame:
-    postings = materialize(_postings(sets.table, min_jaccard))
-    crowds = Lookup(
-        postings.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"),
-        ["key"],
-        largest=F.expr("coalesce(max(crowd), 0)"),
-    )
-    seekers = postings = materialize(crowds.join(postings, stored=True))
-    found = None
-    for offsets in _widening_offsets(crowds.figures["largest"]):
-        pairs = _with_jaccard(_candidates(seekers, postings, offsets, min_jaccard), sets)
-        pairs = pairs.where(F.col("jaccard") >= min_jaccard)
-        if found is not None:
-            pairs = pairs.unionByName(found.drop("place")).distinct()
-        best = top_places(pairs, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted)
-        found = materialize(best)
-        seekers = postings.join(found.where(F.col("place") == wanted), "uid", "left_anti")
+    filed, most_blocks = _filed(_by_rarity(sets.table), min_jaccard)
+    at_home = filed.selectExpr("*", "0 AS offset", "true AS seeking", "true AS offered")
+    found = _best(_links(at_home, min_jaccard, wanted), wanted)
+    for offsets in _widening_offsets(most_blocks):
+        offset = f"explode(sequence({offsets.start}, least(blocks, {offsets.stop}) - 1)) AS offset"
+        crowded = filed.where(F.col("blocks") > offsets.start)
+        served = found.where(F.col("place") == wanted).select("uid")
+        with materialized(crowded.join(served, "uid", "left_anti")) as seekers:
+            if seekers.isEmpty():
+                break
+            guests = seekers.selectExpr("*", offset, "true AS seeking", "false AS offered")
+            guests = guests.withColumn("block", F.expr("(block + offset) % blocks"))
+            hosts = crowded.selectExpr("*", offset, "false AS seeking", "true AS offered")
+            links = _links(guests.unionByName(hosts), min_jaccard, wanted)
+            found = _best(links.unionByName(found.drop("place")), wanted)
     return found.drop("place")
 
 
-def _postings(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """A row per set and ``key``: a band of sizes and two of the set's rarer ids.
-
-    A pair meets in the band of its smaller set, which starts at the size ``floor``. There the ids
-    are hashed into so few ``classes`` that two of the rarest ids common to the pair share a class.
-    Sets so small that one common id can make them similar are filed under single ids.
-    """
-    held = sets.select("uid", F.explode("ids").alias("id"))
-    holders = Lookup(held.groupBy("id").count(), ["id"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "id")))["id"].alias("ids")
-    least_common = f"int(ceil({{}} * {min_jaccard}D - {_LEEWAY}D))".format
-    bands = "sequence(length(bin(common)) - 1, length(bin(size)) - 1)"
-    in_class = "filter(rare, id -> pmod(hash(id), greatest(classes, 1)) = class)"
-    carried = ("uid", "size", "mask0", "mask1")
-    return (
-        holders.join(held, stored=True)
-        .groupBy("uid")
-        .agg(by_rarity)
-        .select("uid", "ids", *_outline())
-        .withColumn("common", F.expr(least_common("size")))
-        .withColumn("floor", F.expr(f"explode(transform({bands}, band -> shiftleft(1, band)))"))
-        .withColumn("classes", F.expr(f"int({least_common('floor')} div 2)"))
-        .withColumn("rare", F.expr("slice(ids, 1, size - common + classes + 1)"))
-        .withColumn("class", F.expr("explode(sequence(0, greatest(classes, 1) - 1))"))
-        .withColumn("kin", F.expr(in_class))
-        .selectExpr(*carried, "floor", "classes", "kin", "posexplode(kin) AS (place, id)")
-        .withColumn("mate", F.expr("explode(if(classes = 0, array(id), slice(kin, 1, place)))"))
-        .selectExpr(*carried, "xxhash64(floor, id, mate) AS key")
-    )
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """The sets with their ``ids`` replaced by ascending numbers, the rarest id having the least."""
+    held = sets.where("uid IS NOT NULL").select("uid", F.explode("ids").alias("id"))
+    places = all_places(held.groupBy("id").count(), [], ["count", "id"])
+    numbers = Lookup(places.selectExpr("id", "int(place) AS number"), ["id"])
+    ids = F.sort_array(F.collect_list("number")).alias("ids")
+    return materialize(numbers.join(held, stored=True).groupBy("uid").agg(ids))
 
 
-def _outline() -> list[Column]:
-    """A set's size and two 64-bit masks with a bit per id, to rule out most candidates cheaply."""
-    masks = [
-        F.expr(
-            f"aggregate(filter(ids, id -> pmod(hash(id), 2) = {half}), 0L,"
-            f" (mask, id) -> mask | shiftleft(1L, int(pmod(xxhash64(id), 64)))) AS mask{half}"
-        )
-        for half in (0, 1)
-    ]
-    return [F.size("ids").alias("size"), *masks]
+def _filed(sets: DataFrame, min_jaccard: float) -> tuple[DataFrame, int]:
+    """A row per set and ``bucket``, in one ``block`` of its ``blocks``, and the most of those."""
+    # A similar set shares too many ids to miss all of the first so many.
+    rarer = f"size(ids) + 1 - greatest(int(ceil(size(ids) * {min_jaccard}D - {LEEWAY}D)), 1)"
+    load = sets.selectExpr(f"nvl(sum(bigint(size(ids)) * least({rarer}, {_MIN_BUCKETS})), 0)")
+    count = max(_MIN_BUCKETS, 4 * load.first()[0] // _BLOCK_IDS)
+    buckets = f"array_distinct(transform(slice(ids, 1, {rarer}), id -> id % {count}))"
+    filed = sets.selectExpr("uid", "ids", f"{count} AS buckets", f"explode({buckets}) AS bucket")
+    crowds = Lookup(
+        filed.groupBy("bucket").agg(F.expr(f"int(ceil(sum(size(ids)) / {_BLOCK_IDS})) AS blocks")),
+        ["bucket"],
+        most=F.expr("coalesce(max(blocks), 0)"),
+    )
+    block = F.expr("int(pmod(xxhash64(bucket, uid), blocks))")
+    return crowds.join(filed, stored=True).withColumn("block", block), crowds.figures["most"]
 
 
-def _widening_offsets(largest_crowd: int) -> Iterator[range]:
-    """The blocks of a crowd that each look covers, counted from the seeker's own."""
+def _widening_offsets(most_blocks: int) -> Iterator[range]:
+    """The other blocks of a bucket that each look covers, counted from the seeker's own."""
     offsets = range(1)
-    yield offsets
-    while offsets.stop * _BLOCK < largest_crowd:
-        offsets = range(offsets.stop, offsets.stop * _WIDENING)
+    while offsets.stop < most_blocks:
+        offsets = range(offsets.stop, offsets.stop + min(2 * len(offsets), _WIDEST_LOOK))
         yield offsets
 
 
-def _candidates(
-    seekers: DataFrame, postings: DataFrame, offsets: range, min_jaccard: float
-) -> DataFrame:
-    blocks = F.ceil(F.col("crowd") / _BLOCK)
-    own_block = F.pmod(F.xxhash64("key", "uid"), blocks)
-    offset = F.explode(F.sequence(F.lit(offsets.start), F.least(blocks, F.lit(offsets.stop)) - 1))
-    probes = seekers.where(blocks > offsets.start).withColumn("offset", offset)
-    probes = probes.withColumn("block", F.pmod(own_block + F.col("offset"), blocks))
-    members = postings.withColumn("block", own_block)
-    mine, theirs = (
-        side.repartition(shuffle_width(side), "key", "block").alias(name)
-        for side, name in ((probes, "mine"), (members, "theirs"))
-    )
-    # Each differing bit stands for at least one id that only one of the two sets has.
-    differing = F.expr(
-        "greatest(abs(mine.size - theirs.size),"
-        " bit_count(mine.mask0 ^ theirs.mask0) + bit_count(mine.mask1 ^ theirs.mask1))"
-    )
-    allowed = F.expr("mine.size + theirs.size") * ((1 - min_jaccard) / (1 + min_jaccard) + 1e-9)
-    return (
-        mine.join(theirs.hint("merge"), ["key", "block"])
-        .where((differing <= allowed) & F.expr("mine.uid <> theirs.uid"))
-        .selectExpr("mine.uid AS seeker", "theirs.uid AS uid")
-        .distinct()
-    )
+def _links(placed: DataFrame, min_jaccard: float, wanted: int) -> DataFrame:
+    """Up to ``wanted`` links from each ``seeking`` set to those ``offered`` in the same place."""
+    place = ["bucket", "block", "offset"]
+    schema = placed.selectExpr("uid", "uid AS neighbour_uid", "double(NULL) AS jaccard").schema
+    blocks = placed.drop("blocks").repartition(shuffle_width(placed), *place).groupBy(*place)
+    return blocks.applyInArrow(lambda block: links_in_block(block, min_jaccard, wanted), schema)
 
 
-def _with_jaccard(candidates: DataFrame, sets: Lookup) -> DataFrame:
-    theirs = sets.join(candidates).selectExpr(
-        "seeker AS uid", "uid AS neighbour_uid", "ids AS other"
-    )
-    shared = evaluated_once(F.size(F.array_intersect("ids", "other")))
-    both = sets.join(theirs).withColumn("shared", shared)
-    jaccard = "shared / (size(ids) + size(other) - shared) AS jaccard"
-    return both.selectExpr("uid", "neighbour_uid", jaccard)
+def _best(links: DataFrame, wanted: int) -> DataFrame:
+    distinct = links.repartition("uid").distinct()
+    return materialize(top_places(distinct, ["uid"], [F.desc("jaccard"), "neighbour_uid"], wanted))
