@@ -1,25 +1,29 @@
 """Greedy beam search over a neighbour graph, for all queries at once.
 
-A query keeps a beam of the nearest nodes that it has seen. In each hop a join fetches the circles'
-members of the nodes that have just entered a beam, and the search ends when no beam changes. The
-graph stays distributed: a task holds only what one block of queries asked for.
+The queries travel to every segment of the graph, and a task walks one segment for a block of them.
+A query keeps a beam of the nearest nodes that it has seen there. Each hop visits the circles of the
+nodes that have just entered the beam, until it no longer changes. Only the heads of the beams are
+shuffled and merged, so neither more hops nor wider beams move more data.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import arrow_schema, matrix_of, table_of, tuples_of
+from tagloom.llm.batches import Rows, arrow_schema, matrix_of, table_of, tuples_of
 from tagloom.llm.hashing import sorted_distinct
 from tagloom.llm.neighbour_graph import (
     NeighbourGraph,
     block_count,
+    by_block,
     squared_distances,
     usable_vectors,
 )
 from tagloom.operators.ranking import top_places
-from tagloom.workspace import materialize_with
+from tagloom.workspace import materialize, materialize_with
 
 NEIGHBOURS = 5
 BEAM_WIDTH = 192
@@ -27,10 +31,9 @@ BEAM_WIDTH = 192
 _ENTRY_POINTS = 64
 # So many times the wanted neighbours are scored exactly, as the beam is in single precision.
 _SHORTLIST = 4
-_STATE = (
-    "block long, query_id long, unit array<float>, beam array<long>, distances array<float>, "
-    "pending array<long>"
-)
+# About so many queries travel at a time, which bounds both a task and the shuffle files.
+_WAVE_QUERIES = 1 << 15
+_HEADS = "query_id long, nodes array<long>, distances array<float>"
 
 
 def search_graph(
@@ -54,63 +57,78 @@ def search_graph(
         queries=F.count("*"),
     )
     width = max(beam_width, neighbours + 1)
-    exhaustive = width >= graph.size
-    moving, circle = figures["queries"], 2 * graph.degree
-    blocks = block_count(asked, moving, circle * width, graph.size, graph.dimensions + 2 * circle)
-    state, layout = _at_entry_points(graph, asked, blocks, exhaustive), arrow_schema(_STATE)
-    while moving:
-        wanted = state.selectExpr("block AS asker", "explode(pending) AS node").distinct()
-        fetched = wanted.join(graph.nodes, "node").groupBy("asker")
-        both = state.groupBy("block").cogroup(fetched)
-        stepped = both.applyInArrow(lambda beams, nodes: _hop(beams, nodes, width, layout), _STATE)
-        state, figures = materialize_with(stepped, moving=F.count_if(F.size("pending") > 0))
-        moving = figures["moving"]
-    rescored = width if exhaustive else _SHORTLIST * (neighbours + 1)
-    return _ranked(graph, asked, state, neighbours, rescored)
-
-
-def _at_entry_points(
-    graph: NeighbourGraph, asked: DataFrame, blocks: int, exhaustive: bool
-) -> DataFrame:
+    rescored = width if width >= graph.size else _SHORTLIST * (neighbours + 1)
+    starts, waves = _at_entry_points(graph, asked), figures["queries"] // _WAVE_QUERIES + 1
+    shortlists = [
+        _shortlist(graph, starts.where(f"pmod(hash(query_id), {waves}) = {wave}"), width, rescored)
+        for wave in range(waves)
+    ]
+    return _ranked(graph, asked, reduce(DataFrame.union, shortlists), neighbours)
+
+
+def _at_entry_points(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
+    """The queries with their ``own_node``, if any, and the positions where they enter a segment."""
     own = graph.rows.selectExpr("vec_id AS query_id", "node")
-    drawn = f"draw -> pmod(xxhash64(query_id, draw), {max(graph.size, 1)})"
-    entries = f"array_append(transform(sequence(1, {_ENTRY_POINTS}), {drawn}), node)"
-    if exhaustive:
-        # Hops never reach a node that no circle leads to.
-        entries = f"sequence(0L, {graph.size - 1}L)"
+    drawn = f"draw -> int(pmod(xxhash64(query_id, draw), {max(graph.size // graph.segments, 1)}))"
     return asked.join(own, "query_id", "left").selectExpr(
-        f"pmod(xxhash64(query_id), {blocks}) AS block",
         "query_id",
-        "transform(query, x -> float(x / query_norm)) AS unit",
-        "cast(array() AS array<long>) AS beam",
-        "cast(array() AS array<float>) AS distances",
-        f"array_distinct(array_compact({entries})) AS pending",
+        "transform(query, x -> float(x / query_norm)) AS direction",
+        "node AS own_node",
+        f"transform(sequence(1, {_ENTRY_POINTS}), {drawn}) AS entries",
     )
 
 
-def _hop(beams: pa.Table, fetched: pa.Table, width: int, layout: pa.Schema) -> pa.Table:
-    if not len(fetched):
-        return beams
-    fetched = fetched.sort_by("node")
-    nodes, units = fetched["node"].to_numpy(), matrix_of(fetched["unit"])
-    circles = fetched["circle"].combine_chunks()
-    moved = []
-    for block, query_id, unit, beam, distances, pending in tuples_of(beams):
-        rows = nodes.searchsorted(pending)
-        seen = np.concatenate([beam, pending])
-        distances = np.concatenate([distances, squared_distances(units[rows], unit)])
-        best = np.lexsort((seen, distances))[:width]
-        entered = rows[best[best >= len(beam)] - len(beam)]
-        beyond = sorted_distinct(circles.take(entered).flatten().to_numpy())
-        pending = beyond[~np.isin(beyond, seen, assume_unique=True)]
-        moved.append((block, query_id, unit, seen[best], distances[best], pending))
-    return table_of(moved, layout)
+def _shortlist(graph: NeighbourGraph, starts: DataFrame, width: int, length: int) -> DataFrame:
+    """``query_id`` and ``node`` for the ``length`` nearest nodes in all the beams of a query."""
+    segments, layout = graph.segments, arrow_schema(_HEADS)
+    blocks = block_count(starts, segments)
+    askers = by_block(starts, segments, blocks, None, "xxhash64(query_id)")
+    heads = askers.cogroup(by_block(graph.nodes, segments, blocks, "node", None)).applyInArrow(
+        lambda block, segment: table_of(_heads(block, segment, segments, width, length), layout),
+        _HEADS,
+    )
+    met = heads.selectExpr("query_id", "inline(arrays_zip(nodes, distances)) AS (node, distance)")
+    nearest = top_places(met, ["query_id"], ["distance", "node"], length)
+    return materialize(nearest.select("query_id", "node"))
+
+
+def _heads(starts: pa.Table, segment: pa.Table, segments: int, width: int, length: int) -> Rows:
+    segment = segment.sort_by("node")
+    nodes, units = segment["node"].to_numpy(), matrix_of(segment["unit"])
+    circles = segment["circle"].combine_chunks()
+    positions = (circles.values.to_numpy() // segments).astype(np.int32)
+    circles = pa.ListArray.from_arrays(circles.offsets, positions)
+    for _, query_id, direction, own_node, entries in tuples_of(starts):
+        if width >= len(nodes):
+            # Hops never reach a node that no circle leads to.
+            entries = np.arange(len(nodes))
+        elif own_node is not None and own_node % segments == nodes[0]:
+            entries = np.append(entries, own_node // segments)
+        beam, distances = _walk(units, circles, direction, sorted_distinct(entries), width)
+        yield query_id, nodes[beam[:length]], distances[:length].copy()
+
+
+def _walk(
+    units: np.ndarray, circles: pa.ListArray, direction: np.ndarray, pending: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and distances in the final beam of one query, nearest first."""
+    beam, distances, unseen = pending[:0], np.empty(0, np.float32), np.ones(len(units), bool)
+    while len(pending):
+        unseen[pending] = False
+        met = np.concatenate([beam, pending])
+        distances = np.append(distances, squared_distances(units.take(pending, 0), direction))
+        last = min(width, len(met)) - 1
+        near = np.flatnonzero(distances <= np.partition(distances, last)[last])
+        best = near[np.lexsort((met[near], distances[near]))[:width]]
+        beyond = circles.take(met[best[best >= len(beam)]]).flatten().to_numpy()
+        beam, distances = met[best], distances[best]
+        pending = sorted_distinct(beyond[unseen.take(beyond)])
+    return beam, distances
 
 
 def _ranked(
-    graph: NeighbourGraph, asked: DataFrame, state: DataFrame, neighbours: int, rescored: int
+    graph: NeighbourGraph, asked: DataFrame, shortlist: DataFrame, neighbours: int
 ) -> DataFrame:
-    shortlist = state.selectExpr("query_id", f"explode(slice(beam, 1, {rescored})) AS node")
     # Of many equal vectors only the first can win, and one of them may be the query itself.
     contenders = top_places(graph.rows, ["node"], ["vec_id"], neighbours + 1).drop("place")
     product = "aggregate(zip_with(query, vector, (x, y) -> x * y), 0D, (total, x) -> total + x)"

@@ -4,27 +4,37 @@ Every node starts with a random *circle* of other nodes. In each pass the vector
 joined together, and its members, being neighbours of one neighbour, are introduced to each other.
 A node keeps the nearest of those it has met. Its next circle is these and the nearest of the nodes
 that keep it, so no circle outgrows twice the degree, however popular its node is.
+
+A large graph is dealt into *segments* of bounded size, and circles stay within their segment. A
+pass therefore moves each vector to just a few tasks, however many vectors there are.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import evaluated_once
-from tagloom.llm.batches import matrix_of, tuples_of
-from tagloom.operators.ranking import all_places, top_places
-from tagloom.workspace import materialize, materialize_with
+from tagloom.llm.batches import matrix_of, table_of, tuples_of
+from tagloom.llm.hashing import run_starts, sorted_distinct
+from tagloom.operators.lookup import Lookup
+from tagloom.operators.ranking import all_places
+from tagloom.workspace import materialize, materialize_with, materialized, release
 
 DEGREE = 32
 MAX_PASSES = 12
 MIN_GAIN = 0.03
 
-# The most numbers of fetched nodes, and the most requests for nodes, that one task holds.
+# The most numbers in the vectors and circles of a segment, and in the offers that one task makes.
+_SEGMENT_COMPONENTS = 1 << 23
 _TASK_COMPONENTS = 1 << 24
-_TASK_REQUESTS = 1 << 22
+
+# A link is one long that sorts by nearness: the bits of its length as a float, and below them the
+# other node's position in their segment.
+_POSITION_BITS = 32
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -32,7 +42,8 @@ class NeighbourGraph:
     """Equal vectors share a node, and the ``size`` nodes are numbered from 0.
 
     ``nodes`` has ``node``, its ``unit`` vector and its ``circle``. ``rows`` has ``node``,
-    ``vec_id``, the original ``vector`` and its ``norm``.
+    ``vec_id``, the original ``vector`` and its ``norm``. A node's number divided by
+    ``segments`` gives its position in a segment, and the remainder names that segment.
     """
 
     nodes: DataFrame
@@ -40,6 +51,7 @@ class NeighbourGraph:
     size: int
     dimensions: int
     degree: int
+    segments: int
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -73,42 +85,59 @@ def build_graph(
     vectors, figures = materialize_with(usable_vectors(embeddings), rows=F.count("*"))
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     dimensions = lengths.orderBy(F.desc("count"), "length").first()[0] if figures["rows"] else 1
-    vectors = vectors.where(F.size("vector") == dimensions)
-    distinct = vectors.groupBy("vector", "norm").agg(F.min("vec_id").alias("first_id"))
-    numbered, figures = materialize_with(
-        all_places(distinct, [], ["first_id"]).selectExpr(
-            "place - 1 AS node", "vector", "transform(vector, x -> float(x / norm)) AS unit"
-        ),
-        size=F.count("*"),
+    rows, size = _with_nodes(vectors.where(F.size("vector") == dimensions))
+    release(vectors)
+    units = rows.where("vec_id = first_id").selectExpr(
+        "node", "transform(vector, x -> float(x / norm)) AS unit"
     )
-    size, units = figures["size"], numbered.drop("vector")
+    segments = max(1, -(-size * (dimensions + 2 * degree) // _SEGMENT_COMPONENTS))
+    # Each member of a circle gives rise to two offers, of two numbers each.
+    blocks = block_count(units, segments, -(-size * 8 * degree // _TASK_COMPONENTS))
 
-    stranger = f"(node + 1 + pmod(xxhash64(node, draw), {max(size - 1, 1)})) % {max(size, 1)}"
-    strangers = f"array_distinct(transform(sequence(1, {2 * degree}), draw -> {stranger}))"
-    circles, mean_link = units.selectExpr("node", f"{strangers} AS circle"), np.inf
-    blocks = block_count(units, size, 2 * degree, size, dimensions)
+    circles, mean_link = materialize(_random_circles(units, size, segments, degree)), np.inf
     for _ in range(max_passes if size > 1 else 0):
-        links, figures = materialize_with(
-            _nearest(_introductions(circles, units, blocks), degree), mean=F.avg("distance")
-        )
-        circles = materialize(_circles(links, degree))
-        if figures["mean"] >= (1 - min_gain) * mean_link:
+        offers = _introductions(circles, units, segments, blocks, degree)
+        links = materialize(_nearest(offers, degree))
+        release(circles)
+        circles, mean = materialize(_circles(links, segments, degree)), _mean_length(links)
+        release(links)
+        if mean >= (1 - min_gain) * mean_link:
             break
-        mean_link = figures["mean"]
+        mean_link = mean
+
+    nodes = materialize(units.join(circles, "node"))
+    release(circles)
+    return NeighbourGraph(nodes, rows.drop("first_id"), size, dimensions, degree, segments)
 
-    rows = materialize(vectors.join(numbered.drop("unit"), "vector"))
-    return NeighbourGraph(materialize(units.join(circles, "node")), rows, size, dimensions, degree)
 
+def block_count(rows: DataFrame, segments: int, least_tasks: int = 1) -> int:
+    """Into how many blocks to split the work on each segment.
+
+    A segment travels to each of its blocks, so there are just enough to occupy the cores unless
+    the work needs ``least_tasks`` to fit into memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, cores // segments, -(-least_tasks // segments))
 
-def block_count(rows: DataFrame, askers: int, requests: int, nodes: int, components: int) -> int:
-    """Into how many blocks to group askers that each fetch ``requests`` of the graph's ``nodes``.
 
-    A node travels once to every block that wants it, so there is just one block per core unless a
-    task could not hold that much.
+def by_block(
+    rows: DataFrame, segments: int, blocks: int, segment_by: str | None, block_by: str | None
+) -> GroupedData:
+    """``rows`` grouped into a task for each block of each segment.
+
+    The remainders of the two numbers choose a row's segment and block. Without one it goes to all.
     """
-    room = _TASK_COMPONENTS // components
-    per_block = max(1, (_TASK_REQUESTS if nodes <= room else room) // requests)
-    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-askers // per_block))
+
+    def chosen(number: str | None, count: int):
+        every = f"explode(sequence(0, {count - 1}))"
+        return F.expr(f"pmod({number}, {count})" if number else every)
+
+    placed = (
+        rows.withColumn("segment", chosen(segment_by, segments))
+        .withColumn("block", chosen(block_by, blocks))
+        .selectExpr(f"int(segment * {blocks} + block) AS task", *rows.columns)
+    )
+    return placed.repartitionById(segments * blocks, "task").groupBy("task")
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -117,43 +146,95 @@ def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", offsets, offsets)
 
 
-def _introductions(circles: DataFrame, units: DataFrame, count: int) -> DataFrame:
-    """``node``, ``other`` and their ``distance`` for the pairs that the circles bring together."""
-    blocks = circles.selectExpr(f"node % {count} AS block", "array_prepend(circle, node) members")
-    # A vector travels to a block once, however many of its circles hold it.
-    wanted = blocks.selectExpr("block AS asker", "explode(members) AS node").distinct()
-    gathered = blocks.groupBy("block").cogroup(wanted.join(units, "node").groupBy("asker"))
-    return gathered.applyInArrow(_introduce, "node long, other long, distance float")
+def _with_nodes(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their ``node`` and the ``first_id`` that has it, and the number of nodes."""
+    distinct = vectors.groupBy("vector").agg(F.expr("min(vec_id) first_id"), F.expr("count(*) n"))
+    with materialized(distinct.selectExpr("first_id", "if(n > 1, vector, NULL) vector")) as firsts:
+        copied = Lookup(firsts.where("vector IS NOT NULL"), ["vector"])
+        places = all_places(firsts.select("first_id"), [], ["first_id"])
+        numbers = Lookup(places.selectExpr("first_id", "place - 1 AS node"), ["first_id"])
+    named = copied.join(vectors, "left", stored=True)
+    named = named.withColumn("first_id", F.coalesce("first_id", "vec_id"))
+    return materialize(numbers.join(named, stored=copied.fits_broadcast)), numbers.figures["rows"]
+
+
+def _random_circles(nodes: DataFrame, size: int, segments: int, degree: int) -> DataFrame:
+    peers = f"(({size - 1} - node % {segments}) div {segments} + 1)"
+    step = f"1 + pmod(xxhash64(node, draw), greatest({peers} - 1, 1))"
+    stranger = f"(node div {segments} + {step}) % {peers} * {segments} + node % {segments}"
+    strangers = f"array_distinct(transform(sequence(1, {2 * degree}), draw -> {stranger}))"
+    return nodes.selectExpr("node", f"{strangers} AS circle")
+
+
+def _introductions(
+    circles: DataFrame, units: DataFrame, segments: int, blocks: int, degree: int
+) -> DataFrame:
+    """``node`` and the shortest ``links`` that the circles of one block offer it."""
+    own = by_block(circles, segments, blocks, "node", f"node div {segments}")
+    vectors = by_block(units.toDF("member", "unit"), segments, blocks, "member", None)
+    return own.cogroup(vectors).applyInArrow(
+        lambda block, segment: _introduce(block, segment, segments, degree),
+        "node long, links array<long>",
+    )
 
 
-def _introduce(circles: pa.Table, fetched: pa.Table) -> pa.Table:
+def _introduce(circles: pa.Table, segment: pa.Table, segments: int, degree: int) -> pa.Table:
     """Offer each member the nearest other member, and the circle's own node all of them."""
-    fetched = fetched.sort_by("node")
-    nodes, units = fetched["node"].to_numpy(), matrix_of(fetched["unit"])
-    offers = []
-    for (members,) in tuples_of(circles.select(["members"])):
-        vectors = units[nodes.searchsorted(members)]
+    layout = pa.schema({"node": pa.int64(), "links": pa.list_(pa.int64())})
+    if not len(circles):
+        return layout.empty_table()
+    segment = segment.sort_by("member")
+    nodes, units = segment["member"].to_numpy(), matrix_of(segment["unit"])
+    room, made = len(circles) * (4 * degree + 1), 0
+    takers, offers = np.empty(room, np.min_scalar_type(len(nodes))), np.empty(room, np.int64)
+    for node, circle in tuples_of(circles.select(["node", "circle"])):
+        members = np.append(node, circle) // segments
+        vectors = units[members]
         centred = vectors - vectors[0]
         products = centred @ centred.T
         remoteness = products.diagonal() - 2 * products
         np.fill_diagonal(remoteness, np.inf)
         nearest = remoteness.argmin(axis=1)
-        hub = np.full(len(members) - 1, members[0])
-        offers.append((members, members[nearest], squared_distances(vectors, vectors[nearest])))
-        offers.append((hub, members[1:], squared_distances(vectors[1:], vectors[0])))
-    columns = [np.concatenate(column) for column in zip(*offers, strict=True)]
-    return pa.table(columns, names=["node", "other", "distance"])
+        for taker, others, lengths in (
+            (members, members[nearest], squared_distances(vectors, vectors[nearest])),
+            (members[0], members[1:], squared_distances(vectors[1:], vectors[0])),
+        ):
+            span = slice(made, made := made + len(others))
+            takers[span] = taker
+            offers[span] = lengths.view(np.int32).astype(np.int64) << _POSITION_BITS | others
+    order = takers[:made].argsort(kind="stable")
+    shortest = (
+        (nodes[takers[own[0]]], sorted_distinct(offers[own])[:degree])
+        for own in np.split(order, run_starts(takers[order])[1:])
+    )
+    return table_of(shortest, layout)
 
 
 def _nearest(offers: DataFrame, degree: int) -> DataFrame:
-    """Each node's nearest distinct offers. Spark cuts the lists in every task before shuffling."""
-    place = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "other"))
-    best = offers.withColumn("place", place).where(F.col("place") <= degree)
-    return best.groupBy("node", "other").agg(F.min("distance").alias("distance"))
+    """Each node's shortest distinct ``links`` among the offers of all blocks."""
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("links"))))
+    return offers.repartition("node").groupBy("node").agg(F.slice(merged, 1, degree).alias("links"))
 
 
-def _circles(links: DataFrame, degree: int) -> DataFrame:
-    reverse = links.selectExpr("other AS node", "node AS other", "distance")
-    admirers = top_places(reverse, ["node"], ["distance", "other"], degree).drop("place")
-    both = links.unionByName(admirers).repartition("node")
-    return both.groupBy("node").agg(F.sort_array(F.collect_set("other")).alias("circle"))
+def _circles(links: DataFrame, segments: int, degree: int) -> DataFrame:
+    other = f"(link & {_POSITION_MASK}) * {segments} + node % {segments}"
+    reverse = links.selectExpr("node", "explode(links) AS link").selectExpr(
+        f"{other} AS node", f"(link & ~{_POSITION_MASK}) + node div {segments} AS link"
+    )
+    # No list outgrows a segment.
+    shortest = F.slice(F.sort_array(F.collect_list("link")), 1, degree)
+    admirers = reverse.groupBy("node").agg(shortest.alias("links"))
+    members = F.expr(f"transform(flatten(collect_list(links)), link -> {other})")
+    both = links.unionByName(admirers).groupBy("node")
+    return both.agg(F.sort_array(F.array_distinct(members)).alias("circle"))
+
+
+def _mean_length(links: DataFrame) -> float:
+    def sums(batches):
+        for batch in batches:
+            bits = batch["links"].flatten().to_numpy() >> _POSITION_BITS
+            total = bits.astype(np.int32).view(np.float32).sum(dtype=np.float64)
+            yield pa.record_batch({"total": [total], "links": [len(bits)]})
+
+    summed = links.select("links").mapInArrow(sums, "total double, links long")
+    return summed.selectExpr("sum(total) / sum(links)").first()[0]

@@ -82,9 +82,8 @@ def measure_recall(
     A row that ties with a query's last true neighbour counts as one. Queries that the search
     cannot use are left out, and if nothing was to be found the recall is 1.
     """
-    nearest = top_places(
-        _best_cosines(graph, queries, neighbours), ["query_id"], [F.desc("cosine")], neighbours
-    )
+    cosines = _best_cosines(graph, queries, neighbours)
+    nearest = materialize(top_places(cosines, ["query_id"], [F.desc("cosine")], neighbours))
     due = nearest.groupBy("query_id").agg(F.expr("min(cosine) AS least"), F.expr("count(*) AS due"))
     return (
         due.join(found.select("query_id", "score"), "query_id", "left")

@@ -63,11 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for one block, after which the files are deleted and must not be read."""
     stored = materialize(rows)
-    own_files = Folder(rows.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
     try:
         yield stored
     finally:
-        own_files.discard()
+        release(stored)
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the files that ``materialize`` wrote for ``stored``, which must not be read again."""
+    own_files = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    Folder(stored.sparkSession, own_files).discard()
 
 
 def _with_sane_size(stored: DataFrame) -> DataFrame:
