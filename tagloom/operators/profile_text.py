stream_whole_profile: merge each batch inside the table's buckets

Symptom: Folding 19 MB of profiles into the table wrote and read 978 MB of shuffle, and each batch cost more than the one before.
Evidence: Every batch shuffled the whole stored table to look up its users (304 MB over four batches), parsed entries moved three times on their way to the files (488 MB), and the final read moved the table again (133 MB).
Fix: New tables are stored in Spark buckets by uid, so one task reads, merges and writes a bucket. Arriving lines go there once, as text; hot users are merged where their lines lie. Nothing is broadcast, and existing tables stay usable.
Effect: at 1 GB of input CPU 956 -> 904 s, shuffle 6.57 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.58 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 274 -> 69 MB; at 6 GB of input CPU 3081 -> 2307 s, shuffle 38.40 -> 1.93 GB, spill 2.59 -> 0.00 GB, read 6.98 -> 8.73 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 344 -> 176 MB; with hot keys, at 1 GB of input CPU 871 -> 966 s, shuffle 6.67 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.59 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 274 -> 69 MB.

@@ -53,6 +53,14 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.get(fields, place) for place, name in enumerate(names)})
 
 
+def uid_field() -> Column:
+    """The expression by which ``split_fields`` finds ``uid``.
+
+    Spark knows that lines partitioned by just this expression give fields partitioned by ``uid``.
+    """
+    return F.get(F.split("line", FIELD_SEPARATOR, 4), 0)
+
+
 def parse_fields(fields: DataFrame) -> DataFrame:
     """Typed profiles. ``entries`` is null if a profile is unsound; ``tax`` stays for ``fault``.
 

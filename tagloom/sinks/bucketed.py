@@ -8,21 +8,26 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tagloom.folders import Folder
 
 _BUCKETS_NOTE = "_buckets"
+_BUCKET_SPEC_CLASS = "org.apache.spark.sql.catalyst.catalog.BucketSpec"
 
 
 def write_bucketed(rows: DataFrame, folder: Folder, key: str, buckets: int) -> None:
     """Write a new folder; it gets one file per bucket if ``rows`` are partitioned that way."""
-    with _external_table(folder.spark) as name:
-        writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(key)
-        writer.option("path", folder.uri).saveAsTable(name)
+    save_bucketed(rows.write.bucketBy(buckets, key).sortBy(key), folder)
     folder.write_note(_BUCKETS_NOTE, str(buckets))
 
 
+def save_bucketed(writer: DataFrameWriter, folder: Folder) -> None:
+    """Run a writer that has been given its ``bucketBy``, into a new folder."""
+    with _external_table(folder.spark) as name:
+        writer.format("parquet").option("path", folder.uri).saveAsTable(name)
+
+
 def buckets_of(folder: Folder) -> int:
     return int(folder.read_note(_BUCKETS_NOTE))
 
@@ -37,6 +42,28 @@ def read_bucketed(folder: Folder, schema: str, key: str) -> DataFrame:
         return folder.spark.table(name)
 
 
+def as_bucketed(scan: DataFrame, key: str, buckets: int) -> DataFrame:
+    """A plain Parquet ``scan`` of files that a bucketed writer made, with their buckets declared.
+
+    A catalog table stands for one whole folder. For a choice of folders, the buckets have to be
+    set on the scan's own relation.
+    """
+    spark = scan.sparkSession
+    session, columns = spark._jsparkSession, spark._jvm.PythonUtils.toSeq
+    bucket_spec = getattr(spark._jvm, _BUCKET_SPEC_CLASS)(buckets, columns([key]), columns([]))
+    plain = scan._jdf.queryExecution().analyzed().relation()
+    bucketed = plain.copy(
+        plain.location(),
+        plain.partitionSchema(),
+        plain.dataSchema(),
+        spark._jvm.scala.Some(bucket_spec),
+        plain.fileFormat(),
+        plain.options(),
+        session,
+    )
+    return DataFrame(session.baseRelationToDataFrame(bucketed), spark)
+
+
 @contextmanager
 def _external_table(spark: SparkSession) -> Iterator[str]:
     """A table name that is given up afterwards. Dropping an external table leaves its files."""

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tagloom.folders import Folder
 from tagloom.operators.lookup import shuffle_width
+from tagloom.sinks.bucketed import as_bucketed, save_bucketed
 from tagloom.sources.days import ALL_DAYS, Days, partition_values
 from tagloom.workspace import materialize, unique_name
 
@@ -44,6 +45,13 @@ class ByDay(NamedTuple):
         return cls("day", f"date_from_unix_date(int({column} div 86400))")
 
 
+class Bucketing(NamedTuple):
+    """Spark's own buckets by the sought column ``key``, so many for each shuffle partition."""
+
+    key: str
+    per_partition: int
+
+
 class KeyedTable:
     """The table in ``folder``, for one writer at a time.
 
@@ -52,6 +60,9 @@ class KeyedTable:
     than ``max_parts`` parts has its newest ones folded. ``inserts_only`` promises that no key is
     written twice, which spares readers the search for newer rows.
 
+    In a table created with ``bucketing``, one task reads, merges and writes each bucket, and no
+    stored row is shuffled, unless the session has since been given more shuffle partitions.
+
     What this object wrote and later superseded is deleted after ``retained_versions`` further
     versions. What earlier runs left is only listed, by ``unused``.
     """
@@ -65,16 +76,20 @@ class KeyedTable:
         inserts_only: bool = False,
         max_parts: int = 16,
         retained_versions: int = 60,
+        bucketing: Bucketing | None = None,
     ):
         self.folder, self.keys, self.by_day = folder, list(keys), by_day
         self.inserts_only, self.max_parts = inserts_only, max_parts
-        self.retained_versions = retained_versions
+        self.retained_versions, self.bucketing = retained_versions, bucketing
         self._cell = f"int(pmod(xxhash64({', '.join(sought or keys)}), {_CELLS}))"
         self._notes = folder / VERSIONS
         published = [name for name in self._notes.children() if name.endswith(".json")]
         self._version = {"number": 0, "partitions": {}, "progress": {}}
         if published:
             self._version = json.loads(self._notes.read_note(published[-1]))
+        elif bucketing and not by_day:
+            self._version["bucketed_by"] = bucketing.key
+        self._bucketed_by = self._version.get("bucketed_by")
         self._written: dict[str, Folder] = {}
         self._superseded: deque[list[Folder]] = deque()
 
@@ -87,6 +102,10 @@ class KeyedTable:
         """What the writer recorded with the current version, such as the days already applied."""
         return self._version["progress"]
 
+    def tasks_for(self, changes: DataFrame) -> int:
+        """Over how many tasks to partition ``changes`` by the bucketing key for ``merge``."""
+        return max(self._buckets(changes), self._width(changes))
+
     def read(self, among: DataFrame | None = None, days: Days | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``among`` on its key columns.
 
@@ -104,6 +123,8 @@ class KeyedTable:
             rows = self._all_of(partitions.values())
         else:
             rows = self._matching(among, partitions, narrowed=days is not None)
+            shared = [name for name in self.keys if name in among.columns]
+            rows = self._newest(rows.join(among, shared, "left_semi").select(*rows.columns))
         return rows.where(~F.col(REMOVED)).drop(*_BOOKKEEPING)
 
     def upsert(self, rows: DataFrame, progress: Mapping | None = None) -> None:
@@ -116,8 +137,7 @@ class KeyedTable:
         number = self._version["number"] + 1
         rows = rows.selectExpr("*", f"{number} AS _version", f"{self._cell} AS _cell")
         if not self.exists:
-            buckets = min(max(shuffle_width(rows), _FEWEST_BUCKETS), _CELLS)
-            self._version |= {"schema": rows.schema.jsonValue(), "buckets": buckets}
+            self._version |= {"schema": rows.schema.jsonValue(), "buckets": self._buckets(rows)}
         self._publish(rows, set(), self.progress if progress is None else progress)
         self._fold()
 
@@ -137,7 +157,7 @@ class KeyedTable:
             if among is None:
                 changes = materialize(changes)
                 among = changes.select(*self.keys).distinct()
-            changes = changes.unionByName(self.read(among))
+            changes = self._with_stored(changes, among)
         self.upsert(combine(changes), progress)
 
     def unused(self) -> list[Folder]:
@@ -149,13 +169,31 @@ class KeyedTable:
         stored = [f"{area}/{name}" for area in areas for name in (self.folder / area).children()]
         return [self.folder / path for path in stored if path not in used]
 
+    def _width(self, rows: DataFrame) -> int:
+        return shuffle_width(rows) * (self.bucketing.per_partition if self.bucketing else 1)
+
+    def _buckets(self, rows: DataFrame) -> int:
+        return self._version.get("buckets") or min(max(self._width(rows), _FEWEST_BUCKETS), _CELLS)
+
+    def _stay_in_buckets(self, rows: DataFrame) -> bool:
+        """A table that has outgrown its buckets is shuffled, so that its tasks stay small."""
+        return bool(self._bucketed_by) and self._buckets(rows) == self.tasks_for(rows)
+
     def _partition(self) -> str:
-        value = self.by_day.day if self.by_day else f"{self._cell} % {self._version['buckets']}"
+        if self.by_day:
+            value = self.by_day.day
+        elif self._bucketed_by:
+            value = f"pmod(hash({self._bucketed_by}), {self._version['buckets']})"
+        else:
+            value = f"{self._cell} % {self._version['buckets']}"
         return f"coalesce(string({value}), '{_NO_DAY}')"
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(self._version["schema"]))
-        return reader.parquet(*[(self.folder / part).path for part in parts])
+        rows = reader.parquet(*[(self.folder / part).path for part in parts])
+        if self._stay_in_buckets(rows):
+            return as_bucketed(rows, self._bucketed_by, self._buckets(rows))
+        return rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self.inserts_only:
@@ -164,16 +202,19 @@ class KeyedTable:
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _all_of(self, partitions: Iterable[list[str]]) -> DataFrame:
-        """Only the changes since each partition's first and largest part are sorted by age."""
+        """If ranking takes a shuffle, each partition's first and largest part is spared it."""
         first = self._scan(parts[0] for parts in partitions)
         if not (later_parts := [part for parts in partitions for part in parts[1:]]):
             return first
+        if self._stay_in_buckets(first):
+            return self._newest(self._scan(part for parts in partitions for part in parts))
         later = self._scan(later_parts)
         if not self.inserts_only:
             first = first.join(later.select(*self.keys), self.keys, "left_anti")
         return self._newest(later).unionByName(first)
 
     def _matching(self, among: DataFrame, partitions: dict, narrowed: bool) -> DataFrame:
+        """The rows, old ones too, of the partitions and cells that could hold ``among``."""
         partition = "string(NULL)" if narrowed else self._partition()
         places = among.selectExpr(f"stack(2, {partition}, NULL, NULL, {self._cell})")
         values, cells = places.distinct().agg(*map(F.collect_list, places.columns)).first()
@@ -181,8 +222,22 @@ class KeyedTable:
         rows = self._scan(part for value in touched for part in partitions[value])
         if len(cells) <= _MOST_CELLS_SOUGHT:
             rows = rows.where(f"_cell IN ({', '.join(map(str, cells)) or 'NULL'})")
-        shared = [name for name in self.keys if name in among.columns]
-        return self._newest(rows.join(among, shared, "left_semi").select(*rows.columns))
+        return rows
+
+    def _with_stored(self, changes: DataFrame, among: DataFrame) -> DataFrame:
+        """The changes and the current row of each of their keys."""
+        if not self.bucketing:
+            return changes.unionByName(self.read(among))
+        stored = self._matching(among, self._version["partitions"], narrowed=False)
+        # Spark leaves this shuffle out for rows that stay in their buckets.
+        stored = stored.repartition(self.tasks_for(changes), self.bucketing.key)
+        both = changes.unionByName(stored, allowMissingColumns=True)
+        # Changes have no version yet, so a key's current row is the one that follows a change.
+        is_change = F.isnull("_version")
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first("_version"))
+        is_current = F.lag(is_change).over(newest_first) & ~F.col(REMOVED)
+        wanted = both.withColumn("_wanted", is_change | is_current).where("_wanted")
+        return wanted.select(*changes.columns)
 
     def _fold(self) -> None:
         """Rewrite the newest parts of crowded partitions, and older ones once they are outgrown."""
@@ -223,9 +278,17 @@ class KeyedTable:
     def _write_parts(self, rows: DataFrame, name: str) -> dict[str, str]:
         staging = self.folder / "_staging" / name
         placed = rows.withColumn("_partition", F.expr(self._partition()))
-        ordered = placed.hint("rebalance", "_partition").sortWithinPartitions("_partition", "_cell")
-        writer = ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
-        writer.partitionBy("_partition").parquet(staging.path)
+        if self._stay_in_buckets(rows):
+            dealt = placed.repartition(self._buckets(rows), self._bucketed_by)
+        else:
+            dealt = placed.hint("rebalance", "_partition")
+        writer = dealt.sortWithinPartitions("_partition", "_cell").write.partitionBy("_partition")
+        writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        if self._bucketed_by:
+            writer = writer.bucketBy(self._buckets(rows), self._bucketed_by).sortBy("_cell")
+            save_bucketed(writer, staging)
+        else:
+            writer.parquet(staging.path)
         parts = {}
         for value in partition_values(staging, "_partition"):
             parts[value] = f"{self.by_day.name if self.by_day else 'bucket'}={value}/{name}"

@@ -11,9 +11,10 @@ from tagloom.operators.actions import parse_log
 from tagloom.operators.increments import known_lines, known_users, with_uid
 from tagloom.operators.profiles import merge_profiles, sum_entries
 from tagloom.operators.tagging import Tagger, carried_rejects, count_items, without_rejects
+from tagloom.plans.profiles.gathering import gather_lines
 from tagloom.plans.warehouse import Warehouse
 from tagloom.sinks.batch_table import BatchTable
-from tagloom.sinks.keyed_table import ByDay, KeyedTable
+from tagloom.sinks.keyed_table import Bucketing, ByDay, KeyedTable
 from tagloom.sources.lines import spread
 from tagloom.streaming.live_table import LiveTable, at_batch, has_batch
 from tagloom.workspace import materialize, side_by_side
@@ -59,18 +60,18 @@ class LiveWholeProfile(LiveTable):
 
     def __init__(self, out: Folder, whole_lines: DataFrame):
         super().__init__(out)
-        self._table = KeyedTable(out, ["uid"])
+        # A bucket's task holds two of the merge's sorts at a time, so it gets half a partition.
+        self._table = KeyedTable(out, ["uid"], bucketing=Bucketing("uid", per_partition=2))
         if not self._table.exists:
             # The quarantine goes first: once the table exists, a restart would skip it.
-            lines = spread(whole_lines)
-            self.quarantine(profile_text.unsound_lines(lines), "start")
-            self._merge(lines, daily_lines=0, progress={})
+            self.quarantine(profile_text.unsound_lines(spread(whole_lines)), "start")
+            self._merge(whole_lines, daily_lines=0, progress={})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = spread(batch)
         steps = [lambda: self.quarantine(profile_text.unsound_lines(lines), batch_id)]
         if not has_batch(self._table, batch_id):
-            steps.append(lambda: self._merge(lines, daily_lines=1, progress=at_batch(batch_id)))
+            steps.append(lambda: self._merge(batch, daily_lines=1, progress=at_batch(batch_id)))
         side_by_side(self.spark, *steps)
 
     def read(self) -> DataFrame:
@@ -78,11 +79,16 @@ class LiveWholeProfile(LiveTable):
 
     def _merge(self, lines: DataFrame, daily_lines: int, progress: dict) -> None:
         tally = F.lit(daily_lines).cast("bigint").alias("daily_lines")
+        combine = partial(merge_profiles, tally="daily_lines")
+
+        def parse(some: DataFrame) -> DataFrame:
+            return profile_text.sound_profiles(some).select("uid", "ids", "entries", tally)
+
         self._table.merge(
-            profile_text.sound_profiles(lines).select("uid", "ids", "entries", tally),
-            partial(merge_profiles, tally="daily_lines"),
+            gather_lines(lines, self._table.tasks_for(lines), parse, combine),
+            combine,
             progress,
-            among=with_uid(lines).select("uid").distinct(),
+            among=with_uid(lines).select("uid"),
         )
 
 

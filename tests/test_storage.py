@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.settings import parse_day
-from tagloom.sinks.keyed_table import REMOVED, ByDay, KeyedTable
+from tagloom.sinks.keyed_table import REMOVED, Bucketing, ByDay, KeyedTable
 from tagloom.sinks.publish import refuse_overlap, replacing, replacing_days
 from tagloom.sinks.retention import expired_paths
 from tagloom.sinks.text import write_lines
@@ -129,9 +129,11 @@ def rows_scanned(frame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
-def test_a_small_batch_reads_and_folds_only_what_it_touches(spark, out):
+@pytest.mark.parametrize("bucketing", [None, Bucketing("id", per_partition=1)])
+def test_a_small_batch_reads_and_folds_only_what_it_touches(spark, out, bucketing):
     session = spark.newSession()
-    table, one_key = KeyedTable(Folder(session, out), ["id"], max_parts=2), session.range(7, 8)
+    table = KeyedTable(Folder(session, out), ["id"], max_parts=2, bucketing=bucketing)
+    one_key = session.range(7, 8)
     table.upsert(session.range(80_000).withColumn("value", F.lit(0)))
     first_files = set(table.read().inputFiles())
     assert len(table.read(one_key).inputFiles()) == 1 < len(first_files)
