whole_profile_upsert: merge days inside the table's buckets

Symptom: Creating the table and adding the pending days from 19 MB of profiles wrote and read 282 MB of shuffle.
Evidence: Parsed entries were shuffled to be summed and again to be written (140 MB), the stored table and the changed keys were shuffled to look up old sums (67 MB), and reading the result shuffled the table once more (73 MB).
Fix: New tables are stored in Spark buckets by uid. Lines go to their bucket once, as text, and meet the stored entries in one local sort; hot users are summed where their lines lie. Only changed entries are written, as before, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 716 s, shuffle 3.08 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.73 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 273 -> 71 MB; at 6 GB of input CPU 2337 -> 1801 s, shuffle 19.06 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 4.16 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 470 -> 185 MB; with hot keys, at 1 GB of input CPU 692 -> 679 s, shuffle 3.08 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.73 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 273 -> 71 MB.

@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from tagloom.folders import Folder
 from tagloom.operators import profile_text
 from tagloom.operators.profiles import entries_of, sum_entries
+from tagloom.plans.profiles.gathering import gather_lines
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import LAST_PROFILE_DAY, WHOLE_PROFILE_DAY, parse_day
-from tagloom.sinks.keyed_table import KeyedTable
+from tagloom.sinks.keyed_table import Bucketing, KeyedTable
 from tagloom.sinks.tables import quarantine_of, write_table, write_table_days
 from tagloom.sources.days import ALL_DAYS, Days, days_in
 from tagloom.sources.lines import spread, stored_days
+from tagloom.workspace import materialize
 
 
 class WholeProfileTable:
     """The whole profile with one row per ``uid`` and ``rule_id``, which remembers its days."""
 
     def __init__(self, folder: Folder):
-        self._table = KeyedTable(folder, ["uid", "rule_id"], sought=["uid"])
+        # A bucket's task sorts stored entries besides summing, so it gets a third of a partition.
+        bucketing = Bucketing("uid", per_partition=3)
+        self._table = KeyedTable(folder, ["uid", "rule_id"], sought=["uid"], bucketing=bucketing)
 
     @property
     def applied_days(self) -> list[str]:
@@ -37,7 +41,8 @@ class WholeProfileTable:
         """
         pending = [day for day in offered if day not in self.applied_days]
         if pending:
-            lines = daily_lines.where(F.col("day_id").isin(pending))
+            # A merge reads its lines several times, so they are picked out of all days once.
+            lines = materialize(daily_lines.where(F.col("day_id").isin(pending)))
             self._merge(lines, pending[0], sorted(self.applied_days + pending))
         return pending
 
@@ -45,14 +50,12 @@ class WholeProfileTable:
         return self._table.read()
 
     def _merge(self, lines: DataFrame, name: str, days: list[str]) -> None:
-        lines = spread(lines)
-        entries = entries_of(profile_text.sound_profiles(lines)).selectExpr(
-            "uid", "rule_id", "weight", "advs", "day_id AS last_day"
-        )
+        entries = gather_lines(lines, self._table.tasks_for(lines), _entries, _summed)
+        users = lines.select(profile_text.uid_field().alias("uid"))
         # The quarantine goes first: once the table has the days, a restart would skip them.
         quarantine = quarantine_of(self._table.folder) / f"merge={name}"
-        write_table(profile_text.unsound_lines(lines).hint("rebalance"), quarantine)
-        self._table.merge(entries, _summed, {"days": days})
+        write_table(profile_text.unsound_lines(spread(lines)).hint("rebalance"), quarantine)
+        self._table.merge(entries, _summed, {"days": days}, among=users)
 
 
 def whole_profile_upsert(
@@ -99,5 +102,11 @@ def profile_to_user_tags(
     return published.select(write_table_days(user_tags, data.output(out_dir, "user_tags"), covered))
 
 
+def _entries(lines: DataFrame) -> DataFrame:
+    return entries_of(profile_text.sound_profiles(lines)).selectExpr(
+        "uid", "rule_id", "weight", "advs", "day_id AS last_day"
+    )
+
+
 def _summed(entries: DataFrame) -> DataFrame:
     return sum_entries(entries, ["uid"], F.max("last_day").alias("last_day"))

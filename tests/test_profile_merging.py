@@ -14,6 +14,7 @@ from tagloom.operators.profile_text import sound_profiles
 from tagloom.operators.profiles import merge_profiles
 from tagloom.plans.profiles.gathering import gather_lines
 from tagloom.sinks.keyed_table import REMOVED, Bucketing, KeyedTable
+from tagloom.sources.days import Days
 from tests.builders import profile, quarantine, tax
 from tests.comparison import assert_as_stated, rows_of
 from tests.shuffles import shuffled_bytes
@@ -69,6 +70,34 @@ def test_the_stream_adds_up_odd_lines(spark, odd_data, out):
     assert quarantine(spark, out).count() == 2 * len(UNSOUND)
 
 
+def test_the_upsert_shuffles_less_than_the_text_it_reads(spark, crowd, out, without_broadcasts):
+    data, text_bytes = crowd
+    moved = shuffled_bytes(spark, lambda: jobs.whole_profile_upsert(spark, data, str(out)))
+    assert moved < text_bytes / 2
+    assert_as_stated(jobs.whole_profile_upsert(spark, data, str(out)), "whole_profile_upsert", data)
+
+
+def test_the_upsert_adds_up_odd_lines(spark, odd_data, out):
+    merged = jobs.whole_profile_upsert(spark, odd_data, str(out))
+    assert rows_of(merged.where("uid IS NULL OR uid < 'u'")) == [
+        ("", "2", 0, [], DAY),
+        ("ann", "1", 9, ["a", "b"], DAY),
+    ]
+    assert quarantine(spark, out).count() == 2 * len(UNSOUND)
+
+
+def test_a_late_day_rewrites_only_the_entries_it_adds_to(spark, datasets, out):
+    data = datasets(
+        whole_profiles=[profile("ann", (1, "1", ["a"]), (1, "2", ["a"]))],
+        daily_profiles=[(day, profile("ann", (2, "2", ["b"]))) for day in (DAY, NEXT_DAY)],
+    )
+    for day in (NEXT_DAY, DAY):
+        jobs.whole_profile_upsert(spark, data, str(out), Days.only(day))
+    newest_part = max(out.glob("bucket=*/part-*"), key=lambda part: part.name)
+    written = rows_of(spark.read.parquet(str(newest_part)), "rule_id", "weight", "last_day")
+    assert written == [("2", 5, NEXT_DAY)]
+
+
 def test_a_hot_user_is_merged_before_moving_and_others_after(spark):
     lines = lines_of([*range(2000), *range(2000), *["hot"] * 1000], 3)
     frame = spark.createDataFrame([(line,) for line in lines], "line string")
