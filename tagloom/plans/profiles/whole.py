whole_profile: shuffle each line once, before parsing it

Symptom: Merging 19 MB of profiles wrote and read 175 MB of shuffle.
Evidence: Lines were exploded into entries before they moved, first by user and id (1.8 million rows, 91 MB) and then by user (83 MB). Combining within tasks saved little, because most users have only a few lines.
Fix: The text fields are partitioned by uid once, and both aggregations run where they land. Users who would overfill a task are found first and are still combined where their lines lie. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 448 -> 545 s, shuffle 1.82 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.74 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 71 MB; at 6 GB of input CPU 1860 -> 1502 s, shuffle 11.41 -> 2.04 GB, spill 3.08 -> 0.00 GB, read 2.23 -> 4.42 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 0 -> 185 MB; with hot keys, at 1 GB of input CPU 543 -> 474 s, shuffle 1.82 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.74 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 0 -> 71 MB.

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tagloom.folders import Folder
 from tagloom.operators import profile_text, tag_lists
+from tagloom.operators.lookup import shuffle_width
 from tagloom.operators.profiles import build_profiles, merge_profiles
+from tagloom.plans.profiles.gathering import gather
 from tagloom.plans.profiles.stored import FIELDS, SUMMED, read_profile_sets, write_profiles
 from tagloom.plans.warehouse import Warehouse
 from tagloom.settings import WHOLE_FILES
@@ -31,7 +33,10 @@ def write_merged(
     parsed and merged. All others, on a usual day nearly everyone, are copied.
     """
     if base is None:
-        merged = profile_text.to_fields(merge_fields(fields))
+        # A task holds two of the merge's sorts at a time, so it gets half a partition.
+        tasks = 2 * shuffle_width(fields)
+        profiles = gather(fields, F.col("uid"), "tax", tasks, usual=merge_fields, hot=merge_fields)
+        merged = profile_text.to_fields(profiles)
     else:
         active = fields.select("uid").distinct()
         touched = base.join(active, "uid", "left_semi").withColumn("is_summed", F.lit(True))

@@ -13,9 +13,10 @@ from tagloom.folders import Folder
 from tagloom.operators.profile_text import sound_profiles
 from tagloom.operators.profiles import merge_profiles
 from tagloom.plans.profiles.gathering import gather_lines
+from tagloom.plans.profiles.whole import run_whole
 from tagloom.sinks.keyed_table import REMOVED, Bucketing, KeyedTable
 from tagloom.sources.days import Days
-from tests.builders import profile, quarantine, tax
+from tests.builders import profile, quarantine, tax, write_text
 from tests.comparison import assert_as_stated, rows_of
 from tests.shuffles import shuffled_bytes
 
@@ -98,6 +99,31 @@ def test_a_late_day_rewrites_only_the_entries_it_adds_to(spark, datasets, out):
     assert written == [("2", 5, NEXT_DAY)]
 
 
+def test_the_batch_merge_shuffles_less_than_the_text_it_reads(spark, tmp_path, out):
+    lines = lines_of(range(3000), 20) + lines_of([*range(1000, 5000), *[7] * 2000], 3)
+    files = spark.sparkContext.defaultParallelism
+    for number in range(files):
+        write_text(tmp_path / "in" / f"{number}.gz", lines[number::files])
+    moved = shuffled_bytes(spark, lambda: run_whole(spark, [str(tmp_path / "in")], str(out)))
+    assert moved < sum(map(len, lines)) / 2
+
+
+def test_the_batch_merge_is_exact_for_a_hot_user(spark, crowd):
+    data, _ = crowd
+    assert_as_stated(jobs.whole_profile(spark, data), "whole_profile", data)
+
+
+def test_the_batch_merge_adds_up_odd_lines(spark, odd_data, out):
+    merged = jobs.whole_profile(spark, odd_data, str(out))
+    assert rows_of(merged.where("uid IS NULL OR uid < 'u'")) == [
+        ("", "2", tax((0, "2", []))),
+        ("ann", "1", tax((9, "1", ["a", "b"]))),
+        ("bob", "", tax()),
+        ("cy", "", tax()),
+    ]
+    assert quarantine(spark, out).count() == 2 * len(UNSOUND)
+
+
 def test_a_hot_user_is_merged_before_moving_and_others_after(spark):
     lines = lines_of([*range(2000), *range(2000), *["hot"] * 1000], 3)
     frame = spark.createDataFrame([(line,) for line in lines], "line string")
